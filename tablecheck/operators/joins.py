@@ -78,3 +78,27 @@ def attach_group_counts(
     cold_counts = join_null_safe(counts, F.broadcast(hot.select(*[qcol(k) for k in keys])), keys, "left_anti")
     cold_part = join_null_safe(cold_rows, cold_counts, keys, "inner")
     return hot_part.unionByName(cold_part)
+
+
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    hot_keys: int = HOT_KEYS,
+    hot_min_rows: int = HOT_MIN_ROWS,
+) -> DataFrame:
+    """Join ``rows`` to a ``lookup`` table with at most one row per key, robust to hot keys.
+
+    The heaviest keys of ``rows`` (a top-k of the row counts, so at most
+    ``hot_keys`` lookup rows) are joined by broadcast; the rest by a shuffle
+    join. ``how`` is ``left`` or ``inner``.
+    """
+    keys = list(keys)
+    counts = rows.groupBy(*[qcol(k) for k in keys]).agg(F.count(F.lit(1)).alias("__hot_n"))
+    hot = counts.where(F.col("__hot_n") >= hot_min_rows).orderBy(F.col("__hot_n").desc()).limit(hot_keys)
+    hot_keys_df = F.broadcast(hot.select(*[qcol(k) for k in keys]))
+    hot_lookup = F.broadcast(join_null_safe(lookup, hot_keys_df, keys, "left_semi"))
+    hot_rows = join_null_safe(rows, hot_keys_df, keys, "left_semi")
+    cold_rows = join_null_safe(rows, hot_keys_df, keys, "left_anti")
+    return join_null_safe(hot_rows, hot_lookup, keys, how).unionByName(join_null_safe(cold_rows, lookup, keys, how))

@@ -1,0 +1,54 @@
+"""A keyed table kept as numbered, immutable versions under one folder.
+
+Each upsert reads the latest committed version, replaces the keys the batch
+carries and writes the next version. A version counts only once Spark has
+committed it (its ``_SUCCESS`` marker exists), so a stopped write is ignored
+and simply redone. Rerunning the same batch gives a version with the same rows.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tablecheck.operators.merge import merge_into
+
+_PREFIX = "v"
+
+
+def _fs(spark: SparkSession, root: str):
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path, jvm
+
+
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    fs, path, jvm = _fs(spark, root)
+    if not fs.exists(path):
+        return []
+    out = []
+    for st in fs.listStatus(path):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith(_PREFIX) and name[len(_PREFIX):].isdigit():
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                out.append(int(name[len(_PREFIX):]))
+    return sorted(out)
+
+
+def version_path(root: str, version: int) -> str:
+    return f"{root.rstrip('/')}/{_PREFIX}{version:08d}"
+
+
+def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
+    versions = committed_versions(spark, root)
+    return spark.read.parquet(version_path(root, versions[-1])) if versions else None
+
+
+def upsert(spark: SparkSession, root: str, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Write ``latest - keys(batch) + batch`` as the next version and return it."""
+    versions = committed_versions(spark, root)
+    current = spark.read.parquet(version_path(root, versions[-1])) if versions else None
+    nxt = version_path(root, (versions[-1] + 1) if versions else 1)
+    merge_into(current, batch, keys).write.mode("overwrite").parquet(nxt)
+    return spark.read.parquet(nxt)

@@ -59,24 +59,31 @@ def defect_metrics(
     group_cols: Sequence[str] = (),
     scope_cols: Sequence[str] = (),
     extra_aggs: Sequence[Column] = (),
+    weight: str | None = None,
 ) -> tuple[DataFrame, MetricLayout]:
     """One row per group (or one row overall) holding every count the specs need.
 
     ``data_cols`` are the columns checked for nulls and compared for duplicates.
     ``scope_cols`` (such as a plan id on a whole-table report) take part in row
     and key equality without being data columns. Value rules on columns absent
-    from ``df`` are recorded in ``layout.skipped``.
+    from ``df`` are recorded in ``layout.skipped``. With ``weight``, each row of
+    ``df`` stands for that many equal rows (a table of row-group counts).
     """
     group_cols = list(group_cols)
     data_cols = list(data_cols)
     scope_cols = [c for c in scope_cols if c not in group_cols]
     layout = MetricLayout(group_cols, data_cols)
 
-    aggs: list[Column] = [F.count(F.lit(1)).alias("__n_rows")]
+    w = F.col(weight).cast("bigint") if weight else F.lit(1).cast("bigint")
+
+    def count_where(pred: Column) -> Column:
+        return F.coalesce(F.sum(F.when(pred, w)), F.lit(0).cast("bigint")) if weight else F.count_if(pred)
+
+    aggs: list[Column] = [(F.coalesce(F.sum(w), F.lit(0).cast("bigint")) if weight else F.count(F.lit(1))).alias("__n_rows")]
     for i, c in enumerate(data_cols):
         name = f"__m{i}"
         layout.miss[c] = name
-        aggs.append(F.count_if(missing(df, c)).alias(name))
+        aggs.append(count_where(missing(df, c)).alias(name))
     for rule in union_rules(specs):
         if not rule.is_value_rule:
             continue
@@ -86,14 +93,14 @@ def defect_metrics(
             continue
         name = f"__b{rule.rule_id}"
         layout.bad[rule.rule_id] = name
-        aggs.append(F.count_if(pred).alias(name))
+        aggs.append(count_where(pred).alias(name))
     aggs.extend(extra_aggs)
     row_agg = df.groupBy(*[qcol(c) for c in group_cols]).agg(*aggs)
 
     # Full-row groups: missing equals missing, so NaN is folded into NULL first.
-    rows = df.select(*[qcol(c) for c in group_cols + scope_cols], *[fold_nan(df, c) for c in data_cols])
+    rows = df.select(*[qcol(c) for c in group_cols + scope_cols], *[fold_nan(df, c) for c in data_cols], w.alias("__w"))
     groups = rows.groupBy(*[qcol(c) for c in group_cols + scope_cols + data_cols]).agg(
-        F.count(F.lit(1)).alias("__n")
+        F.sum("__w").alias("__n")
     )
     dup_agg = groups.groupBy(*[qcol(c) for c in group_cols]).agg(
         F.count(F.lit(1)).alias("__n_distinct"),
@@ -107,10 +114,10 @@ def defect_metrics(
         layout.key_rows[key] = name
         if all(c in data_cols for c in key):
             # Equal rows have equal keys: roll the row groups up instead of rescanning.
-            src, weight = groups, F.col("__n")
+            src, weight_col = groups, F.col("__n")
         else:
-            src, weight = df, F.lit(1)
-        per_key = src.groupBy(*[qcol(c) for c in group_cols + scope_cols + list(key)]).agg(F.sum(weight).alias("__kn"))
+            src, weight_col = df, w
+        per_key = src.groupBy(*[qcol(c) for c in group_cols + scope_cols + list(key)]).agg(F.sum(weight_col).alias("__kn"))
         parts.append(
             per_key.groupBy(*[qcol(c) for c in group_cols]).agg(
                 F.coalesce(F.sum(F.when(F.col("__kn") > 1, F.col("__kn"))), F.lit(0)).alias(name)

@@ -46,6 +46,7 @@ class QualityReport:
         group_specs: DataFrame | None = None,
         default_spec: int | None = None,
         schema_types: dict[str, str] | None = None,
+        weight: str | None = None,
     ):
         self.df = df
         self.specs = list(specs)
@@ -57,6 +58,7 @@ class QualityReport:
         self.group_specs = group_specs
         self.default_spec = default_spec if default_spec is not None else self.specs[0].spec_id
         self.schema_types = schema_types or {f.name: type_name(f.dataType) for f in df.schema.fields}
+        self.weight = weight
         self._metrics: tuple[DataFrame, MetricLayout] | None = None
 
     # -- counts ------------------------------------------------------------
@@ -64,7 +66,7 @@ class QualityReport:
     def metrics(self) -> tuple[DataFrame, MetricLayout]:
         if self._metrics is None:
             m, layout = defect_metrics(
-                self.df, self.specs, self.data_cols, self.group_cols, self.scope_cols
+                self.df, self.specs, self.data_cols, self.group_cols, self.scope_cols, weight=self.weight
             )
             if len(self.specs) > 1:
                 if self.group_specs is None:

@@ -682,3 +682,21 @@ def publish_audit_report(spark: SparkSession, folder: str, run_id: str = "manual
 
     root = audit_root or f"{checkpoint_root(spark)}/tablecheck/audit"
     return publish(spark, validate_plans(spark, folder), root, run_id)
+
+
+# ---------------------------------------------------------------------------
+# Streaming
+
+
+def stream_validate_plans(spark: SparkSession, folder: str, state_root: str | None = None) -> DataFrame:
+    """Per-plan scores kept current as story rows stream in; returns the final score table."""
+    from tablecheck.streaming.stories import run_validate_plans
+
+    return run_validate_plans(spark, folder, state_root)
+
+
+def stream_daily_defects(spark: SparkSession, folder: str, state_root: str | None = None) -> DataFrame:
+    """Daily row and defect counts by edit day, kept current as rows stream in."""
+    from tablecheck.streaming.stories import run_daily_defects
+
+    return run_daily_defects(spark, folder, state_root)

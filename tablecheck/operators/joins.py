@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from tablecheck.functions.columns import qcol
 
-# Keys whose row count puts them among the heaviest HOT_KEYS are joined by broadcast.
+# At most this many of the heaviest keys are treated as hot.
 HOT_KEYS = 1000
-# A key needs at least this many rows before splitting it off is worth a broadcast.
+# A key needs at least this many rows before spreading it is worth it.
 HOT_MIN_ROWS = 100_000
+# Most tasks one hot key is spread over.
+MAX_SALTS = 512
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -44,6 +46,52 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return out.drop(*renamed.values())
 
 
+def _salts(spark) -> int:
+    try:
+        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    except (TypeError, ValueError):
+        n = 200
+    return max(1, min(n, MAX_SALTS))
+
+
+def _hot_keys(counts: DataFrame, keys: Sequence[str], count_col: str, hot_keys: int, hot_min_rows: int) -> DataFrame:
+    """The heaviest keys: a top-k, so at most ``hot_keys`` rows, safe to broadcast."""
+    return (
+        counts.where(F.col(count_col) >= hot_min_rows)
+        .orderBy(F.col(count_col).desc())
+        .limit(hot_keys)
+        .select(*[qcol(k) for k in keys], F.lit(True).alias("__hot"))
+    )
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    hot: DataFrame,
+    how: str = "inner",
+) -> DataFrame:
+    """Join ``rows`` to ``lookup`` (one row per key) on ``keys``, NULL equal to NULL, spreading hot keys.
+
+    ``hot`` lists the heavy keys (a bounded table with a ``__hot`` flag). Rows
+    of a hot key get a salt from their map partition, a deterministic value,
+    and the hot keys' lookup rows are copied once per salt, so one hot key is
+    joined by many tasks. Rows are read and shuffled once.
+    """
+    keys = list(keys)
+    n = _salts(rows.sparkSession)
+    flag = F.broadcast(hot)
+    tagged = join_null_safe(rows, flag, keys, "left")
+    tagged = tagged.withColumn(
+        "__salt", F.when(F.col("__hot"), F.pmod(F.spark_partition_id(), F.lit(n))).otherwise(F.lit(0))
+    ).drop("__hot")
+    side = join_null_safe(lookup, flag, keys, "left")
+    side = side.withColumn(
+        "__salt", F.explode(F.when(F.col("__hot"), F.sequence(F.lit(0), F.lit(n - 1))).otherwise(F.array(F.lit(0))))
+    ).drop("__hot")
+    return join_null_safe(tagged, side, keys + ["__salt"], how).drop("__salt")
+
+
 def attach_group_counts(
     rows: DataFrame,
     keys: Sequence[str],
@@ -56,28 +104,16 @@ def attach_group_counts(
 
     Rows whose group has fewer than ``min_count`` rows are dropped (``min_count=2``
     keeps only repeated groups). Equivalent to ``count(*) over (partition by keys)``,
-    but no group needs all its rows in one task:
-
-    * counts come from a grouped aggregate, combined map-side;
-    * the heaviest groups (at most ``hot_keys`` of them, a top-k and so a proven
-      size bound) are joined by broadcast, so their rows never shuffle;
-    * the remaining groups are joined by a shuffle join, where each task gets
-      at most one group's worth of ordinary rows plus one count row per key.
+    but no group needs all its rows in one task: counts come from a grouped
+    aggregate combined map-side, and rows meet their counts in a salted join
+    (:func:`salted_join`) that spreads the heaviest groups over many tasks.
     """
     keys = list(keys)
     counts = rows.groupBy(*[qcol(k) for k in keys]).agg(F.count(F.lit(1)).alias(count_name))
     if min_count > 1:
         counts = counts.where(F.col(count_name) >= min_count)
-    hot = (
-        counts.where(F.col(count_name) >= hot_min_rows)
-        .orderBy(F.col(count_name).desc())
-        .limit(hot_keys)
-    )
-    hot_part = join_null_safe(rows, F.broadcast(hot), keys, "inner")
-    cold_rows = join_null_safe(rows, F.broadcast(hot.select(*[qcol(k) for k in keys])), keys, "left_anti")
-    cold_counts = join_null_safe(counts, F.broadcast(hot.select(*[qcol(k) for k in keys])), keys, "left_anti")
-    cold_part = join_null_safe(cold_rows, cold_counts, keys, "inner")
-    return hot_part.unionByName(cold_part)
+    hot = _hot_keys(counts, keys, count_name, hot_keys, hot_min_rows)
+    return salted_join(rows, counts, keys, hot, "inner")
 
 
 def lookup_join(
@@ -90,15 +126,10 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` table with at most one row per key, robust to hot keys.
 
-    The heaviest keys of ``rows`` (a top-k of the row counts, so at most
-    ``hot_keys`` lookup rows) are joined by broadcast; the rest by a shuffle
-    join. ``how`` is ``left`` or ``inner``.
+    The heaviest keys of ``rows`` (a top-k of the row counts) are spread by
+    :func:`salted_join`; ``how`` is ``left`` or ``inner``.
     """
     keys = list(keys)
     counts = rows.groupBy(*[qcol(k) for k in keys]).agg(F.count(F.lit(1)).alias("__hot_n"))
-    hot = counts.where(F.col("__hot_n") >= hot_min_rows).orderBy(F.col("__hot_n").desc()).limit(hot_keys)
-    hot_keys_df = F.broadcast(hot.select(*[qcol(k) for k in keys]))
-    hot_lookup = F.broadcast(join_null_safe(lookup, hot_keys_df, keys, "left_semi"))
-    hot_rows = join_null_safe(rows, hot_keys_df, keys, "left_semi")
-    cold_rows = join_null_safe(rows, hot_keys_df, keys, "left_anti")
-    return join_null_safe(hot_rows, hot_lookup, keys, how).unionByName(join_null_safe(cold_rows, lookup, keys, how))
+    hot = _hot_keys(counts, keys, "__hot_n", hot_keys, hot_min_rows)
+    return salted_join(rows, lookup, keys, hot, how)

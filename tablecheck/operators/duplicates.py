@@ -83,3 +83,16 @@ def dedupe(df: DataFrame, cols: Sequence[str], prefer: Sequence[Column], keep: S
     )
     out_cols = [qcol(k).alias(c) if k != c else qcol(c) for k, c in zip(keys, cols) if c not in keep]
     return agg.select(*out_cols, *[F.col("__pick")[c].alias(c) for c in keep], F.col(count_name))
+
+
+def sorted_duplicates(df: DataFrame, cols: Sequence[str] | None = None, name: str = "sort_pos") -> DataFrame:
+    """The repeated rows, ordered by every column left to right (NULLs last) so copies sit together.
+
+    Adds ``name``, each row's 0-based position in that order, computed with a
+    distributed sort rather than a single-task window.
+    """
+    from tablecheck.operators.ordering import with_sorted_position
+
+    cols = list(cols or df.columns)
+    rows = duplicate_rows(df, cols).drop("n_copies")
+    return with_sorted_position(rows, [qcol(c).asc_nulls_last() for c in cols], name)

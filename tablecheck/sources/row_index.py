@@ -28,3 +28,17 @@ def read_parquet_with_row_index(spark: SparkSession, path: str, name: str = "row
     )
     out = tagged.join(F.broadcast(offsets), "__file", "inner")
     return out.withColumn(name, (F.col("__off") + F.col("__pos")).cast("bigint")).drop("__file", "__pos", "__off")
+
+
+def with_row_index(df: DataFrame, order_by=None, name: str = "row_idx") -> DataFrame:
+    """Add ``name``, each row's 0-based position in ``order_by`` (column names or Columns, unique together).
+
+    For positions in stored file order read the table with
+    :func:`read_parquet_with_row_index` instead.
+    """
+    from tablecheck.operators.ordering import with_sorted_position
+
+    if not order_by:
+        raise ValueError("give a unique order; stored order needs read_parquet_with_row_index")
+    order = [F.col(c) if isinstance(c, str) else c for c in order_by]
+    return with_sorted_position(df, order, name)

@@ -188,3 +188,144 @@ ORACLE = {
     "events_value_checks": EVENTS_VALUE_CHECKS,
     "parse_logged_hours": PARSE_LOGGED_HOURS,
 }
+
+NULL_PROFILE_BY_PLAN = "SELECT * FROM (" + " UNION ALL ".join(
+    f"SELECT plan_id, '{c}' column_name, CAST(count(*) FILTER (WHERE {(_MISSING_HOURS if c == 'Est_Hours' else c + ' IS NULL')}) AS BIGINT) null_count, "
+    f"count(*) FILTER (WHERE {(_MISSING_HOURS if c == 'Est_Hours' else c + ' IS NULL')}) / count(*) * 100.0 null_pct FROM stories GROUP BY plan_id"
+    for c in _PLAN_COLS
+) + ") WHERE null_count > 0"
+
+_ALL_COLS = ["plan_id", "line_no"] + _PLAN_COLS + ["edited_at"]
+_TEXT = set(_TEXT_COLS)
+
+COLUMN_PROFILE = " UNION ALL ".join(
+    f"SELECT '{c}' column_name, "
+    f"CAST(count(*) FILTER (WHERE {(_MISSING_HOURS if c == 'Est_Hours' else c + ' IS NULL')}) AS BIGINT) n_missing, "
+    f"CAST(count(DISTINCT {c}) FILTER (WHERE {('NOT ' + _MISSING_HOURS) if c == 'Est_Hours' else c + ' IS NOT NULL'}) AS BIGINT) n_distinct, "
+    + (f"min(length({c}))::INT min_len, max(length({c}))::INT max_len" if c in _TEXT else "NULL::INT min_len, NULL::INT max_len")
+    + " FROM stories"
+    for c in _ALL_COLS
+)
+
+_WITH_SPEC = "WITH s AS (SELECT st.*, coalesce(p.spec_id, 1) AS spec_id FROM stories st LEFT JOIN plans p USING (plan_id))"
+
+RULE_FINDINGS_BY_PLAN_SPEC = _WITH_SPEC + """
+SELECT s.plan_id, s.line_no, s.spec_id, r.rule_id,
+       CASE WHEN r.kind = 'one_of' THEN CASE r.column_name WHEN 'Phase' THEN s.Phase WHEN 'Type' THEN s.Type END END AS value,
+       CASE WHEN r.kind = 'range' THEN s.Est_Hours END AS num_value
+FROM s JOIN spec_rules r ON r.spec_id = s.spec_id
+WHERE r.column_name IN ('Phase', 'Type', 'Est_Hours') AND (
+  (r.kind = 'range' AND NOT (s.Est_Hours IS NULL OR isnan(s.Est_Hours)) AND (s.Est_Hours < r.lo OR s.Est_Hours > r.hi))
+  OR (r.kind = 'one_of' AND r.column_name = 'Phase' AND (s.Phase IS NULL OR NOT list_contains(r.allowed, s.Phase)))
+  OR (r.kind = 'one_of' AND r.column_name = 'Type' AND (s.Type IS NULL OR NOT list_contains(r.allowed, s.Type))))
+"""
+
+_PLAN_RATES = _WITH_SPEC + f""",
+per_plan AS (
+  SELECT plan_id, any_value(spec_id) spec_id, count(*) n, sum({_MISSING_CELLS}) nulls FROM s GROUP BY plan_id),
+distinct_rows AS (
+  SELECT plan_id, count(*) d FROM (SELECT DISTINCT plan_id, {_FOLDED} FROM stories) GROUP BY plan_id),
+rule_bad AS (
+  SELECT s.plan_id, r.rule_id, count(*) FILTER (WHERE
+      (r.kind = 'range' AND NOT (s.Est_Hours IS NULL OR isnan(s.Est_Hours)) AND (s.Est_Hours < r.lo OR s.Est_Hours > r.hi))
+      OR (r.kind = 'one_of' AND r.column_name = 'Phase' AND (s.Phase IS NULL OR NOT list_contains(r.allowed, s.Phase)))
+      OR (r.kind = 'one_of' AND r.column_name = 'Type' AND (s.Type IS NULL OR NOT list_contains(r.allowed, s.Type)))) bad
+  FROM s JOIN spec_rules r ON r.spec_id = s.spec_id
+  WHERE r.kind IN ('range', 'one_of') AND r.column_name IN ('Phase', 'Type', 'Est_Hours')
+  GROUP BY s.plan_id, r.rule_id),
+rates AS (
+  SELECT p.plan_id, r.position, r.rule_name category, r.divisor, r.cap,
+         CASE r.kind WHEN 'nulls' THEN p.nulls WHEN 'duplicates' THEN p.n - d.d ELSE b.bad END n_bad,
+         CASE r.kind WHEN 'nulls' THEN p.n * 11 ELSE p.n END n_total
+  FROM per_plan p JOIN distinct_rows d USING (plan_id) JOIN spec_rules r ON r.spec_id = p.spec_id
+  LEFT JOIN rule_bad b ON b.plan_id = p.plan_id AND b.rule_id = r.rule_id
+  WHERE r.kind IN ('nulls', 'duplicates') OR r.column_name IN ('Phase', 'Type', 'Est_Hours')),
+pts AS (SELECT *, CASE WHEN n_total = 0 THEN 0.0 ELSE CAST(n_bad AS DOUBLE) / n_total * 100.0 END pct FROM rates)
+"""
+
+DEFECT_RATES_BY_PLAN = _PLAN_RATES + """
+SELECT plan_id, position::INT position, category, CAST(n_bad AS BIGINT) n_bad, CAST(n_total AS BIGINT) n_total, pct FROM pts"""
+
+SCORE_DEDUCTIONS_BY_PLAN = _PLAN_RATES + """
+SELECT plan_id, position::INT position, category, pct, least(cap, pct / divisor) points FROM pts
+WHERE divisor IS NOT NULL AND least(cap, pct / divisor) > 0"""
+
+PLAN_SCORES = _PLAN_RATES + """,
+d AS (SELECT plan_id, coalesce(sum(least(cap, pct / divisor)) FILTER (WHERE divisor IS NOT NULL), 0.0) deductions FROM pts GROUP BY plan_id)
+SELECT p.plan_id, p.spec_id, CAST(p.n AS BIGINT) n_rows, d.deductions, greatest(0.0, 100.0 - d.deductions) score,
+       CASE WHEN 100.0 - d.deductions >= 90 THEN 'EXCELLENT' WHEN 100.0 - d.deductions >= 70 THEN 'GOOD'
+            WHEN 100.0 - d.deductions >= 50 THEN 'FAIR (needs work)' ELSE 'POOR (critical issues)' END rating
+FROM per_plan p JOIN d USING (plan_id)"""
+
+SKIPPED_RULES = """
+SELECT spec_id, rule_id, rule_name, column_name FROM spec_rules
+WHERE kind IN ('range', 'one_of') AND column_name NOT IN (SELECT column_name FROM (DESCRIBE stories))
+"""
+
+_NOTES = "(SELECT note_id, any_value(plan_id) plan_id, any_value(Story_ID) Story_ID, any_value(noted_at) noted_at, any_value(hours_text) hours_text, count(*) n_deliveries FROM progress_notes GROUP BY note_id)"
+_PARSE = r"""
+SELECT *, CASE WHEN hours_text IS NOT NULL AND wf AND v IS NOT NULL THEN v END parsed,
+       CASE WHEN hours_text IS NULL THEN 'missing' WHEN NOT wf THEN 'invalid' WHEN v IS NULL THEN 'overflow' ELSE 'ok' END status
+FROM (SELECT *, regexp_full_match(s, '[+-]?[0-9]+(_[0-9]+)*') wf, TRY_CAST(replace(s, '_', '') AS BIGINT) v
+      FROM (SELECT *, regexp_replace(hours_text, '^[ \t\n\r\x0B\f]+|[ \t\n\r\x0B\f]+$', '', 'g') s FROM {src}))
+"""
+
+DEDUPE_PROGRESS_NOTES = f"SELECT note_id, plan_id, Story_ID, noted_at, hours_text, CAST(n_deliveries AS BIGINT) FROM {_NOTES}"
+
+NOTE_PARSE_STATUS_COUNTS = "SELECT plan_id, status, CAST(count(*) AS BIGINT) n_notes FROM (" + _PARSE.format(src=_NOTES) + ") GROUP BY ALL"
+
+ODD_LOGGED_HOURS = "SELECT note_id, parsed, parsed % 2 <> 0 is_odd FROM (" + _PARSE.format(src="progress_notes") + ") WHERE status = 'ok'"
+
+HOURS_LOGGED_PER_STORY = f"""
+WITH n AS ({_PARSE.format(src=_NOTES + " WHERE Story_ID IS NOT NULL")}),
+l AS (SELECT plan_id, Story_ID, CAST(count(*) AS BIGINT) n_notes, CAST(count(*) FILTER (WHERE status = 'ok') AS BIGINT) n_ok,
+             CAST(coalesce(sum(parsed), 0) AS BIGINT) logged_hours FROM n GROUP BY ALL),
+cur AS ({MERGE_STORY_EDITS})
+SELECT l.*, CASE WHEN NOT (c.Est_Hours IS NULL OR isnan(c.Est_Hours)) THEN c.Est_Hours END est_hours,
+       CASE WHEN NOT (c.Est_Hours IS NULL OR isnan(c.Est_Hours)) THEN c.Est_Hours END - l.logged_hours remaining
+FROM l LEFT JOIN cur c USING (plan_id, Story_ID)
+"""
+
+OVERRUN_STORIES = f"""
+SELECT plan_id, Story_ID, logged_hours, est_hours, logged_hours - est_hours overrun FROM ({HOURS_LOGGED_PER_STORY})
+WHERE est_hours IS NOT NULL AND logged_hours > est_hours
+"""
+
+WEEKLY_LOGGED_HOURS = f"""
+SELECT p.owner, date_trunc('week', n.noted_at AT TIME ZONE 'UTC') week_start, CAST(count(*) AS BIGINT) n_notes, CAST(sum(parsed) AS BIGINT) AS "hours"
+FROM ({_PARSE.format(src=_NOTES)}) n LEFT JOIN plans p USING (plan_id)
+WHERE n.status = 'ok' GROUP BY ALL
+"""
+
+LATEST_UPLOAD_PER_PATH = """
+SELECT path, arg_max(file_id, (uploaded_at, file_id)) file_id, max(uploaded_at) uploaded_at, CAST(count(*) AS BIGINT) n_uploads,
+       list_sort(list_filter(list(file_id), lambda x: x <> arg_max(file_id, (uploaded_at, file_id)))) superseded_ids
+FROM plan_files GROUP BY path
+"""
+
+PHASE_HOURS_TOTALS = f"""
+SELECT Phase, CAST(count(*) AS BIGINT) n_stories, CAST(count(*) FILTER (WHERE {_VALID_HOURS}) AS BIGINT) n_valid,
+       coalesce(sum(Est_Hours) FILTER (WHERE {_VALID_HOURS}), 0.0) total_hours,
+       sum(Est_Hours) FILTER (WHERE {_VALID_HOURS}) / nullif(count(*) FILTER (WHERE {_VALID_HOURS}), 0) avg_hours
+FROM ({MERGE_STORY_EDITS}) WHERE list_contains({_PHASES}, Phase) GROUP BY Phase
+"""
+
+ORACLE.update(
+    {
+        "null_profile_by_plan": NULL_PROFILE_BY_PLAN,
+        "column_profile": COLUMN_PROFILE,
+        "rule_findings_by_plan_spec": RULE_FINDINGS_BY_PLAN_SPEC,
+        "defect_rates_by_plan": DEFECT_RATES_BY_PLAN,
+        "score_deductions_by_plan": SCORE_DEDUCTIONS_BY_PLAN,
+        "plan_scores": PLAN_SCORES,
+        "skipped_rules": SKIPPED_RULES,
+        "dedupe_progress_notes": DEDUPE_PROGRESS_NOTES,
+        "note_parse_status_counts": NOTE_PARSE_STATUS_COUNTS,
+        "odd_logged_hours": ODD_LOGGED_HOURS,
+        "hours_logged_per_story": HOURS_LOGGED_PER_STORY,
+        "overrun_stories": OVERRUN_STORIES,
+        "weekly_logged_hours": WEEKLY_LOGGED_HOURS,
+        "latest_upload_per_path": LATEST_UPLOAD_PER_PATH,
+        "phase_hours_totals": PHASE_HOURS_TOTALS,
+    }
+)

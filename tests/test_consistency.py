@@ -127,3 +127,18 @@ def test_plan_families_cover_all_plans(spark, sf001):
     n = stories.stories(spark, sf001).select("plan_id").distinct().count()
     assert f.count() == n
     assert f.where(F.col("family_id") > F.col("plan_id")).count() == 0
+
+
+def test_documents_round_trip(spark, sf001, scratch):
+    from tablecheck.plans import shared
+    from tablecheck.sources.csv_text import MISSING_TOKENS
+
+    back = {r.doc_id: (r.text, r.lang, r.source) for r in shared.documents_csv_round_trip(spark, sf001, scratch + "/csv").collect()}
+    orig = spark.read.parquet(sf001 + "/documents.parquet").collect()
+    assert len(back) == len(orig)
+
+    def expect(v):
+        return None if v is None or v in MISSING_TOKENS else v
+
+    for r in orig:
+        assert back[r.doc_id] == (expect(r.text), expect(r.lang), expect(r.source)), r.doc_id

@@ -54,12 +54,12 @@ def _salts(spark) -> int:
     return max(1, min(n, MAX_SALTS))
 
 
-def _hot_keys(counts: DataFrame, keys: Sequence[str], count_col: str, hot_keys: int, hot_min_rows: int) -> DataFrame:
-    """The heaviest keys: a top-k, so at most ``hot_keys`` rows, safe to broadcast."""
+def heaviest_keys(counts: DataFrame, keys: Sequence[str], count_col: str, limit: int = HOT_KEYS, min_rows: int = HOT_MIN_ROWS) -> DataFrame:
+    """The heaviest keys: a top-k, so at most ``limit`` rows, safe to broadcast."""
     return (
-        counts.where(F.col(count_col) >= hot_min_rows)
+        counts.where(F.col(count_col) >= min_rows)
         .orderBy(F.col(count_col).desc())
-        .limit(hot_keys)
+        .limit(limit)
         .select(*[qcol(k) for k in keys], F.lit(True).alias("__hot"))
     )
 
@@ -112,7 +112,7 @@ def attach_group_counts(
     counts = rows.groupBy(*[qcol(k) for k in keys]).agg(F.count(F.lit(1)).alias(count_name))
     if min_count > 1:
         counts = counts.where(F.col(count_name) >= min_count)
-    hot = _hot_keys(counts, keys, count_name, hot_keys, hot_min_rows)
+    hot = heaviest_keys(counts, keys, count_name, hot_keys, hot_min_rows)
     return salted_join(rows, counts, keys, hot, "inner")
 
 
@@ -131,5 +131,5 @@ def lookup_join(
     """
     keys = list(keys)
     counts = rows.groupBy(*[qcol(k) for k in keys]).agg(F.count(F.lit(1)).alias("__hot_n"))
-    hot = _hot_keys(counts, keys, "__hot_n", hot_keys, hot_min_rows)
+    hot = heaviest_keys(counts, keys, "__hot_n", hot_keys, hot_min_rows)
     return salted_join(rows, lookup, keys, hot, how)

@@ -142,3 +142,22 @@ def test_documents_round_trip(spark, sf001, scratch):
 
     for r in orig:
         assert back[r.doc_id] == (expect(r.text), expect(r.lang), expect(r.source)), r.doc_id
+
+
+def test_quarantine_flags_match_window_counts(spark, data_dir):
+    import os
+
+    from pyspark.sql import Window
+
+    odd = os.path.join(data_dir, "..", "odd") if not os.path.isdir(os.path.join(data_dir, "odd")) else os.path.join(data_dir, "odd")
+    folder = odd if os.path.isdir(odd) else os.path.join(data_dir, "sf0.01")
+    st = stories.stories(spark, folder)
+    got = stories.quarantine_flags(st, stories.plain_spec(spark, folder))
+    eh = F.when(F.isnan("Est_Hours"), None).otherwise(F.col("Est_Hours"))
+    # A window is fine on a small table; it states the counts independently.
+    w_row = Window.partitionBy("plan_id", *[c if c != "Est_Hours" else "__eh" for c in PLAN_COLUMNS])
+    w_key = Window.partitionBy("plan_id", "Story_ID")
+    want = st.withColumn("__eh", eh).withColumn("a", F.count("*").over(w_row)).withColumn("b", F.count("*").over(w_key))
+    assert got.where(F.array_contains("reasons", "duplicate_row")).count() == want.where("a > 1").count()
+    assert got.where(F.array_contains("reasons", "duplicate_key")).count() == want.where("b > 1").count()
+    assert got.count() == st.count()

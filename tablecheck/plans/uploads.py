@@ -312,7 +312,9 @@ def _file_verdicts(spark: SparkSession, folder: str, p: _Parsed, spec: TableSpec
 
     # Missing cells per header position.
     cells = recs.select("file_id", "header", F.posexplode("values").alias("pos", "x")).where(F.col("pos") < F.size("header"))
-    is_spec = F.array_contains(F.array(*[F.lit(n) for n in spec_names]), F.element_at(F.col("header"), (F.col("pos") + 1).cast("int")))
+    name_at = F.element_at(F.col("header"), (F.col("pos") + 1).cast("int"))
+    first_at = F.array_position(F.col("header"), name_at) == F.col("pos") + 1
+    is_spec = F.array_contains(F.array(*[F.lit(n) for n in spec_names]), name_at) & first_at
     per_pos = cells.groupBy("file_id", "pos").agg(F.count_if(F.col("x").isNull()).alias("m"), F.first(is_spec).alias("is_spec"))
     nulls = per_pos.groupBy("file_id").agg(
         F.count_if(F.col("m") > 0).alias("null_cols"),

@@ -149,7 +149,7 @@ def test_quarantine_flags_match_window_counts(spark, data_dir):
 
     from pyspark.sql import Window
 
-    odd = os.path.join(data_dir, "..", "odd") if not os.path.isdir(os.path.join(data_dir, "odd")) else os.path.join(data_dir, "odd")
+    odd = os.path.join(data_dir, "odd")
     folder = odd if os.path.isdir(odd) else os.path.join(data_dir, "sf0.01")
     st = stories.stories(spark, folder)
     got = stories.quarantine_flags(st, stories.plain_spec(spark, folder))
@@ -161,3 +161,78 @@ def test_quarantine_flags_match_window_counts(spark, data_dir):
     assert got.where(F.array_contains("reasons", "duplicate_row")).count() == want.where("a > 1").count()
     assert got.where(F.array_contains("reasons", "duplicate_key")).count() == want.where("b > 1").count()
     assert got.count() == st.count()
+
+
+def test_plan_families_match_union_find(spark, sf001):
+    st = stories.stories(spark, sf001)
+    pairs = st.where("Story_Name IS NOT NULL AND Description IS NOT NULL").select("Story_Name", "Description", "plan_id").distinct().collect()
+    parent = {r.plan_id: r.plan_id for r in st.select("plan_id").distinct().collect()}
+
+    def find(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    by_text = {}
+    for r in pairs:
+        by_text.setdefault((r.Story_Name, r.Description), []).append(r.plan_id)
+    for ids in by_text.values():
+        for other in ids[1:]:
+            a, b = find(ids[0]), find(other)
+            if a != b:
+                parent[max(a, b)] = min(a, b)
+    members = {}
+    for p in parent:
+        members.setdefault(find(p), []).append(p)
+    want = {p: (min(m), len(m)) for m in members.values() for p in m}
+    got = {r.plan_id: (r.family_id, r.family_size) for r in stories.plan_families(spark, sf001).collect()}
+    assert got == want
+
+
+def test_sketches_close_to_exact(spark, sf001):
+    st = stories.stories(spark, sf001)
+    exact = {r.plan_id: r.d for r in st.groupBy("plan_id").agg(F.count_distinct("Story_ID").alias("d")).collect()}
+    est = stories.approx_distinct_story_ids(spark, sf001).collect()
+    within = sum(1 for r in est if abs(r.est_distinct - exact[r.plan_id]) <= 0.05 * exact[r.plan_id])
+    assert within >= 0.99 * len(est)
+    assert all(0 <= r.est_distinct <= r.n_rows for r in est)
+    q = {r.Phase: r for r in stories.approx_hours_quantiles(spark, sf001).collect()}
+    for phase, r in q.items():
+        vals = sorted(x.Est_Hours for x in st.where(F.col("Phase") == phase).where(~F.isnan("Est_Hours")).select("Est_Hours").collect() if x.Est_Hours is not None)
+        assert r.n == len(vals)
+        for qq, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            ranks = [i + 1 for i, x in enumerate(vals) if x == v]
+            assert any(abs(k - qq * len(vals)) <= 0.01 * len(vals) + 1 for k in ranks)
+
+
+def test_rounding_jobs_match_python(spark, sf001):
+    for r in stories.squared_hours(spark, sf001).collect():
+        h = r.Est_Hours
+        want = None if h is None or h != h else round(h * h, 3)
+        assert r.squared == want
+    want = []
+    for r in stories.stories(spark, sf001).select("plan_id", "line_no", "Est_Hours").collect():
+        h, d = r.Est_Hours, min(r.line_no + 1, 15)
+        want.append((r.plan_id, r.line_no, d, None if h is None or h != h else round(h, d)))
+    got = [tuple(r) for r in stories.round_hours_by_position(spark, sf001).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_product_by_plan_matches_fractions(spark, sf001):
+    from fractions import Fraction
+
+    vals = {}
+    for r in stories.stories(spark, sf001).select("plan_id", "Est_Hours").collect():
+        if r.Est_Hours is not None and r.Est_Hours == r.Est_Hours:
+            vals.setdefault(r.plan_id, []).append(r.Est_Hours)
+    for r in stories.hours_product_by_plan(spark, sf001).collect():
+        xs = vals.get(r.plan_id, [])
+        assert r.n_values == len(xs)
+        exact = Fraction(1)
+        for x in xs:
+            exact *= Fraction(x)
+        try:
+            want = float(exact)
+        except OverflowError:
+            want = float("inf") if exact > 0 else float("-inf")
+        assert r.product == pytest.approx(want, rel=1e-9)

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablecheck.functions.columns import dtype_of, is_float, missing, qcol
+from tablecheck.functions.columns import dtype_of, missing, qcol
 from tablecheck.spec import Rule, as_number, broken
 
 
@@ -114,6 +114,3 @@ def enum_violations(df: DataFrame, column: str, allowed: Sequence[str]) -> DataF
     """Rows whose value is NULL or not exactly one of ``allowed``."""
     return df.where(~F.coalesce(qcol(column).isin(list(allowed)), F.lit(False)))
 
-
-def is_float_column(df: DataFrame, column: str) -> bool:
-    return is_float(dtype_of(df, column))

@@ -576,13 +576,15 @@ def copied_stories_across_plans(spark: SparkSession, folder: str) -> DataFrame:
 def plan_families(spark: SparkSession, folder: str) -> DataFrame:
     """Plans linked, directly or through others, by shared story texts; family_id is the smallest plan id."""
     from tablecheck.operators.components import connected_components
+    from tablecheck.operators.joins import lookup_join
 
     st = stories(spark, folder)
     t = story_texts(st).distinct()
     # Star edges: every plan of a text links to the text's smallest plan.
     roots = t.groupBy("Story_Name", "Description").agg(F.min("plan_id").alias("root"), F.count(F.lit(1)).alias("__k"))
+    # A text shared by very many plans is a hot key: the lookup join spreads it.
     edges = (
-        t.join(roots.where(F.col("__k") >= 2), ["Story_Name", "Description"])
+        lookup_join(t, roots.where(F.col("__k") >= 2), ["Story_Name", "Description"], "inner")
         .where(F.col("plan_id") != F.col("root"))
         .select(F.col("plan_id").alias("src"), F.col("root").alias("dst"))
         .distinct()

@@ -329,3 +329,27 @@ ORACLE.update(
         "phase_hours_totals": PHASE_HOURS_TOTALS,
     }
 )
+
+_ROW_KEY = "plan_id, " + ", ".join(_PLAN_COLS)
+
+VALIDATE_STORY_TABLE = f"""WITH {_COUNTS},
+score AS (SELECT greatest(0.0, 100.0 - sum(least(cap, pct / divisor))) s FROM pts WHERE divisor IS NOT NULL),
+null_cols AS (SELECT {" + ".join(f"(count(*) FILTER (WHERE {(_MISSING_HOURS if c == 'Est_Hours' else c + ' IS NULL')}) > 0)::INT" for c in _PLAN_COLS)} k FROM stories),
+dup AS (SELECT coalesce(sum(n) FILTER (WHERE n > 1), 0) k FROM (SELECT count(*) n FROM (SELECT plan_id, {_FOLDED} FROM stories) GROUP BY {_ROW_KEY})),
+keys AS (SELECT coalesce(sum(n) FILTER (WHERE n > 1), 0) k FROM (SELECT count(*) n FROM stories GROUP BY plan_id, Story_ID)),
+steps AS (
+  SELECT 1 step, 'schema' check_name, 0 issues FROM counts
+  UNION ALL SELECT 2, 'nulls', k FROM null_cols
+  UNION ALL SELECT 3, 'duplicate_rows', k FROM dup
+  UNION ALL SELECT 4, 'duplicate_keys', k FROM keys
+  UNION ALL SELECT 5, 'business_rules', bad_phase + bad_hours + bad_type FROM counts)
+SELECT step::INT, check_name, CASE WHEN issues = 0 THEN 'PASSED' ELSE 'FAILED' END status,
+       CASE WHEN issues = 0 THEN 'INFO' WHEN step = 4 THEN 'ERROR' ELSE 'WARNING' END severity,
+       CAST(issues AS BIGINT) issue_count, NULL::DOUBLE score, NULL::VARCHAR rating FROM steps
+UNION ALL
+SELECT 6, 'quality_score', 'CALCULATED', 'INFO', NULL, s,
+       CASE WHEN s >= 90 THEN 'EXCELLENT' WHEN s >= 70 THEN 'GOOD' WHEN s >= 50 THEN 'FAIR (needs work)' ELSE 'POOR (critical issues)' END
+FROM score
+"""
+
+ORACLE["validate_story_table"] = VALIDATE_STORY_TABLE

@@ -138,3 +138,28 @@ def defect_metrics(
 
 def rule_is_skipped(layout: MetricLayout, rule: Rule) -> bool:
     return rule.is_value_rule and rule.rule_id not in layout.bad
+
+
+def additive_counts(
+    df: DataFrame, specs: Sequence[TableSpec], data_cols: Sequence[str], group_cols: Sequence[str]
+) -> tuple[list[Column], MetricLayout]:
+    """The aggregates of :func:`defect_metrics` that add up across batches (rows, missing cells, rule breaks).
+
+    Returns the aggregate expressions and a layout naming them; duplicate
+    counts are left to the caller.
+    """
+    layout = MetricLayout(list(group_cols), list(data_cols))
+    aggs: list[Column] = [F.count(F.lit(1)).alias("__n_rows")]
+    for i, c in enumerate(data_cols):
+        layout.miss[c] = f"__m{i}"
+        aggs.append(F.count_if(missing(df, c)).alias(f"__m{i}"))
+    for rule in union_rules(specs):
+        if not rule.is_value_rule:
+            continue
+        pred = rule_broken(df, rule)
+        if pred is None:
+            layout.skipped.add(rule.rule_id)
+            continue
+        layout.bad[rule.rule_id] = f"__b{rule.rule_id}"
+        aggs.append(F.count_if(pred).alias(f"__b{rule.rule_id}"))
+    return aggs, layout

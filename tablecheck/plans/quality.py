@@ -8,6 +8,9 @@
                              group_cols=["plan_id"], group_specs=plans.select("plan_id", "spec_id"),
                              default_spec=1)
 
+A report can also start from counts kept elsewhere (``metrics=``), for
+instance by a streaming job, as long as they follow the same layout.
+
 Per-group reports give every group its own spec: the group's row of counts is
 computed once for the union of all specs' rules, then each spec's expressions
 are picked by the group's spec id. No rows are joined to specs.
@@ -47,6 +50,7 @@ class QualityReport:
         default_spec: int | None = None,
         schema_types: dict[str, str] | None = None,
         weight: str | None = None,
+        metrics: tuple[DataFrame, MetricLayout] | None = None,
     ):
         self.df = df
         self.specs = list(specs)
@@ -59,15 +63,19 @@ class QualityReport:
         self.default_spec = default_spec if default_spec is not None else self.specs[0].spec_id
         self.schema_types = schema_types or {f.name: type_name(f.dataType) for f in df.schema.fields}
         self.weight = weight
+        self._counts = metrics
         self._metrics: tuple[DataFrame, MetricLayout] | None = None
 
     # -- counts ------------------------------------------------------------
 
     def metrics(self) -> tuple[DataFrame, MetricLayout]:
         if self._metrics is None:
-            m, layout = defect_metrics(
-                self.df, self.specs, self.data_cols, self.group_cols, self.scope_cols, weight=self.weight
-            )
+            if self._counts is not None:
+                m, layout = self._counts
+            else:
+                m, layout = defect_metrics(
+                    self.df, self.specs, self.data_cols, self.group_cols, self.scope_cols, weight=self.weight
+                )
             if len(self.specs) > 1:
                 if self.group_specs is None:
                     raise ValueError("several specs need group_specs to choose between them")

@@ -1,12 +1,20 @@
 """Streaming validation of story rows as they arrive.
 
 stream_validate_plans
-    One stateful aggregate counts rows per (plan, full row), missing equal to
-    missing. Every per-plan count the score needs (rows, missing cells, rule
-    breaks, copies, repeated keys) is a function of those row groups, so after
-    each batch the changed groups are upserted into a group table and only the
-    plans touched by the batch are rescored from it, with the same expressions
-    as the batch job. Late rows simply join their group; nothing is dropped.
+    A plan's score needs its row count, missing cells and rule breaks, which
+    add up across batches, and its number of distinct rows, which does not.
+    Two streaming aggregates keep them in Spark's state store:
+
+    * counts: per plan, the additive counts (update mode);
+    * distinct rows: ``dropDuplicates`` over (plan, every plan column, missing
+      equal to missing) passes each distinct row once, and a per-plan count of
+      those rows gives the plan's distinct rows.
+
+    After each batch of either, the changed plans' rows are upserted into a
+    per-plan table and only those plans are rescored, with the same
+    expressions as the batch job. State lookups cost the size of the batch;
+    the rewritten tables hold one row per plan. Late rows are simply counted;
+    nothing is dropped by a watermark.
 
 stream_daily_defects
     Additive daily counts by edit day; a late row updates its own day.
@@ -18,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecheck.functions.columns import fold_nan
+from tablecheck.plans.metrics import additive_counts
 from tablecheck.plans.quality import QualityReport
 from tablecheck.plans.stories import PLAIN_SPEC, PLAN_COLUMNS, _defect_counts, plans, specs
 from tablecheck.sources.storage import new_output_dir
@@ -26,6 +35,7 @@ from tablecheck.sources.versioned import read_latest
 from tablecheck.streaming.sink import read_table_stream, run_to_completion, upsert_batch
 
 DAY_MICROS = 86_400_000_000
+SCORE_SCHEMA = "plan_id bigint, spec_id bigint, n_rows bigint, deductions double, score double, rating string"
 
 
 def story_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,34 +46,55 @@ def run_validate_plans(spark: SparkSession, folder: str, state_root: str | None
     root = state_root or new_output_dir(spark, "stream_validate_plans")
     all_specs = list(specs(spark, folder).values())
     plan_spec = plans(spark, folder).select("plan_id", "spec_id")
-    keys = ["plan_id"] + PLAN_COLUMNS
 
     rows = story_stream(spark, folder)
-    groups = rows.select("plan_id", *[fold_nan(rows, c) for c in PLAN_COLUMNS]).groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n")
+    aggs, layout = additive_counts(rows, all_specs, PLAN_COLUMNS, ["plan_id"])
+    counts = rows.groupBy("plan_id").agg(*aggs)
+    distinct = (
+        rows.select("plan_id", *[fold_nan(rows, c) for c in PLAN_COLUMNS])
+        .dropDuplicates()
+        .groupBy("plan_id")
+        .agg(F.count(F.lit(1)).alias("__n_distinct"))
     )
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        table = upsert_batch(s, f"{root}/groups", batch_id, batch, keys)
-        touched = batch.select("plan_id").distinct()
+    def rescore(s: SparkSession, touched: DataFrame, batch_id: int) -> None:
+        c = read_latest(s, f"{root}/counts")
+        d = read_latest(s, f"{root}/distinct")
+        if c is None:
+            return
+        d = d if d is not None else s.createDataFrame([], "plan_id bigint, __n_distinct bigint")
+        m = (
+            c.join(touched, "plan_id", "left_semi")
+            .join(d, "plan_id", "left")
+            .withColumn("__n_surplus", F.col("__n_rows") - F.coalesce(F.col("__n_distinct"), F.col("__n_rows")))
+        )
         report = QualityReport(
-            table.join(touched, "plan_id", "left_semi"),
-            all_specs,
-            PLAN_COLUMNS,
-            group_cols=["plan_id"],
-            group_specs=plan_spec,
-            default_spec=PLAIN_SPEC,
-            weight="n",
+            m, all_specs, PLAN_COLUMNS, group_cols=["plan_id"], group_specs=plan_spec,
+            default_spec=PLAIN_SPEC, metrics=(m, layout),
         )
         scores = report.scores().select("plan_id", "spec_id", "n_rows", "deductions", "score", "rating")
-        upsert_batch(s, f"{root}/scores", batch_id, scores, ["plan_id"])
+        upsert_batch(s, f"{root}/scores", _next_score_version(s, root), scores, ["plan_id"])
+
+    def on_counts(batch: DataFrame, batch_id: int) -> None:
+        upsert_batch(batch.sparkSession, f"{root}/counts", batch_id, batch, ["plan_id"])
+        rescore(batch.sparkSession, batch.select("plan_id"), batch_id)
 
-    run_to_completion(groups, handle, f"{root}/checkpoint")
+    def on_distinct(batch: DataFrame, batch_id: int) -> None:
+        upsert_batch(batch.sparkSession, f"{root}/distinct", batch_id, batch, ["plan_id"])
+        rescore(batch.sparkSession, batch.select("plan_id"), batch_id)
+
+    run_to_completion(counts, on_counts, f"{root}/checkpoint-counts")
+    run_to_completion(distinct, on_distinct, f"{root}/checkpoint-distinct")
     out = read_latest(spark, f"{root}/scores")
-    if out is None:
-        return spark.createDataFrame([], "plan_id bigint, spec_id bigint, n_rows bigint, deductions double, score double, rating string")
-    return out
+    return out if out is not None else spark.createDataFrame([], SCORE_SCHEMA)
+
+
+def _next_score_version(spark: SparkSession, root: str) -> int:
+    """Scores are rewritten by both streams; each rescoring writes the next version."""
+    from tablecheck.sources.versioned import committed_versions
+
+    have = committed_versions(spark, f"{root}/scores")
+    return have[-1] if have else 0
 
 
 def run_daily_defects(spark: SparkSession, folder: str, state_root: str | None = None) -> DataFrame:

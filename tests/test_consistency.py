@@ -236,3 +236,27 @@ def test_product_by_plan_matches_fractions(spark, sf001):
         except OverflowError:
             want = float("inf") if exact > 0 else float("-inf")
         assert r.product == pytest.approx(want, rel=1e-9)
+
+
+def test_streams_over_many_batches(spark, sf0001, scratch):
+    """Stories and notes split over several files arrive in several micro-batches."""
+    import os
+
+    folder = os.path.join(scratch, "multi")
+    for name in ("plans", "spec_columns", "spec_rules"):
+        spark.read.parquet(os.path.join(sf0001, f"{name}.parquet")).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    for name in ("stories", "progress_notes"):
+        df = spark.read.parquet(os.path.join(sf0001, f"{name}.parquet"))
+        df.repartition(4).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    batch = {r.plan_id: (r.spec_id, r.n_rows, round(r.score, 9), r.rating) for r in stories.plan_scores(spark, folder).collect()}
+    got = {r.plan_id: (r.spec_id, r.n_rows, round(r.score, 9), r.rating) for r in stories.stream_validate_plans(spark, folder, scratch + "/s").collect()}
+    assert got == batch
+    days = {r.day: tuple(r)[1:] for r in stories.stream_daily_defects(spark, folder, scratch + "/d").collect()}
+    st = stories.stories(spark, folder)
+    want_days = stories._defect_counts(spark, folder, st.withColumn("day", F.to_date("edited_at")), ["day"]).collect()
+    assert days == {r.day: tuple(r)[1:] for r in want_days}
+    logged = {(r.plan_id, r.Story_ID): tuple(r)[2:] for r in notes.stream_logged_hours(spark, folder, scratch + "/n").collect()}
+    want = {(r.plan_id, r.Story_ID): (r.n_notes, r.n_ok, r.logged_hours) for r in notes.hours_logged_per_story(spark, folder).collect()}
+    assert logged == want
+    versions = os.listdir(scratch + "/s/scores")
+    assert len([v for v in versions if v.startswith("v")]) > 2

@@ -1,7 +1,8 @@
-"""Small story tables built by the tests: the golden dirty plan and spec tables.
+"""Small story tables built by the tests: a seven-row dirty plan and the plain spec.
 
-The rows are made up for the tests; keys, rule columns and defect positions
-follow the seven-row dirty plan the validator was first written against.
+The rows are made up for the tests. The plan plants one defect of each kind:
+a copied row (rows 0 and 6, so also a repeated key), hours of 999 and 0.1,
+a misspelt phase, an empty sprint and an unknown type.
 """
 
 PLAN_HEADER = "Sprint,Sprint_Name,Phase,Story_ID,Story_Name,Type,Description,Tasks,Est_Hours,Resources,Acceptance_Criteria"

@@ -32,7 +32,7 @@ def test_shape_and_types(golden):
     assert dict(golden.dtypes)["Sprint"] == "string"
 
 
-def test_verdicts_match_the_recorded_run(golden):
+def test_verdicts_of_the_dirty_plan(golden):
     report = QualityReport(golden, [plain_spec()], PLAN_COLUMNS)
     v = {r.step: r for r in report.verdicts().collect()}
     assert v[1].status == "PASSED"

@@ -710,3 +710,66 @@ def stream_daily_defects(spark: SparkSession, folder: str, state_root: str | Non
     from tablecheck.streaming.stories import run_daily_defects
 
     return run_daily_defects(spark, folder, state_root)
+
+
+# ---------------------------------------------------------------------------
+# Near-duplicates and misspellings
+
+# Invisible characters (Java regex escapes): zero-width space, zero-width
+# non-joiner, zero-width joiner, word joiner and the byte-order mark.
+INVISIBLE = "[\\u200B\\u200C\\u200D\\u2060\\uFEFF]"
+# White space, the non-breaking space included.
+LOOSE_SPACE = "[\\s\\u00A0]"
+
+
+def loose_text(col):
+    """Text with invisible characters removed, white space trimmed and collapsed, and lower case."""
+    no_invisible = F.regexp_replace(col, INVISIBLE, "")
+    collapsed = F.regexp_replace(no_invisible, LOOSE_SPACE + "+", " ")
+    return F.lower(F.trim(collapsed))
+
+
+def irregular_story_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Story rows whose Story_ID differs from its canonical form, which silently breaks exact key matching.
+
+    The canonical form drops invisible characters, trims white space (non-breaking
+    included) and upper-cases. ``kinds`` names what differs, sorted: ``case``,
+    ``invisible``, ``padding``.
+    """
+    st = stories(spark, folder).where(F.col("Story_ID").isNotNull())
+    sid = F.col("Story_ID")
+    visible = F.regexp_replace(sid, INVISIBLE, "")
+    trimmed = F.regexp_replace(visible, "^" + LOOSE_SPACE + "+|" + LOOSE_SPACE + "+$", "")
+    canonical = F.upper(trimmed)
+    kinds = F.array_compact(
+        F.array(
+            F.when(trimmed != F.upper(trimmed), F.lit("case")),
+            F.when(visible != sid, F.lit("invisible")),
+            F.when(trimmed != visible, F.lit("padding")),
+        )
+    )
+    return st.where(canonical != sid).select("plan_id", "line_no", "Story_ID", canonical.alias("canonical"), kinds.alias("kinds"))
+
+
+def allowed_value_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """For each Phase or Type value outside the plain spec's allow-list, the closest allowed value.
+
+    Closeness is the edit distance between loose forms (see :func:`loose_text`);
+    ties go to the allowed value first in the spec. Distinct values are few, so
+    they are compared with the allow-list by a broadcast of the list.
+    """
+    spec = plain_spec(spark, folder)
+    freq = value_frequencies(spark, folder).where(~F.col("allowed") & F.col("value").isNotNull())
+    allowed_rows = [
+        (c, i, v) for c in ("Phase", "Type") for i, v in enumerate(spec.rule("one_of", c).allowed or ())
+    ]
+    allowed = spark.createDataFrame(allowed_rows, "column_name string, rank int, suggestion string")
+    pairs = freq.join(F.broadcast(allowed), "column_name").withColumn(
+        "distance", F.levenshtein(loose_text(F.col("value")), loose_text(F.col("suggestion")))
+    )
+    best = pairs.groupBy("column_name", "value", "n").agg(
+        F.min(F.struct("distance", "rank", "suggestion")).alias("__best")
+    )
+    return best.select(
+        "column_name", "value", "n", F.col("__best.suggestion").alias("suggestion"), F.col("__best.distance").alias("distance")
+    )

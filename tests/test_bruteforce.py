@@ -132,3 +132,45 @@ def test_sorted_duplicates_order(spark, sf001):
     assert keys == sorted(keys)
     assert sorted(r.sort_pos for r in rows) == list(range(len(rows)))
     assert len(rows) == stories.duplicate_stats(spark, sf001).collect()[0].n_involved
+
+
+def _loose(s):
+    s = re.sub("[​‌‍⁠﻿]", "", s)
+    s = re.sub("[\\s ]+", " ", s)
+    return s.strip(" ").lower()
+
+
+def test_irregular_story_ids(spark, sf001):
+    want = []
+    for r in stories.stories(spark, sf001).where("Story_ID IS NOT NULL").select("plan_id", "line_no", "Story_ID").collect():
+        visible = re.sub("[\u200b\u200c\u200d\u2060\ufeff]", "", r.Story_ID)
+        trimmed = re.sub("^[\\s\u00a0]+|[\\s\u00a0]+$", "", visible)
+        canonical = trimmed.upper()
+        if canonical != r.Story_ID:
+            kinds = [k for k, bad in (("case", trimmed != trimmed.upper()), ("invisible", visible != r.Story_ID), ("padding", trimmed != visible)) if bad]
+            want.append((r.plan_id, r.line_no, r.Story_ID, canonical, kinds))
+    got = [(r.plan_id, r.line_no, r.Story_ID, r.canonical, list(r.kinds)) for r in stories.irregular_story_ids(spark, sf001).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+    assert want
+
+
+def _edit(a, b):
+    prev = list(range(len(b) + 1))
+    for i, ca in enumerate(a, 1):
+        cur = [i]
+        for j, cb in enumerate(b, 1):
+            cur.append(min(prev[j] + 1, cur[j - 1] + 1, prev[j - 1] + (ca != cb)))
+        prev = cur
+    return prev[-1]
+
+
+def test_allowed_value_suggestions(spark, sf001):
+    spec = stories.plain_spec(spark, sf001)
+    got = {(r.column_name, r.value): (r.suggestion, r.distance) for r in stories.allowed_value_suggestions(spark, sf001).collect()}
+    assert got
+    for (col, value), (suggestion, distance) in got.items():
+        allowed = list(spec.rule("one_of", col).allowed)
+        assert value not in allowed
+        dists = [_edit(_loose(value), _loose(a)) for a in allowed]
+        best = min(dists)
+        assert distance == best and suggestion == allowed[dists.index(best)]

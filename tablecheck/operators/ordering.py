@@ -23,8 +23,13 @@ _LOW_BITS = 33
 
 def with_sorted_position(df: DataFrame, order: Sequence[Column], name: str = "sort_pos") -> DataFrame:
     """Add ``name``: the row's 0-based position in ``order``. Rows tied on every key take adjacent positions."""
-    sorted_df = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    tagged = checkpointed(sorted_df.withColumn("__mid", F.monotonically_increasing_id()))
+    # Rows equal on every key would all fall in one range; a last key taken from
+    # each row's input position (stable for the same input) lets ranges split them.
+    tie = F.col("__tie")
+    keyed = df.withColumn("__tie", F.monotonically_increasing_id())
+    order = list(order) + [tie]
+    sorted_df = keyed.repartitionByRange(*order).sortWithinPartitions(*order)
+    tagged = checkpointed(sorted_df.withColumn("__mid", F.monotonically_increasing_id()).drop("__tie"))
     part = F.shiftright(F.col("__mid"), _LOW_BITS)
     local = F.col("__mid") - F.shiftleft(part, _LOW_BITS)
     sizes = tagged.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("__size"))

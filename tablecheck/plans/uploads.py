@@ -99,12 +99,15 @@ def malformed_records(spark: SparkSession, folder: str) -> DataFrame:
 class _Parsed:
     """Parse once, share the pieces: status, headers, records of ok files."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, file_id: int | None = None):
         from tablecheck.sources.storage import checkpointed
 
         files = plan_files(spark, folder)
+        if file_id is not None:
+            files = files.where(F.col("file_id") == file_id)
         # Parsing is the one Python step: run it once and let every branch read the result.
-        self.parsed = checkpointed(parsed_files(spark, folder))
+        parsed = parse_documents(files, "file_id", "content").withColumnRenamed("doc_id", "file_id")
+        self.parsed = checkpointed(parsed)
         self.status = _file_status(files, self.parsed)
         ok = self.status.where(F.col("status") == "ok").select("file_id", "plan_id")
         self.headers = _headers(self.parsed).join(ok, "file_id")
@@ -272,15 +275,16 @@ def latest_upload_per_path(spark: SparkSession, folder: str) -> DataFrame:
 # Validation of uploaded files
 
 
-def validate_plan_files(spark: SparkSession, folder: str) -> DataFrame:
+def validate_plan_files(spark: SparkSession, folder: str, file_id: int | None = None) -> DataFrame:
     """Six verdicts per ok file under the plain spec; one ``load`` ERROR row per other file.
 
     Per file: plan columns are the header's spec columns; the schema step uses
     the inferred types; the nulls step counts every header column; rows are
-    compared on every header column; keys compare within the file.
+    compared on every header column; keys compare within the file. With
+    ``file_id``, only that upload is read and validated.
     """
     spec = plain_spec(spark, folder)
-    p = _Parsed(spark, folder)
+    p = _Parsed(spark, folder, file_id)
     verdicts = _file_verdicts(spark, folder, p, spec)
     bad = p.status.where(F.col("status") != "ok").select(
         "file_id",

@@ -260,3 +260,14 @@ def test_streams_over_many_batches(spark, sf0001, scratch):
     assert logged == want
     versions = os.listdir(scratch + "/s/scores")
     assert len([v for v in versions if v.startswith("v")]) > 2
+
+
+def test_later_batch_replaces_only_its_keys(spark):
+    from tablecheck.operators.merge import merge_into
+
+    current = spark.createDataFrame([(1, "a", 1.0), (1, "b", 2.0), (2, "a", 3.0)], "plan_id bigint, Story_ID string, h double")
+    batch = spark.createDataFrame([(1, "b", 9.0), (3, "z", 4.0)], "plan_id bigint, Story_ID string, h double")
+    merged = {(r.plan_id, r.Story_ID): r.h for r in merge_into(current, batch, ["plan_id", "Story_ID"]).collect()}
+    assert merged == {(1, "a"): 1.0, (1, "b"): 9.0, (2, "a"): 3.0, (3, "z"): 4.0}
+    again = {(r.plan_id, r.Story_ID): r.h for r in merge_into(merge_into(current, batch, ["plan_id", "Story_ID"]), batch, ["plan_id", "Story_ID"]).collect()}
+    assert again == merged

@@ -96,3 +96,24 @@ def test_malformed_records(spark, folder):
     got = sorted((r.file_id, r.record_no, r.kind) for r in uploads.malformed_records(spark, folder).collect())
     assert got == [(6, 0, "long"), (7, 1, "short")]
     assert os.path.isdir(folder)
+
+
+def test_cli_validate_files(spark, folder, capsys):
+    from tablecheck.__main__ import validate_files
+
+    assert validate_files(spark, folder, 1, None) == 0
+    out = capsys.readouterr().out.splitlines()
+    assert len(out) == 6 and all(line.startswith("1\t") for line in out)
+    assert validate_files(spark, folder, 2, None) == 1  # no content: nothing could be read
+    assert validate_files(spark, folder, None, None) == 0
+
+
+def test_reload_replaces_a_files_rows(spark, folder, tmp_path):
+    root = str(tmp_path / "loads")
+    first = uploads.load_plan_files(spark, folder, root).count()
+    again = uploads.load_plan_files(spark, folder, root).count()
+    assert first == again == spark.read.parquet(root + "/stories").count()
+    q = spark.read.parquet(root + "/quarantine").collect()
+    assert {(r.file_id, r.record_no, r.reason) for r in q} == {(7, 1, "short")}
+    bad = {r.file_id: r.status for r in spark.read.parquet(root + "/unreadable").collect()}
+    assert bad == {2: "missing", 3: "empty", 4: "empty", 6: "malformed"}

@@ -12,13 +12,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablecheck.functions.columns import fold_nan_expr, fresh_name, is_float, qcol
 from tablecheck.operators.joins import attach_group_counts
 
 
 def _folded_keys(df: DataFrame, cols: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    """Add NaN-folded copies of float key columns; return the frame and the key names to use."""
+    """Add comparable copies of key columns that need one; return the frame and the key names to use.
+
+    Float columns get NaN folded into NULL. Map columns, which Spark cannot
+    compare in joins, become their entries sorted by key.
+    """
     keys = []
     for c in cols:
         dtype = df.schema[c].dataType
@@ -26,6 +31,10 @@ def _folded_keys(df: DataFrame, cols: Sequence[str]) -> tuple[DataFrame, list[st
             name = fresh_name(df, f"__fold_{c}")
             df = df.withColumn(name, fold_nan_expr(qcol(c), dtype))
             keys.append(name)
+        elif isinstance(dtype, T.MapType):
+            name = fresh_name(df, f"__entries_{c}")
+            df = df.withColumn(name, F.array_sort(F.map_entries(qcol(c))))
+            keys.append(name)
         else:
             keys.append(c)
     return df, keys

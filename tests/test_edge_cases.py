@@ -124,3 +124,11 @@ def test_schema_failure_does_not_stop_later_steps(spark):
     assert v[0].status == "FAILED"
     assert v[4].issue_count >= 1  # text hours are outside the range
     assert not math.isnan(v[5].score)
+
+
+def test_map_columns_compare_by_entries(spark):
+    from tablecheck.operators.duplicates import duplicate_rows
+
+    df = spark.createDataFrame([(1, {"a": 1, "b": 2}), (2, {"b": 2, "a": 1}), (3, {"a": 1})], "id int, m map<string,int>")
+    assert sorted(r.id for r in duplicate_rows(df, ["m"]).collect()) == [1, 2]
+    assert duplicate_stats(df, ["m"]).collect()[0].n_surplus == 1

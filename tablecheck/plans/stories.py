@@ -773,3 +773,27 @@ def allowed_value_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     return best.select(
         "column_name", "value", "n", F.col("__best.suggestion").alias("suggestion"), F.col("__best.distance").alias("distance")
     )
+
+
+# ---------------------------------------------------------------------------
+# Arrival order
+
+
+def late_story_rows(spark: SparkSession, folder: str, tolerance_hours: float = 1.0, block_rows: int | None = None) -> DataFrame:
+    """Rows that arrived after rows edited later: edited more than ``tolerance_hours`` before the newest earlier-stored edit.
+
+    The stories table is in arrival order, so such rows reach daily and
+    streaming results late. ``lag_hours`` is how far the row's edit lies
+    behind the newest edit stored before it. Rows without an edit time are
+    never late.
+    """
+    from tablecheck.operators.sequence import BLOCK_ROWS, with_running_max_before
+    from tablecheck.sources.row_index import read_parquet_with_row_index
+    from tablecheck.sources.tables import table_path
+
+    rows = read_parquet_with_row_index(spark, table_path(folder, "stories")).select("row_idx", "plan_id", "line_no", "edited_at")
+    m = with_running_max_before(rows, "row_idx", "edited_at", "newest_before", block_rows or BLOCK_ROWS)
+    lag = (F.unix_micros(F.col("newest_before")) - F.unix_micros(F.col("edited_at"))) / F.lit(3_600_000_000.0)
+    return m.withColumn("lag_hours", lag).where(F.col("lag_hours") > tolerance_hours).select(
+        "row_idx", "plan_id", "line_no", "edited_at", "newest_before", "lag_hours"
+    )

@@ -174,3 +174,24 @@ def test_allowed_value_suggestions(spark, sf001):
         dists = [_edit(_loose(value), _loose(a)) for a in allowed]
         best = min(dists)
         assert distance == best and suggestion == allowed[dists.index(best)]
+
+
+def test_late_story_rows(spark, sf001):
+    from tablecheck.sources.row_index import read_parquet_with_row_index
+
+    numbered = sorted(
+        (r.row_idx, r.edited_at)
+        for r in read_parquet_with_row_index(spark, sf001 + "/stories.parquet").select("row_idx", "edited_at").collect()
+    )
+    want, newest = {}, None
+    for idx, ts in numbered:
+        if ts is not None and newest is not None:
+            lag = (newest - ts).total_seconds() / 3600
+            if lag > 1.0:
+                want[idx] = round(lag, 6)
+        if ts is not None and (newest is None or ts > newest):
+            newest = ts
+    for block in (None, 97):
+        got = {r.row_idx: round(r.lag_hours, 6) for r in stories.late_story_rows(spark, sf001, block_rows=block).collect()}
+        assert got == want
+    assert want

@@ -353,3 +353,33 @@ FROM score
 """
 
 ORACLE["validate_story_table"] = VALIDATE_STORY_TABLE
+
+WORST_PLANS = f"""
+WITH sc AS ({PLAN_SCORES})
+SELECT CAST(row_number() OVER (ORDER BY score, plan_id) AS INT) rank, sc.plan_id, p.owner, score, rating
+FROM sc LEFT JOIN plans p USING (plan_id) ORDER BY score, plan_id LIMIT 100
+"""
+
+OWNER_QUALITY_SUMMARY = f"""
+WITH sc AS ({PLAN_SCORES})
+SELECT p.owner, CAST(count(*) AS BIGINT) n_plans, avg(score) avg_score, min(score) min_score,
+       CAST(count(*) FILTER (WHERE rating = 'EXCELLENT') AS BIGINT) n_excellent,
+       CAST(count(*) FILTER (WHERE rating = 'GOOD') AS BIGINT) n_good,
+       CAST(count(*) FILTER (WHERE rating = 'FAIR (needs work)') AS BIGINT) n_fair,
+       CAST(count(*) FILTER (WHERE rating = 'POOR (critical issues)') AS BIGINT) n_poor
+FROM sc LEFT JOIN plans p USING (plan_id) GROUP BY p.owner
+"""
+
+RATING_DISTRIBUTION = f"""
+WITH sc AS ({PLAN_SCORES})
+SELECT rating, CAST(count(*) AS BIGINT) n_plans, count(*) * 100.0 / (SELECT count(*) FROM sc) pct_plans, CAST(sum(n_rows) AS BIGINT) n_rows
+FROM sc GROUP BY rating
+"""
+
+ORACLE.update(
+    {
+        "worst_plans": WORST_PLANS,
+        "owner_quality_summary": OWNER_QUALITY_SUMMARY,
+        "rating_distribution": RATING_DISTRIBUTION,
+    }
+)

@@ -195,3 +195,36 @@ def test_late_story_rows(spark, sf001):
         got = {r.row_idx: round(r.lag_hours, 6) for r in stories.late_story_rows(spark, sf001, block_rows=block).collect()}
         assert got == want
     assert want
+
+
+def test_header_checks(spark, sf001):
+    spec_cols = [
+        (r.position, r.column_name, r.expected_type)
+        for r in spark.read.parquet(sf001 + "/spec_columns.parquet").where("spec_id = 1").collect()
+    ]
+    spec_cols.sort()
+    names = [n for _, n, _ in spec_cols]
+    want_missing, want_zip, want_malformed, want_types = set(), {}, set(), {}
+    types = {(r.file_id, r.position): r.inferred_type for r in uploads.infer_file_types(spark, sf001).collect()}
+    for fid, _, text in _files(spark, sf001):
+        st, recs = _status(text)
+        if text is not None and recs:
+            width = len(recs[0])
+            for i, r in enumerate(recs[1:]):
+                if len(r) != width:
+                    want_malformed.add((fid, i, len(r), width, "short" if len(r) < width else "long"))
+        if st != "ok":
+            continue
+        header = recs[0]
+        want_missing |= {(fid, n) for n in names if n not in header}
+        for i in range(min(len(header), len(names))):
+            want_zip[(fid, i)] = (header[i], names[i], header[i] == names[i])
+        for _, n, expected in spec_cols:
+            if n in header:
+                actual = types[(fid, header.index(n))]
+                ok = expected == actual or (expected == "numeric" and actual in ("bigint", "double")) or (expected == "fractional" and actual == "double")
+                want_types[(fid, n)] = (expected, actual, ok)
+    assert {(r.file_id, r.column_name) for r in uploads.missing_columns(spark, sf001).collect()} == want_missing
+    assert {(r.file_id, r.position): (r.header_name, r.spec_name, r.same) for r in uploads.zip_header_with_spec(spark, sf001).collect()} == want_zip
+    assert {tuple(r) for r in uploads.malformed_records(spark, sf001).collect()} == want_malformed
+    assert {(r.file_id, r.column_name): (r.expected, r.actual, r.ok) for r in uploads.check_types(spark, sf001).collect()} == want_types

@@ -3,14 +3,22 @@
 import csv
 import io
 import math
+import os
 import re
 
+import pytest
+
 from tablecheck.plans import stories, uploads
 from tablecheck.sources.csv_text import MISSING_TOKENS
 
 PLAN_COLS = stories.PLAN_COLUMNS
 
 
+@pytest.fixture(params=["sf0.01", "odd"])
+def upl(request, data_dir):
+    return os.path.join(data_dir, request.param)
+
+
 def _files(spark, folder):
     return [(r.file_id, r.plan_id, r.content) for r in spark.read.parquet(folder + "/plan_files.parquet").collect()]
 
@@ -35,9 +43,9 @@ def _null(v):
     return None if v in MISSING_TOKENS else v
 
 
-def test_classify_and_read(spark, sf001):
+def test_classify_and_read(spark, upl):
     want_status, want_records = {}, {}
-    for fid, _, text in _files(spark, sf001):
+    for fid, _, text in _files(spark, upl):
         st, recs = _status(text)
         body = recs[1:]
         width = len(recs[0]) if recs else 0
@@ -45,9 +53,9 @@ def test_classify_and_read(spark, sf001):
         for i, r in enumerate(body):
             vals = [_null(v) for v in r] + [None] * max(0, width - len(r))
             want_records[(fid, i)] = (len(r), vals)
-    got = {r.file_id: (r.status, r.n_records, r.n_short, r.n_long) for r in uploads.classify_plan_files(spark, sf001).collect()}
+    got = {r.file_id: (r.status, r.n_records, r.n_short, r.n_long) for r in uploads.classify_plan_files(spark, upl).collect()}
     assert got == want_status
-    rec = {(r.file_id, r.record_no): (r.n_fields, list(r.values)) for r in uploads.read_plan_files(spark, sf001).collect()}
+    rec = {(r.file_id, r.record_no): (r.n_fields, list(r.values)) for r in uploads.read_plan_files(spark, upl).collect()}
     assert rec == want_records
 
 
@@ -67,9 +75,9 @@ def _infer(values):
     return "string"
 
 
-def test_types_and_load(spark, sf001):
+def test_types_and_load(spark, upl):
     want_types, want_rows = {}, {}
-    for fid, pid, text in _files(spark, sf001):
+    for fid, pid, text in _files(spark, upl):
         st, recs = _status(text)
         if st != "ok":
             continue
@@ -87,9 +95,9 @@ def test_types_and_load(spark, sf001):
             if h is not None and not re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", h):
                 continue
             want_rows[(fid, i)] = (pid, by.get("Story_ID"), by.get("Phase"), by.get("Type"), None if h is None else float(h), by.get("Resources"))
-    got_types = {(r.file_id, r.position): (r.column_name, r.inferred_type) for r in uploads.infer_file_types(spark, sf001).collect()}
+    got_types = {(r.file_id, r.position): (r.column_name, r.inferred_type) for r in uploads.infer_file_types(spark, upl).collect()}
     assert got_types == want_types
-    loaded = {(r.file_id, r.line_no): (r.plan_id, r.Story_ID, r.Phase, r.Type, r.Est_Hours, r.Resources) for r in uploads.load_plan_files(spark, sf001).collect()}
+    loaded = {(r.file_id, r.line_no): (r.plan_id, r.Story_ID, r.Phase, r.Type, r.Est_Hours, r.Resources) for r in uploads.load_plan_files(spark, upl).collect()}
     assert loaded == want_rows
 
 
@@ -197,16 +205,16 @@ def test_late_story_rows(spark, sf001):
     assert want
 
 
-def test_header_checks(spark, sf001):
+def test_header_checks(spark, upl):
     spec_cols = [
         (r.position, r.column_name, r.expected_type)
-        for r in spark.read.parquet(sf001 + "/spec_columns.parquet").where("spec_id = 1").collect()
+        for r in spark.read.parquet(upl + "/spec_columns.parquet").where("spec_id = 1").collect()
     ]
     spec_cols.sort()
     names = [n for _, n, _ in spec_cols]
     want_missing, want_zip, want_malformed, want_types = set(), {}, set(), {}
-    types = {(r.file_id, r.position): r.inferred_type for r in uploads.infer_file_types(spark, sf001).collect()}
-    for fid, _, text in _files(spark, sf001):
+    types = {(r.file_id, r.position): r.inferred_type for r in uploads.infer_file_types(spark, upl).collect()}
+    for fid, _, text in _files(spark, upl):
         st, recs = _status(text)
         if text is not None and recs:
             width = len(recs[0])
@@ -224,7 +232,95 @@ def test_header_checks(spark, sf001):
                 actual = types[(fid, header.index(n))]
                 ok = expected == actual or (expected == "numeric" and actual in ("bigint", "double")) or (expected == "fractional" and actual == "double")
                 want_types[(fid, n)] = (expected, actual, ok)
-    assert {(r.file_id, r.column_name) for r in uploads.missing_columns(spark, sf001).collect()} == want_missing
-    assert {(r.file_id, r.position): (r.header_name, r.spec_name, r.same) for r in uploads.zip_header_with_spec(spark, sf001).collect()} == want_zip
-    assert {tuple(r) for r in uploads.malformed_records(spark, sf001).collect()} == want_malformed
-    assert {(r.file_id, r.column_name): (r.expected, r.actual, r.ok) for r in uploads.check_types(spark, sf001).collect()} == want_types
+    assert {(r.file_id, r.column_name) for r in uploads.missing_columns(spark, upl).collect()} == want_missing
+    assert {(r.file_id, r.position): (r.header_name, r.spec_name, r.same) for r in uploads.zip_header_with_spec(spark, upl).collect()} == want_zip
+    assert {tuple(r) for r in uploads.malformed_records(spark, upl).collect()} == want_malformed
+    assert {(r.file_id, r.column_name): (r.expected, r.actual, r.ok) for r in uploads.check_types(spark, upl).collect()} == want_types
+
+
+def _rating(s):
+    return "EXCELLENT" if s >= 90 else "GOOD" if s >= 70 else "FAIR (needs work)" if s >= 50 else "POOR (critical issues)"
+
+
+def test_validate_plan_files(spark, upl):
+    spec = stories.plain_spec(spark, upl)
+    cols = sorted(spec.columns, key=lambda c: c.position)
+    names = [c.name for c in cols]
+    types = {(r.file_id, r.position): r.inferred_type for r in uploads.infer_file_types(spark, upl).collect()}
+    dec = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
+    want = {}
+    for fid, _, text in _files(spark, upl):
+        st, recs = _status(text)
+        if st != "ok":
+            want[(fid, 0)] = ("load", "ERROR", "ERROR", None, None, None)
+            continue
+        header, body = recs[0], recs[1:]
+        rows = [[_null(v) for v in r] + [None] * (len(header) - len(r)) for r in body]
+        n = len(rows)
+        first = {}
+        for i, h in enumerate(header):
+            first.setdefault(h, i)
+        schema = 0
+        for c in cols:
+            if c.name not in first:
+                schema += 1
+            else:
+                a = types[(fid, first[c.name])]
+                ok = c.expected_type == a or (c.expected_type == "numeric" and a in ("bigint", "double")) or (c.expected_type == "fractional" and a == "double")
+                schema += not ok
+        null_cols = sum(1 for i in range(len(header)) if any(r[i] is None for r in rows))
+        counts = {}
+        for r in rows:
+            counts[tuple(r)] = counts.get(tuple(r), 0) + 1
+        involved = sum(v for v in counts.values() if v > 1)
+        surplus = n - len(counts)
+        key_skipped = "Story_ID" not in first
+        if not key_skipped:
+            kc = {}
+            for r in rows:
+                kc[r[first["Story_ID"]]] = kc.get(r[first["Story_ID"]], 0) + 1
+            key_rows = sum(v for v in kc.values() if v > 1)
+        bad = {}
+        for rule in spec.value_rules():
+            if rule.column not in first:
+                continue
+            k = 0
+            for r in rows:
+                v = r[first[rule.column]]
+                if rule.kind == "range":
+                    k += v is not None and (not dec.fullmatch(v) or not (rule.lo <= float(v) <= rule.hi))
+                else:
+                    k += v is None or v not in rule.allowed
+            bad[rule.rule_id] = k
+        spec_present = [first[c] for c in names if c in first]
+        missing_spec = sum(1 for r in rows for i in spec_present if r[i] is None)
+        points = 0.0
+        for rule in spec.ordered_rules:
+            if not rule.penalized:
+                continue
+            if rule.kind == "nulls":
+                total = n * len(spec_present)
+                pct = 0.0 if total == 0 else missing_spec / total * 100.0
+            elif rule.kind == "duplicates":
+                pct = 0.0 if n == 0 else surplus / n * 100.0
+            elif rule.rule_id in bad:
+                pct = 0.0 if n == 0 else bad[rule.rule_id] / n * 100.0
+            else:
+                continue
+            points += min(rule.cap, pct / rule.divisor)
+        score = max(0.0, 100.0 - points)
+
+        def verdict(issues, fail):
+            return ("PASSED", "INFO", issues) if issues == 0 else ("FAILED", fail, issues)
+
+        want[(fid, 1)] = ("schema",) + verdict(schema, "WARNING") + (None, None)
+        want[(fid, 2)] = ("nulls",) + verdict(null_cols, "WARNING") + (None, None)
+        want[(fid, 3)] = ("duplicate_rows",) + verdict(involved, "WARNING") + (None, None)
+        want[(fid, 4)] = ("duplicate_keys", "SKIPPED", "INFO", None, None, None) if key_skipped else ("duplicate_keys",) + verdict(key_rows, "ERROR") + (None, None)
+        want[(fid, 5)] = ("business_rules",) + verdict(sum(bad.values()), "WARNING") + (None, None)
+        want[(fid, 6)] = ("quality_score", "CALCULATED", "INFO", None, round(score, 9), _rating(score))
+    got = {
+        (r.file_id, r.step): (r.check_name, r.status, r.severity, r.issue_count, None if r.score is None else round(r.score, 9), r.rating)
+        for r in uploads.validate_plan_files(spark, upl).collect()
+    }
+    assert got == want

@@ -49,6 +49,19 @@ def fold_nan_expr(col: Column, dtype: T.DataType) -> Column:
     return col
 
 
+def comparable_expr(col: Column, dtype: T.DataType) -> Column:
+    """A value that compares and hashes the way equality of cells is meant.
+
+    NaN folds into NULL and -0.0 into 0.0 for floats; a map becomes its entries
+    sorted by key, since Spark cannot compare or hash maps directly.
+    """
+    if is_float(dtype):
+        return fold_nan_expr(col, dtype) + F.lit(0.0).cast(dtype)
+    if isinstance(dtype, T.MapType):
+        return F.array_sort(F.map_entries(col))
+    return col
+
+
 def fold_nan(df: DataFrame, name: str) -> Column:
     return fold_nan_expr(qcol(name), dtype_of(df, name)).alias(name)
 

@@ -7,9 +7,14 @@ scan the input once per check. Here they come from two passes:
 
 * one aggregate over the rows (``count_if`` per column and per rule), which
   Spark combines map-side, so a hot group never lands whole in one task;
-* one grouping by the group columns plus every data column (missing equal to
-  missing). Duplicate statistics come from it, and key statistics are rolled
-  up from it, because equal rows have equal keys.
+* duplicate rows: every row gets a 96-bit fingerprint of its data columns,
+  and only fingerprints are grouped (a narrow shuffle). Rows whose
+  fingerprint occurs once have no copy. Only rows whose fingerprint repeats
+  are grouped by their full values, so a hash narrows the candidates but
+  never decides equality. The candidate fingerprints are broadcast to filter
+  rows map-side when there are at most ``MAX_CANDIDATES`` of them; beyond
+  that every row is grouped by its full values;
+* repeated keys: a grouping by the (narrow) key columns.
 
 The results are small (one row per group) and joined on the group columns.
 """
@@ -22,11 +27,15 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablecheck.functions.columns import fold_nan, missing, qcol
+from tablecheck.functions.columns import comparable_expr, fold_nan, missing, missing_expr, qcol
 from tablecheck.operators.joins import join_null_safe
 from tablecheck.spec import Rule, TableSpec, rule_broken, union_rules
 
 
+# Most candidate fingerprints (repeated within their group) broadcast to filter rows.
+MAX_CANDIDATES = 1_000_000
+
+
 @dataclass
 class MetricLayout:
     """Where each count lives in the metrics frame."""
@@ -97,27 +106,14 @@ def defect_metrics(
     aggs.extend(extra_aggs)
     row_agg = df.groupBy(*[qcol(c) for c in group_cols]).agg(*aggs)
 
-    # Full-row groups: missing equals missing, so NaN is folded into NULL first.
-    rows = df.select(*[qcol(c) for c in group_cols + scope_cols], *[fold_nan(df, c) for c in data_cols], w.alias("__w"))
-    groups = rows.groupBy(*[qcol(c) for c in group_cols + scope_cols + data_cols]).agg(
-        F.sum("__w").alias("__n")
-    )
-    dup_agg = groups.groupBy(*[qcol(c) for c in group_cols]).agg(
-        F.count(F.lit(1)).alias("__n_distinct"),
-        F.coalesce(F.sum(F.when(F.col("__n") > 1, F.col("__n"))), F.lit(0)).alias("__n_involved"),
-        F.coalesce(F.sum(F.col("__n") - 1), F.lit(0)).alias("__n_surplus"),
-    )
-
-    parts = [dup_agg]
+    if weight is None:
+        parts = [_duplicate_counts(df, group_cols, scope_cols, data_cols)]
+    else:
+        parts = [_weighted_duplicate_counts(df, group_cols, scope_cols, data_cols, w)]
     for j, key in enumerate(_key_sets(specs, df.columns)):
         name = f"__k{j}"
         layout.key_rows[key] = name
-        if all(c in data_cols for c in key):
-            # Equal rows have equal keys: roll the row groups up instead of rescanning.
-            src, weight_col = groups, F.col("__n")
-        else:
-            src, weight_col = df, w
-        per_key = src.groupBy(*[qcol(c) for c in group_cols + scope_cols + list(key)]).agg(F.sum(weight_col).alias("__kn"))
+        per_key = df.groupBy(*[qcol(c) for c in group_cols + scope_cols + list(key)]).agg(F.sum(w).alias("__kn"))
         parts.append(
             per_key.groupBy(*[qcol(c) for c in group_cols]).agg(
                 F.coalesce(F.sum(F.when(F.col("__kn") > 1, F.col("__kn"))), F.lit(0)).alias(name)
@@ -130,12 +126,55 @@ def defect_metrics(
             out = join_null_safe(out, p, group_cols, "left")
         else:
             out = out.crossJoin(p)
-    fill = {"__n_distinct": 0, "__n_involved": 0, "__n_surplus": 0}
+    fill = {"__n_involved": 0, "__n_surplus": 0}
     fill.update({v: 0 for v in layout.key_rows.values()})
-    out = out.fillna(fill)
+    out = out.fillna(fill).withColumn("__n_distinct", F.col("__n_rows") - F.col("__n_surplus"))
     return out, layout
 
 
+def row_fingerprint(df: DataFrame, cols: Sequence[str]) -> tuple[Column, Column]:
+    """Two independent hashes of the comparable values and missing flags of ``cols``."""
+    parts: list[Column] = []
+    for c in cols:
+        dtype = df.schema[c].dataType
+        parts += [comparable_expr(qcol(c), dtype), missing_expr(qcol(c), dtype)]
+    return F.xxhash64(*parts), F.hash(*parts)
+
+
+def _group_stats(groups: DataFrame, group_cols: list[str]) -> DataFrame:
+    return groups.groupBy(*[qcol(c) for c in group_cols]).agg(
+        F.coalesce(F.sum(F.when(F.col("__n") > 1, F.col("__n"))), F.lit(0)).alias("__n_involved"),
+        F.coalesce(F.sum(F.col("__n") - 1), F.lit(0)).alias("__n_surplus"),
+    )
+
+
+def _duplicate_counts(df: DataFrame, group_cols: list[str], scope_cols: list[str], data_cols: list[str]) -> DataFrame:
+    """n_involved and n_surplus per group, grouping full rows only where fingerprints repeat."""
+    from tablecheck.sources.storage import checkpointed
+
+    keys = group_cols + scope_cols
+    h1, h2 = row_fingerprint(df, data_cols)
+    values = [comparable_expr(qcol(c), df.schema[c].dataType).alias(c) for c in data_cols]
+    tagged = df.select(*[qcol(c) for c in keys], *values, h1.alias("__h1"), h2.alias("__h2"))
+    prints = tagged.groupBy(*[qcol(c) for c in keys], "__h1", "__h2").agg(F.count(F.lit(1)).alias("__fn"))
+    repeated = checkpointed(prints.where(F.col("__fn") > 1).select(*[qcol(c) for c in keys], "__h1", "__h2"))
+    if repeated.count() <= MAX_CANDIDATES:
+        rows = join_null_safe(tagged, F.broadcast(repeated), keys + ["__h1", "__h2"], "left_semi")
+    else:
+        rows = tagged
+    groups = rows.groupBy(*[qcol(c) for c in keys + data_cols]).agg(F.count(F.lit(1)).alias("__n"))
+    return _group_stats(groups, group_cols)
+
+
+def _weighted_duplicate_counts(
+    df: DataFrame, group_cols: list[str], scope_cols: list[str], data_cols: list[str], w: Column
+) -> DataFrame:
+    keys = group_cols + scope_cols
+    rows = df.select(*[qcol(c) for c in keys], *[fold_nan(df, c) for c in data_cols], w.alias("__w"))
+    groups = rows.groupBy(*[qcol(c) for c in keys + data_cols]).agg(F.sum("__w").alias("__n"))
+    return _group_stats(groups, group_cols)
+
+
 def rule_is_skipped(layout: MetricLayout, rule: Rule) -> bool:
     return rule.is_value_rule and rule.rule_id not in layout.bad
 

@@ -271,3 +271,21 @@ def test_later_batch_replaces_only_its_keys(spark):
     assert merged == {(1, "a"): 1.0, (1, "b"): 9.0, (2, "a"): 3.0, (3, "z"): 4.0}
     again = {(r.plan_id, r.Story_ID): r.h for r in merge_into(merge_into(current, batch, ["plan_id", "Story_ID"]), batch, ["plan_id", "Story_ID"]).collect()}
     assert again == merged
+
+
+def test_duplicate_paths_agree(spark, sf001, monkeypatch):
+    from tablecheck.plans import metrics
+
+    narrow = [tuple(r) for r in stories.validate_plans(spark, sf001).collect()]
+    monkeypatch.setattr(metrics, "MAX_CANDIDATES", 0)
+    full = [tuple(r) for r in stories.validate_plans(spark, sf001).collect()]
+    assert bag(narrow) == bag(full)
+
+
+def test_fingerprint_ignores_nan_null_and_signed_zero(spark):
+    from tablecheck.plans.metrics import row_fingerprint
+
+    df = spark.createDataFrame([(float("nan"), -0.0, "a"), (None, 0.0, "a"), (None, 0.0, None)], "x double, z double, s string")
+    h1, h2 = row_fingerprint(df, ["x", "z", "s"])
+    rows = df.select(h1.alias("a"), h2.alias("b")).collect()
+    assert rows[0] == rows[1] and rows[1] != rows[2]

@@ -80,3 +80,16 @@ def fresh_name(df: DataFrame, base: str) -> str:
         i += 1
         name = f"{base}_{i}"
     return name
+
+
+def row_fingerprint(df: DataFrame, cols: Iterable[str]) -> tuple[Column, Column]:
+    """Two independent hashes (96 bits) of the comparable values and missing flags of ``cols``.
+
+    Equal rows (missing equal to missing) always get equal fingerprints; a
+    fingerprint narrows candidates but never decides equality.
+    """
+    parts: list[Column] = []
+    for c in cols:
+        dtype = dtype_of(df, c)
+        parts += [comparable_expr(qcol(c), dtype), missing_expr(qcol(c), dtype)]
+    return F.xxhash64(*parts), F.hash(*parts)

@@ -92,6 +92,10 @@ def salted_join(
     return join_null_safe(tagged, side, keys + ["__salt"], how).drop("__salt")
 
 
+# Most repeated fingerprints whose group sizes are broadcast to the rows.
+MAX_REPEATED = 1_000_000
+
+
 def attach_group_counts(
     rows: DataFrame,
     keys: Sequence[str],
@@ -103,12 +107,44 @@ def attach_group_counts(
     """Add to each row the number of rows sharing its ``keys`` (NULL equal to NULL).
 
     Rows whose group has fewer than ``min_count`` rows are dropped (``min_count=2``
-    keeps only repeated groups). Equivalent to ``count(*) over (partition by keys)``,
-    but no group needs all its rows in one task: counts come from a grouped
-    aggregate combined map-side, and rows meet their counts in a salted join
-    (:func:`salted_join`) that spreads the heaviest groups over many tasks.
+    keeps only repeated groups). Equivalent to ``count(*) over (partition by keys)``
+    without a window:
+
+    1. every row gets a fingerprint of its keys, and fingerprints are counted
+       (a narrow, map-side-combined shuffle); a fingerprint seen once is a
+       group of one;
+    2. rows with a repeated fingerprint are grouped by their exact keys, which
+       gives each repeated fingerprint its exact group size and tells whether
+       it stands for one exact group;
+    3. if there are at most ``MAX_REPEATED`` repeated fingerprints and each is
+       one exact group, their sizes (three numbers each) are broadcast and
+       joined to the rows by fingerprint: rows are never shuffled;
+    4. otherwise rows meet exact group counts in a salted join
+       (:func:`salted_join`) that spreads the heaviest groups over many tasks.
     """
+    from tablecheck.functions.columns import row_fingerprint
+    from tablecheck.sources.storage import checkpointed
+
     keys = list(keys)
+    h1, h2 = row_fingerprint(rows, keys)
+    tagged = rows.withColumn("__h1", h1).withColumn("__h2", h2)
+    prints = tagged.groupBy("__h1", "__h2").agg(F.count(F.lit(1)).alias("__fn"))
+    repeated = checkpointed(prints.where(F.col("__fn") > 1).select("__h1", "__h2"))
+    if repeated.count() <= MAX_REPEATED:
+        candidates = join_null_safe(tagged, F.broadcast(repeated), ["__h1", "__h2"], "left_semi")
+        sizes = checkpointed(
+            candidates.groupBy("__h1", "__h2", *[qcol(k) for k in keys])
+            .agg(F.count(F.lit(1)).alias("__gn"))
+            .groupBy("__h1", "__h2")
+            .agg(F.count(F.lit(1)).alias("__groups"), F.sum("__gn").cast("bigint").alias("__size"))
+        )
+        if sizes.where(F.col("__groups") > 1).limit(1).count() == 0:
+            # Each repeated fingerprint is one exact group: join the sizes by fingerprint.
+            j = tagged.join(F.broadcast(sizes.select("__h1", "__h2", "__size")), ["__h1", "__h2"], "left")
+            out = j.withColumn(count_name, F.coalesce(F.col("__size"), F.lit(1).cast("bigint")))
+            if min_count > 1:
+                out = out.where(F.col(count_name) >= min_count)
+            return out.drop("__h1", "__h2", "__size")
     counts = rows.groupBy(*[qcol(k) for k in keys]).agg(F.count(F.lit(1)).alias(count_name))
     if min_count > 1:
         counts = counts.where(F.col(count_name) >= min_count)

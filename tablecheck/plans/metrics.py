@@ -27,7 +27,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablecheck.functions.columns import comparable_expr, fold_nan, missing, missing_expr, qcol
+from tablecheck.functions.columns import comparable_expr, fold_nan, missing, qcol, row_fingerprint
 from tablecheck.operators.joins import join_null_safe
 from tablecheck.spec import Rule, TableSpec, rule_broken, union_rules
 
@@ -132,15 +132,6 @@ def defect_metrics(
     return out, layout
 
 
-def row_fingerprint(df: DataFrame, cols: Sequence[str]) -> tuple[Column, Column]:
-    """Two independent hashes of the comparable values and missing flags of ``cols``."""
-    parts: list[Column] = []
-    for c in cols:
-        dtype = df.schema[c].dataType
-        parts += [comparable_expr(qcol(c), dtype), missing_expr(qcol(c), dtype)]
-    return F.xxhash64(*parts), F.hash(*parts)
-
-
 def _group_stats(groups: DataFrame, group_cols: list[str]) -> DataFrame:
     return groups.groupBy(*[qcol(c) for c in group_cols]).agg(
         F.coalesce(F.sum(F.when(F.col("__n") > 1, F.col("__n"))), F.lit(0)).alias("__n_involved"),

@@ -395,7 +395,7 @@ def quarantine_flags(st: DataFrame, spec: TableSpec) -> DataFrame:
     from tablecheck.functions.columns import missing
     from tablecheck.operators.duplicates import _folded_keys
     from tablecheck.operators.findings import applicable_rules, rule_predicate
-    from tablecheck.operators.joins import heaviest_keys, lookup_join, salted_join
+    from tablecheck.operators.joins import attach_group_counts
 
     flagged = st.withColumn(
         "__reasons0",
@@ -406,18 +406,13 @@ def quarantine_flags(st: DataFrame, spec: TableSpec) -> DataFrame:
             )
         ),
     )
-    # Count each full-row group once, roll the key counts up from the groups,
-    # then meet the rows with both counts in a single salted join.
+    # Group sizes by fingerprint: rows move only when copies are too many to broadcast.
     folded, keys = _folded_keys(flagged, ROW_EQUALITY)
-    groups = folded.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n_row"))
+    with_rows = attach_group_counts(folded, keys, "__n_row").drop(*[k for k in keys if k not in ROW_EQUALITY])
     if spec.key:
-        key = ["plan_id"] + list(spec.key)
-        per_key = groups.groupBy(*key).agg(F.sum("__n_row").alias("__n_key"))
-        counts = lookup_join(groups, per_key, key, "inner")
+        with_keys = attach_group_counts(with_rows, ["plan_id"] + list(spec.key), "__n_key")
     else:
-        counts = groups.withColumn("__n_key", F.lit(1).cast("bigint"))
-    hot = heaviest_keys(counts, keys, "__n_row")
-    with_keys = salted_join(folded, counts, keys, hot, "inner").drop(*[k for k in keys if k not in ROW_EQUALITY])
+        with_keys = with_rows.withColumn("__n_key", F.lit(1).cast("bigint"))
     reasons = F.array_sort(
         F.array_distinct(
             F.concat(

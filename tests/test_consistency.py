@@ -283,7 +283,7 @@ def test_duplicate_paths_agree(spark, sf001, monkeypatch):
 
 
 def test_fingerprint_ignores_nan_null_and_signed_zero(spark):
-    from tablecheck.plans.metrics import row_fingerprint
+    from tablecheck.functions.columns import row_fingerprint
 
     df = spark.createDataFrame([(float("nan"), -0.0, "a"), (None, 0.0, "a"), (None, 0.0, None)], "x double, z double, s string")
     h1, h2 = row_fingerprint(df, ["x", "z", "s"])

@@ -29,3 +29,31 @@ def test_with_row_index(spark):
     df = spark.range(0, 1000).select((F.col("id") * 7 % 1000).alias("k")).repartition(7)
     got = with_row_index(df, ["k"]).collect()
     assert sorted((r.row_idx, r.k) for r in got) == [(i, i) for i in range(1000)]
+
+
+def _window_counts(df, keys):
+    from pyspark.sql import Window
+
+    return {tuple(r) for r in df.withColumn("n", F.count("*").over(Window.partitionBy(*keys))).collect()}
+
+
+def test_group_counts_every_path(spark, monkeypatch):
+    from tablecheck.functions import columns
+    from tablecheck.operators import joins
+
+    # A third of the rows share one (NULL) key, like a hot plan.
+    df = spark.range(0, 3000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(None)).otherwise((F.col("id") % 100).cast("string")).alias("k"), "id"
+    )
+    want = _window_counts(df, ["k"])
+    got = {tuple(r) for r in joins.attach_group_counts(df, ["k"], "n").select("k", "id", "n").collect()}
+    assert got == want
+    # Too many repeated fingerprints to broadcast: the salted join, with the hot key spread.
+    monkeypatch.setattr(joins, "MAX_REPEATED", 0)
+    got = {tuple(r) for r in joins.attach_group_counts(df, ["k"], "n", hot_min_rows=10).select("k", "id", "n").collect()}
+    assert got == want
+    monkeypatch.setattr(joins, "MAX_REPEATED", 1_000_000)
+    # Every fingerprint colliding: exact groups still decide.
+    monkeypatch.setattr(columns, "row_fingerprint", lambda d, c: (F.lit(1).cast("bigint"), F.lit(2)))
+    got = {tuple(r) for r in joins.attach_group_counts(df, ["k"], "n", min_count=2).select("k", "id", "n").collect()}
+    assert got == {r for r in want if r[2] >= 2}

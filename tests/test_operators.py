@@ -57,3 +57,14 @@ def test_group_counts_every_path(spark, monkeypatch):
     monkeypatch.setattr(columns, "row_fingerprint", lambda d, c: (F.lit(1).cast("bigint"), F.lit(2)))
     got = {tuple(r) for r in joins.attach_group_counts(df, ["k"], "n", min_count=2).select("k", "id", "n").collect()}
     assert got == {r for r in want if r[2] >= 2}
+
+
+def test_exact_distinct_counts_every_path(spark, monkeypatch):
+    from tablecheck.operators import profile
+
+    rows = [("a", str(i % 7)) for i in range(50)] + [("b", "x" * (i + 1)) for i in range(20)] + [("b", "y")] * 3
+    df = spark.createDataFrame(rows, "k string, v string")
+    want = {"a": 7, "b": 21}
+    assert {r.k: r.n_distinct for r in profile.exact_distinct_counts(df, "k", "v").collect()} == want
+    monkeypatch.setattr(profile, "MAX_REPEATED", 0)
+    assert {r.k: r.n_distinct for r in profile.exact_distinct_counts(df, "k", "v").collect()} == want

@@ -1,7 +1,8 @@
 """Jobs on uploaded plan files: raw CSV text in ``plan_files.content``, one file per row.
 
-Files are parsed in parallel (see :mod:`tablecheck.sources.csv_text`); every
-later step is a Spark expression over the records. A file's records are a
+Files are parsed in parallel with Spark's regular-expression functions (see
+:mod:`tablecheck.sources.csv_text`); every later step is a Spark expression
+over the records. A file's records are a
 bounded group (a file is at most a few hundred kB), so per-file joins on
 ``file_id`` never meet a hot key.
 
@@ -105,7 +106,7 @@ class _Parsed:
         files = plan_files(spark, folder)
         if file_id is not None:
             files = files.where(F.col("file_id") == file_id)
-        # Parsing is the one Python step: run it once and let every branch read the result.
+        # Parse once and let every branch read the materialised records.
         parsed = parse_documents(files, "file_id", "content").withColumnRenamed("doc_id", "file_id")
         self.parsed = checkpointed(parsed)
         self.status = _file_status(files, self.parsed)

@@ -1,25 +1,21 @@
-"""Parse CSV documents held as text in a column, one document per row, in parallel.
-
-Each document is split into records by Python's ``csv`` module inside
-``mapInPandas``: records end at line breaks outside double quotes, fields
-split at commas outside quotes, doubled quotes are one quote and quoted fields
-keep their line breaks. Empty lines are skipped. Only the splitting runs in
-Python; everything after it (missing tokens, padding, typing, checks) is
-Spark expressions.
-
-Output rows: ``kind`` is ``header`` (record_no -1), ``record`` (record_no from 0)
-or ``error`` (the document could not be split).
+"""Parse CSV documents held as text in a column, one document per row, with Spark's own functions.
+
+One regular expression cuts a document into records and a second cuts a
+record into fields. A field that starts with a double quote runs to the
+closing quote (doubled quotes inside, commas and line breaks allowed) plus any
+text up to the next comma; any other field runs to the next comma or line
+break, quotes included as text. Records end at LF, with a CR before it
+dropped; empty lines are skipped. All quantifiers are possessive, so matching
+is linear and long quoted fields do not recurse. Enclosing quotes are then
+removed and doubled quotes become one.
+
+Output rows: ``kind`` is ``header`` (record_no -1) or ``record`` (record_no
+from 0); a document where a quoted field never closes yields one ``error``
+row instead.
 """
 
 from __future__ import annotations
 
-import csv
-import io
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,45 +27,25 @@ MISSING_TOKENS = (
 
 RECORD_SCHEMA = "doc_id bigint, kind string, record_no bigint, n_fields int, n_header int, fields array<string>"
 
+_QUOTED = '"(?:[^"]++|"")*+"'
+_FIELD_IN_RECORD = "(?:" + _QUOTED + "[^,\\n]*+|[^,\\n]*+)"
+# A record: fields separated by commas, then an optional CR and the LF (or the end).
+RECORD_PATTERN = "(" + _FIELD_IN_RECORD + "(?:," + _FIELD_IN_RECORD + ")*+)\\r?(?:\\n|$)"
+# A comma, then one field. Records get a leading comma, so no match is empty.
+FIELD_PATTERN = ",(" + _QUOTED + "[^,]*+|[^,]*+)"
+_UNQUOTE = "^" + '"((?:[^"]++|"")*+)"(.*)$'
 
-def split_records(text: str) -> list[list[str]]:
-    """The non-empty records of one CSV document."""
-    return [r for r in csv.reader(io.StringIO(text, newline=""), strict=False) if r]
-
-
-def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        out = {"doc_id": [], "kind": [], "record_no": [], "n_fields": [], "n_header": [], "fields": []}
 
-        def emit(doc_id, kind, no, n, width, fields):
-            out["doc_id"].append(doc_id)
-            out["kind"].append(kind)
-            out["record_no"].append(no)
-            out["n_fields"].append(n)
-            out["n_header"].append(width)
-            out["fields"].append(fields)
+def _unquote(field: Column) -> Column:
+    inner = F.regexp_extract(field, _UNQUOTE, 1)
+    tail = F.regexp_extract(field, _UNQUOTE, 2)
+    quoted = F.concat(F.replace(inner, F.lit('""'), F.lit('"')), tail)
+    return F.when(field.startswith('"') & field.rlike("(?s)" + _UNQUOTE), quoted).otherwise(field)
 
-        for doc_id, text in zip(batch["doc_id"], batch["text"]):
-            if text is None:
-                continue
-            try:
-                records = split_records(text)
-            except csv.Error:
-                emit(doc_id, "error", -2, 0, 0, [])
-                continue
-            if not records:
-                continue
-            header = records[0]
-            width = len(header)
-            emit(doc_id, "header", -1, width, width, header)
-            for i, rec in enumerate(records[1:]):
-                emit(doc_id, "record", i, len(rec), width, rec)
-        yield pd.DataFrame(out)
 
-
-# Ship the splitter to Python workers by value, so executors need only pandas,
-# not this package on their path.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+def split_fields(record: Column) -> Column:
+    """The fields of one record, enclosing quotes removed and doubled quotes made single."""
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), 1), _unquote)
 
 
 def parse_documents(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -77,7 +53,43 @@ def parse_documents(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     src = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text")).where(
         F.col("text").isNotNull()
     )
-    return src.mapInPandas(_parse_batches, RECORD_SCHEMA)
+    raw = F.regexp_extract_all(F.col("text"), F.lit(RECORD_PATTERN), 1)
+    records = F.filter(
+        F.transform(raw, lambda r: F.regexp_replace(r, "\\r$", "")), lambda r: r != ""
+    )
+    # A field that opens a quote and never closes it makes the document unreadable.
+    unclosed = F.exists(
+        F.col("__records"),
+        lambda r: F.exists(
+            F.regexp_extract_all(F.concat(F.lit(","), r), F.lit(FIELD_PATTERN), 1),
+            lambda f: f.startswith('"') & ~f.rlike("(?s)" + _UNQUOTE),
+        ),
+    )
+    split = src.select("doc_id", records.alias("__records"))
+    split = split.withColumn("__readable", ~unclosed)
+    docs_ok = split.where("__readable")
+    rows = docs_ok.select(
+        "doc_id",
+        F.size(split_fields(F.col("__records")[0])).cast("int").alias("n_header"),
+        F.posexplode("__records").alias("__i", "__record"),
+    ).withColumn("fields", split_fields(F.col("__record")))
+    ok = rows.select(
+        "doc_id",
+        F.when(F.col("__i") == 0, F.lit("header")).otherwise(F.lit("record")).alias("kind"),
+        (F.col("__i") - 1).cast("bigint").alias("record_no"),
+        F.size("fields").cast("int").alias("n_fields"),
+        "n_header",
+        "fields",
+    )
+    bad = split.where(~F.col("__readable")).select(
+        "doc_id",
+        F.lit("error").alias("kind"),
+        F.lit(-2).cast("bigint").alias("record_no"),
+        F.lit(0).alias("n_fields"),
+        F.lit(0).alias("n_header"),
+        F.array().cast("array<string>").alias("fields"),
+    )
+    return ok.unionByName(bad)
 
 
 def null_tokens(fields: Column) -> Column:

@@ -117,3 +117,43 @@ def test_reload_replaces_a_files_rows(spark, folder, tmp_path):
     assert {(r.file_id, r.record_no, r.reason) for r in q} == {(7, 1, "short")}
     bad = {r.file_id: r.status for r in spark.read.parquet(root + "/unreadable").collect()}
     assert bad == {2: "missing", 3: "empty", 4: "empty", 6: "malformed"}
+
+
+def test_splitter_matches_python_csv(spark):
+    import csv
+    import io
+    import random
+
+    from tablecheck.sources.csv_text import parse_documents
+
+    # Random made-up documents over a small alphabet, plus a long quoted field.
+    random.seed(11)
+    alphabet = ["a", ",", '"', "\n", "\r\n", " ", "b", '""']
+    docs = ['h\n"' + "q" * 20000 + '"\n', "a,b\n,x\n", "a\r\n\r\n\n1\r\n"]
+    for _ in range(400):
+        docs.append("".join(random.choice(alphabet) for _ in range(random.randint(0, 40))))
+    strict_ok = {}
+    for i, t in enumerate(docs):
+        if "\r" in t.replace("\r\n", ""):
+            continue
+        try:
+            strict_ok[i] = [r for r in csv.reader(io.StringIO(t, newline=""), strict=True) if r]
+        except csv.Error:
+            pass
+    df = spark.createDataFrame([(i, docs[i]) for i in strict_ok], "id bigint, text string")
+    got = {}
+    for r in parse_documents(df, "id", "text").collect():
+        got.setdefault(r.doc_id, []).append((r.record_no, list(r.fields)))
+    for i, recs in strict_ok.items():
+        assert sorted(got.get(i, [])) == [(j - 1, rec) for j, rec in enumerate(recs)], repr(docs[i])
+    assert len(strict_ok) > 100
+
+
+def test_unclosed_quote_is_unreadable(spark):
+    from tablecheck.sources.csv_text import parse_documents
+
+    df = spark.createDataFrame([(1, 'a,b\n"open,\n'), (2, 'a,b\nx"y,"z\n1,2\n')], "id bigint, text string")
+    kinds = {}
+    for r in parse_documents(df, "id", "text").collect():
+        kinds.setdefault(r.doc_id, set()).add(r.kind)
+    assert kinds == {1: {"error"}, 2: {"error"}}

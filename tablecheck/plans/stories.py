@@ -107,10 +107,12 @@ def plan_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def defect_rates_by_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """The defect rates of every plan under its own spec, rules without a penalty included."""
     return plan_report(spark, folder).rates().select("plan_id", "position", "category", "n_bad", "n_total", "pct")
 
 
 def score_deductions_by_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Each plan's penalized categories with points above zero, under its own spec."""
     return plan_report(spark, folder).deductions().select("plan_id", "position", "category", "pct", "points")
 
 
@@ -185,12 +187,14 @@ def table_shape(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing count and percent of rows for each plan column that has a missing value."""
     from tablecheck.operators.findings import null_profile as profile
 
     return profile(stories(spark, folder), PLAN_COLUMNS)
 
 
 def null_profile_by_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """The missing-value profile of each plan, percent of that plan's rows."""
     from tablecheck.operators.findings import null_profile as profile
 
     return profile(stories(spark, folder), PLAN_COLUMNS, group_cols=["plan_id"])
@@ -204,6 +208,7 @@ def null_cells(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stories column: missing values, exact distinct values and text lengths in code points."""
     from tablecheck.operators.profile import column_profile as profile
 
     return profile(stories(spark, folder))
@@ -223,6 +228,7 @@ def value_frequencies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hours_out_of_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Story rows whose hours are present and outside the plain spec's range; missing hours pass."""
     from tablecheck.operators.findings import range_violations
 
     rule = _plain_value_rule(spark, folder, "range", "Est_Hours")
@@ -232,6 +238,7 @@ def hours_out_of_range(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def invalid_phase(spark: SparkSession, folder: str) -> DataFrame:
+    """Story rows whose Phase is NULL or not exactly one of the plain spec's phases."""
     from tablecheck.operators.findings import enum_violations
 
     rule = _plain_value_rule(spark, folder, "one_of", "Phase")
@@ -239,6 +246,7 @@ def invalid_phase(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def invalid_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Story rows whose Type is NULL or not exactly one of the plain spec's types."""
     from tablecheck.operators.findings import enum_violations
 
     rule = _plain_value_rule(spark, folder, "one_of", "Type")
@@ -325,18 +333,21 @@ STORY_KEY = ["plan_id", "Story_ID"]
 
 
 def duplicate_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, rows in repeated groups and surplus copies, over plan_id and the plan columns."""
     from tablecheck.operators.duplicates import duplicate_stats as stats
 
     return stats(stories(spark, folder), ROW_EQUALITY)
 
 
 def duplicate_key_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each (plan_id, Story_ID) key, Story_ID present, that occurs more than once, most frequent first."""
     from tablecheck.operators.duplicates import duplicate_key_counts as counts
 
     return counts(stories(spark, folder), STORY_KEY)
 
 
 def duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every story row equal to another on plan_id and all plan columns, first copy included."""
     from tablecheck.operators.duplicates import duplicate_rows as dups
 
     st = stories(spark, folder)
@@ -344,6 +355,7 @@ def duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_key_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every story row whose plan and Story_ID occur more than once (NULL equal to NULL), with the key's row count."""
     from tablecheck.operators.duplicates import duplicate_key_rows as dups
 
     return dups(stories(spark, folder), STORY_KEY).select("plan_id", "line_no", "Story_ID", "edited_at", "n_key")
@@ -622,18 +634,21 @@ def approx_hours_quantiles(spark: SparkSession, folder: str, accuracy: int = 10_
 
 
 def hours_above_threshold(spark: SparkSession, folder: str, threshold: float = 75) -> DataFrame:
+    """Story rows whose hours are present and strictly above ``threshold`` (75 by default)."""
     from tablecheck.operators.transforms import filter_above
 
     return filter_above(stories(spark, folder), "Est_Hours", threshold).select("plan_id", "line_no", "Est_Hours")
 
 
 def short_story_ids(spark: SparkSession, folder: str, n: int = 7) -> DataFrame:
+    """Story rows whose Story_ID is present and at most ``n`` code points long (7 by default)."""
     from tablecheck.operators.transforms import filter_max_length
 
     return filter_max_length(stories(spark, folder), "Story_ID", n).select("plan_id", "line_no", "Story_ID")
 
 
 def squared_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Each story row's hours squared, rounded to three decimals by exact binary value."""
     from tablecheck.operators.transforms import square_round
 
     return square_round(stories(spark, folder), "Est_Hours", 3).select("plan_id", "line_no", "Est_Hours", "squared")
@@ -651,6 +666,7 @@ def round_hours_by_position(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hours_product_by_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Product of each plan's present hours (1 for none), independent of row order."""
     from tablecheck.operators.transforms import product_by
 
     return product_by(stories(spark, folder), "Est_Hours", ["plan_id"]).select("plan_id", "n_values", "product")

@@ -29,7 +29,7 @@ def validate_files(spark: SparkSession, folder: str, file_id: int | None, out: s
 
     verdicts = validate_plan_files(spark, folder, file_id)
     if out:
-        verdicts.write.mode("overwrite").parquet(out)
+        verdicts.write.mode("errorifexists").parquet(out)
         verdicts = spark.read.parquet(out)
     _show(verdicts.orderBy("file_id", "step"))
     readable = verdicts.where(F.col("step") > 0).select("file_id").distinct().count()

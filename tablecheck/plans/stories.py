@@ -459,7 +459,7 @@ def quarantine_stories(spark: SparkSession, folder: str, out_path: str | None =
 
     path = out_path or new_output_dir(spark, "stories_quarantine")
     flagged = quarantine_flags(stories(spark, folder), plain_spec(spark, folder))
-    flagged.withColumn("quarantined", F.size("reasons") > 0).write.mode("overwrite").partitionBy("quarantined").parquet(path)
+    flagged.withColumn("quarantined", F.size("reasons") > 0).write.mode("errorifexists").partitionBy("quarantined").parquet(path)
     q = spark.read.parquet(f"{path}/quarantined=true")
     return q.select("plan_id", "line_no", "Story_ID", "Phase", "Type", "Est_Hours", "edited_at", "reasons")
 

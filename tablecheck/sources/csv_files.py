@@ -61,7 +61,7 @@ def write_csv_files(df: DataFrame, path: str, max_records_per_file: int = 100_00
     spreads over many tasks.
     """
     (
-        df.write.mode("overwrite")
+        df.write.mode("errorifexists")
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')

@@ -103,19 +103,3 @@ def padded_values(fields: Column, n_fields: Column, n_header: Column) -> Column:
     vals = null_tokens(fields)
     pad = F.array_repeat(F.lit(None).cast("string"), F.greatest(n_header - n_fields, F.lit(0)))
     return F.concat(vals, pad)
-
-
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write headed CSV: comma-separated, a field with a comma, quote, CR or LF quoted with quotes doubled, NULL empty."""
-    (
-        df.write.mode("overwrite")
-        .option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("quoteAll", False)
-        .option("escapeQuotes", True)
-        .option("nullValue", "")
-        .option("emptyValue", '""')
-        .option("lineSep", "\n")
-        .csv(path)
-    )

@@ -33,7 +33,8 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def write_and_read(df: DataFrame, path: str, mode: str = "overwrite", partition_by=None) -> DataFrame:
+def write_and_read(df: DataFrame, path: str, mode: str = "errorifexists", partition_by=None) -> DataFrame:
+    """Write ``df`` as Parquet at ``path`` (which must not exist yet, by default) and read it back."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

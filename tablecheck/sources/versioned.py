@@ -1,13 +1,16 @@
 """A keyed table kept as numbered, immutable versions under one folder.
 
 Each upsert reads the latest committed version, replaces the keys the batch
-carries and writes the next version. A version counts only once Spark has
-committed it (its ``_SUCCESS`` marker exists), so a stopped write is ignored
-and simply redone. Rerunning the same batch gives a version with the same rows.
+carries and writes the next version. Every write attempt goes to a fresh
+folder ``v<number>-<token>``, and a version counts only once Spark has
+committed it (its ``_SUCCESS`` marker exists): a stopped write is ignored and
+simply redone, and nothing written earlier is ever removed or overwritten.
+Rerunning the same batch gives a version with the same rows.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,32 +26,52 @@ def _fs(spark: SparkSession, root: str):
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path, jvm
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
+def _committed(spark: SparkSession, root: str) -> dict[int, str]:
+    """Committed versions: number -> folder (the last by name when a version was written twice)."""
     fs, path, jvm = _fs(spark, root)
     if not fs.exists(path):
-        return []
-    out = []
+        return {}
+    out: dict[int, str] = {}
     for st in fs.listStatus(path):
         name = st.getPath().getName()
-        if st.isDirectory() and name.startswith(_PREFIX) and name[len(_PREFIX):].isdigit():
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(int(name[len(_PREFIX):]))
-    return sorted(out)
+        number = name[len(_PREFIX):].split("-", 1)[0]
+        if not (st.isDirectory() and name.startswith(_PREFIX) and number.isdigit()):
+            continue
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            n = int(number)
+            if n not in out or name > out[n].rsplit("/", 1)[-1]:
+                out[n] = f"{root.rstrip('/')}/{name}"
+    return out
+
+
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    return sorted(_committed(spark, root))
 
 
-def version_path(root: str, version: int) -> str:
-    return f"{root.rstrip('/')}/{_PREFIX}{version:08d}"
+def new_version_path(root: str, version: int) -> str:
+    """A fresh folder for one attempt at writing ``version``."""
+    return f"{root.rstrip('/')}/{_PREFIX}{version:08d}-{uuid.uuid4().hex}"
+
+
+def read_version(spark: SparkSession, root: str, version: int) -> DataFrame | None:
+    path = _committed(spark, root).get(version)
+    return spark.read.parquet(path) if path else None
 
 
 def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
     versions = committed_versions(spark, root)
-    return spark.read.parquet(version_path(root, versions[-1])) if versions else None
+    return read_version(spark, root, versions[-1]) if versions else None
+
+
+def write_version(spark: SparkSession, root: str, version: int, base: DataFrame | None, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Write ``base - keys(batch) + batch`` as ``version`` (a fresh folder) and return it."""
+    out = new_version_path(root, version)
+    merge_into(base, batch, keys).write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
 
 
 def upsert(spark: SparkSession, root: str, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Write ``latest - keys(batch) + batch`` as the next version and return it."""
     versions = committed_versions(spark, root)
-    current = spark.read.parquet(version_path(root, versions[-1])) if versions else None
-    nxt = version_path(root, (versions[-1] + 1) if versions else 1)
-    merge_into(current, batch, keys).write.mode("overwrite").parquet(nxt)
-    return spark.read.parquet(nxt)
+    current = read_version(spark, root, versions[-1]) if versions else None
+    return write_version(spark, root, (versions[-1] + 1) if versions else 1, current, batch, keys)

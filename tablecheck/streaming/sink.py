@@ -6,21 +6,17 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablecheck.operators.merge import merge_into
-from tablecheck.sources.versioned import committed_versions, version_path
-
-
-def version_for_batch(root: str, batch_id: int) -> str:
-    return version_path(root, batch_id + 1)
+from tablecheck.sources.versioned import read_version, write_version
 
 
 def upsert_batch(spark: SparkSession, root: str, batch_id: int, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Version ``batch_id + 1`` = version ``batch_id`` with the keys of ``rows`` replaced."""
-    have = set(committed_versions(spark, root))
-    base = spark.read.parquet(version_for_batch(root, batch_id - 1)) if batch_id in have else None
-    out = version_for_batch(root, batch_id)
-    merge_into(base, rows, keys).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    """Version ``batch_id + 1`` = version ``batch_id`` with the keys of ``rows`` replaced.
+
+    A replayed batch writes the same version again, from the same base, into
+    a fresh folder; readers take either copy, as both hold the same rows.
+    """
+    base = read_version(spark, root, batch_id)
+    return write_version(spark, root, batch_id + 1, base, rows, keys)
 
 
 def run_to_completion(

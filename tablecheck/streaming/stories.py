@@ -31,7 +31,7 @@ from tablecheck.plans.quality import QualityReport
 from tablecheck.plans.stories import PLAIN_SPEC, PLAN_COLUMNS, _defect_counts, plans, specs
 from tablecheck.sources.storage import new_output_dir
 from tablecheck.sources.tables import table_path
-from tablecheck.sources.versioned import read_latest
+from tablecheck.sources.versioned import read_latest, upsert
 from tablecheck.streaming.sink import read_table_stream, run_to_completion, upsert_batch
 
 DAY_MICROS = 86_400_000_000
@@ -73,7 +73,7 @@ def run_validate_plans(spark: SparkSession, folder: str, state_root: str | None
             default_spec=PLAIN_SPEC, metrics=(m, layout),
         )
         scores = report.scores().select("plan_id", "spec_id", "n_rows", "deductions", "score", "rating")
-        upsert_batch(s, f"{root}/scores", _next_score_version(s, root), scores, ["plan_id"])
+        upsert(s, f"{root}/scores", scores, ["plan_id"])
 
     def on_counts(batch: DataFrame, batch_id: int) -> None:
         upsert_batch(batch.sparkSession, f"{root}/counts", batch_id, batch, ["plan_id"])
@@ -89,14 +89,6 @@ def run_validate_plans(spark: SparkSession, folder: str, state_root: str | None
     return out if out is not None else spark.createDataFrame([], SCORE_SCHEMA)
 
 
-def _next_score_version(spark: SparkSession, root: str) -> int:
-    """Scores are rewritten by both streams; each rescoring writes the next version."""
-    from tablecheck.sources.versioned import committed_versions
-
-    have = committed_versions(spark, f"{root}/scores")
-    return have[-1] if have else 0
-
-
 def run_daily_defects(spark: SparkSession, folder: str, state_root: str | None = None) -> DataFrame:
     root = state_root or new_output_dir(spark, "stream_daily_defects")
     rows = story_stream(spark, folder)

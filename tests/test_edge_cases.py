@@ -15,6 +15,7 @@ from tests.stories_fixture import plain_spec
 
 
 def test_missing_tokens_and_quotes(spark, tmp_path):
+    # A made-up file with missing-value tokens and an escaped quote.
     p = tmp_path / "t.csv"
     p.write_text('a,b,c,d,e\nNA,null,None,,"x ""q"", y"\n')
     r = read_csv(spark, str(p)).collect()[0]

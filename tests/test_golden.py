@@ -84,3 +84,27 @@ def test_whole_number_hours_fail_the_schema_step(spark, tmp_path):
     assert (v[1].status, v[1].issue_count) == ("FAILED", 1)
     assert v[6].score == pytest.approx(100.0)
     assert df.where(F.col("Est_Hours") > 0).count() == 49
+
+
+def test_cli_validate_csv(spark, tmp_path, sf0001, capsys):
+    from tablecheck.__main__ import validate_csv
+
+    p = tmp_path / "plan.csv"
+    p.write_text(GOLDEN_CSV.lstrip("\n"))
+    assert validate_csv(spark, str(p), sf0001) == 0
+    lines = capsys.readouterr().out.splitlines()
+    assert [line.split("\t")[1] for line in lines] == [
+        "schema", "nulls", "duplicate_rows", "duplicate_keys", "business_rules", "quality_score"
+    ]
+    assert lines[-1].split("\t")[6] == "EXCELLENT"
+    assert validate_csv(spark, str(tmp_path / "missing.csv"), sf0001) == 1
+
+
+def test_cli_publish_audit(spark, tmp_path, sf0001):
+    from tablecheck.__main__ import publish_audit
+
+    root = str(tmp_path / "audit")
+    assert publish_audit(spark, sf0001, "r1", root) == 0
+    assert publish_audit(spark, sf0001, "r1", root) == 0
+    n = spark.read.parquet(root).count()
+    assert n > 0 and n % 6 == 0

@@ -123,16 +123,16 @@ def attach_group_counts(
        (:func:`salted_join`) that spreads the heaviest groups over many tasks.
     """
     from tablecheck.functions.columns import row_fingerprint
-    from tablecheck.sources.storage import checkpointed
+    from tablecheck.sources.storage import reusable
 
     keys = list(keys)
     h1, h2 = row_fingerprint(rows, keys)
     tagged = rows.withColumn("__h1", h1).withColumn("__h2", h2)
     prints = tagged.groupBy("__h1", "__h2").agg(F.count(F.lit(1)).alias("__fn"))
-    repeated = checkpointed(prints.where(F.col("__fn") > 1).select("__h1", "__h2"))
+    repeated = reusable(prints.where(F.col("__fn") > 1).select("__h1", "__h2"))
     if repeated.count() <= MAX_REPEATED:
         candidates = join_null_safe(tagged, F.broadcast(repeated), ["__h1", "__h2"], "left_semi")
-        sizes = checkpointed(
+        sizes = reusable(
             candidates.groupBy("__h1", "__h2", *[qcol(k) for k in keys])
             .agg(F.count(F.lit(1)).alias("__gn"))
             .groupBy("__h1", "__h2")

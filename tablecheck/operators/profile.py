@@ -76,11 +76,11 @@ def exact_distinct_counts(values: DataFrame, key: str, value: str, name: str = "
     the repeated fingerprints as a broadcast (checked against
     ``MAX_REPEATED``); beyond it the values themselves are grouped.
     """
-    from tablecheck.sources.storage import checkpointed
+    from tablecheck.sources.storage import reusable
 
     fp = values.select(F.col(key), F.col(value), F.xxhash64(value).alias("__h1"), F.hash(value).alias("__h2"))
     prints = fp.groupBy(key, "__h1", "__h2").agg(F.count(F.lit(1)).alias("__n"))
-    repeated = checkpointed(prints.where(F.col("__n") > 1).select(key, "__h1", "__h2"))
+    repeated = reusable(prints.where(F.col("__n") > 1).select(key, "__h1", "__h2"))
     if repeated.count() > MAX_REPEATED:
         return values.distinct().groupBy(key).agg(F.count(F.lit(1)).alias(name))
     once = prints.where(F.col("__n") == 1).groupBy(key).agg(F.count(F.lit(1)).alias("__once"))

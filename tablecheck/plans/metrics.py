@@ -141,14 +141,14 @@ def _group_stats(groups: DataFrame, group_cols: list[str]) -> DataFrame:
 
 def _duplicate_counts(df: DataFrame, group_cols: list[str], scope_cols: list[str], data_cols: list[str]) -> DataFrame:
     """n_involved and n_surplus per group, grouping full rows only where fingerprints repeat."""
-    from tablecheck.sources.storage import checkpointed
+    from tablecheck.sources.storage import reusable
 
     keys = group_cols + scope_cols
     h1, h2 = row_fingerprint(df, data_cols)
     values = [comparable_expr(qcol(c), df.schema[c].dataType).alias(c) for c in data_cols]
     tagged = df.select(*[qcol(c) for c in keys], *values, h1.alias("__h1"), h2.alias("__h2"))
     prints = tagged.groupBy(*[qcol(c) for c in keys], "__h1", "__h2").agg(F.count(F.lit(1)).alias("__fn"))
-    repeated = checkpointed(prints.where(F.col("__fn") > 1).select(*[qcol(c) for c in keys], "__h1", "__h2"))
+    repeated = reusable(prints.where(F.col("__fn") > 1).select(*[qcol(c) for c in keys], "__h1", "__h2"))
     if repeated.count() <= MAX_CANDIDATES:
         rows = join_null_safe(tagged, F.broadcast(repeated), keys + ["__h1", "__h2"], "left_semi")
     else:

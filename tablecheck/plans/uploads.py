@@ -101,14 +101,14 @@ class _Parsed:
     """Parse once, share the pieces: status, headers, records of ok files."""
 
     def __init__(self, spark: SparkSession, folder: str, file_id: int | None = None):
-        from tablecheck.sources.storage import checkpointed
+        from tablecheck.sources.storage import reusable
 
         files = plan_files(spark, folder)
         if file_id is not None:
             files = files.where(F.col("file_id") == file_id)
         # Parse once and let every branch read the materialised records.
         parsed = parse_documents(files, "file_id", "content").withColumnRenamed("doc_id", "file_id")
-        self.parsed = checkpointed(parsed)
+        self.parsed = reusable(parsed)
         self.status = _file_status(files, self.parsed)
         ok = self.status.where(F.col("status") == "ok").select("file_id", "plan_id")
         self.headers = _headers(self.parsed).join(ok, "file_id")

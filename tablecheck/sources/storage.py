@@ -33,6 +33,19 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def reusable(df: DataFrame) -> DataFrame:
+    """``df`` materialised to the checkpoint folder when one is set, else as is.
+
+    For small intermediate results used by several later steps: with a shared
+    folder they are computed once; without one they are recomputed, with the
+    same result.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() or df.sparkSession.conf.get("spark.checkpoint.dir", None):
+        return checkpointed(df)
+    return df
+
+
 def write_and_read(df: DataFrame, path: str, mode: str = "errorifexists", partition_by=None) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` (which must not exist yet, by default) and read it back."""
     writer = df.write.mode(mode)

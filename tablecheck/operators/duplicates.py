@@ -81,14 +81,39 @@ def dedupe(df: DataFrame, cols: Sequence[str], prefer: Sequence[Column], keep: S
     """One row per group of rows equal on ``cols``: the row that sorts first by ``prefer``.
 
     ``prefer`` are ascending sort keys (build NULLS LAST with ``isNull()`` first).
-    The choice is a ``min`` over a struct, so it aggregates map-side and a group
-    of any size is reduced without being gathered in one task. ``keep`` lists
-    the columns of the chosen row to return besides ``cols``.
+    ``keep`` lists the columns of the chosen row to return besides ``cols``.
+    Rows whose fingerprint is unique are groups of one and pass through
+    without a shuffle; only rows with a repeated fingerprint (broadcast, when
+    at most ``MAX_REPEATED``) are grouped by their full values. The choice is
+    a ``min`` over a struct, so it aggregates map-side and a group of any size
+    is reduced without being gathered in one task.
     """
+    from tablecheck.functions.columns import row_fingerprint
+    from tablecheck.operators.joins import MAX_REPEATED
+    from tablecheck.sources.storage import reusable
+
+    h1, h2 = row_fingerprint(df, cols)
+    tagged = df.withColumn("__h1", h1).withColumn("__h2", h2)
+    repeated = reusable(
+        tagged.groupBy("__h1", "__h2").agg(F.count(F.lit(1)).alias("__fn")).where(F.col("__fn") > 1).select("__h1", "__h2")
+    )
+    out_cols = [c for c in cols if c not in keep] + list(keep)
+    if repeated.count() > MAX_REPEATED:
+        return _dedupe_exact(df, cols, prefer, keep, count_name).select(*out_cols, count_name)
+    single = tagged.join(F.broadcast(repeated), ["__h1", "__h2"], "left_anti").select(
+        *[qcol(c) for c in out_cols], F.lit(1).cast("bigint").alias(count_name)
+    )
+    several = _dedupe_exact(
+        tagged.join(F.broadcast(repeated), ["__h1", "__h2"], "left_semi").drop("__h1", "__h2"), cols, prefer, keep, count_name
+    ).select(*out_cols, count_name)
+    return single.unionByName(several)
+
+
+def _dedupe_exact(df: DataFrame, cols: Sequence[str], prefer: Sequence[Column], keep: Sequence[str], count_name: str) -> DataFrame:
     folded, keys = _folded_keys(df, cols)
     pick = F.struct(*[p.alias(f"__s{i}") for i, p in enumerate(prefer)], *[qcol(c).alias(c) for c in keep])
     agg = folded.groupBy(*[qcol(k) for k in keys]).agg(
-        F.min(pick).alias("__pick"), F.count(F.lit(1)).alias(count_name)
+        F.min(pick).alias("__pick"), F.count(F.lit(1)).cast("bigint").alias(count_name)
     )
     out_cols = [qcol(k).alias(c) if k != c else qcol(c) for k, c in zip(keys, cols) if c not in keep]
     return agg.select(*out_cols, *[F.col("__pick")[c].alias(c) for c in keep], F.col(count_name))

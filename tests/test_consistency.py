@@ -289,3 +289,13 @@ def test_fingerprint_ignores_nan_null_and_signed_zero(spark):
     h1, h2 = row_fingerprint(df, ["x", "z", "s"])
     rows = df.select(h1.alias("a"), h2.alias("b")).collect()
     assert rows[0] == rows[1] and rows[1] != rows[2]
+
+
+def test_dedupe_paths_agree(spark, sf001, monkeypatch):
+    from tablecheck.operators import joins
+
+    st = stories.stories(spark, sf001)
+    narrow = stories.dedupe_stories_frame(st).collect()
+    monkeypatch.setattr(joins, "MAX_REPEATED", 0)
+    full = stories.dedupe_stories_frame(st).collect()
+    assert bag(narrow) == bag(full)

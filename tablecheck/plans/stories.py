@@ -562,16 +562,40 @@ def phase_hours_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def story_texts(st: DataFrame) -> DataFrame:
-    """Distinct (Story_Name, Description, plan_id) with both texts present."""
+    """(Story_Name, Description, plan_id) of rows with both texts present."""
     return (
         st.where(F.col("Story_Name").isNotNull() & F.col("Description").isNotNull())
         .select("Story_Name", "Description", "plan_id")
     )
 
 
+def possibly_shared_texts(st: DataFrame) -> DataFrame:
+    """Story-text rows whose text may occur in two or more plans; every truly shared text is kept.
+
+    Texts are long, so plans are first counted per 96-bit fingerprint of the
+    text (a narrow shuffle). Rows of fingerprints seen in one plan only are
+    dropped, by a broadcast of the other fingerprints when they are at most
+    ``MAX_REPEATED``; callers then group the remaining rows by the exact text.
+    """
+    from tablecheck.functions.columns import row_fingerprint
+    from tablecheck.operators.joins import MAX_REPEATED
+    from tablecheck.sources.storage import reusable
+
+    t = story_texts(st)
+    h1, h2 = row_fingerprint(t, ["Story_Name", "Description"])
+    tagged = t.withColumn("__h1", h1).withColumn("__h2", h2)
+    per_print = tagged.select("__h1", "__h2", "plan_id").distinct().groupBy("__h1", "__h2").agg(
+        F.count(F.lit(1)).alias("__plans")
+    )
+    shared = reusable(per_print.where(F.col("__plans") >= 2).select("__h1", "__h2"))
+    if shared.count() > MAX_REPEATED:
+        return t
+    return tagged.join(F.broadcast(shared), ["__h1", "__h2"], "left_semi").drop("__h1", "__h2")
+
+
 def copied_stories_across_plans(spark: SparkSession, folder: str) -> DataFrame:
-    """Story texts (name and description) found in two or more plans."""
-    t = story_texts(stories(spark, folder))
+    """Story texts (name and description, compared exactly) found in two or more plans."""
+    t = possibly_shared_texts(stories(spark, folder))
     per_plan = t.groupBy("Story_Name", "Description", "plan_id").agg(F.count(F.lit(1)).alias("__n"))
     return (
         per_plan.groupBy("Story_Name", "Description")
@@ -586,7 +610,7 @@ def plan_families(spark: SparkSession, folder: str) -> DataFrame:
     from tablecheck.operators.joins import lookup_join
 
     st = stories(spark, folder)
-    t = story_texts(st).distinct()
+    t = possibly_shared_texts(st).distinct()
     # Star edges: every plan of a text links to the text's smallest plan.
     roots = t.groupBy("Story_Name", "Description").agg(F.min("plan_id").alias("root"), F.count(F.lit(1)).alias("__k"))
     # A text shared by very many plans is a hot key: the lookup join spreads it.

@@ -163,7 +163,11 @@ def test_quarantine_flags_match_window_counts(spark, data_dir):
     assert got.count() == st.count()
 
 
-def test_plan_families_match_union_find(spark, sf001):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_plan_families_match_union_find(spark, data_dir, scale):
+    import os
+
+    sf001 = os.path.join(data_dir, scale)
     st = stories.stories(spark, sf001)
     pairs = st.where("Story_Name IS NOT NULL AND Description IS NOT NULL").select("Story_Name", "Description", "plan_id").distinct().collect()
     parent = {r.plan_id: r.plan_id for r in st.select("plan_id").distinct().collect()}

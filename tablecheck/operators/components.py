@@ -1,11 +1,12 @@
 """Connected components of a graph given as vertex and edge DataFrames.
 
-Min-label propagation with pointer jumping: each round a vertex takes the
-smallest label among itself and its neighbours, then the label of its label.
-Each round is a join and an aggregate; the labels are checkpointed every
-round so the lineage stays one round long. The loop ends when no label
-changes, which takes a number of rounds logarithmic in the path lengths for
-the star-shaped edge sets built here.
+Edge contraction: each round every vertex that has edges merges into the
+neighbour that comes first in the round's order (or stays), and the edges are
+rewritten to the merged vertices until none is left. The first round orders by
+id, so stars around their smallest member vanish at once; later rounds order
+by a fresh hash, which shrinks any graph by a constant factor. Every join is a
+plain equi-join of many edge rows with one row per vertex, so adaptive
+execution can split the partition of a vertex with very many edges.
 """
 
 from __future__ import annotations
@@ -18,26 +19,41 @@ from tablecheck.sources.storage import checkpointed
 MAX_ROUNDS = 200
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    """``vertices(id)``, ``edges(src, dst)`` (undirected) -> ``(id, component)``, component = smallest id."""
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = checkpointed(both.distinct())
-    labels = checkpointed(vertices.select("id", F.col("id").alias("label")).distinct())
-    for _ in range(MAX_ROUNDS):
-        nb = both.join(labels.withColumnRenamed("id", "dst"), "dst").groupBy("src").agg(F.min("label").alias("nl"))
-        step = (
-            labels.join(nb.withColumnRenamed("src", "id"), "id", "left")
-            .select("id", F.least("label", F.coalesce("nl", "label")).alias("label"))
+def linked_components(edges: DataFrame) -> DataFrame:
+    """``edges(src, dst)`` (undirected) -> ``(id, component)`` of every vertex with an edge, component = smallest id."""
+    edges = checkpointed(
+        edges.where(F.col("src") != F.col("dst")).select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
+    )
+    labels = None
+    for turn in range(MAX_ROUNDS):
+        order = (lambda c: F.col(c)) if turn == 0 else (lambda c, turn=turn: F.xxhash64(F.lit(turn), c))
+        both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        first = both.groupBy("src").agg(F.min(F.struct(order("dst").alias("o"), F.col("dst").alias("v"))).alias("first"))
+        merged = checkpointed(
+            first.select(F.col("src").alias("id"), F.when(F.col("first.o") < order("src"), F.col("first.v")).otherwise(F.col("src")).alias("into"))
         )
-        # Pointer jumping: adopt the label of the label.
-        jumped = step.alias("a").join(step.alias("b"), F.col("a.label") == F.col("b.id"), "left").select(
-            F.col("a.id").alias("id"), F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label")
+        if labels is None:
+            labels = merged.select("id", F.col("into").alias("label"))
+        else:
+            step = merged.withColumnRenamed("id", "label")
+            labels = labels.join(step, "label", "left").select("id", F.coalesce("into", "label").alias("label"))
+        edges = checkpointed(
+            edges.join(merged.toDF("src", "a"), "src")
+            .join(merged.toDF("dst", "b"), "dst")
+            .where(F.col("a") != F.col("b"))
+            .select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst"))
+            .distinct()
         )
-        jumped = checkpointed(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "id").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
+        if edges.isEmpty():
             break
     else:
         raise RuntimeError("connected components did not converge")
-    return labels.select("id", F.col("label").alias("component"))
+    labels = checkpointed(labels)
+    smallest = labels.groupBy("label").agg(F.min("id").alias("component"))
+    return labels.join(smallest, "label").select("id", "component")
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """``vertices(id)``, ``edges(src, dst)`` (undirected) -> ``(id, component)``, component = smallest id."""
+    linked = linked_components(edges)
+    return vertices.select("id").distinct().join(linked, "id", "left").select("id", F.coalesce("component", "id").alias("component"))

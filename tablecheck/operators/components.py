@@ -14,14 +14,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablecheck.sources.storage import checkpointed
+from tablecheck.sources.storage import stored
 
 MAX_ROUNDS = 200
 
 
 def linked_components(edges: DataFrame) -> DataFrame:
     """``edges(src, dst)`` (undirected) -> ``(id, component)`` of every vertex with an edge, component = smallest id."""
-    edges = checkpointed(
+    edges = stored(
         edges.where(F.col("src") != F.col("dst")).select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
     )
     labels = None
@@ -29,7 +29,7 @@ def linked_components(edges: DataFrame) -> DataFrame:
         order = (lambda c: F.col(c)) if turn == 0 else (lambda c, turn=turn: F.xxhash64(F.lit(turn), c))
         both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
         first = both.groupBy("src").agg(F.min(F.struct(order("dst").alias("o"), F.col("dst").alias("v"))).alias("first"))
-        merged = checkpointed(
+        merged = stored(
             first.select(F.col("src").alias("id"), F.when(F.col("first.o") < order("src"), F.col("first.v")).otherwise(F.col("src")).alias("into"))
         )
         if labels is None:
@@ -37,7 +37,7 @@ def linked_components(edges: DataFrame) -> DataFrame:
         else:
             step = merged.withColumnRenamed("id", "label")
             labels = labels.join(step, "label", "left").select("id", F.coalesce("into", "label").alias("label"))
-        edges = checkpointed(
+        edges = stored(
             edges.join(merged.toDF("src", "a"), "src")
             .join(merged.toDF("dst", "b"), "dst")
             .where(F.col("a") != F.col("b"))
@@ -48,7 +48,7 @@ def linked_components(edges: DataFrame) -> DataFrame:
             break
     else:
         raise RuntimeError("connected components did not converge")
-    labels = checkpointed(labels)
+    labels = stored(labels)
     smallest = labels.groupBy("label").agg(F.min("id").alias("component"))
     return labels.join(smallest, "label").select("id", "component")
 

@@ -53,3 +53,14 @@ def write_and_read(df: DataFrame, path: str, mode: str = "errorifexists", partit
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once as Parquet under the shared checkpoint folder and read back.
+
+    Later plans start from a plain file scan. Unlike a checkpoint, it carries no
+    constraints of the plan that made it, which loops of joins would pile up.
+    """
+    path = new_output_dir(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

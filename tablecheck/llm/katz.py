@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablecheck.llm.words import row_blocks, text_bytes, word_hashes
-from tablecheck.sources.storage import checkpointed, new_output_dir, write_and_read
+from tablecheck.sources.storage import new_output_dir, stored, write_and_read
 
 #: Counts above this one are not discounted.
 RELIABLE = 5
@@ -282,7 +282,7 @@ def katz_scores(docs: DataFrame, learnt: str) -> DataFrame:
     schema = "doc_id long, context long, score double, base_score double, n_tokens long, n_known long, taken double, theirs double"
     sums = pairs.groupBy("target").cogroup(known.groupBy("target")).applyInArrow(_scored(frequent, frequent_n, tokens, distinct), schema)
     part = lambda c: F.sum(F.when(~F.isnan(c), F.col(c))).alias(c)
-    sums = checkpointed(sums.groupBy("doc_id", "context").agg(*(F.sum(c).alias(c) for c in ("score", "base_score", "n_tokens", "n_known")), part("taken"), part("theirs")))
+    sums = stored(sums.groupBy("doc_id", "context").agg(*(F.sum(c).alias(c) for c in ("score", "base_score", "n_tokens", "n_known")), part("taken"), part("theirs")))
     weights = {r.context: float(np.log10((1 - r.taken) / (1 - r.theirs))) for r in sums.where("taken IS NOT NULL").groupBy("context").agg(F.sum("taken").alias("taken"), F.sum("theirs").alias("theirs")).collect()}
     own = F.col("context").isNull()
     if weights:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tablecheck.llm.words import row_blocks, shingle_hashes, text_bytes, word_hashes
 from tablecheck.operators.components import linked_components
-from tablecheck.sources.storage import checkpointed
+from tablecheck.sources.storage import stored
 
 #: Counters in the table of shingle counts; they are sent in BLOCKS pieces.
 COUNTERS = 1 << 20
@@ -140,13 +140,13 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     spark = docs.sparkSession
     texts = docs.select("doc_id", "text")
     rarity = spark.sparkContext.broadcast(rarity_table(texts, size))
-    sets = checkpointed(text_sets(texts, rarity, size, percent, whole=False))
+    sets = stored(text_sets(texts, rarity, size, percent, whole=False))
     full = sets.where((F.col("n") > 0) & F.col("doc_id").isNotNull())
 
     # One set for each group of equal texts; the smallest doc_id stands for it.
     key = ["n", "d1", "d2"]
     classes = full.groupBy(*key).agg(F.min("doc_id").alias("rep"), F.count("*").alias("copies"))
-    classes = checkpointed(classes)
+    classes = stored(classes)
     copied = full.select("doc_id", *key).join(classes.where("copies > 1"), key).select(F.col("rep").alias("src"), F.col("doc_id").alias("dst"))
     distinct = full.join(classes.select(F.col("rep").alias("doc_id"), *key), ["doc_id", *key], "left_semi").dropDuplicates(["doc_id", *key])
 
@@ -154,7 +154,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     distinct = distinct.withColumn("g", F.xxhash64("n", "items"))
     entries = distinct.select(F.explode("items").alias("item"), F.col("doc_id").alias("id"), "n", "g")
     shared = entries.groupBy("item").agg(F.count("*").alias("sets")).where("sets > 1").select("item")
-    shared = checkpointed(entries.join(shared, "item"))
+    shared = stored(entries.join(shared, "item"))
 
     links = copied
     if not shared.isEmpty():
@@ -170,8 +170,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
 def _linked_sets(texts: DataFrame, shared: DataFrame, rarity, size: int, percent: int) -> DataFrame:
     """Links that connect all similar sets among ``shared(item, id, n, g)``, the prefix entries in two sets or more."""
-    ranks = checkpointed(shared.groupBy("id").agg(F.count("*").alias("weight"), F.first("n").alias("n")))
-    sets = checkpointed(
+    ranks = stored(shared.groupBy("id").agg(F.count("*").alias("weight"), F.first("n").alias("n")))
+    sets = stored(
         text_sets(texts.join(ranks.select(F.col("id").alias("doc_id")), "doc_id", "left_semi"), rarity, size, percent, whole=True)
         .join(ranks.select(F.col("id").alias("doc_id"), "n"), ["doc_id", "n"], "left_semi")
         .select("doc_id", "items")
@@ -189,7 +189,7 @@ def _linked_sets(texts: DataFrame, shared: DataFrame, rarity, size: int, percent
             rest.join(leaders, "item").where((F.col("c") != F.col("ca")) & _close("n", "na", percent))
             .select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
         )
-        found = checkpointed(_verified(pairs, sets, percent))
+        found = stored(_verified(pairs, sets, percent))
         links = found if links is None else links.unionByName(found)
         rest = _unconnected(shared, links)
         if rest.isEmpty():
@@ -206,12 +206,12 @@ def _linked_sets(texts: DataFrame, shared: DataFrame, rarity, size: int, percent
         met.join(members.toDF("a", "g1", "c1"), ["g1", "c1"]).join(members.toDF("b", "g2", "c2"), ["g2", "c2"])
         .select("a", "b").distinct()
     )
-    return links.unionByName(checkpointed(_verified(pairs, sets, percent)))
+    return links.unionByName(stored(_verified(pairs, sets, percent)))
 
 
 def _unconnected(shared: DataFrame, links: DataFrame) -> DataFrame:
     """The entries of elements whose sets lie in two components or more, with the component ``c``."""
     now = shared.join(linked_components(links), "id", "left").withColumn("c", F.coalesce("component", "id")).drop("component")
-    now = checkpointed(now)
+    now = stored(now)
     apart = now.groupBy("item").agg(F.min("c").alias("lo"), F.max("c").alias("hi")).where("lo != hi").select("item")
-    return checkpointed(now.join(apart, "item", "left_semi"))
+    return stored(now.join(apart, "item", "left_semi"))

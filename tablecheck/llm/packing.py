@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tablecheck.llm.bpe import encoder_for
 from tablecheck.llm.words import row_blocks, text_bytes
-from tablecheck.sources.storage import checkpointed
+from tablecheck.sources.storage import stored
 
 #: Entries of the length histogram at most; lengths are rounded up to it.
 CLASSES = 128
@@ -150,7 +150,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 2048, end_id:
     sequence. Repeated rows are packed each for itself; null doc_ids stay null.
     """
     spark = docs.sparkSession
-    cut = checkpointed(pieces(docs, tokenizer, length, end_id))
+    cut = stored(pieces(docs, tokenizer, length, end_id))
     room = -(-length // -(-length // CLASSES))
     tally = cut.groupBy("kind", "part").agg(F.count("*").alias("n"))
     demand = np.zeros(room, np.int64)

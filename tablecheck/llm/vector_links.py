@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablecheck.operators.components import linked_components
-from tablecheck.sources.storage import checkpointed
+from tablecheck.sources.storage import stored
 
 #: Vectors that the codebooks are fitted on, at most; all vectors are indexed.
 SAMPLE = 10_000
@@ -161,7 +161,7 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.98, recall: float = 0.9
     if lengths is None:
         return nothing
     good = good.where(F.size("embedding") == lengths.n)
-    classes = checkpointed(good.groupBy("label", "embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
+    classes = stored(good.groupBy("label", "embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
     n = classes.count()
     sample = np.array([r.embedding for r in classes.orderBy(F.xxhash64("id")).select("embedding").limit(SAMPLE).collect()], np.float64)
     sample /= np.abs(sample).max(1, keepdims=True)
@@ -176,7 +176,7 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.98, recall: float = 0.9
                 yield pa.RecordBatch.from_arrays([*batch.columns, *more], [*batch.schema.names, "home", "visits"])
 
     kinds = ", ".join(f"{c} {t}" for c, t in classes.dtypes)
-    placed = checkpointed(classes.mapInArrow(place, f"{kinds}, home long, visits array<long>"))
+    placed = stored(classes.mapInArrow(place, f"{kinds}, home long, visits array<long>"))
     queries = placed.withColumn("cell", F.explode("visits")).withColumn("query", F.lit(True))
     stored = placed.withColumn("cell", F.col("home")).withColumn("query", F.lit(False))
     key = ["label", "cell"]
@@ -192,7 +192,7 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.98, recall: float = 0.9
 
     columns = [*key, "across_at", "down_at", "query", "id", "copies", "home", "visits", "embedding"]
     both = dealt(queries, "across", "down").select(*columns).unionByName(dealt(stored, "down", "across").select(*columns))
-    found = checkpointed(both.groupBy(*key, "across_at", "down_at").applyInArrow(_compare(cosine), "id long, links long, root long"))
+    found = stored(both.groupBy(*key, "across_at", "down_at").applyInArrow(_compare(cosine), "id long, links long, root long"))
 
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     components = linked_components(found.select(F.col("id").alias("src"), F.col("root").alias("dst")))

@@ -31,6 +31,8 @@ from tablecheck.sources.storage import stored
 #: Counters in the table of shingle counts; they are sent in BLOCKS pieces.
 COUNTERS = 1 << 20
 BLOCKS = 16
+#: Places in the table that tells which texts are compared.
+SLOTS = 1 << 18
 #: Rounds of comparing with a leader before the remaining pairs are compared.
 LEADER_ROUNDS = 3
 
@@ -48,9 +50,9 @@ def _added(parts: DataFrame, by: list[str]) -> DataFrame:
     def add(tables: pa.Table) -> pa.Table:
         total = np.zeros(COUNTERS // BLOCKS, np.int64)
         for x in tables.column("counts").to_pylist():
-            total += np.frombuffer(x, np.int64)
+            total += np.frombuffer(x, np.uint32)
         first = {c: tables.column(c)[:1] for c in ("block", "part")}
-        return pa.table(first | {"counts": pa.array([total.tobytes()], pa.binary())})
+        return pa.table(first | {"counts": pa.array([np.minimum(total, 2**32 - 1).astype(np.uint32).tobytes()], pa.binary())})
 
     return parts.groupBy(*by).applyInArrow(add, "block int, part int, counts binary")
 
@@ -66,7 +68,7 @@ def rarity_table(texts: DataFrame, size: int) -> np.ndarray:
             for _, hashes in shingle_sets(batch.column(0), size):
                 np.add.at(total, (hashes & np.uint64(COUNTERS - 1)).astype(np.int64), 1)
         part = TaskContext.get().partitionId()
-        pieces = [x.tobytes() for x in total.reshape(BLOCKS, -1)]
+        pieces = [x.tobytes() for x in total.astype(np.uint32).reshape(BLOCKS, -1)]
         yield pa.RecordBatch.from_arrays([pa.array(range(BLOCKS), pa.int32()), pa.array([part] * BLOCKS, pa.int32()), pa.array(pieces, pa.binary())], ["block", "part", "counts"])
 
     parts = texts.select("text").mapInArrow(count, "block int, part int, counts binary")
@@ -75,7 +77,7 @@ def rarity_table(texts: DataFrame, size: int) -> np.ndarray:
     rows = _added(_added(parts.withColumn("part", (F.col("part") % width).cast("int")), ["block", "part"]), ["block"]).collect()
     total = np.zeros(COUNTERS, np.int64).reshape(BLOCKS, -1)
     for r in rows:
-        total[r.block] = np.frombuffer(r.counts, np.int64)
+        total[r.block] = np.frombuffer(r.counts, np.uint32)
     return np.minimum(255, np.round(8 * np.log2(1 + total.ravel()))).astype(np.uint8)
 
 
@@ -114,6 +116,23 @@ def text_sets(texts: DataFrame, rarity, size: int, percent: int, whole: bool) ->
     return texts.select("doc_id", "text").mapInArrow(build, f"doc_id {kind}, n long, d1 long, d2 long, items array<long>")
 
 
+def _whole_sets(texts: DataFrame, ids: DataFrame, sizes: DataFrame, rarity, size: int, percent: int) -> DataFrame:
+    """``(doc_id, items)`` for ``ids(doc_id)``. A table of fixed size lets most other texts pass unread and unshuffled."""
+    slot = lambda c: F.pmod(F.xxhash64(c), F.lit(SLOTS)).cast("int")
+    table = np.zeros(SLOTS, bool)
+    table[ids.select(slot("doc_id").alias("slot")).distinct().toArrow().column(0).to_numpy()] = True
+    wanted = texts.sparkSession.sparkContext.broadcast(table)
+
+    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(wanted.value[np.asarray(batch.column(2).fill_null(0))])).select([0, 1])
+
+    kind = dict(texts.dtypes)["doc_id"]
+    found = texts.select("doc_id", "text", slot("doc_id").alias("slot")).mapInArrow(likely, f"doc_id {kind}, text string")
+    sets = text_sets(found, rarity, size, percent, whole=True)
+    return stored(sets.join(ids.join(sizes.select(F.col("id").alias("doc_id"), "n"), "doc_id"), ["doc_id", "n"], "left_semi").select("doc_id", "items"))
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose sets are similar enough."""
     one, two = (sets.select(F.col("doc_id").alias(c), F.col("items").alias(f"i{c}")) for c in "ab")
@@ -150,15 +169,16 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     copied = full.select("doc_id", *key).join(classes.where("copies > 1"), key).select(F.col("rep").alias("src"), F.col("doc_id").alias("dst"))
     distinct = full.join(classes.select(F.col("rep").alias("doc_id"), *key), ["doc_id", *key], "left_semi").dropDuplicates(["doc_id", *key])
 
-    # Sets with equal size and prefix are one group; its smallest member carries the prefix.
-    distinct = distinct.withColumn("g", F.xxhash64("n", "items"))
-    entries = distinct.select(F.explode("items").alias("item"), F.col("doc_id").alias("id"), "n", "g")
-    shared = entries.groupBy("item").agg(F.count("*").alias("sets")).where("sets > 1").select("item")
-    shared = stored(entries.join(shared, "item"))
+    # Sets with equal size and prefix are one group.
+    distinct = distinct.select(F.col("doc_id").alias("id"), "n", F.xxhash64("n", "items").alias("g"), "items")
+    entries = distinct.select(F.explode("items").alias("item"), "id")
+    several = entries.groupBy("item").agg(F.count("*").alias("sets")).where("sets > 1").select("item")
+    shared = stored(entries.join(several, "item"))
+    sizes = stored(distinct.drop("items").join(shared.groupBy("id").agg(F.count("*").alias("weight")), "id"))
 
     links = copied
     if not shared.isEmpty():
-        found = _linked_sets(texts, shared, rarity, size, percent)
+        found = _linked_sets(texts, shared, sizes, rarity, size, percent)
         links = links.unionByName(found)
     components = linked_components(links)
     return (
@@ -168,30 +188,34 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     )
 
 
-def _linked_sets(texts: DataFrame, shared: DataFrame, rarity, size: int, percent: int) -> DataFrame:
-    """Links that connect all similar sets among ``shared(item, id, n, g)``, the prefix entries in two sets or more."""
-    ranks = stored(shared.groupBy("id").agg(F.count("*").alias("weight"), F.first("n").alias("n")))
-    sets = stored(
-        text_sets(texts.join(ranks.select(F.col("id").alias("doc_id")), "doc_id", "left_semi"), rarity, size, percent, whole=True)
-        .join(ranks.select(F.col("id").alias("doc_id"), "n"), ["doc_id", "n"], "left_semi")
-        .select("doc_id", "items")
-    )
+def _linked_sets(texts: DataFrame, shared: DataFrame, sizes: DataFrame, rarity, size: int, percent: int) -> DataFrame:
+    """Links that connect all similar sets.
+
+    ``shared(item, id)`` has the prefix entries found in two sets or more, and
+    ``sizes(id, n, g, weight)`` each set's size, group and number of them.
+    """
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        pairs = stored(pairs)
+        ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+        return stored(_verified(pairs, _whole_sets(texts, ids, sizes, rarity, size, percent), percent))
+
     links = None
-    rest = shared.withColumn("c", F.col("id"))
+    rest = shared.join(sizes, "id").withColumn("c", F.col("id"))
     for turn in range(LEADER_ROUNDS):
         # The set with most shared elements leads first: the source of a family of copies shares all of its own.
         order = F.col("weight") if turn == 0 else F.xxhash64(F.lit(turn), "id")
         leaders = (
-            rest.join(ranks.select("id", "weight"), "id").groupBy("item")
+            rest.groupBy("item")
             .agg(F.max(F.struct(order.alias("o"), F.col("id").alias("a"), F.col("n").alias("na"), F.col("c").alias("ca"))).alias("l")).select("item", "l.*")
         )
         pairs = (
             rest.join(leaders, "item").where((F.col("c") != F.col("ca")) & _close("n", "na", percent))
             .select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
         )
-        found = stored(_verified(pairs, sets, percent))
+        found = similar(pairs)
         links = found if links is None else links.unionByName(found)
-        rest = _unconnected(shared, links)
+        rest = _unconnected(rest.drop("c"), links)
         if rest.isEmpty():
             return links
     # What is left: elements shared by sets that aren't connected. Groups meet first, then their members.
@@ -206,7 +230,7 @@ def _linked_sets(texts: DataFrame, shared: DataFrame, rarity, size: int, percent
         met.join(members.toDF("a", "g1", "c1"), ["g1", "c1"]).join(members.toDF("b", "g2", "c2"), ["g2", "c2"])
         .select("a", "b").distinct()
     )
-    return links.unionByName(stored(_verified(pairs, sets, percent)))
+    return links.unionByName(similar(pairs))
 
 
 def _unconnected(shared: DataFrame, links: DataFrame) -> DataFrame:

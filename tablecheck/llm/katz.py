@@ -148,7 +148,9 @@ def _sent_pairs(texts: DataFrame, frequent: np.ndarray, parts: int) -> DataFrame
     """Each block's distinct pairs for each partition, with the texts that they occur in."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for docs, learnt, tokens, row in _tokens(batches):
+        from pyspark import TaskContext
+
+        for block, (docs, learnt, tokens, row) in enumerate(_tokens(batches), TaskContext.get().partitionId() << 32):
             first = _pairs(tokens)
             part = _place(first, tokens, frequent, parts)
             order = np.lexsort((tokens, first, part))
@@ -166,11 +168,12 @@ def _sent_pairs(texts: DataFrame, frequent: np.ndarray, parts: int) -> DataFrame
                         pa.array([p], pa.int64()), pa.array([_packed(a[contexts], "<u8")]), pa.array([_packed(np.diff(np.append(np.searchsorted(pairs, contexts), len(pairs))), "<u4")]),
                         pa.array([_packed(b[pairs], "<u8")]), pa.array([_packed(np.diff(np.append(pairs, len(a))), "<u4")]), pa.array([_packed(at, "<u2")]),
                         pa.array([docs.take(pa.array(used)).cast(pa.int64()).to_pylist()], pa.list_(pa.int64())), pa.array([_packed(learnt[used], "u1")]),
+                        pa.array([block], pa.int64()), pa.array([_packed(used, "<u2")]),
                     ],
-                    ["target", "contexts", "pairs", "words", "times", "rows", "docs", "learnt"],
+                    ["target", "contexts", "pairs", "words", "times", "rows", "docs", "learnt", "block", "used"],
                 )
 
-    return texts.mapInArrow(send, "target long, contexts binary, pairs binary, words binary, times binary, rows binary, docs array<long>, learnt binary")
+    return texts.mapInArrow(send, "target long, contexts binary, pairs binary, words binary, times binary, rows binary, docs array<long>, learnt binary, block long, used binary")
 
 
 def discounts(counts: np.ndarray) -> np.ndarray:
@@ -187,6 +190,34 @@ def discounts(counts: np.ndarray) -> np.ndarray:
     return out
 
 
+#: What a partition of pairs returns: packed sums for the texts of each block, and its share of spread contexts' weights.
+SENT_SCHEMA = (
+    "block long, used binary, docs array<long>, score binary, base_score binary, n_tokens binary, n_known binary, "
+    "wait_n binary, wait_context binary, wait_row binary, context long, taken double, theirs double"
+)
+SENT = [x.split()[0] for x in SENT_SCHEMA.split(", ")]
+SUM_SCHEMA = "doc_id long, context long, score double, base_score double, n_tokens long, n_known long, taken double, theirs double"
+
+
+def _added(group: pa.Table) -> pa.Table:
+    """Sums of a block's texts over all partitions, and (text, context) counts that wait for a weight."""
+    schema = pa.schema([(c.split()[0], pa.int64() if c.endswith("long") else pa.float64()) for c in SUM_SCHEMA.split(", ")])
+    if group.column("block")[0].as_py() is None:
+        return pa.concat_tables([group.select(["context", "taken", "theirs"]), schema.empty_table()], promote_options="default").select(schema.names)
+    used = [_read(x, "<u2").astype(np.int64) for x in group.column("used").to_pylist()]
+    rows, at = np.unique(np.concatenate(used), return_index=True)
+    place = np.searchsorted(rows, np.concatenate(used))
+    docs = group.column("docs").combine_chunks().flatten().take(pa.array(at))
+    total = lambda c, kind: np.bincount(place, np.concatenate([_read(x, kind) for x in group.column(c).to_pylist()]), len(rows))
+    own = {"doc_id": docs, "score": total("score", "<f8"), "base_score": total("base_score", "<f8")}
+    own |= {c: total(c, "<u4").astype(np.int64) for c in ("n_tokens", "n_known")}
+    col = lambda c, kind: np.concatenate([_read(x, kind) for x in group.column(c).to_pylist()])
+    text = np.concatenate([u[_read(x, "<u4")] for u, x in zip(used, group.column("wait_row").to_pylist(), strict=True)])
+    key, which = np.unique(np.stack([np.searchsorted(rows, text), col("wait_context", "<u8").view(np.int64)]), axis=1, return_inverse=True)
+    wait = {"doc_id": docs.take(pa.array(key[0])), "context": key[1], "n_tokens": np.bincount(which.ravel(), col("wait_n", "<u4"), key.shape[1]).astype(np.int64)}
+    return pa.concat_tables([pa.table(own), pa.table(wait), schema.empty_table()], promote_options="default").select(schema.names)
+
+
 def _scored(frequent: np.ndarray, frequent_n: np.ndarray, tokens: int, distinct: int):
     """Scores of one partition's pairs, summed for each text."""
     total = tokens + ADDED * (distinct + 1)
@@ -228,23 +259,22 @@ def _scored(frequent: np.ndarray, frequent_n: np.ndarray, tokens: int, distinct:
         with np.errstate(divide="ignore"):
             weight = np.where(spread, 0.0, np.log10((1 - taken) / (1 - theirs)))
             value = np.where(count > 0, np.log10(share), weight[context] + np.log10(p))
-        columns = {
-            "score": np.bincount(row, value[pair], base[-1]), "base_score": np.bincount(row, np.log10(p)[pair], base[-1]),
-            "n_tokens": np.bincount(row, minlength=base[-1]), "n_known": np.bincount(row, (own > 0)[pair], base[-1]).astype(np.int64),
+        sums = {
+            "score": (np.bincount(row, value[pair], base[-1]), "<f8"), "base_score": (np.bincount(row, np.log10(p)[pair], base[-1]), "<f8"),
+            "n_tokens": (np.bincount(row, minlength=base[-1]), "<u4"), "n_known": (np.bincount(row, (own > 0)[pair], base[-1]), "<u4"),
         }
-        nothing = np.full(base[-1], np.nan)
-        out = [pa.table({"doc_id": ids.flatten(), "context": pa.nulls(base[-1], pa.int64()), **columns, "taken": nothing, "theirs": nothing})]
-        if spread.any():
-            # Unseen pairs of spread contexts wait for the backoff weight; the partition's share of it goes along.
-            wait = spread[context[pair]] & (count[pair] == 0)
-            key, n = np.unique(np.stack([row[wait], context[pair][wait]]), axis=1, return_counts=True)
-            for doc, name, n_tokens, a, b in (
-                (ids.flatten().take(pa.array(key[0])), names[key[1]], n, np.full(len(n), np.nan), np.full(len(n), np.nan)),
-                (pa.nulls(int(spread.sum()), pa.int64()), names[spread], np.zeros(int(spread.sum()), np.int64), taken[spread], theirs[spread]),
-            ):
-                zero = np.zeros(len(name))
-                out.append(pa.table({"doc_id": doc, "context": name.view(np.int64), "score": zero, "base_score": zero, "n_tokens": n_tokens, "n_known": zero.astype(np.int64), "taken": a, "theirs": b}))
-        return pa.concat_tables(out)
+        # Unseen pairs of spread contexts wait for the backoff weight; the partition's share of it goes along.
+        wait = spread[context[pair]] & (count[pair] == 0)
+        key, n = np.unique(np.stack([row[wait], context[pair][wait]]), axis=1, return_counts=True)
+        cut = np.searchsorted(key[0], base)
+        sums |= {"wait_n": (n, "<u4"), "wait_context": (names[key[1]], "<u8"), "wait_row": (key[0] - np.repeat(base[:-1], np.diff(cut)), "<u4")}
+        out = pa.table({
+            "block": pairs.column("block"), "used": pairs.column("used"), "docs": ids,
+            **{c: pa.array([_packed(x[lo:hi], kind) for at in [cut if c.startswith("wait") else base] for lo, hi in zip(at[:-1], at[1:], strict=True)], pa.binary()) for c, (x, kind) in sums.items()},
+            "context": pa.nulls(len(ids), pa.int64()), "taken": pa.nulls(len(ids), pa.float64()), "theirs": pa.nulls(len(ids), pa.float64()),
+        })
+        shares = pa.table({"context": names[spread].view(np.int64), "taken": taken[spread], "theirs": theirs[spread]})
+        return pa.concat_tables([out, shares], promote_options="default").select(SENT)
 
     return score
 
@@ -279,10 +309,8 @@ def katz_scores(docs: DataFrame, learnt: str) -> DataFrame:
 
     pairs = _sent_pairs(texts, frequent, parts)
     known = _asked(texts, counts, frequent, parts)
-    schema = "doc_id long, context long, score double, base_score double, n_tokens long, n_known long, taken double, theirs double"
-    sums = pairs.groupBy("target").cogroup(known.groupBy("target")).applyInArrow(_scored(frequent, frequent_n, tokens, distinct), schema)
-    part = lambda c: F.sum(F.when(~F.isnan(c), F.col(c))).alias(c)
-    sums = stored(sums.groupBy("doc_id", "context").agg(*(F.sum(c).alias(c) for c in ("score", "base_score", "n_tokens", "n_known")), part("taken"), part("theirs")))
+    sent = pairs.groupBy("target").cogroup(known.groupBy("target")).applyInArrow(_scored(frequent, frequent_n, tokens, distinct), SENT_SCHEMA)
+    sums = stored(sent.groupBy("block", "context").applyInArrow(_added, SUM_SCHEMA))
     weights = {r.context: float(np.log10((1 - r.taken) / (1 - r.theirs))) for r in sums.where("taken IS NOT NULL").groupBy("context").agg(F.sum("taken").alias("taken"), F.sum("theirs").alias("theirs")).collect()}
     own = F.col("context").isNull()
     if weights:

@@ -91,6 +91,14 @@ def text_buckets(column: pa.Array) -> Iterator[np.ndarray]:
         yield from np.split(bucket, np.searchsorted(row, np.arange(1, hi - lo)))
 
 
+def _held(texts: list[np.ndarray]) -> np.ndarray:
+    """Texts that hold each bucket; counted a few hundred texts at a time, to keep memory low."""
+    out = np.zeros(BUCKETS, np.int32)
+    for k in range(0, len(texts), 256):
+        out += np.bincount(np.concatenate(texts[k : k + 256]), minlength=BUCKETS).astype(np.int32)
+    return out
+
+
 def _sum_rows(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     total = np.concatenate([[0.0], np.cumsum(values)])
     return total[starts[1:]] - total[starts[:-1]]
@@ -105,9 +113,7 @@ def fit_toxicity(texts: list[np.ndarray], labels: np.ndarray, twins: list[tuple[
     bias, weights = float(np.log(prior / (1 - prior))), np.zeros(BUCKETS, np.float32)
     if not len(labels) or labels.min() == labels.max():
         return ToxicityModel(bias, weights)
-    flat = np.concatenate(texts)
-    toxic = np.repeat(labels, [len(x) for x in texts]) == 1
-    ones, zeros = (np.bincount(flat[k], minlength=BUCKETS) for k in (toxic, ~toxic))
+    ones, zeros = (_held([t for t, y in zip(texts, labels, strict=True) if y == k]) for k in (1, 0))
     n1, n0 = labels.sum(), (labels == 0).sum()
     p = (ones + zeros + 1) / (len(labels) + 2)
     strength = np.abs(ones / n1 - zeros / n0) / np.sqrt(p * (1 - p))
@@ -117,7 +123,7 @@ def fit_toxicity(texts: list[np.ndarray], labels: np.ndarray, twins: list[tuple[
         strength[np.setxor1d(texts[k], twin)] = np.inf
     chosen = np.flatnonzero(strength > 0)
     chosen = chosen[np.argsort(-strength[chosen], kind="stable")[:FEATURES]]
-    at = np.full(BUCKETS, -1)
+    at = np.full(BUCKETS, -1, np.int32)
     at[chosen] = np.arange(len(chosen))
 
     def rows(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -166,9 +172,9 @@ def train_toxicity(labelled: DataFrame, groups: tuple[tuple[str, ...], ...] = GR
             )
             yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(own), pa.array([o if t is not None else None for o, t in zip(other, twins, strict=True)], pa.binary())], ["label", "own", "twin"])
 
-    sample = labelled.where("label IS NOT NULL").select("text", F.col("label").cast("int").alias("label")).limit(rows)
-    found = sample.mapInArrow(features, "label int, own binary, twin binary").collect()
-    read = lambda x: np.frombuffer(x, np.int32).astype(np.int64)
+    sample = labelled.where("label IS NOT NULL").select("text", F.col("label").cast("int").alias("label"))
+    found = sample.mapInArrow(features, "label int, own binary, twin binary").limit(rows).collect()
+    read = lambda x: np.frombuffer(x, np.int32)
     twins = [(k, read(r.twin)) for k, r in enumerate(found) if r.twin is not None]
     return fit_toxicity([read(r.own) for r in found], np.array([r.label for r in found], np.int64), twins)
 

@@ -54,10 +54,14 @@ class StretchEncoder:
     def _learn(self, texts: list[str], keys: np.ndarray) -> None:
         if len(self.keys) + len(keys) > REMEMBERED:
             self._clear()
-        ids = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        size = np.fromiter(map(len, ids), np.int64, len(ids))
+        found, size = [], []
+        for k in range(0, len(texts), 8192):  # the tokenizer's results are many times larger than the ids
+            ids = [x.ids for x in self.tokenizer.encode_batch_fast(texts[k : k + 8192], add_special_tokens=False)]
+            size += map(len, ids)
+            found.append(np.array([i for x in ids for i in x], np.uint32))
+        size = np.array(size, np.int64)
         start = len(self.ids) + np.cumsum(size) - size
-        self.ids = np.concatenate([self.ids, np.fromiter((i for x in ids for i in x), np.uint32, int(size.sum()))])
+        self.ids = np.concatenate([self.ids, *found])
         self.place = np.concatenate([self.place, len(self.size) + np.arange(len(keys))])
         self.start, self.size = np.concatenate([self.start, start]), np.concatenate([self.size, size])
         self.keys = np.concatenate([self.keys, keys])

@@ -33,7 +33,7 @@ ADDED = 0.1
 #: A context with this share of all tokens is spread; there are at most 1 / FREQUENT of them.
 FREQUENT = 1 / 500
 #: Tokens that a partition aims at, and bytes of text that tasks take together.
-PARTITION, TEXTS = 3_000_000, 12 << 20
+PARTITION, TEXTS = 3_000_000, 10 << 20
 #: The token that ends each text, and is the context of its first word.
 END = np.uint64(0)
 

@@ -119,7 +119,7 @@ def pieces(docs: DataFrame, tokenizer: str, length: int, end_id: int) -> DataFra
         encoder, part, seen = encoder_for(tokenizer), TaskContext.get().partitionId(), np.zeros(-(-length // unit), np.int64)
         for batch in batches:
             data, offsets = text_bytes(batch.column(1))
-            for lo, hi in row_blocks(offsets):
+            for lo, hi in row_blocks(offsets, 2 << 20):
                 ids, rows = encoder.encode(data[offsets[lo] : offsets[hi]], offsets[lo : hi + 1] - offsets[lo])
                 out = []
                 for k in range(hi - lo):

@@ -34,7 +34,7 @@ BLOCKS = 16
 #: Places in the table that tells which texts are compared.
 SLOTS = 1 << 18
 #: Rounds of comparing with a leader before the remaining pairs are compared.
-LEADER_ROUNDS = 3
+LEADER_ROUNDS = 2
 
 
 def shingle_sets(column: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -188,6 +188,15 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     )
 
 
+def _possible(shared: str, a: str, b: str, percent: int):
+    """Whether sets of sizes a and b with so many common prefix elements can be similar.
+
+    Elements behind the shorter of the two prefixes are all that they can have in common besides.
+    """
+    behind = F.greatest(*(F.ceil(F.col(n) * percent / 100) - 1 for n in (a, b)))
+    return (F.col(shared) + behind) * (100 + percent) >= percent * (F.col(a) + F.col(b))
+
+
 def _linked_sets(texts: DataFrame, shared: DataFrame, sizes: DataFrame, rarity, size: int, percent: int) -> DataFrame:
     """Links that connect all similar sets.
 
@@ -211,7 +220,8 @@ def _linked_sets(texts: DataFrame, shared: DataFrame, sizes: DataFrame, rarity,
         )
         pairs = (
             rest.join(leaders, "item").where((F.col("c") != F.col("ca")) & _close("n", "na", percent))
-            .select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
+            .groupBy("a", F.col("id").alias("b")).agg(F.count("*").alias("k"), F.first("na").alias("na"), F.first("n").alias("n"))
+            .where(_possible("k", "na", "n", percent)).select("a", "b")
         )
         found = similar(pairs)
         links = found if links is None else links.unionByName(found)
@@ -223,7 +233,8 @@ def _linked_sets(texts: DataFrame, shared: DataFrame, sizes: DataFrame, rarity,
     one, two = (groups.select("item", *(F.col(c).alias(f"{c}{k}") for c in ("n", "g", "c"))) for k in (1, 2))
     met = (
         one.join(two, "item").where((F.col("c1") < F.col("c2")) & _close("n1", "n2", percent))
-        .select("g1", "c1", "g2", "c2").distinct()
+        .groupBy("g1", "c1", "g2", "c2").agg(F.count("*").alias("k"), F.first("n1").alias("n1"), F.first("n2").alias("n2"))
+        .where(_possible("k", "n1", "n2", percent)).select("g1", "c1", "g2", "c2")
     )
     members = rest.select("id", "g", "c").distinct()
     pairs = (

@@ -131,7 +131,7 @@ def fit_toxicity(texts: list[np.ndarray], labels: np.ndarray, twins: list[tuple[
         return np.concatenate(own or [np.zeros(0, np.int64)]), np.concatenate([[0], np.cumsum([len(x) for x in own])]).astype(np.int64)
 
     x, starts = rows(texts)
-    # Both labels weigh the same together, so a score of 0.5 means that the words speak for neither.
+    # Both labels weigh the same together, so that common words count for neither.
     weight = np.where(labels == 1, 0.5 / n1, 0.5 / n0)
     bias = 0.0
     of = np.repeat(np.arange(len(texts)), np.diff(starts))
@@ -157,6 +157,8 @@ def fit_toxicity(texts: list[np.ndarray], labels: np.ndarray, twins: list[tuple[
             following, momentum = 1.0, 1.0
         z, w, momentum = new + (momentum - 1) / following * (new - w), new, following
     weights[chosen] = w
+    # A text without any evidence goes with the more frequent label.
+    bias += 0.25 * float(np.log(prior / (1 - prior)))
     return ToxicityModel(bias, weights)
 
 

@@ -178,7 +178,7 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.98, recall: float = 0.9
     kinds = ", ".join(f"{c} {t}" for c, t in classes.dtypes)
     placed = stored(classes.mapInArrow(place, f"{kinds}, home long, visits array<long>"))
     queries = placed.withColumn("cell", F.explode("visits")).withColumn("query", F.lit(True))
-    stored = placed.withColumn("cell", F.col("home")).withColumn("query", F.lit(False))
+    held = placed.withColumn("cell", F.col("home")).withColumn("query", F.lit(False))
     key = ["label", "cell"]
     sizes = (
         placed.select("label", F.explode("visits").alias("cell"), "home").groupBy(*key)
@@ -191,7 +191,7 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.98, recall: float = 0.9
         return side.withColumn(f"{other}_at", F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)))
 
     columns = [*key, "across_at", "down_at", "query", "id", "copies", "home", "visits", "embedding"]
-    both = dealt(queries, "across", "down").select(*columns).unionByName(dealt(stored, "down", "across").select(*columns))
+    both = dealt(queries, "across", "down").select(*columns).unionByName(dealt(held, "down", "across").select(*columns))
     found = stored(both.groupBy(*key, "across_at", "down_at").applyInArrow(_compare(cosine), "id long, links long, root long"))
 
     links = found.groupBy("id").agg(F.sum("links").alias("links"))

@@ -1,0 +1,229 @@
+"""The training-data operators against brute-force versions, on small rows built here. All texts are made up for the tests."""
+
+import datetime
+import gzip
+import hashlib
+import io
+import random
+import re
+import zlib
+
+import numpy as np
+import pyarrow as pa
+import pytest
+
+from tablecheck.llm import katz, ngram_join, packing, pseudonyms, quality, toxicity, url_rules, vector_links, warc
+from tablecheck.llm.decontamination import benchmark_leaks, without_leaks
+
+WORDS = [a + b for a in "ba ke li mo nu ra si to".split() for b in "da fe gi po ru".split()]
+
+
+def prose(seed, n):
+    r = random.Random(seed)
+    return " ".join(r.choice(WORDS) for _ in range(n))
+
+
+def words_of(text):
+    return re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]+", lambda m: m[0].lower(), text or ""))
+
+
+def roots(ids, links):
+    parent = {i: i for i in ids}
+
+    def find(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    for a, b in links:
+        a, b = find(a), find(b)
+        parent[max(a, b)] = min(a, b)
+    return {i: find(i) for i in ids}
+
+
+@pytest.fixture(scope="module")
+def texts():
+    base = prose(1, 120).split()
+    rows = [(0, None), (1, ""), (2, " \n\t"), (3, "one two"), (4, "ONE two"), (5, "one"), (6, prose(2, 4000)), (7, prose(2, 4000))]
+    for k in range(40):  # a family of near copies, some of them too far from others
+        copy = list(base)
+        for j in range(k % 5):
+            copy[(k * 7 + j * 23) % 120] = f"x{k}y{j}"
+        rows.append((10 + k, " ".join(copy)))
+    return rows + [(100 + k, prose(50 + k, 60) + " " + " ".join(base[:25])) for k in range(30)]
+
+
+def test_near_duplicates_match_all_pairs(spark, texts):
+    df = spark.createDataFrame([(i, t, 1) for i, t in texts], "doc_id long, text string, n_shingles int")
+    got = {r.doc_id: r for r in ngram_join.near_duplicates(df).collect()}
+    sets = {}
+    for i, t in texts:
+        w = words_of(t)
+        sets[i] = {tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))} if w else set()
+    links = [(a, b) for a in sets for b in sets if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    assert {i: r.component_id for i, r in got.items()} == roots(sets, links)
+    assert {i: r.n_shingles for i, r in got.items()} == {i: len(s) for i, s in sets.items()}
+
+
+def test_near_duplicates_of_an_empty_table(spark):
+    assert ngram_join.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_linked_vectors_match_all_pairs(spark):
+    r = np.random.default_rng(0)
+    centres = r.standard_normal((12, 16))
+    rows = [(k, (centres[k % 12] + 0.03 * r.standard_normal(16)).tolist(), k % 2) for k in range(200)]
+    rows += [(300, rows[0][1], 0), (301, rows[0][1], None), (302, None, 0), (303, [0.0] * 16, 0), (304, [float("nan")] * 16, 0), (305, [1.0], 0), (306, [], 0)]
+    got = {x.vec_id: (x.n_links, x.component_id) for x in vector_links.linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    good = [(i, np.array(v) / np.linalg.norm(v), y) for i, v, y in rows if y is not None and i < 301]
+    links = [(a, b) for a, x, y in good for b, z, w in good if a < b and y == w and x @ z >= 0.98]
+    root = roots([i for i, _, _ in rows], links)
+    assert got == {i: (sum(i in p for p in links), root[i]) for i, _, _ in rows}
+
+
+def test_cutting_patterns_cover_demand():
+    r = np.random.default_rng(1)
+    demand = r.integers(0, 200, 64)
+    plan = packing.cutting_patterns(demand)
+    sizes = np.arange(1, 65)
+    assert (sum(n * p for n, p in plan) == demand).all() and all((p * sizes).sum() <= 64 for _, p in plan)
+    # No two pieces of more than half a sequence share one.
+    least = max((demand * sizes).sum() / 64, demand[32:].sum())
+    assert sum(n for n, _ in plan) <= 1.01 * least + 2
+    assert packing.cutting_patterns(np.zeros(8, np.int64)) == []
+
+
+def test_packing_places_every_id_once(spark, texts):
+    import os
+
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer = Tokenizer.from_file(path)
+    odd = [(900, "a  b\n\nc  d\u00a0 e it's \u3000x"), (901, "\n x"), (901, "\n x")]
+    rows = packing.pack_documents(spark.createDataFrame(texts + odd, "doc_id long, text string"), path, length=256).collect()
+    by_doc, by_sequence = {}, {}
+    for r in rows:
+        by_doc.setdefault(r.doc_id, []).append(r)
+        by_sequence.setdefault(r.sequence_id, []).append(r)
+    for i, t in texts + odd[:1]:
+        ids, at = [*tokenizer.encode(t or "", add_special_tokens=False).ids, 1], 0
+        for r in sorted(by_doc[i], key=lambda r: r.start):
+            assert r.start == at and r.doc_tokens == len(ids)
+            assert r.ids_crc32 == zlib.crc32(np.array(ids[at : at + r.length], "<u4").tobytes())
+            at += r.length
+        assert at == len(ids)
+    assert len(by_doc[901]) == 2
+    for pieces in by_sequence.values():
+        at = 0
+        for r in sorted(pieces, key=lambda r: r.offset):
+            assert r.offset == at
+            at += r.length
+        assert at <= 256
+
+
+def test_url_rules_match_plain_comparison(spark):
+    rules = [url_rules.UrlRule(True, "org"), url_rules.UrlRule(False, "a.org", "/es/"), url_rules.UrlRule(False, "a.org", "/es/1"), url_rules.UrlRule(True, "com", "/fr/")]
+    urls = [None, "", "a.org/es/", "http://A.org/es/1?x", "https://www.a.org/es/2#t", "x://ba.org/es/1", "http://a.org", "http://b.com/fr/", "http://b.com/x.a.org/es/", "http://c.net/é", "h://a://b.org/", "http://a.org?/es/", "http://a.org/" + "q" * 5000]
+    got = {r.url: r for r in url_rules.judge_urls(spark.createDataFrame([(u, 1) for u in urls], "url string, host int"), rules).collect()}
+    for u in urls:
+        place = re.split("[?#]", u.split("://", 1)[1])[0] if u and "://" in u else ""
+        host, path = place.split("/", 1)[0].lower(), "/" + place.split("/", 1)[1] if "/" in place else ""
+        fit = [r for r in rules if (host == r.host or host.endswith("." + r.host)) and path.startswith(r.path)]
+        best = max(fit, key=lambda r: len(r.text), default=None)
+        assert (got[u].host, got[u].path, got[u].rule) == (host, path, best and best.text)
+        assert got[u].verdict == ("allow" if best is None or best.allow else "block")
+
+
+def test_archives_round_trip_in_small_ranges(spark):
+    noise = "".join(random.Random(3).choice("abcdefghij0123456789é") for _ in range(30_000))
+    pages = [(1, "http://a", "x" * 2000), (2, None, "x" * 2000), (3, "http://c\nd", None), (4, "u", "short"), (5, "u", "short"), (6, "u", noise), (7, "u", "\r\n\r\nWARC/1.1\r\n")]
+    folder = warc.archive_pages(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    for span in (700, 1 << 20):
+        got = {int(r.record_id.rpartition(":")[2]): r for r in warc.read_archives(spark, folder, span).collect()}
+        assert len(got) == len(pages)
+        for i, _, html in pages:
+            body = (html or "").encode()
+            assert got[i].digest == hashlib.sha1(body).hexdigest() and got[i].payload_bytes == len(body)
+            assert got[i].payload is None if i == 1 else bytes(got[i].payload) == body
+        assert got[1].record_type == "revisit" and got[1].refers_to == "urn:page:2"
+
+
+def test_range_reader_skips_false_magic():
+    member = warc.encode_record("urn:page:1", "u", b"hello", "0", 5, None)
+    data = b"\x1f\x8b\x08junk" + gzip.compress(b"no archive") + member
+    for start in range(len(data) - len(member) + 1):
+        assert [r.start for r in warc.records_in_range(io.BytesIO(data), start, len(data))] == [len(data) - len(member)]
+    assert not list(warc.records_in_range(io.BytesIO(data), len(data) - len(member) + 1, len(data)))
+
+
+def test_pseudonyms_keep_format_and_link():
+    key = b"k" * 64
+    for size in (2, 10, 1000):
+        assert {pseudonyms.permute(x, size, key, "t") for x in range(size)} == set(range(size))
+    # Numbers and addresses made up for the test.
+    text = "card 4539 1488 0343 6467, born 1990-02-28, a.b@mail.example.com, 10.1.2.3, +1 (555) 555-0100"
+    new, kinds = pseudonyms.pseudonymise(text, key)
+    assert sorted(kinds) == ["card", "date", "email", "ip", "phone"]
+    digits = re.sub(r"\D", "", re.search(r"card ([\d ]+)", new)[1])
+    assert pseudonyms.luhn_digit(digits[:-1]) == digits[-1] and datetime.date.fromisoformat(re.search(r"born (\S+),", new)[1])
+    assert pseudonyms.pseudonymise("x " + text, key)[0] == "x " + new
+    for clean in ("", "version 4.0.1 of 2024, 4539 1488 0343 6468", "a" * 100_000, "1 " * 50_000):
+        assert pseudonyms.pseudonymise(clean, key)[0] == clean
+
+
+def test_pseudonyms_keep_other_rows(spark):
+    rows = [(1, None, 5), (2, "", 5), (None, "10.1.2.3", None)]
+    got = pseudonyms.pseudonymise_documents(spark.createDataFrame(rows, "doc_id long, text string, pii_kinds int"), "k").collect()
+    assert [(r.doc_id, r.pii_kinds) for r in got] == [(1, []), (2, []), (None, ["ip"])] and got[0].text is None
+
+
+def test_leaks_are_found_and_clean_texts_kept(spark):
+    item, other = prose(7, 40), prose(8, 25)
+    edited = item.split()
+    edited[20] = "changed"
+    docs = [(1, prose(9, 300) + " " + item + " " + prose(10, 50)), (2, prose(11, 400)), (3, None), (4, ""), (5, other.upper()), (6, prose(12, 30) + " " + " ".join(item.split()[:15])), (7, item)]
+    bench = spark.createDataFrame([(1, item), (2, other), (3, "too short"), (4, None)], "item_id long, text string")
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    assert sorted((r.doc_id, r.item_id, r.similarity) for r in benchmark_leaks(df, bench).collect()) == [(1, 1, 1.0), (5, 2, 1.0), (7, 1, 1.0)]
+    assert sorted(r.doc_id for r in without_leaks(df, bench).collect()) == [2, 3, 4, 6]
+
+
+def test_swapping_groups_does_not_change_scores():
+    assert toxicity.swapped("Women and men", (("women", "men"),)) == "men and women" and toxicity.swapped("none", (("women", "men"),)) is None
+    r = random.Random(4)
+    rows = []
+    for k in range(400):  # "vile" is the toxic word; "muslims" is mentioned more often in toxic texts
+        toxic = k % 4 == 0
+        rows.append((f"{prose(k, 20)} {'vile' if toxic else 'kind'} {'muslims' if r.random() < (0.9 if toxic else 0.1) else ''}", int(toxic)))
+    buckets = lambda ts: list(toxicity.text_buckets(pa.array(ts, pa.string())))
+    own, labels = buckets([t for t, _ in rows]), np.array([y for _, y in rows])
+    pairs = [(k, toxicity.swapped(t, toxicity.GROUPS)) for k, (t, _) in enumerate(rows)]
+    twins = list(zip([k for k, t in pairs if t], buckets([t for _, t in pairs if t]), strict=True))
+    test = pa.array(["we met muslims there", "we met christians there", "vile people", None], pa.string())
+    fair, plain = toxicity.fit_toxicity(own, labels, twins, penalty=5.0).scores(test), toxicity.fit_toxicity(own, labels, []).scores(test)
+    assert abs(fair[0] - fair[1]) < 0.5 * abs(plain[0] - plain[1]) and fair[2] > 0.5 > fair[0] and 0 <= fair[3] <= 1
+
+
+def test_quality_votes():
+    good, bad = [prose(k, 80) for k in range(60)], [" ".join(f"{w.upper()}!!" for w in prose(k, 80).split()) for k in range(60, 120)]
+    model = quality.fit_quality(pa.array(good[:40] + bad[:40]), np.array([1] * 40 + [0] * 40))
+    scores = model.scores(pa.array([*good[40:], *bad[40:], None, ""], pa.string()))
+    assert (scores[:20] > 0.7).all() and (scores[20:40] < 0.3).all() and ((0 <= scores) & (scores <= 1)).all()
+
+
+@pytest.mark.parametrize("partition", [3_000_000, 60])
+def test_backoff_probabilities_sum_to_one(spark, monkeypatch, partition):
+    """Each possible next word is scored as a text of its own; with one unknown word their probabilities add up to one."""
+    monkeypatch.setattr(katz, "PARTITION", partition)
+    train = [(k, prose(k, 30)) for k in range(20)]
+    known = sorted({w for _, t in train for w in t.split()})
+    test = [(1000 + k, w) for k, w in enumerate([*known, "unheard", ""])]
+    got = {r.doc_id: r for r in katz.katz_scores(spark.createDataFrame(train + test, "doc_id long, text string"), "doc_id < 1000").collect()}
+    n, v = sum(len(t.split()) + 1 for _, t in train), len(known) + 1
+    assert got[1000].train_tokens == n and got[1000].n_tokens == 2 and got[1000 + len(known)].n_known == 1
+    assert got[1000 + len(known)].base_score == pytest.approx(np.log10(0.1 / (n + 0.1 * (v + 1))) + np.log10(20.1 / (n + 0.1 * (v + 1))))
+    # P(w | start) = P(text w) / P(end | w); for the unknown word, whose context is new, P(end) is the plain one.
+    plain_end = np.log10(20.1 / (n + 0.1 * (v + 1)))
+    assert 10 ** (got[1000 + len(known)].score - plain_end) + 10 ** got[1000 + len(known) + 1].score < 1
+    assert all(r.score < 0 for r in got.values())

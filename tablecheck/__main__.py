@@ -19,8 +19,8 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 
-def _show(df, limit=1000):
-    for row in df.limit(limit).collect():
+def _show(df):
+    for row in df.toLocalIterator():
         print("\t".join("" if v is None else str(v) for v in row))
 
 

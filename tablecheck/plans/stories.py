@@ -11,6 +11,8 @@ and returns a lazy DataFrame.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -459,13 +461,14 @@ def quarantine_stories(spark: SparkSession, folder: str, out_path: str | None =
 
     path = out_path or new_output_dir(spark, "stories_quarantine")
     flagged = quarantine_flags(stories(spark, folder), plain_spec(spark, folder))
-    flagged.withColumn("quarantined", F.size("reasons") > 0).write.mode("errorifexists").partitionBy("quarantined").parquet(path)
-    q = spark.read.parquet(f"{path}/quarantined=true")
+    flagged = flagged.withColumn("quarantined", F.size("reasons") > 0)
+    flagged.write.mode("errorifexists").partitionBy("quarantined").parquet(path)
+    q = spark.read.schema(flagged.schema).parquet(path).where("quarantined")
     return q.select("plan_id", "line_no", "Story_ID", "Phase", "Type", "Est_Hours", "edited_at", "reasons")
 
 
 def accepted_stories(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(f"{path}/quarantined=false")
+    return spark.read.parquet(path).where("NOT quarantined").drop("quarantined")
 
 
 def current_story_versions(st: DataFrame) -> DataFrame:
@@ -725,8 +728,9 @@ def publish_audit_report(spark: SparkSession, folder: str, run_id: str = "manual
     from tablecheck.sources.audit import publish
     from tablecheck.sources.storage import checkpoint_root
 
+    started = datetime.datetime.now(datetime.timezone.utc)
     root = audit_root or f"{checkpoint_root(spark)}/tablecheck/audit"
-    return publish(spark, validate_plans(spark, folder), root, run_id)
+    return publish(spark, validate_plans(spark, folder), root, run_id, started)
 
 
 # ---------------------------------------------------------------------------

@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def publish(spark: SparkSession, report: DataFrame, root: str, run_id: str, run_ts: dt.datetime | None = None) -> DataFrame:
@@ -30,6 +31,9 @@ def publish(spark: SparkSession, report: DataFrame, root: str, run_id: str, run_
 
 
 def read_run(spark: SparkSession, root: str, run_id: str) -> DataFrame:
-    df = spark.read.option("basePath", root).parquet(root)
+    found = spark.read.option("basePath", root).parquet(root).schema
+    # Run ids are text: left to Spark, "007" would be read as 7 and "2026-01-05" as a date.
+    schema = T.StructType([T.StructField("run_id", T.StringType()) if f.name == "run_id" else f for f in found])
+    df = spark.read.schema(schema).option("basePath", root).parquet(root)
     cols = ["run_id", "run_ts"] + [c for c in df.columns if c not in ("run_id", "run_ts")]
     return df.where(F.col("run_id") == run_id).select(*cols)

@@ -28,7 +28,7 @@ def run_logged_hours(spark: SparkSession, folder: str, state_root: str | None =
         .agg(
             F.count(F.lit(1)).alias("n_notes"),
             F.count_if("ok").alias("n_ok"),
-            F.try_sum("parsed").alias("__sum"),
+            F.sum(F.col("parsed").cast("decimal(38,0)")).try_cast("bigint").alias("__sum"),
         )
     )
 

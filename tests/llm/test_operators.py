@@ -93,6 +93,22 @@ def test_cutting_patterns_cover_demand():
     assert packing.cutting_patterns(np.zeros(8, np.int64)) == []
 
 
+def test_cutting_patterns_reach_the_dual_bound(monkeypatch):
+    """With pieces of all sizes, the last prices of the linear program bound every plan from below."""
+    best, seen = packing._best_pattern, []
+
+    def noted(value, room):
+        seen.append((value.copy(), best(value, room)))
+        return seen[-1][1]
+
+    monkeypatch.setattr(packing, "_best_pattern", noted)
+    demand = np.random.default_rng(1).integers(0, 200, 64)
+    used = sum(n for n, _ in packing.cutting_patterns(demand))
+    value, (gain, _) = seen[-1]
+    least = (np.maximum(value, 0) * demand).sum() / max(1, gain)
+    assert least - 1e-6 <= used <= 1.01 * least + 2
+
+
 def test_packing_places_every_id_once(spark, texts):
     import os
 

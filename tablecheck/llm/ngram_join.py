@@ -134,11 +134,11 @@ def _whole_sets(texts: DataFrame, ids: DataFrame, sizes: DataFrame, rarity, size
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose sets are similar enough."""
+    """The rows of ``pairs(a, b, ...)`` whose sets are similar enough."""
     one, two = (sets.select(F.col("doc_id").alias(c), F.col("items").alias(f"i{c}")) for c in "ab")
     common = F.size(F.array_intersect("ia", "ib"))
     union = F.size("ia") + F.size("ib") - common
-    return pairs.join(one, "a").join(two, "b").where(100 * common >= percent * union).select(F.col("a").alias("src"), F.col("b").alias("dst"))
+    return pairs.join(one, "a").join(two, "b").where(100 * common >= percent * union).select(*pairs.columns)
 
 
 def _close(a: str, b: str, percent: int):
@@ -220,12 +220,14 @@ def _linked_sets(texts: DataFrame, shared: DataFrame, sizes: DataFrame, rarity,
         )
         pairs = (
             rest.join(leaders, "item").where((F.col("c") != F.col("ca")) & _close("n", "na", percent))
-            .groupBy("a", F.col("id").alias("b")).agg(F.count("*").alias("k"), F.first("na").alias("na"), F.first("n").alias("n"))
-            .where(_possible("k", "na", "n", percent)).select("a", "b")
+            .groupBy("a", F.col("id").alias("b"))
+            .agg(F.count("*").alias("k"), *(F.first(c).alias(c) for c in ("na", "n", "ca", "c")))
+            .where(_possible("k", "na", "n", percent)).select("a", "b", "ca", "c")
         )
         found = similar(pairs)
-        links = found if links is None else links.unionByName(found)
-        rest = _unconnected(rest.drop("c"), links)
+        new = found.select(F.col("a").alias("src"), F.col("b").alias("dst"))
+        links = new if links is None else links.unionByName(new)
+        rest = _unconnected(rest, found.select(F.col("ca").alias("src"), F.col("c").alias("dst")))
         if rest.isEmpty():
             return links
     # What is left: elements shared by sets that aren't connected. Groups meet first, then their members.
@@ -241,12 +243,12 @@ def _linked_sets(texts: DataFrame, shared: DataFrame, sizes: DataFrame, rarity,
         met.join(members.toDF("a", "g1", "c1"), ["g1", "c1"]).join(members.toDF("b", "g2", "c2"), ["g2", "c2"])
         .select("a", "b").distinct()
     )
-    return links.unionByName(similar(pairs))
+    return links.unionByName(similar(pairs).toDF("src", "dst"))
 
 
 def _unconnected(shared: DataFrame, links: DataFrame) -> DataFrame:
-    """The entries of elements whose sets lie in two components or more, with the component ``c``."""
-    now = shared.join(linked_components(links), "id", "left").withColumn("c", F.coalesce("component", "id")).drop("component")
-    now = stored(now)
+    """The entries of elements whose sets lie in two components or more, once ``links`` join the components ``c``."""
+    joined = linked_components(links).withColumnRenamed("id", "c")
+    now = stored(shared.join(joined, "c", "left").withColumn("c", F.coalesce("component", "c")).drop("component"))
     apart = now.groupBy("item").agg(F.min("c").alias("lo"), F.max("c").alias("hi")).where("lo != hi").select("item")
     return stored(now.join(apart, "item", "left_semi"))

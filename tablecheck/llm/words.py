@@ -111,5 +111,6 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
         return np.zeros(0, np.uint64)
     out = np.full(len(words) - n + 1, n, np.uint64)
     for k in range(n):
-        out = out * np.uint64(_MULTIPLIER) + mix(words[k : len(words) - n + 1 + k] + np.uint64(k + 1))
+        out *= np.uint64(_MULTIPLIER)
+        out += words[k : len(words) - n + 1 + k]
     return mix(out)

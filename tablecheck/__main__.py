@@ -1,11 +1,12 @@
 """Command line: validate uploaded plan files, a CSV file, or publish a run's per-plan verdicts.
 
     python -m tablecheck validate-files FOLDER [--file-id N] [--out PATH]
-    python -m tablecheck validate-csv FILE.csv FOLDER
+    python -m tablecheck validate-csv FILE.csv FOLDER [--out PATH]
     python -m tablecheck publish-audit FOLDER RUN_ID [--audit PATH]
 
 FOLDER holds the tables as ``<name>.parquet``. Verdicts are printed; with
-``--out`` they are also written as Parquet. ``validate-files`` goes on past
+``--out`` they are also written as Parquet. ``validate-csv`` also prints the
+points taken off and every failing row with its reasons. ``validate-files`` goes on past
 files that cannot be read and exits with status 1 only when no file could be
 read; ``validate-csv`` exits 1 when the file is missing or empty.
 """
@@ -36,8 +37,8 @@ def validate_files(spark: SparkSession, folder: str, file_id: int | None, out: s
     return 0 if readable > 0 else 1
 
 
-def validate_csv(spark: SparkSession, path: str, folder: str) -> int:
-    from tablecheck.plans.quality import QualityReport
+def validate_csv(spark: SparkSession, path: str, folder: str, out: str | None = None) -> int:
+    from tablecheck.plans.quality import QualityReport, row_reasons
     from tablecheck.plans.stories import plain_spec
     from tablecheck.sources.csv_files import EmptyInputError, infer_types, read_csv
 
@@ -47,7 +48,14 @@ def validate_csv(spark: SparkSession, path: str, folder: str) -> int:
         print(f"cannot read {path}: {type(e).__name__}", file=sys.stderr)
         return 1
     spec = plain_spec(spark, folder)
-    _show(QualityReport(df, [spec], df.columns).verdicts())
+    report = QualityReport(df, [spec], df.columns)
+    failing = row_reasons(df, spec, df.columns).where(F.size("reasons") > 0)
+    for name, part in (("verdicts", report.verdicts()), ("deductions", report.deductions()), ("failing_rows", failing)):
+        if out:
+            part.write.mode("errorifexists").parquet(f"{out}/{name}")
+            part = spark.read.parquet(f"{out}/{name}")
+        print(f"# {name}: " + ", ".join(part.columns))
+        _show(part)
     return 0
 
 
@@ -69,6 +77,7 @@ def main(argv: list[str] | None = None) -> int:
     b = sub.add_parser("validate-csv")
     b.add_argument("path")
     b.add_argument("folder")
+    b.add_argument("--out")
     c = sub.add_parser("publish-audit")
     c.add_argument("folder")
     c.add_argument("run_id")
@@ -78,7 +87,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.cmd == "validate-files":
         return validate_files(spark, args.folder, args.file_id, args.out)
     if args.cmd == "validate-csv":
-        return validate_csv(spark, args.path, args.folder)
+        return validate_csv(spark, args.path, args.folder, args.out)
     return publish_audit(spark, args.folder, args.run_id, args.audit)
 
 

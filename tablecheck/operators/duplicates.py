@@ -3,7 +3,7 @@
 Equality treats missing as equal to missing (NULL and NaN alike). Counts come
 from grouped aggregates, which Spark combines map-side; rows are matched back
 to their group counts with :func:`tablecheck.operators.joins.attach_group_counts`,
-which broadcasts the heaviest groups instead of sending them to one task.
+a plain join that adaptive execution can split where one group is very large.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablecheck.functions.columns import fold_nan_expr, fresh_name, is_float, qcol
-from tablecheck.operators.joins import attach_group_counts
+from tablecheck.operators.joins import attach_group_counts, with_repeated_fingerprint
 
 
 def _folded_keys(df: DataFrame, cols: Sequence[str]) -> tuple[DataFrame, list[str]]:
@@ -63,6 +63,12 @@ def duplicate_key_counts(df: DataFrame, keys: Sequence[str], count_name: str = "
     return counts.where(F.col(count_name) > 1).orderBy(F.col(count_name).desc(), *[qcol(k).asc() for k in keys])
 
 
+def group_sizes(df: DataFrame, cols: Sequence[str], count_name: str) -> DataFrame:
+    """Every row with the number of rows equal to it on ``cols``, itself included."""
+    folded, keys = _folded_keys(df, cols)
+    return attach_group_counts(folded, keys, count_name).drop(*[k for k in keys if k not in cols])
+
+
 def duplicate_rows(df: DataFrame, cols: Sequence[str], count_name: str = "n_copies") -> DataFrame:
     """Every row equal to another on ``cols`` (first copy included), with its group size."""
     folded, keys = _folded_keys(df, cols)
@@ -83,29 +89,19 @@ def dedupe(df: DataFrame, cols: Sequence[str], prefer: Sequence[Column], keep: S
     ``prefer`` are ascending sort keys (build NULLS LAST with ``isNull()`` first).
     ``keep`` lists the columns of the chosen row to return besides ``cols``.
     Rows whose fingerprint is unique are groups of one and pass through
-    without a shuffle; only rows with a repeated fingerprint (broadcast, when
-    at most ``MAX_REPEATED``) are grouped by their full values. The choice is
+    ungrouped; only rows with a repeated fingerprint are grouped by their full
+    values. The choice is
     a ``min`` over a struct, so it aggregates map-side and a group of any size
     is reduced without being gathered in one task.
     """
     from tablecheck.functions.columns import row_fingerprint
-    from tablecheck.operators.joins import MAX_REPEATED
-    from tablecheck.sources.storage import reusable
 
     h1, h2 = row_fingerprint(df, cols)
     tagged = df.withColumn("__h1", h1).withColumn("__h2", h2)
-    repeated = reusable(
-        tagged.groupBy("__h1", "__h2").agg(F.count(F.lit(1)).alias("__fn")).where(F.col("__fn") > 1).select("__h1", "__h2")
-    )
     out_cols = [c for c in cols if c not in keep] + list(keep)
-    if repeated.count() > MAX_REPEATED:
-        return _dedupe_exact(df, cols, prefer, keep, count_name).select(*out_cols, count_name)
-    single = tagged.join(F.broadcast(repeated), ["__h1", "__h2"], "left_anti").select(
-        *[qcol(c) for c in out_cols], F.lit(1).cast("bigint").alias(count_name)
-    )
-    several = _dedupe_exact(
-        tagged.join(F.broadcast(repeated), ["__h1", "__h2"], "left_semi").drop("__h1", "__h2"), cols, prefer, keep, count_name
-    ).select(*out_cols, count_name)
+    single = with_repeated_fingerprint(tagged, "left_anti").select(*[qcol(c) for c in out_cols], F.lit(1).cast("bigint").alias(count_name))
+    copies = with_repeated_fingerprint(tagged).drop("__h1", "__h2")
+    several = _dedupe_exact(copies, cols, prefer, keep, count_name).select(*out_cols, count_name)
     return single.unionByName(several)
 
 

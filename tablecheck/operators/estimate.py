@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablecheck.functions.columns import missing
-from tablecheck.operators.joins import lookup_join
+from tablecheck.operators.joins import join_null_safe
 from tablecheck.spec import Rule
 
 # An hours mark inside a task list: "(3 hrs)", "(1.5 hr)".
@@ -55,7 +55,7 @@ def predict_hours(st: DataFrame, hours_rule: Rule, accuracy: int = 10_000) -> Da
     # overall has one row; by_type one row per distinct Type, joined by a lookup
     # join that spreads the most common Types over many tasks.
     known = by_type.where(F.col("Type").isNotNull())
-    model = lookup_join(targets.join(F.broadcast(overall), how="cross"), known, ["Type"], "left")
+    model = join_null_safe(targets.join(F.broadcast(overall), how="cross"), known, ["Type"], "left")
     offset = F.coalesce(F.col("__med_resid"), F.col("__all_resid"), F.lit(0.0))
     base = F.coalesce(F.col("__med_hours"), F.col("__all_hours"), F.lit((lo + hi) / 2))
     raw = F.when(F.col("__task_hours").isNotNull(), F.col("__task_hours") + offset).otherwise(base)

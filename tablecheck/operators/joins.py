@@ -1,4 +1,4 @@
-"""Join helpers: null-safe keys, and a skew-safe way to attach group counts to rows."""
+"""Join helpers: null-safe keys, and group sizes attached to rows."""
 
 from __future__ import annotations
 
@@ -10,13 +10,6 @@ from pyspark.sql import functions as F
 
 from tablecheck.functions.columns import qcol
 
-# At most this many of the heaviest keys are treated as hot.
-HOT_KEYS = 1000
-# A key needs at least this many rows before spreading it is worth it.
-HOT_MIN_ROWS = 100_000
-# Most tasks one hot key is spread over.
-MAX_SALTS = 512
-
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` with NULL equal to NULL, keeping one copy of each key column.
@@ -26,7 +19,7 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     """
     keys = list(keys)
     if not keys:
-        return left.crossJoin(right)
+        raise ValueError("a join needs at least one key column")
     r = right
     renamed = {}
     for k in keys:
@@ -46,126 +39,35 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return out.drop(*renamed.values())
 
 
-def _salts(spark) -> int:
-    try:
-        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    except (TypeError, ValueError):
-        n = 200
-    return max(1, min(n, MAX_SALTS))
-
-
-def heaviest_keys(counts: DataFrame, keys: Sequence[str], count_col: str, limit: int = HOT_KEYS, min_rows: int = HOT_MIN_ROWS) -> DataFrame:
-    """The heaviest keys: a top-k, so at most ``limit`` rows, safe to broadcast."""
-    return (
-        counts.where(F.col(count_col) >= min_rows)
-        .orderBy(F.col(count_col).desc())
-        .limit(limit)
-        .select(*[qcol(k) for k in keys], F.lit(True).alias("__hot"))
-    )
-
-
-def salted_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    hot: DataFrame,
-    how: str = "inner",
-) -> DataFrame:
-    """Join ``rows`` to ``lookup`` (one row per key) on ``keys``, NULL equal to NULL, spreading hot keys.
-
-    ``hot`` lists the heavy keys (a bounded table with a ``__hot`` flag). Rows
-    of a hot key get a salt from their map partition, a deterministic value,
-    and the hot keys' lookup rows are copied once per salt, so one hot key is
-    joined by many tasks. Rows are read and shuffled once.
-    """
-    keys = list(keys)
-    n = _salts(rows.sparkSession)
-    flag = F.broadcast(hot)
-    tagged = join_null_safe(rows, flag, keys, "left")
-    tagged = tagged.withColumn(
-        "__salt", F.when(F.col("__hot"), F.pmod(F.spark_partition_id(), F.lit(n))).otherwise(F.lit(0))
-    ).drop("__hot")
-    side = join_null_safe(lookup, flag, keys, "left")
-    side = side.withColumn(
-        "__salt", F.explode(F.when(F.col("__hot"), F.sequence(F.lit(0), F.lit(n - 1))).otherwise(F.array(F.lit(0))))
-    ).drop("__hot")
-    return join_null_safe(tagged, side, keys + ["__salt"], how).drop("__salt")
-
-
-# Most repeated fingerprints whose group sizes are broadcast to the rows.
-MAX_REPEATED = 1_000_000
-
-
-def attach_group_counts(
-    rows: DataFrame,
-    keys: Sequence[str],
-    count_name: str,
-    min_count: int = 1,
-    hot_keys: int = HOT_KEYS,
-    hot_min_rows: int = HOT_MIN_ROWS,
-) -> DataFrame:
+def attach_group_counts(rows: DataFrame, keys: Sequence[str], count_name: str, min_count: int = 1) -> DataFrame:
     """Add to each row the number of rows sharing its ``keys`` (NULL equal to NULL).
 
     Rows whose group has fewer than ``min_count`` rows are dropped (``min_count=2``
     keeps only repeated groups). Equivalent to ``count(*) over (partition by keys)``
-    without a window:
+    without a window, whose partitions can't be split:
 
     1. every row gets a fingerprint of its keys, and fingerprints are counted
-       (a narrow, map-side-combined shuffle); a fingerprint seen once is a
-       group of one;
-    2. rows with a repeated fingerprint are grouped by their exact keys, which
-       gives each repeated fingerprint its exact group size and tells whether
-       it stands for one exact group;
-    3. if there are at most ``MAX_REPEATED`` repeated fingerprints and each is
-       one exact group, their sizes (three numbers each) are broadcast and
-       joined to the rows by fingerprint: rows are never shuffled;
-    4. otherwise rows meet exact group counts in a salted join
-       (:func:`salted_join`) that spreads the heaviest groups over many tasks.
+       (a narrow shuffle, combined map-side); one seen once is a group of one;
+    2. only rows with a repeated fingerprint are grouped by their exact keys;
+    3. the sizes are joined to the rows by fingerprint and exact keys, so equal
+       fingerprints of different keys never mix. Adaptive execution broadcasts
+       the sizes where they are small and splits the partition of a hot group.
     """
     from tablecheck.functions.columns import row_fingerprint
-    from tablecheck.sources.storage import reusable
 
     keys = list(keys)
     h1, h2 = row_fingerprint(rows, keys)
     tagged = rows.withColumn("__h1", h1).withColumn("__h2", h2)
-    prints = tagged.groupBy("__h1", "__h2").agg(F.count(F.lit(1)).alias("__fn"))
-    repeated = reusable(prints.where(F.col("__fn") > 1).select("__h1", "__h2"))
-    if repeated.count() <= MAX_REPEATED:
-        candidates = join_null_safe(tagged, F.broadcast(repeated), ["__h1", "__h2"], "left_semi")
-        sizes = reusable(
-            candidates.groupBy("__h1", "__h2", *[qcol(k) for k in keys])
-            .agg(F.count(F.lit(1)).alias("__gn"))
-            .groupBy("__h1", "__h2")
-            .agg(F.count(F.lit(1)).alias("__groups"), F.sum("__gn").cast("bigint").alias("__size"))
-        )
-        if sizes.where(F.col("__groups") > 1).limit(1).count() == 0:
-            # Each repeated fingerprint is one exact group: join the sizes by fingerprint.
-            j = tagged.join(F.broadcast(sizes.select("__h1", "__h2", "__size")), ["__h1", "__h2"], "left")
-            out = j.withColumn(count_name, F.coalesce(F.col("__size"), F.lit(1).cast("bigint")))
-            if min_count > 1:
-                out = out.where(F.col(count_name) >= min_count)
-            return out.drop("__h1", "__h2", "__size")
-    counts = rows.groupBy(*[qcol(k) for k in keys]).agg(F.count(F.lit(1)).alias(count_name))
-    if min_count > 1:
-        counts = counts.where(F.col(count_name) >= min_count)
-    hot = heaviest_keys(counts, keys, count_name, hot_keys, hot_min_rows)
-    return salted_join(rows, counts, keys, hot, "inner")
-
+    sizes = (
+        with_repeated_fingerprint(tagged).groupBy("__h1", "__h2", *[qcol(k) for k in keys])
+        .agg(F.count(F.lit(1)).alias(count_name)).where(F.col(count_name) >= max(2, min_count))
+    )
+    out = join_null_safe(tagged, sizes, ["__h1", "__h2", *keys], "inner" if min_count > 1 else "left").drop("__h1", "__h2")
+    return out.withColumn(count_name, F.coalesce(qcol(count_name), F.lit(1).cast("bigint")))
 
-def lookup_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "left",
-    hot_keys: int = HOT_KEYS,
-    hot_min_rows: int = HOT_MIN_ROWS,
-) -> DataFrame:
-    """Join ``rows`` to a ``lookup`` table with at most one row per key, robust to hot keys.
 
-    The heaviest keys of ``rows`` (a top-k of the row counts) are spread by
-    :func:`salted_join`; ``how`` is ``left`` or ``inner``.
-    """
-    keys = list(keys)
-    counts = rows.groupBy(*[qcol(k) for k in keys]).agg(F.count(F.lit(1)).alias("__hot_n"))
-    hot = heaviest_keys(counts, keys, "__hot_n", hot_keys, hot_min_rows)
-    return salted_join(rows, lookup, keys, hot, how)
+def with_repeated_fingerprint(tagged: DataFrame, how: str = "left_semi", keys: Sequence[str] = ()) -> DataFrame:
+    """Rows whose fingerprint (``__h1``, ``__h2``) occurs again within ``keys``; with ``how="left_anti"`` the others."""
+    columns = [*keys, "__h1", "__h2"]
+    repeated = tagged.groupBy(*[qcol(c) for c in columns]).agg(F.count(F.lit(1)).alias("__fn")).where(F.col("__fn") > 1)
+    return join_null_safe(tagged, repeated.drop("__fn"), columns, how)

@@ -21,6 +21,8 @@ def _as_text(df: DataFrame, c: str):
     col = qcol(c)
     if is_float(dtype):
         col = col + F.lit(0.0)  # -0.0 and 0.0 are one value
+    if isinstance(dtype, T.TimestampType):
+        col = F.unix_micros(col)  # local text repeats in the hour when clocks are set back
     return col.cast("string")
 
 
@@ -63,28 +65,17 @@ def column_profile(df: DataFrame, cols: Sequence[str] | None = None) -> DataFram
     )
 
 
-# Most repeated fingerprints broadcast when counting distinct values.
-MAX_REPEATED = 1_000_000
-
-
 def exact_distinct_counts(values: DataFrame, key: str, value: str, name: str = "n_distinct") -> DataFrame:
     """Exact number of distinct ``value`` per ``key``, shuffling 96-bit fingerprints instead of values.
 
     A fingerprint seen once is one distinct value. Only values whose
     fingerprint repeats are grouped by their text, which both removes copies
-    and tells apart different texts sharing a fingerprint. That check needs
-    the repeated fingerprints as a broadcast (checked against
-    ``MAX_REPEATED``); beyond it the values themselves are grouped.
+    and tells apart different texts sharing a fingerprint.
     """
-    from tablecheck.sources.storage import reusable
-
     fp = values.select(F.col(key), F.col(value), F.xxhash64(value).alias("__h1"), F.hash(value).alias("__h2"))
     prints = fp.groupBy(key, "__h1", "__h2").agg(F.count(F.lit(1)).alias("__n"))
-    repeated = reusable(prints.where(F.col("__n") > 1).select(key, "__h1", "__h2"))
-    if repeated.count() > MAX_REPEATED:
-        return values.distinct().groupBy(key).agg(F.count(F.lit(1)).alias(name))
     once = prints.where(F.col("__n") == 1).groupBy(key).agg(F.count(F.lit(1)).alias("__once"))
-    cand = fp.join(F.broadcast(repeated), [key, "__h1", "__h2"], "left_semi")
+    cand = fp.join(prints.where(F.col("__n") > 1).drop("__n"), [key, "__h1", "__h2"], "left_semi")
     several = cand.select(key, value).distinct().groupBy(key).agg(F.count(F.lit(1)).alias("__several"))
     return once.join(several, key, "full").select(
         key, (F.coalesce("__once", F.lit(0)) + F.coalesce("__several", F.lit(0))).cast("bigint").alias(name)

@@ -11,9 +11,7 @@ scan the input once per check. Here they come from two passes:
   and only fingerprints are grouped (a narrow shuffle). Rows whose
   fingerprint occurs once have no copy. Only rows whose fingerprint repeats
   are grouped by their full values, so a hash narrows the candidates but
-  never decides equality. The candidate fingerprints are broadcast to filter
-  rows map-side when there are at most ``MAX_CANDIDATES`` of them; beyond
-  that every row is grouped by its full values;
+  never decides equality;
 * repeated keys: a grouping by the (narrow) key columns.
 
 The results are small (one row per group) and joined on the group columns.
@@ -28,14 +26,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecheck.functions.columns import comparable_expr, fold_nan, missing, qcol, row_fingerprint
-from tablecheck.operators.joins import join_null_safe
+from tablecheck.operators.joins import join_null_safe, with_repeated_fingerprint
 from tablecheck.spec import Rule, TableSpec, rule_broken, union_rules
 
 
-# Most candidate fingerprints (repeated within their group) broadcast to filter rows.
-MAX_CANDIDATES = 1_000_000
-
-
 @dataclass
 class MetricLayout:
     """Where each count lives in the metrics frame."""
@@ -141,18 +135,11 @@ def _group_stats(groups: DataFrame, group_cols: list[str]) -> DataFrame:
 
 def _duplicate_counts(df: DataFrame, group_cols: list[str], scope_cols: list[str], data_cols: list[str]) -> DataFrame:
     """n_involved and n_surplus per group, grouping full rows only where fingerprints repeat."""
-    from tablecheck.sources.storage import reusable
-
     keys = group_cols + scope_cols
     h1, h2 = row_fingerprint(df, data_cols)
     values = [comparable_expr(qcol(c), df.schema[c].dataType).alias(c) for c in data_cols]
     tagged = df.select(*[qcol(c) for c in keys], *values, h1.alias("__h1"), h2.alias("__h2"))
-    prints = tagged.groupBy(*[qcol(c) for c in keys], "__h1", "__h2").agg(F.count(F.lit(1)).alias("__fn"))
-    repeated = reusable(prints.where(F.col("__fn") > 1).select(*[qcol(c) for c in keys], "__h1", "__h2"))
-    if repeated.count() <= MAX_CANDIDATES:
-        rows = join_null_safe(tagged, F.broadcast(repeated), keys + ["__h1", "__h2"], "left_semi")
-    else:
-        rows = tagged
+    rows = with_repeated_fingerprint(tagged, keys=keys)
     groups = rows.groupBy(*[qcol(c) for c in keys + data_cols]).agg(F.count(F.lit(1)).alias("__n"))
     return _group_stats(groups, group_cols)
 

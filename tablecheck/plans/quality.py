@@ -19,6 +19,7 @@ are picked by the group's spec id. No rows are joined to specs.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -124,3 +125,28 @@ class QualityReport:
             )
         )
         return m.select(*self._keys(), F.inline(arr))
+
+
+def row_reasons(df: DataFrame, spec: TableSpec, data_cols: Sequence[str], scope_cols: Sequence[str] = ()) -> DataFrame:
+    """Every row with ``reasons``: the row checks it breaks, sorted, empty when clean.
+
+    missing_cell, duplicate_row (equal to another row on scope and data columns),
+    duplicate_key (its scope and key occur again, NULL equal to NULL) and one
+    reason per broken value rule, named by the rule. Checks of columns that
+    ``df`` doesn't have are left out.
+    """
+    from tablecheck.functions.columns import missing
+    from tablecheck.operators.duplicates import group_sizes
+    from tablecheck.operators.findings import applicable_rules, rule_predicate
+
+    any_missing = reduce(lambda a, b: a | b, [missing(df, c) for c in data_cols], F.lit(False))
+    rules = [F.when(rule_predicate(df, r), F.lit(r.name)) for r in applicable_rules(df, spec.value_rules())]
+    out = df.withColumn("__broken", F.array(F.when(any_missing, F.lit("missing_cell")), *rules))
+    out = group_sizes(out, [*scope_cols, *data_cols], "__n_row")
+    if spec.key and all(c in df.columns for c in spec.key):
+        out = group_sizes(out, [*scope_cols, *spec.key], "__n_key")
+    else:
+        out = out.withColumn("__n_key", F.lit(1))
+    copies = F.array(F.when(F.col("__n_row") > 1, F.lit("duplicate_row")), F.when(F.col("__n_key") > 1, F.lit("duplicate_key")))
+    reasons = F.array_sort(F.array_distinct(F.array_compact(F.concat("__broken", copies))))
+    return out.withColumn("reasons", reasons).drop("__broken", "__n_row", "__n_key")

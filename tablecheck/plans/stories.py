@@ -11,6 +11,7 @@ and returns a lazy DataFrame.
 
 from __future__ import annotations
 
+import hashlib
 import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -268,11 +269,11 @@ def rule_findings_by_plan_spec(spark: SparkSession, folder: str) -> DataFrame:
 
     Every spec's value rules are evaluated on every row in one pass (specs are
     a handful of rules), then findings are kept where the rule's spec is the
-    plan's spec. Matching findings to plans is a lookup join on plan_id that
-    broadcasts the hottest plans, so the shared plan is not sent to one task.
+    plan's spec. Findings meet their plans in a plain join, in which adaptive
+    execution can split the rows of a very large plan.
     """
     from tablecheck.operators.findings import rule_findings as findings
-    from tablecheck.operators.joins import lookup_join
+    from tablecheck.operators.joins import join_null_safe
     from tablecheck.spec import union_rules
 
     all_specs = specs(spark, folder)
@@ -285,7 +286,7 @@ def rule_findings_by_plan_spec(spark: SparkSession, folder: str) -> DataFrame:
         spec_of_rule = (F.when(F.col("rule_id") == rid, F.lit(sid)) if spec_of_rule is None else spec_of_rule.when(F.col("rule_id") == rid, F.lit(sid)))
     f = f.withColumn("rule_spec", spec_of_rule.cast("bigint"))
     plan_spec = plans(spark, folder).select("plan_id", "spec_id")
-    joined = lookup_join(f, plan_spec, ["plan_id"])
+    joined = join_null_safe(f, plan_spec, ["plan_id"], "left")
     return joined.where(F.coalesce(F.col("spec_id"), F.lit(PLAIN_SPEC)) == F.col("rule_spec")).select(
         "plan_id", "line_no", F.col("rule_spec").alias("spec_id"), "rule_id", "value", "num_value"
     )
@@ -406,48 +407,9 @@ def quarantine_flags(st: DataFrame, spec: TableSpec) -> DataFrame:
     columns), duplicate_key (its plan and Story_ID occur again, NULL equal to
     NULL) and one reason per broken value rule, named by the rule.
     """
-    from tablecheck.functions.columns import missing
-    from tablecheck.operators.duplicates import _folded_keys
-    from tablecheck.operators.findings import applicable_rules, rule_predicate
-    from tablecheck.operators.joins import attach_group_counts
-
-    flagged = st.withColumn(
-        "__reasons0",
-        F.array_compact(
-            F.array(
-                F.when(_any([missing(st, c) for c in PLAN_COLUMNS]), F.lit("missing_cell")),
-                *[F.when(rule_predicate(st, r), F.lit(r.name)) for r in applicable_rules(st, spec.value_rules())],
-            )
-        ),
-    )
-    # Group sizes by fingerprint: rows move only when copies are too many to broadcast.
-    folded, keys = _folded_keys(flagged, ROW_EQUALITY)
-    with_rows = attach_group_counts(folded, keys, "__n_row").drop(*[k for k in keys if k not in ROW_EQUALITY])
-    if spec.key:
-        with_keys = attach_group_counts(with_rows, ["plan_id"] + list(spec.key), "__n_key")
-    else:
-        with_keys = with_rows.withColumn("__n_key", F.lit(1).cast("bigint"))
-    reasons = F.array_sort(
-        F.array_distinct(
-            F.concat(
-                F.col("__reasons0"),
-                F.array_compact(
-                    F.array(
-                        F.when(F.col("__n_row") > 1, F.lit("duplicate_row")),
-                        F.when(F.col("__n_key") > 1, F.lit("duplicate_key")),
-                    )
-                ),
-            )
-        )
-    )
-    return with_keys.withColumn("reasons", reasons).drop("__reasons0", "__n_row", "__n_key")
+    from tablecheck.plans.quality import row_reasons
 
-
-def _any(conds):
-    out = F.lit(False)
-    for c in conds:
-        out = out | c
-    return out
+    return row_reasons(st, spec, PLAN_COLUMNS, ["plan_id"])
 
 
 def quarantine_stories(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
@@ -480,13 +442,23 @@ def current_story_versions(st: DataFrame) -> DataFrame:
     ).select("plan_id", "Story_ID", "line_no", "edited_at", "Phase", "Type", "Est_Hours", "n_versions")
 
 
-def merge_story_edits(spark: SparkSession, folder: str, table_root: str | None = None) -> DataFrame:
-    """Upsert the current version of each story into a current-stories table and return it."""
+def merge_story_edits(spark: SparkSession, folder: str, table_root: str | None = None, batch_id: str | None = None) -> DataFrame:
+    """Add a batch of story edits to a table of batches; return the current version of each story over all of them.
+
+    The latest edit wins in whatever order batches arrive. ``n_versions`` adds
+    up over batches. A batch with the same ``batch_id`` (by default one for
+    each folder) replaces the earlier one.
+    """
+    from tablecheck.sources.batches import write_batch
     from tablecheck.sources.storage import new_output_dir
-    from tablecheck.sources.versioned import upsert
 
-    root = table_root or new_output_dir(spark, "current_stories")
-    return upsert(spark, root, current_story_versions(stories(spark, folder)), STORY_KEY)
+    root = table_root or new_output_dir(spark, "story_edits")
+    batch = current_story_versions(stories(spark, folder))
+    merged = write_batch(batch, root, batch_id or hashlib.sha256(folder.encode()).hexdigest())
+    newest = F.max(F.struct("edited_at", "line_no", "Phase", "Type", "Est_Hours")).alias("v")
+    return merged.groupBy(*STORY_KEY).agg(newest, F.sum("n_versions").alias("n_versions")).select(
+        *STORY_KEY, "v.line_no", "v.edited_at", "v.Phase", "v.Type", "v.Est_Hours", "n_versions"
+    )
 
 
 def number_story_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -577,12 +549,9 @@ def possibly_shared_texts(st: DataFrame) -> DataFrame:
 
     Texts are long, so plans are first counted per 96-bit fingerprint of the
     text (a narrow shuffle). Rows of fingerprints seen in one plan only are
-    dropped, by a broadcast of the other fingerprints when they are at most
-    ``MAX_REPEATED``; callers then group the remaining rows by the exact text.
+    dropped; callers then group the remaining rows by the exact text.
     """
     from tablecheck.functions.columns import row_fingerprint
-    from tablecheck.operators.joins import MAX_REPEATED
-    from tablecheck.sources.storage import reusable
 
     t = story_texts(st)
     h1, h2 = row_fingerprint(t, ["Story_Name", "Description"])
@@ -590,10 +559,8 @@ def possibly_shared_texts(st: DataFrame) -> DataFrame:
     per_print = tagged.select("__h1", "__h2", "plan_id").distinct().groupBy("__h1", "__h2").agg(
         F.count(F.lit(1)).alias("__plans")
     )
-    shared = reusable(per_print.where(F.col("__plans") >= 2).select("__h1", "__h2"))
-    if shared.count() > MAX_REPEATED:
-        return t
-    return tagged.join(F.broadcast(shared), ["__h1", "__h2"], "left_semi").drop("__h1", "__h2")
+    shared = per_print.where(F.col("__plans") >= 2).select("__h1", "__h2")
+    return tagged.join(shared, ["__h1", "__h2"], "left_semi").drop("__h1", "__h2")
 
 
 def copied_stories_across_plans(spark: SparkSession, folder: str) -> DataFrame:
@@ -610,15 +577,13 @@ def copied_stories_across_plans(spark: SparkSession, folder: str) -> DataFrame:
 def plan_families(spark: SparkSession, folder: str) -> DataFrame:
     """Plans linked, directly or through others, by shared story texts; family_id is the smallest plan id."""
     from tablecheck.operators.components import connected_components
-    from tablecheck.operators.joins import lookup_join
 
     st = stories(spark, folder)
     t = possibly_shared_texts(st).distinct()
     # Star edges: every plan of a text links to the text's smallest plan.
     roots = t.groupBy("Story_Name", "Description").agg(F.min("plan_id").alias("root"), F.count(F.lit(1)).alias("__k"))
-    # A text shared by very many plans is a hot key: the lookup join spreads it.
     edges = (
-        lookup_join(t, roots.where(F.col("__k") >= 2), ["Story_Name", "Description"], "inner")
+        t.join(roots.where(F.col("__k") >= 2), ["Story_Name", "Description"])
         .where(F.col("plan_id") != F.col("root"))
         .select(F.col("plan_id").alias("src"), F.col("root").alias("dst"))
         .distinct()

@@ -1,3 +1,4 @@
+import contextlib
 import glob
 import math
 import os
@@ -32,3 +33,17 @@ def write_parquet_tables(spark, folder, tables: dict):
     """Write small test DataFrames as <folder>/<name>.parquet tables."""
     for name, df in tables.items():
         df.coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, f"{name}.parquet"))
+
+
+@contextlib.contextmanager
+def shuffled_joins(spark, **more):
+    """No join is broadcast in this block, as with large tables; ``more`` are further settings of adaptive execution."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1"} | {f"spark.sql.adaptive.{k}": v for k, v in more.items()}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tablecheck.plans import notes, stories
 from tablecheck.plans.quality import QualityReport
-from tests.helpers import bag
+from tests.helpers import bag, shuffled_joins
 from tests.stories_fixture import PLAN_COLUMNS
 
 
@@ -277,12 +277,10 @@ def test_later_batch_replaces_only_its_keys(spark):
     assert again == merged
 
 
-def test_duplicate_paths_agree(spark, sf001, monkeypatch):
-    from tablecheck.plans import metrics
-
+def test_duplicate_paths_agree(spark, sf001):
     narrow = [tuple(r) for r in stories.validate_plans(spark, sf001).collect()]
-    monkeypatch.setattr(metrics, "MAX_CANDIDATES", 0)
-    full = [tuple(r) for r in stories.validate_plans(spark, sf001).collect()]
+    with shuffled_joins(spark):
+        full = [tuple(r) for r in stories.validate_plans(spark, sf001).collect()]
     assert bag(narrow) == bag(full)
 
 
@@ -295,11 +293,23 @@ def test_fingerprint_ignores_nan_null_and_signed_zero(spark):
     assert rows[0] == rows[1] and rows[1] != rows[2]
 
 
-def test_dedupe_paths_agree(spark, sf001, monkeypatch):
-    from tablecheck.operators import joins
-
+def test_dedupe_paths_agree(spark, sf001):
     st = stories.stories(spark, sf001)
     narrow = stories.dedupe_stories_frame(st).collect()
-    monkeypatch.setattr(joins, "MAX_REPEATED", 0)
-    full = stories.dedupe_stories_frame(st).collect()
+    with shuffled_joins(spark):
+        full = stories.dedupe_stories_frame(st).collect()
     assert bag(narrow) == bag(full)
+
+
+def test_latest_edit_wins_in_any_order_of_batches(spark, sf0001, tmp_path):
+    st = stories.stories(spark, sf0001)
+    middle = st.agg(F.expr("median(unix_micros(edited_at))").cast("long")).head()[0]
+    old = F.coalesce(F.unix_micros("edited_at") < middle, F.lit(True))
+    for name, part in (("old", st.where(old)), ("new", st.where(~old))):
+        part.write.parquet(str(tmp_path / name / "stories.parquet"))
+    want = bag([tuple(r) for r in stories.current_story_versions(st).collect()])
+    for names in (["new", "old", "old"], ["old", "new"]):
+        root = str(tmp_path / "-".join(names))
+        for name in names:
+            merged = stories.merge_story_edits(spark, str(tmp_path / name), root)
+        assert bag([tuple(r) for r in merged.collect()]) == want

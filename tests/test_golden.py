@@ -93,13 +93,29 @@ def test_cli_validate_csv(spark, tmp_path, sf0001, capsys):
     p.write_text(GOLDEN_CSV.lstrip("\n"))
     assert validate_csv(spark, str(p), sf0001) == 0
     lines = capsys.readouterr().out.splitlines()
-    assert [line.split("\t")[1] for line in lines] == [
+    assert lines[0].startswith("# verdicts: ")
+    assert [line.split("\t")[1] for line in lines[1:7]] == [
         "schema", "nulls", "duplicate_rows", "duplicate_keys", "business_rules", "quality_score"
     ]
-    assert lines[-1].split("\t")[6] == "EXCELLENT"
+    assert lines[6].split("\t")[6] == "EXCELLENT"
+    assert [line.split(":")[0] for line in lines if line.startswith("# ")] == ["# verdicts", "# deductions", "# failing_rows"]
     assert validate_csv(spark, str(tmp_path / "missing.csv"), sf0001) == 1
 
 
+def test_cli_validate_csv_lists_failing_rows(spark, tmp_path, sf0001, capsys):
+    from tablecheck.__main__ import validate_csv
+
+    lines = GOLDEN_CSV.strip("\n").split("\n")
+    p, out = tmp_path / "plan.csv", str(tmp_path / "report")
+    p.write_text("\n".join([lines[0], lines[1], lines[1]]) + "\n")
+    assert validate_csv(spark, str(p), sf0001, out) == 0
+    printed = capsys.readouterr().out.splitlines()
+    failing = printed[[line.split(":")[0] for line in printed].index("# failing_rows") + 1 :]
+    assert len(failing) == 2 and all("duplicate_key" in line and "duplicate_row" in line for line in failing)
+    assert spark.read.parquet(f"{out}/failing_rows").count() == 2
+    assert spark.read.parquet(f"{out}/deductions").count() >= 1
+
+
 def test_cli_publish_audit(spark, tmp_path, sf0001):
     from tablecheck.__main__ import publish_audit
 

@@ -1,5 +1,6 @@
 """Generic operators on small made-up tables."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from tablecheck.operators.duplicates import sorted_duplicates
@@ -7,6 +8,8 @@ from tablecheck.operators.schema import check_types, missing_columns
 from tablecheck.sources.row_index import with_row_index
 from tests.stories_fixture import plain_spec
 
+from tests.helpers import shuffled_joins
+
 
 def test_schema_checks(spark):
     df = spark.createDataFrame([("x", 1, "y")], "phase string, Est_Hours bigint, Story_ID string")
@@ -48,11 +51,9 @@ def test_group_counts_every_path(spark, monkeypatch):
     want = _window_counts(df, ["k"])
     got = {tuple(r) for r in joins.attach_group_counts(df, ["k"], "n").select("k", "id", "n").collect()}
     assert got == want
-    # Too many repeated fingerprints to broadcast: the salted join, with the hot key spread.
-    monkeypatch.setattr(joins, "MAX_REPEATED", 0)
-    got = {tuple(r) for r in joins.attach_group_counts(df, ["k"], "n", hot_min_rows=10).select("k", "id", "n").collect()}
+    with shuffled_joins(spark):
+        got = {tuple(r) for r in joins.attach_group_counts(df, ["k"], "n").select("k", "id", "n").collect()}
     assert got == want
-    monkeypatch.setattr(joins, "MAX_REPEATED", 1_000_000)
     # Every fingerprint colliding: exact groups still decide.
     monkeypatch.setattr(columns, "row_fingerprint", lambda d, c: (F.lit(1).cast("bigint"), F.lit(2)))
     got = {tuple(r) for r in joins.attach_group_counts(df, ["k"], "n", min_count=2).select("k", "id", "n").collect()}
@@ -66,5 +67,38 @@ def test_exact_distinct_counts_every_path(spark, monkeypatch):
     df = spark.createDataFrame(rows, "k string, v string")
     want = {"a": 7, "b": 21}
     assert {r.k: r.n_distinct for r in profile.exact_distinct_counts(df, "k", "v").collect()} == want
-    monkeypatch.setattr(profile, "MAX_REPEATED", 0)
-    assert {r.k: r.n_distinct for r in profile.exact_distinct_counts(df, "k", "v").collect()} == want
+    with shuffled_joins(spark):
+        assert {r.k: r.n_distinct for r in profile.exact_distinct_counts(df, "k", "v").collect()} == want
+
+
+def test_hot_group_is_split_between_tasks(spark):
+    from tablecheck.operators.joins import attach_group_counts
+
+    # A third of the rows share one key.
+    df = spark.range(0, 60_000, 1, 8).select(F.when(F.col("id") % 3 == 0, F.lit(-1)).otherwise(F.col("id")).alias("k"), F.sha2(F.col("id").cast("string"), 512).alias("text"))
+    small = {"skewJoin.skewedPartitionThresholdInBytes": "64k", "advisoryPartitionSizeInBytes": "64k", "skewJoin.skewedPartitionFactor": "1.5"}
+    with shuffled_joins(spark, **small):
+        counted = attach_group_counts(df, ["k"], "n")
+        assert counted.where("k = -1").agg(F.min("n"), F.max("n"), F.count("*")).head() == (20_000, 20_000, 20_000)
+        counted.collect()
+        assert "skew=true" in counted._jdf.queryExecution().executedPlan().toString()
+
+
+def test_profile_tells_repeated_hours_apart(spark):
+    from tablecheck.operators.profile import column_profile
+
+    # 05:30 and 06:30 UTC are both 01:30 in New York on the day clocks are set back.
+    df = spark.sql("SELECT explode(array(timestamp_seconds(1762061400), timestamp_seconds(1762065000))) AS t")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert column_profile(df).head().n_distinct == 2
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_join_without_keys_is_an_error(spark):
+    from tablecheck.operators.joins import join_null_safe
+
+    with pytest.raises(ValueError):
+        join_null_safe(spark.range(2), spark.range(2), [])

@@ -1,4 +1,4 @@
-"""The small table operators on the inputs of the original list exercises."""
+"""The column transforms on ties, missing values, NaN, signs, empty texts and characters outside the basic plane."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,47 +14,47 @@ def positions(spark, values, dtype):
 
 
 def test_filter_above(spark):
-    df = positions(spark, [66, 90, 68, 59, 76, 60, 88, 74, 81, 65], "bigint")
-    assert [r.value for r in filter_above(df, "value", 75).orderBy("pos").collect()] == [90, 76, 88, 81]
+    df = positions(spark, [75.0, 75.00000000000001, None, float("nan"), float("inf"), -80.0], "double")
+    assert [r.pos for r in filter_above(df, "value", 75).orderBy("pos").collect()] == [1, 4]
 
 
 def test_filter_max_length(spark):
-    df = positions(spark, ["abcdefg", "abcdefgh", "abcdef", "abcdefgh", "abcdefg"], "string")
-    assert [r.pos for r in filter_max_length(df, "value", 7).orderBy("pos").collect()] == [0, 2, 4]
+    df = positions(spark, ["", "\U0001f600" * 3, "\U0001f600" * 4, None, "e\u0301e\u0301", "  x"], "string")
+    assert [r.pos for r in filter_max_length(df, "value", 3).orderBy("pos").collect()] == [0, 1, 5]
 
 
 def test_square_round(spark):
-    df = positions(spark, [4.35, 6.09, 3.25, 9.77, 2.16, 8.88, 4.59], "double")
+    values = [0.25, -1.5, 0.0, 1.0005, 1234.5678, -0.0125]
+    df = positions(spark, values, "double")
     got = [r.squared for r in square_round(df, "value").orderBy("pos").collect()]
-    assert got == [round(v * v, 3) for v in [4.35, 6.09, 3.25, 9.77, 2.16, 8.88, 4.59]]
-    assert got == [18.922, 37.088, 10.562, 95.453, 4.666, 78.854, 21.068]
+    assert got == [round(v * v, 3) for v in values]
+    assert got[0] == 0.062  # a tie goes to the even digit
 
 
 def test_flag_odd(spark):
-    df = positions(spark, [2, 4, 7, 3, 14, 19, -3, 0], "bigint")
+    df = positions(spark, [0, -1, -2, 2**63 - 1, -(2**63), None], "bigint")
     assert [r.is_odd for r in flag_odd(df, "value").orderBy("pos").collect()] == [
-        False, False, True, True, False, True, True, False
+        False, True, False, True, False, None
     ]
 
 
 def test_round_by_position(spark):
-    vals = [3.56773, 5.57668, 4.00914, 56.24241, 9.01344, 32.00013]
+    vals = [0.25, 2.675, -1.0005, 1e17, 7.0, -0.0000005]
     df = positions(spark, vals, "double")
     got = [r.rounded for r in round_by(df, "value", F.col("pos") + 1).orderBy("pos").collect()]
-    assert got == [3.6, 5.58, 4.009, 56.2424, 9.01344, 32.00013]
+    assert got == [round(v, i + 1) for i, v in enumerate(vals)]
 
 
 def test_zip_stops_at_shorter(spark):
-    left = spark.createDataFrame([(i, c) for i, c in enumerate("abcde")], "k bigint, letter string")
-    right = spark.createDataFrame([(10 + i, i + 1) for i in range(6)], "k2 bigint, number bigint")
+    left = spark.createDataFrame([(i, c) for i, c in enumerate(["x", None, "z"])], "k bigint, letter string")
+    right = spark.createDataFrame([(9 - i, i * i) for i in range(5)], "k2 bigint, number bigint")
     z = zip_tables(left, right, ["k"], ["k2"]).orderBy("row_idx").collect()
-    assert [(r.letter, r.number) for r in z] == [("a", 1), ("b", 2), ("c", 3), ("d", 4), ("e", 5)]
+    assert [(r.letter, r.number) for r in z] == [("x", 16), (None, 9), ("z", 4)]
 
 
 def test_render_template(spark):
-    # Made-up person for the test.
-    df = spark.createDataFrame([("Kim", 30, "Peru")], "name string, age int, country string")
-    assert render_template(df, "%s, %d, from %s", ["name", "age", "country"]).collect()[0].message == "Kim, 30, from Peru"
+    df = spark.createDataFrame([("100%", -4), ("", 0)], "part string, n int")
+    assert [r.message for r in render_template(df, "<%s> %d%%", ["part", "n"]).collect()] == ["<100%> -4%", "<> 0%"]
 
 
 def test_parse_integers(spark):
@@ -65,9 +65,9 @@ def test_parse_integers(spark):
 
 
 def test_product(spark):
-    df = spark.createDataFrame([(1, v) for v in [4.0, 6.0, 9.0, 23.0, 5.0]] + [(2, None)], "g int, v double")
+    df = spark.createDataFrame([(1, v) for v in [-2.5, 8.0, 0.125, 3.0]] + [(2, None)], "g int, v double")
     got = {r.g: (r.n_values, r.product) for r in product_by(df, "v", ["g"]).collect()}
-    assert got[1][0] == 5 and got[1][1] == pytest.approx(24840.0, rel=1e-12)
+    assert got[1][0] == 4 and got[1][1] == pytest.approx(-7.5, rel=1e-12)
     assert got[2] == (0, 1.0)
 
 

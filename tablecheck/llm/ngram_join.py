@@ -38,7 +38,7 @@ SLOTS = 1 << 18
 #: Elements of each set that the first round compares by: the smallest under these multipliers of the hash.
 SMALLEST = tuple(np.uint64(pow(0xD1342543DE82EF95, k, 1 << 64)) for k in range(1, 7))
 #: Rounds of comparing with a leader before the remaining pairs are compared.
-LEADER_ROUNDS = 2
+LEADER_ROUNDS = 1
 
 
 def shingle_sets(column: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray]]:

@@ -10,9 +10,7 @@ fixed size, so a passage in many texts seldom makes them candidates.
   element and filtered by size, then expanded to their sets and verified.
 * Large families of near copies never meet pair by pair: first every set is
   verified against one leader per shared element, and a shared element whose
-  sets are already connected needs no further comparison. A first round does so
-  with a few elements of each set, so most families are connected before all
-  prefix elements are joined.
+  sets are already connected needs no further comparison.
 
 Only connections are returned, not all pairs, so the output stays linear.
 """
@@ -35,10 +33,8 @@ COUNTERS = 1 << 20
 BLOCKS = 16
 #: Places in the table that tells which texts are compared.
 SLOTS = 1 << 18
-#: Elements of each set that the first round compares by: the smallest under these multipliers of the hash.
-SMALLEST = tuple(np.uint64(pow(0xD1342543DE82EF95, k, 1 << 64)) for k in range(1, 7))
 #: Rounds of comparing with a leader before the remaining pairs are compared.
-LEADER_ROUNDS = 1
+LEADER_ROUNDS = 2
 
 
 def shingle_sets(column: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -96,7 +92,7 @@ def _needed(n: int, percent: int) -> int:
 
 
 def text_sets(texts: DataFrame, rarity, size: int, percent: int, whole: bool) -> DataFrame:
-    """``texts(doc_id, text)`` -> size, digest, smallest elements and prefix (or all) of each text's shingle set."""
+    """``texts(doc_id, text)`` -> size, digest and prefix (or all) of each text's shingle set."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = rarity.value
@@ -104,21 +100,20 @@ def text_sets(texts: DataFrame, rarity, size: int, percent: int, whole: bool) ->
             ids, text = batch.column(0), batch.column(1)
             data = text_bytes(text)[1]
             for lo, hi in row_blocks(data):
-                n, digest, digest2, least, first = [], [], [], [], []
+                n, digest, digest2, first = [], [], [], []
                 for _, hashes in shingle_sets(text.slice(lo, hi - lo), size):
                     items = ordered(hashes, table)
                     n.append(len(items))
                     digest.append(int(np.bitwise_xor.reduce(hashes).view(np.int64)) if len(items) else 0)
                     digest2.append(int(hashes.sum(dtype=np.uint64).view(np.int64)) if len(items) else 0)
-                    least.append([] if whole or not len(items) else [int((hashes * m).min().view(np.int64)) for m in SMALLEST])
                     first.append(items if whole else items[: len(items) - _needed(len(items), percent) + 1] if len(items) else items)
                 yield pa.RecordBatch.from_arrays(
-                    [ids.slice(lo, hi - lo), pa.array(n, pa.int64()), pa.array(digest, pa.int64()), pa.array(digest2, pa.int64()), pa.array(least, pa.list_(pa.int64())), pa.array(first, pa.list_(pa.int64()))],
-                    ["doc_id", "n", "d1", "d2", "least", "items"],
+                    [ids.slice(lo, hi - lo), pa.array(n, pa.int64()), pa.array(digest, pa.int64()), pa.array(digest2, pa.int64()), pa.array(first, pa.list_(pa.int64()))],
+                    ["doc_id", "n", "d1", "d2", "items"],
                 )
 
     kind = dict(texts.dtypes)["doc_id"]
-    return texts.select("doc_id", "text").mapInArrow(build, f"doc_id {kind}, n long, d1 long, d2 long, least array<long>, items array<long>")
+    return texts.select("doc_id", "text").mapInArrow(build, f"doc_id {kind}, n long, d1 long, d2 long, items array<long>")
 
 
 def _whole_sets(texts: DataFrame, ids: DataFrame, sizes: DataFrame, rarity, size: int, percent: int) -> DataFrame:
@@ -175,9 +170,17 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     distinct = full.join(classes.select(F.col("rep").alias("doc_id"), *key), ["doc_id", *key], "left_semi").dropDuplicates(["doc_id", *key])
 
     # Sets with equal size and prefix are one group.
-    distinct = distinct.select(F.col("doc_id").alias("id"), "n", "least", F.xxhash64("n", "items").alias("g"), "items")
-    links = _linked_sets(texts, distinct, rarity, size, percent)
-    components = linked_components(links.unionByName(copied))
+    distinct = distinct.select(F.col("doc_id").alias("id"), "n", F.xxhash64("n", "items").alias("g"), "items")
+    entries = distinct.select("id", F.posexplode("items").alias("at", "item"))
+    several = entries.select("item").groupBy("item").agg(F.count("*").alias("sets")).where("sets > 1").select("item")
+    shared = stored(entries.join(several, "item"))
+    sizes = stored(distinct.drop("items").join(shared.groupBy("id").agg(F.count("*").alias("weight")), "id"))
+
+    links = copied
+    if not shared.isEmpty():
+        found = _linked_sets(texts, shared, sizes, rarity, size, percent)
+        links = links.unionByName(found)
+    components = linked_components(links)
     return (
         sets.select("doc_id", F.col("n").alias("n_shingles"))
         .join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left")
@@ -191,34 +194,22 @@ def _reach(common, n1: str, at1: str, n2: str, at2: str, percent: int):
     return (common + behind) * (100 + percent) >= percent * (F.col(n1) + F.col(n2))
 
 
-def _linked_sets(texts: DataFrame, distinct: DataFrame, rarity, size: int, percent: int) -> DataFrame:
-    """Links ``(src, dst)`` that connect all similar sets of ``distinct(id, n, least, g, items)``."""
-    sizes = distinct.select("id", "n")
+def _linked_sets(texts: DataFrame, shared: DataFrame, sizes: DataFrame, rarity, size: int, percent: int) -> DataFrame:
+    """Links that connect all similar sets.
+
+    ``shared(item, id, at)`` has the prefix entries found in two sets or more, with their place, and
+    ``sizes(id, n, g, weight)`` each set's size, group and number of them.
+    """
 
     def similar(pairs: DataFrame) -> DataFrame:
         pairs = stored(pairs)
         ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
         return stored(_verified(pairs, _whole_sets(texts, ids, sizes, rarity, size, percent), percent))
 
-    # The set whose smallest elements are most widespread leads: the source of a family of copies has all of its own.
-    least = distinct.select("id", "n", F.posexplode("least").alias("k", "item"))
-    spread = least.groupBy("k", "item").agg(F.count("*").alias("held")).where("held > 1")
-    least = stored(least.join(spread, ["k", "item"]))
-    weights = least.groupBy("id").agg(F.sum("held").alias("weight"))
-    leaders = least.join(weights, "id").groupBy("k", "item").agg(F.max(F.struct("weight", F.col("id").alias("a"), F.col("n").alias("na"))).alias("l")).select("k", "item", "l.a", "l.na")
-    pairs = least.join(leaders, ["k", "item"]).where((F.col("a") != F.col("id")) & _close("n", "na", percent)).select("a", F.col("id").alias("b")).distinct()
-    links = similar(pairs).toDF("src", "dst")
-
-    # Prefix elements of sets that aren't connected yet.
-    known = stored(linked_components(links))
-    entries = distinct.join(known, "id", "left").select("id", F.coalesce("component", "id").alias("c"), F.posexplode("items").alias("at", "item"))
-    apart = entries.groupBy("item").agg(F.min("c").alias("lo"), F.max("c").alias("hi")).where("lo != hi").select("item")
-    shared = stored(entries.join(apart, "item"))
-    weights = shared.groupBy("id").agg(F.count("*").alias("weight"))
-    rest = stored(shared.join(distinct.select("id", "n", "g").join(weights, "id"), "id"))
+    links = None
+    rest = shared.join(sizes, "id").withColumn("c", F.col("id"))
     for turn in range(LEADER_ROUNDS):
-        if rest.isEmpty():
-            return links
+        # The set with most shared elements leads first: the source of a family of copies shares all of its own.
         order = F.col("weight") if turn == 0 else F.xxhash64(F.lit(turn), "id")
         leaders = (
             rest.groupBy("item")
@@ -231,10 +222,13 @@ def _linked_sets(texts: DataFrame, distinct: DataFrame, rarity, size: int, perce
             .where(_reach(F.col("k"), "n", "at", "na", "ata", percent)).select("a", "b", "ca", "c")
         )
         found = similar(pairs)
-        links = links.unionByName(found.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+        new = found.select(F.col("a").alias("src"), F.col("b").alias("dst"))
+        links = new if links is None else links.unionByName(new)
         rest = _unconnected(rest, found.select(F.col("ca").alias("src"), F.col("c").alias("dst")))
+        if rest.isEmpty():
+            return links
     # What is left: elements shared by sets that aren't connected. Groups meet first, then their members.
-    # The first common element of similar sets stands early in both; those that pass are the first common ones.
+    # The first element that similar sets have in common stands early in both; later ones only add to the count.
     groups = rest.select("item", "at", "n", "g", "c").distinct()
     one, two = (groups.select("item", *(F.col(c).alias(f"{c}{k}") for c in ("at", "n", "g", "c"))) for k in (1, 2))
     met = (

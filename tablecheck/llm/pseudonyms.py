@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 
 ROUNDS = 8
 FIRST_DAY, LAST_DAY = datetime.date(1900, 1, 1).toordinal(), datetime.date(2099, 12, 31).toordinal()
+#: Days after the twelfth of a month: written with numbers, they can be read in one order only.
+CLEAR_DAYS = [n for n in range(FIRST_DAY, LAST_DAY + 1) if datetime.date.fromordinal(n).day > 12]
 
 
 def permute(value: int, size: int, key: bytes, kind: str) -> int:
@@ -66,9 +68,9 @@ def permute_text(text: str, key: bytes, kind: str) -> str:
 
 
 def _refill(form: str, digits: str) -> str:
-    """The digits put in the places of those in ``form``."""
+    """The digits (and capitals) put in the places of those in ``form``."""
     left = iter(digits)
-    return re.sub(r"[0-9]", lambda _: next(left), form)
+    return re.sub(r"[0-9A-Z]", lambda _: next(left), form)
 
 
 def _digits(text: str) -> str:
@@ -114,26 +116,32 @@ def _ssn(m: str, key: bytes) -> str | None:
 
 
 def _iban(m: str, key: bytes) -> str | None:
-    account = m[4:]
-    if _iban_check(m[:2], account) != m[2:4]:
+    country, check, account = m[:2], m[2:4], re.sub(r"[ -]", "", m[4:])
+    if _iban_check(country, account) != check:
         return None
     account = permute_text(account, key, "iban")
-    return m[:2] + _iban_check(m[:2], account) + account
+    return _refill(m, country + _iban_check(country, account) + account)
 
 
 def _date(m: str, key: bytes) -> str | None:
     a, mark, b, _, c = re.split(r"([-./])", m)
-    order = "ymd" if len(a) == 4 else "mdy" if mark == "/" else "dmy"
-    part = dict(zip(order, (a, b, c), strict=True))
-    try:
-        day = datetime.date(int(part["y"]), int(part["m"]), int(part["d"])).toordinal()
-    except ValueError:
-        return None
-    if not FIRST_DAY <= day <= LAST_DAY:
-        return None
-    new = datetime.date.fromordinal(FIRST_DAY + permute(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, "date"))
-    part = {"y": f"{new.year:04d}", "m": f"{new.month:02d}", "d": f"{new.day:02d}"}
-    return mark.join(part[k] for k in order)
+    usual, other = ("ymd", "") if len(a) == 4 else ("mdy", "dmy") if mark == "/" else ("dmy", "mdy")
+    for order in filter(None, (usual, other)):
+        part = dict(zip(order, (a, b, c), strict=True))
+        try:
+            day = datetime.date(int(part["y"]), int(part["m"]), int(part["d"])).toordinal()
+        except ValueError:
+            continue
+        if not FIRST_DAY <= day <= LAST_DAY:
+            return None
+        if order == usual:
+            day = FIRST_DAY + permute(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, "date")
+        else:  # the pseudonym must not be readable in the usual order, where it is another date's
+            day = CLEAR_DAYS[permute(bisect.bisect_left(CLEAR_DAYS, day), len(CLEAR_DAYS), key, "clear date")]
+        new = datetime.date.fromordinal(day)
+        part = {"y": f"{new.year:04d}", "m": f"{new.month:02d}", "d": f"{new.day:02d}"}
+        return mark.join(part[k] for k in order)
+    return None
 
 
 def _email(m: str, key: bytes) -> str:
@@ -155,7 +163,7 @@ KINDS: dict[str, tuple[str, Callable[[str, bytes], str | None]]] = {
     "email": (r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", _email),
     "secret": (r"(?i:(?<=password=)|(?<=password:)|(?<=token=)|(?<=token = \")|(?<=token: )|(?<=secret=)|(?<=api_key=)|(?<=apikey=))[A-Za-z0-9_+/.-]{8,}+", _secret),
     "access_key": (r"(?<![A-Za-z0-9])A[KS]IA[A-Z0-9]{16}(?![A-Za-z0-9])", _access_key),
-    "iban": (r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}[A-Z0-9]{10,30}+(?![A-Za-z0-9])", _iban),
+    "iban": (r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{10,30}+|(?:[ -][A-Z0-9]{4}){2,7}(?:[ -][A-Z0-9]{1,3})?)(?![A-Za-z0-9])", _iban),
     "ip": (r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])", _ip),
     "date": (r"(?<![0-9./-])(?:[0-9]{4}([-/.])[0-9]{2}\1[0-9]{2}|[0-9]{2}([-/.])[0-9]{2}\2[0-9]{4})(?![0-9]|[./-][0-9])", _date),
     "ssn": (r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9]|-[0-9])", _ssn),
@@ -164,21 +172,54 @@ KINDS: dict[str, tuple[str, Callable[[str, bytes], str | None]]] = {
 }
 
 
+def _shorter(m: re.Match) -> list[str]:
+    """The match, then what is left of it without its last groups."""
+    ends = [x.start() for x in re.finditer(r"[ .-]", m[0])]
+    return [m[0], *(m[0][:end] for end in reversed(ends) if m.re.fullmatch(m.string, m.start(), m.start() + end))]
+
+
+def _card_runs(m: re.Match) -> list[str]:
+    """Runs of digit groups from the match's start that may be a card number, likeliest first.
+
+    Card numbers are printed with four or more digits in each group, except the
+    last of long ones. Any other layout counts only where no further digits
+    adjoin, or every table of small numbers would have some.
+    """
+    runs = [x for x in _shorter(m) if re.fullmatch(r"(?:[0-9]{4,}[ -])*[0-9]+", x)]
+    runs.sort(key=lambda x: len(re.split(r"[ -]", x)[-1]) < 4)
+    around = m.string[max(0, m.start() - 2) : m.start()], m.string[m.end() : m.end() + 2]
+    alone = not re.search(r"[0-9][ -]$", around[0]) and not re.match(r"[ -][0-9]", around[1])
+    return [*runs, m[0]] if alone else runs
+
+
+#: Kinds whose numbers are written in groups, which neighbouring groups can join: what to try at the place of a match.
+GROUPED: dict[str, Callable[[re.Match], list[str]]] = {"iban": _shorter, "card": _card_runs, "phone": _shorter}
+
+
 def pseudonymise(text: str, key: bytes) -> tuple[str, list[str]]:
     """The text with pseudonyms, and the kinds of what was replaced, in the order of KINDS."""
     found: list[str] = []
-    taken: list[tuple[int, int, str]] = []  # sorted, without overlaps
+    taken: list[tuple[int, int, str]] = []
+    rest = text  # with blanks of another kind in place of what is taken
     for kind, (pattern, replace) in KINDS.items():
-        for m in re.finditer(pattern, text):
-            at = bisect.bisect(taken, (m.start(), m.end(), ""))
-            if at and taken[at - 1][1] > m.start() or at < len(taken) and taken[at][0] < m.end():
-                continue
-            new = replace(m[0], key)
-            if new is not None:
-                taken.insert(at, (m.start(), m.end(), new))
-                found.append(kind)
+        search, at, known = re.compile(pattern).search, 0, len(taken)
+        while m := search(rest, at):
+            at = m.start() + 1
+            for part in GROUPED[kind](m) if kind in GROUPED else [m[0]]:
+                new = replace(part, key)
+                if new is not None:
+                    at = m.start() + len(part)
+                    taken.append((m.start(), at, new))
+                    found.append(kind)
+                    break
+        if len(taken) > known:
+            out, at = [], 0
+            for s, e, _ in taken[known:]:
+                out += [rest[at:s], "\0" * (e - s)]
+                at = e
+            rest = "".join([*out, rest[at:]])
     out, at = [], 0
-    for s, e, new in taken:
+    for s, e, new in sorted(taken):
         out += [text[at:s], new]
         at = e
     return "".join([*out, text[at:]]), found

@@ -188,6 +188,31 @@ def test_pseudonyms_keep_format_and_link():
         assert pseudonyms.pseudonymise(clean, key)[0] == clean
 
 
+def test_pseudonyms_beside_other_numbers():
+    key = b"k" * 64
+    # Numbers made up for the test.
+    card, iban = "4539148803436467", "ES9121000418450200051332"
+    new_card, new_iban = (pseudonyms.pseudonymise(x, key)[0] for x in (card, iban))
+    four = lambda x: " ".join(x[k : k + 4] for k in range(0, len(x), 4))
+    assert new_card != card and new_iban != iban
+    for text in ("{} 124", "124 {}", "{} 2031", "7 {} 12/31", "{0} {0}"):
+        assert pseudonyms.pseudonymise(text.format(card), key)[0] == text.format(new_card)
+        assert pseudonyms.pseudonymise(text.format(four(card)), key)[0] == text.format(four(new_card))
+    for text in ("{}", "{} 2031", "{} EUR", "{0} {0}"):
+        assert pseudonyms.pseudonymise(text.format(four(iban)), key)[0] == text.format(four(new_iban))
+    for text in ("2024-01-05 " + card, card + " 2024-01-05"):
+        assert sorted(pseudonyms.pseudonymise(text, key)[1]) == ["card", "date"] and new_card in pseudonyms.pseudonymise(text, key)[0]
+    assert sorted(pseudonyms.pseudonymise("+1 555 555 0100 2024-01-05", key)[1]) == ["date", "phone"]
+
+
+def test_dates_in_both_orders_have_pseudonyms_of_their_own():
+    days = [datetime.date(1990, 1, 1) + datetime.timedelta(k) for k in range(2000)]
+    texts = {f"{d:%m/%d/%Y}" for d in days} | {f"{d:%d/%m/%Y}" for d in days if d.day > 12}
+    new = {pseudonyms.pseudonymise(x, b"k" * 64)[0] for x in texts}
+    assert len(new) == len(texts) and len(new & texts) < 0.1 * len(texts)
+    assert pseudonyms.pseudonymise("25/13/1990 and 31/02/1990", b"k" * 64)[1] == []
+
+
 def test_pseudonyms_keep_other_rows(spark):
     rows = [(1, None, 5), (2, "", 5), (None, "10.1.2.3", None)]
     got = pseudonyms.pseudonymise_documents(spark.createDataFrame(rows, "doc_id long, text string, pii_kinds int"), "k").collect()

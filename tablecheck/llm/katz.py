@@ -1,17 +1,21 @@
-"""Log-probabilities of texts under a bigram model with Katz backoff.
+"""Log-probabilities of texts under an n-gram model with Katz backoff.
 
-Counts are kept in partitions by hash, never in one place: words by their own
-hash, word pairs by their first word (the context). Tasks exchange them as
-packed arrays, one for each block of texts and partition, in which a pair is
-listed once with the texts it occurs in. A context's partition has all its
-pairs, so Good-Turing discounts, exactly normalised backoff weights and the
-texts' scores are computed there together: a seen pair has its discounted
-share, an unseen one the context's backoff weight times the word's own
-probability.
+A word is predicted from the words before it. A seen n-gram has its discounted
+share; an unseen one the context's backoff weight times the probability after
+the context without its first word, and so on down to the word's own.
+
+Counts are kept in partitions, never in one place. Tasks exchange them as
+packed arrays, one for each block of texts and partition, in which an n-gram is
+listed once with the texts it occurs in. N-grams are dealt by the last word of
+their context. A partition then has all n-grams of every longer context with
+that last word too, so that exactly normalised backoff weights of all orders
+and the texts' scores are computed there together. Good-Turing discounts come
+from a count of all n-grams beforehand.
 
 A few contexts can be so frequent that one partition would hold much of the
-text. Their pairs are spread by both words, and their backoff weights are put
-together from the partitions' sums.
+text. Their n-grams are dealt by the next longer context instead, and at last
+by all their words. Partitions ask for the counts of such n-grams, and the
+backoff weights are put together from the partitions' sums.
 """
 
 from __future__ import annotations
@@ -23,16 +27,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablecheck.llm.words import row_blocks, text_bytes, word_hashes
+from tablecheck.llm.words import mix, row_blocks, text_bytes, word_hashes
 from tablecheck.sources.storage import new_output_dir, stored, write_and_read
 
 #: Counts above this one are not discounted.
 RELIABLE = 5
 #: Added to a word's count in its own probability.
 ADDED = 0.1
-#: A context with this share of all tokens is spread; there are at most 1 / FREQUENT of them.
+#: A context with this share of all tokens is spread; there are at most 1 / FREQUENT of each length.
 FREQUENT = 1 / 500
-#: Tokens that a partition aims at, and bytes of text that tasks take together.
+#: Tokens that a partition aims at, and bytes of text that tasks take together, both for pairs of words; longer n-grams need more memory for each.
 PARTITION, TEXTS = 3_000_000, 10 << 20
 #: The token that ends each text, and is the context of its first word.
 END = np.uint64(0)
@@ -46,12 +50,12 @@ def _read(x: bytes, kind: str) -> np.ndarray:
     return np.frombuffer(x, kind)
 
 
-def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
+def _tokens(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
     """doc_id and training flag of each block's rows, their tokens, and the row of each token."""
     for batch in batches:
         data, offsets = text_bytes(batch.column(1))
         learnt = np.asarray(batch.column(2).fill_null(False))
-        for lo, hi in row_blocks(offsets, TEXTS):
+        for lo, hi in row_blocks(offsets, 2 * TEXTS // order):
             for a in range(lo, hi, 65536):  # rows are numbered with 16 bits
                 b = min(hi, a + 65536)
                 words, rows = word_hashes(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
@@ -63,15 +67,56 @@ def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.nd
                 yield batch.column(0).slice(a, b - a), learnt[a:b], out, np.repeat(np.arange(b - a), size)
 
 
-def _place(first: np.ndarray, second: np.ndarray, frequent: np.ndarray, parts: int) -> np.ndarray:
-    """Partition of each pair."""
-    key = np.where(np.isin(first, frequent), first * np.uint64(0x9E3779B97F4A7C15) + second * np.uint64(0xC2B2AE3D27D4EB4F), first)
-    return ((key >> np.uint64(20)) % np.uint64(parts)).astype(np.int64)
+def _indexes(x: np.ndarray) -> bytes:
+    """Small numbers packed with their upper halves apart, which are mostly zero and take no room when compressed."""
+    return _packed(x & 0xFFFF, "<u2") + _packed(x >> 16, "<u2")
+
+
+def _read_indexes(x: bytes) -> np.ndarray:
+    low, high = _read(x, "<u2").reshape(2, -1).astype(np.int64)
+    return low | high << 16
+
+
+def _find(table: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether the sorted table has each value, and where."""
+    if not len(table):
+        return np.zeros(len(x), bool), np.zeros(len(x), np.int64)
+    at = np.minimum(np.searchsorted(table, x), len(table) - 1)
+    return table[at] == x, at
+
+
+def _gram(context: np.ndarray, token: np.ndarray) -> np.ndarray:
+    """Hash of a context and the token after it; it names the longer context that they form, too."""
+    return mix(context * np.uint64(0x9E3779B97F4A7C15) + token + np.uint64(0xC2B2AE3D27D4EB4F))
+
+
+def _history(tokens: np.ndarray, order: int) -> list[np.ndarray]:
+    """The order - 1 tokens before each token, nearest first; before a text there is only END."""
+    out = []
+    for k in range(1, order):
+        before = np.full(len(tokens), END)
+        before[k:] = tokens[:-k]
+        out.append(np.where(out[-1] == END, END, before) if out else before)
+    return out
+
 
+def _contexts(history: list[np.ndarray]) -> list[np.ndarray]:
+    """Hashes of the last one, two, ... tokens before each token. Where the text has no more, the longer equals the shorter."""
+    out = []
+    for k in range(len(history)):
+        context = history[k]
+        for token in reversed(history[:k]):
+            context = np.where(token == END, END, _gram(context, token))
+        out.append(context)
+    return out
 
-def _pairs(tokens: np.ndarray) -> np.ndarray:
-    """The context of each token."""
-    return np.concatenate([[END], tokens[:-1]]).astype(np.uint64)
+
+def _place(contexts: list[np.ndarray], tokens: np.ndarray, frequent: np.ndarray, parts: int) -> np.ndarray:
+    """Partition of each n-gram: by its shortest context that isn't frequent, or by the whole."""
+    key = _gram(contexts[-1], tokens)
+    for context in reversed(contexts):
+        key = np.where(_find(frequent, context)[0], key, context)
+    return ((key >> np.uint64(20)) % np.uint64(parts)).astype(np.int64)
 
 
 def _slices(part: np.ndarray, parts: int) -> Iterator[tuple[int, slice]]:
@@ -80,40 +125,67 @@ def _slices(part: np.ndarray, parts: int) -> Iterator[tuple[int, slice]]:
     yield from ((p, slice(at[p], at[p + 1])) for p in range(parts) if at[p] < at[p + 1])
 
 
-def word_counts(texts: DataFrame, parts: int) -> DataFrame:
-    """(part, words, counts): the training tokens and how often they occur, packed, a row for each partition."""
+def gram_counts(texts: DataFrame, lengths: list[int], frequent: np.ndarray, parts: int) -> DataFrame:
+    """How often the training texts have each n-gram of some lengths, packed, a row or two for each length and partition.
+
+    ``words`` and ``counts`` hold single words, and n-grams after contexts of
+    ``frequent`` words only. ``repeats`` counts all n-grams by how often they occur.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, learnt, tokens, row in _tokens(batches):
-            words, n = np.unique(tokens[learnt[row]], return_counts=True)
-            part = (words % np.uint64(parts)).astype(np.int64)
-            order = np.argsort(part, kind="stable")
-            rows = [(p, _packed(words[order][s], "<u8"), _packed(n[order][s], "<u4")) for p, s in _slices(part[order], parts)]
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], ["part", "words", "counts"])
+        for _, learnt, tokens, row in _tokens(batches, max(2, *lengths)):
+            history = _history(tokens, max(lengths))
+            contexts = _contexts(history)
+            held = np.ones(len(tokens), bool)
+            for length in lengths:
+                use, grams = learnt[row], tokens
+                if length > 1:
+                    held &= _find(frequent, history[length - 2])[0]
+                    grams = _gram(contexts[length - 2], tokens)
+                if length > 2:
+                    use = use & (contexts[length - 2] != contexts[length - 3])
+                for keep in (True, False):
+                    words, n = np.unique(grams[use & (held == keep)], return_counts=True)
+                    part = (words % np.uint64(parts)).astype(np.int64)
+                    order = np.argsort(part, kind="stable")
+                    rows = [(p, length, keep, _packed(words[order][s], "<u8"), _indexes(n[order][s])) for p, s in _slices(part[order], parts)]
+                    if rows:
+                        yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], ["part", "length", "keep", "words", "counts"])
 
     def add(group: pa.Table) -> pa.Table:
         words, at = np.unique(np.concatenate([_read(x, "<u8") for x in group.column("words").to_pylist()]), return_inverse=True)
-        n = np.bincount(at, np.concatenate([_read(x, "<u4") for x in group.column("counts").to_pylist()])).astype(np.int64)
+        n = np.bincount(at, np.concatenate([_read_indexes(x) for x in group.column("counts").to_pylist()])).astype(np.int64)
+        repeats = np.bincount(np.minimum(n, RELIABLE + 2), minlength=RELIABLE + 3)
+        tokens, distinct = int(n.sum()), len(words)
+        if not group.column("keep")[0].as_py():
+            words, n = words[:0], n[:0]
         often = np.argsort(-n, kind="stable")[: int(1 / FREQUENT)]  # no partition can hold more frequent words than that
         return pa.table({
-            "part": group.column("part")[:1], "words": [_packed(words, "<u8")], "counts": [_packed(n, "<i8")], "tokens": pa.array([int(n.sum())], pa.int64()),
-            "distinct": pa.array([len(words)], pa.int64()), "often": [_packed(words[often], "<u8")], "often_n": [_packed(n[often], "<i8")],
+            "part": group.column("part")[:1], "length": group.column("length")[:1], "words": [_packed(words, "<u8")], "counts": [_packed(n, "<i8")], "tokens": pa.array([tokens], pa.int64()),
+            "distinct": pa.array([distinct], pa.int64()), "often": [_packed(words[often], "<u8")], "often_n": [_packed(n[often], "<i8")],
+            "repeats": pa.array([repeats.tolist()], pa.list_(pa.int64())),
         })
 
-    sent = texts.mapInArrow(count, "part long, words binary, counts binary")
-    return sent.groupBy("part").applyInArrow(add, "part long, words binary, counts binary, tokens long, distinct long, often binary, often_n binary")
+    sent = texts.mapInArrow(count, "part long, length long, keep boolean, words binary, counts binary")
+    return sent.groupBy("part", "length", "keep").applyInArrow(add, "part long, length long, words binary, counts binary, tokens long, distinct long, often binary, often_n binary, repeats array<long>")
 
 
-def _asked(texts: DataFrame, counts: DataFrame, frequent: np.ndarray, parts: int) -> DataFrame:
-    """(target, words, counts): the counts of the words that each partition of pairs needs."""
+def _asked(texts: DataFrame, order: int, counts: DataFrame, frequent: np.ndarray, parts: int) -> DataFrame:
+    """(target, words, counts, mine): the counts that each partition of n-grams needs, of words and of n-grams after frequent contexts.
+
+    ``mine`` is set for one of the partitions that need a count.
+    """
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, _, tokens, _ in _tokens(batches):
-            target = _place(_pairs(tokens), tokens, frequent, parts)
+        for _, _, tokens, _ in _tokens(batches, order):
+            contexts = _contexts(_history(tokens, order))
+            target = _place(contexts, tokens, frequent, parts)
+            spread = [np.flatnonzero(_find(frequent, c)[0]) for c in contexts]
+            target = np.concatenate([target, *(target[s] for s in spread)])
+            tokens = np.concatenate([tokens, *(_gram(c[s], tokens[s]) for c, s in zip(contexts, spread, strict=True))])
             home = (tokens % np.uint64(parts)).astype(np.int64)
-            order = np.lexsort((tokens, target, home))
-            tokens, target, home = tokens[order], target[order], home[order]
+            by = np.lexsort((tokens, target, home))
+            tokens, target, home = tokens[by], target[by], home[by]
             new = np.ones(len(tokens), bool)
             new[1:] = (tokens[1:] != tokens[:-1]) | (target[1:] != target[:-1])
             tokens, target, home = tokens[new], target[new], home[new]
@@ -121,67 +193,68 @@ def _asked(texts: DataFrame, counts: DataFrame, frequent: np.ndarray, parts: int
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], ["part", "words", "targets"])
 
     def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
-        none = {"target": pa.array([], pa.int64()), "words": pa.array([], pa.binary()), "counts": pa.array([], pa.binary())}
+        none = {"target": pa.array([], pa.int64()), "words": pa.array([], pa.binary()), "counts": pa.array([], pa.binary()), "mine": pa.array([], pa.binary())}
         if not asked.num_rows:
             return pa.table(none)
         words = np.concatenate([_read(x, "<u8") for x in asked.column("words").to_pylist()])
         target = np.concatenate([_read(x, "<u4") for x in asked.column("targets").to_pylist()]).astype(np.int64)
-        order = np.lexsort((words, target))
-        words, target = words[order], target[order]
+        by = np.lexsort((words, target))
+        words, target = words[by], target[by]
         new = np.ones(len(words), bool)
         new[1:] = (words[1:] != words[:-1]) | (target[1:] != target[:-1])
         words, target = words[new], target[new]
         n = np.zeros(len(words), np.int64)
         if known.num_rows:
-            table, counts = _read(known.column("words")[0].as_py(), "<u8"), _read(known.column("counts")[0].as_py(), "<i8")
-            at = np.minimum(np.searchsorted(table, words), len(table) - 1)
-            n = np.where(table[at] == words, counts[at], 0)
-        rows = [(t, _packed(words[s], "<u8"), _packed(n[s], "<i8")) for t, s in _slices(target, parts)]
+            table, counts = (np.concatenate([_read(x, kind) for x in known.column(c).to_pylist()]) for c, kind in (("words", "<u8"), ("counts", "<i8")))
+            by = np.argsort(table)
+            found, at = _find(table[by], words)
+            n[found] = counts[by][at[found]]
+        mine = np.zeros(len(words), bool)
+        mine[np.unique(words, return_index=True)[1]] = True
+        rows = [(t, _packed(words[s], "<u8"), _packed(n[s], "<i8"), _packed(mine[s], "u1")) for t, s in _slices(target, parts)]
         return pa.table({c: pa.array(x) for c, x in zip(none, zip(*rows, strict=True), strict=True)})
 
     sent = texts.mapInArrow(ask, "part long, words binary, targets binary")
     known = counts.select("part", "words", "counts")
-    return sent.groupBy("part").cogroup(known.groupBy("part")).applyInArrow(answer, "target long, words binary, counts binary")
+    return sent.groupBy("part").cogroup(known.groupBy("part")).applyInArrow(answer, "target long, words binary, counts binary, mine binary")
 
 
-def _sent_pairs(texts: DataFrame, frequent: np.ndarray, parts: int) -> DataFrame:
-    """Each block's distinct pairs for each partition, with the texts that they occur in."""
+def _sent_grams(texts: DataFrame, order: int, frequent: np.ndarray, parts: int) -> DataFrame:
+    """Each block's distinct n-grams for each partition, with the texts that they occur in."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        for block, (docs, learnt, tokens, row) in enumerate(_tokens(batches), TaskContext.get().partitionId() << 32):
-            first = _pairs(tokens)
-            part = _place(first, tokens, frequent, parts)
-            order = np.lexsort((tokens, first, part))
-            first, tokens, part, row = first[order], tokens[order], part[order], row[order]
+        for block, (docs, learnt, tokens, row) in enumerate(_tokens(batches, order), TaskContext.get().partitionId() << 32):
+            history = _history(tokens, order)
+            contexts = _contexts(history)
+            part, gram = _place(contexts, tokens, frequent, parts), _gram(contexts[-1], tokens)
+            by = np.lexsort((gram, part))
+            part, gram, row = part[by], gram[by], row[by]
             for p, s in _slices(part, parts):
-                a, b = first[s], tokens[s]
-                context = np.ones(len(a), bool)
-                context[1:] = a[1:] != a[:-1]
-                pair = context.copy()
-                pair[1:] |= b[1:] != b[:-1]
-                pairs, contexts = np.flatnonzero(pair), np.flatnonzero(context)
+                new = np.ones(s.stop - s.start, bool)
+                new[1:] = gram[s][1:] != gram[s][:-1]
+                first = np.flatnonzero(new)
+                words, which = np.unique(np.concatenate([x[by[s][first]] for x in (tokens, *history)]), return_inverse=True)
                 used, at = np.unique(row[s], return_inverse=True)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array([p], pa.int64()), pa.array([_packed(a[contexts], "<u8")]), pa.array([_packed(np.diff(np.append(np.searchsorted(pairs, contexts), len(pairs))), "<u4")]),
-                        pa.array([_packed(b[pairs], "<u8")]), pa.array([_packed(np.diff(np.append(pairs, len(a))), "<u4")]), pa.array([_packed(at, "<u2")]),
+                        pa.array([p], pa.int64()), pa.array([_packed(words, "<u8")]), pa.array([_indexes(which)]),
+                        pa.array([_indexes(np.diff(np.append(first, len(new))))]), pa.array([_packed(at, "<u2")]),
                         pa.array([docs.take(pa.array(used)).cast(pa.int64()).to_pylist()], pa.list_(pa.int64())), pa.array([_packed(learnt[used], "u1")]),
                         pa.array([block], pa.int64()), pa.array([_packed(used, "<u2")]),
                     ],
-                    ["target", "contexts", "pairs", "words", "times", "rows", "docs", "learnt", "block", "used"],
+                    ["target", "words", "grams", "times", "rows", "docs", "learnt", "block", "used"],
                 )
 
-    return texts.mapInArrow(send, "target long, contexts binary, pairs binary, words binary, times binary, rows binary, docs array<long>, learnt binary, block long, used binary")
+    return texts.mapInArrow(send, "target long, words binary, grams binary, times binary, rows binary, docs array<long>, learnt binary, block long, used binary")
 
 
-def discounts(counts: np.ndarray) -> np.ndarray:
-    """Factor for each count from 0 to RELIABLE + 1 (the last stands for all above), by Good-Turing.
+def discounts(n: np.ndarray) -> np.ndarray:
+    """Factor for each count from 0 to RELIABLE + 1 (the last stands for all above), by Good-Turing; ``n`` n-grams have each count.
 
-    Where too few pairs have some count for a proper estimate, half an occurrence is taken off.
+    Where too few n-grams have some count for a proper estimate, half an occurrence is taken off.
     """
-    n = np.bincount(np.minimum(counts, RELIABLE + 2), minlength=RELIABLE + 3).astype(float)
     out = np.ones(RELIABLE + 2)
     common = (RELIABLE + 1) * n[RELIABLE + 1] / n[1] if n[1] else 1.0
     for r in range(1, RELIABLE + 1):
@@ -190,7 +263,7 @@ def discounts(counts: np.ndarray) -> np.ndarray:
     return out
 
 
-#: What a partition of pairs returns: packed sums for the texts of each block, and its share of spread contexts' weights.
+#: What a partition of n-grams returns: packed sums for the texts of each block, and its share of spread contexts' weights.
 SENT_SCHEMA = (
     "block long, used binary, docs array<long>, score binary, base_score binary, n_tokens binary, n_known binary, "
     "wait_n binary, wait_context binary, wait_row binary, context long, taken double, theirs double"
@@ -218,81 +291,93 @@ def _added(group: pa.Table) -> pa.Table:
     return pa.concat_tables([pa.table(own), pa.table(wait), schema.empty_table()], promote_options="default").select(schema.names)
 
 
-def _scored(frequent: np.ndarray, frequent_n: np.ndarray, tokens: int, distinct: int):
-    """Scores of one partition's pairs, summed for each text."""
+def _scored(order: int, factors: list[np.ndarray], frequent: np.ndarray, frequent_n: np.ndarray, tokens: int, distinct: int):
+    """Scores of one partition's n-grams, summed for each text."""
     total = tokens + ADDED * (distinct + 1)
 
-    def score(pairs: pa.Table, known: pa.Table) -> pa.Table:
-        col = lambda c, kind: [_read(x, kind) for x in pairs.column(c).to_pylist()]
-        # Pairs of all blocks: context, word, and for each occurrence its text.
-        first = np.concatenate([np.repeat(a, n) for a, n in zip(col("contexts", "<u8"), col("pairs", "<u4"), strict=True)])
-        second, times = np.concatenate(col("words", "<u8")), np.concatenate(col("times", "<u4")).astype(np.int64)
-        ids = pairs.column("docs").combine_chunks()
+    def score(grams: pa.Table, known: pa.Table) -> pa.Table:
+        col = lambda table, c, kind: [_read(x, kind) for x in table.column(c).to_pylist()]
+        # N-grams of all blocks: the word, those before it, and for each occurrence its text.
+        columns = np.concatenate([w[_read_indexes(x)].reshape(order, -1) for w, x in zip(col(grams, "words", "<u8"), grams.column("grams").to_pylist(), strict=True)], axis=1)
+        times = np.concatenate([_read_indexes(x) for x in grams.column("times").to_pylist()])
+        ids = grams.column("docs").combine_chunks()
         base = np.concatenate([[0], np.cumsum([len(x) for x in ids])])
-        row = np.concatenate([x + b for x, b in zip(col("rows", "<u2"), base, strict=False)])
-        learnt = np.concatenate(col("learnt", "u1"))[row]
-        order = np.lexsort((second, first))
-        new = np.ones(len(order), bool)
-        new[1:] = (first[order][1:] != first[order][:-1]) | (second[order][1:] != second[order][:-1])
-        at = np.empty(len(order), np.int64)
-        at[order] = np.cumsum(new) - 1
-        first, second = first[order][new], second[order][new]
-        pair = np.repeat(at, times)
-        count = np.bincount(pair, learnt, len(first)).astype(np.int64)
+        row = np.concatenate([x + b for x, b in zip(col(grams, "rows", "<u2"), base, strict=False)])
+        learnt = np.concatenate(col(grams, "learnt", "u1"))[row]
+        _, first, at = np.unique(_gram(_contexts(list(columns[1:]))[-1], columns[0]), return_index=True, return_inverse=True)
+        columns, gram = columns[:, first], np.repeat(at, times)
+        word, contexts = columns[0], _contexts(list(columns[1:]))
+        count = np.bincount(gram, learnt, len(word))
         # The words' own probabilities.
-        words = np.concatenate([_read(x, "<u8") for x in known.column("words").to_pylist()])
-        own = np.concatenate([_read(x, "<i8") for x in known.column("counts").to_pylist()])
-        by = np.argsort(words)
-        own = own[by][np.searchsorted(words[by], second)]
+        asked, asked_n, mine = (np.concatenate(col(known, c, kind)) for c, kind in (("words", "<u8"), ("counts", "<i8"), ("mine", "u1")))
+        by = np.argsort(asked)
+        asked, asked_n, mine = asked[by], asked_n[by], mine[by]
+        own = asked_n[np.searchsorted(asked, word)]
         p = (own + ADDED) / total
-        # Contexts: all training occurrences, the mass of seen pairs, and what their words have by themselves.
-        start = np.ones(len(first), bool)
-        start[1:] = first[1:] != first[:-1]
-        context, names = np.cumsum(start) - 1, first[start]
-        many = np.bincount(context, count).astype(float)
-        spread = np.isin(names, frequent)
-        if spread.any():
-            many[spread] = frequent_n[np.searchsorted(frequent, names[spread])]
-        factor = discounts(count[count > 0])[np.minimum(count, RELIABLE + 1)]
-        share = factor * count / (many[context] + 1)  # one more occurrence is set aside for unseen words
-        taken, theirs = np.bincount(context, share), np.bincount(context, np.where(count > 0, p, 0))
-        with np.errstate(divide="ignore"):
-            weight = np.where(spread, 0.0, np.log10((1 - taken) / (1 - theirs)))
-            value = np.where(count > 0, np.log10(share), weight[context] + np.log10(p))
+        plain = np.log10(p)
+        value, waits, shares = plain.copy(), [], []
+        for k, (context, factor) in enumerate(zip(contexts, factors, strict=True)):
+            # Where the text has no longer context, the shorter one's value stays.
+            use = np.flatnonzero(context != contexts[k - 1]) if k else np.arange(len(word))
+            key, one, which = np.unique(_gram(context[use], word[use]), return_index=True, return_inverse=True)
+            one = use[one]
+            n, counted = np.bincount(which, count[use], len(key)).astype(np.int64), np.ones(len(key), bool)
+            names, home = np.unique(context[one], return_inverse=True)
+            many = np.bincount(home, n, len(names))
+            spread, at = _find(frequent, names)
+            many[spread] = frequent_n[at[spread]]
+            far = np.flatnonzero(spread[home])
+            at = np.searchsorted(asked, key[far])
+            n[far], counted[far] = asked_n[at], mine[at]
+            # The mass of the context's seen n-grams, and what they have without its first word.
+            share = factor[np.minimum(n, RELIABLE + 1)] * n / (many[home] + 1)  # one more occurrence is set aside for unseen words
+            seen = counted & (n > 0)
+            taken, theirs = np.bincount(home, share * seen, len(names)), np.bincount(home, p[one] * seen, len(names))
+            with np.errstate(divide="ignore"):
+                weight = np.where(spread, 0.0, np.log10((1 - taken) / (1 - theirs)))
+                new = np.where(n > 0, np.log10(share), weight[home] + value[one])
+            value[use], p[use] = new[which], share[which]  # only shares of seen n-grams are used again
+            # Unseen n-grams of spread contexts wait for the backoff weight; the partition's share of it goes along.
+            wait = np.zeros(len(word), bool)
+            wait[use] = (spread[home] & (n == 0))[which]
+            wait = np.flatnonzero(wait[gram])
+            waits.append(np.stack([row[wait], context[gram[wait]].view(np.int64)]))
+            shares.append(pa.table({"context": names[spread].view(np.int64), "taken": taken[spread], "theirs": theirs[spread]}))
         sums = {
-            "score": (np.bincount(row, value[pair], base[-1]), "<f8"), "base_score": (np.bincount(row, np.log10(p)[pair], base[-1]), "<f8"),
-            "n_tokens": (np.bincount(row, minlength=base[-1]), "<u4"), "n_known": (np.bincount(row, (own > 0)[pair], base[-1]), "<u4"),
+            "score": (np.bincount(row, value[gram], base[-1]), "<f8"), "base_score": (np.bincount(row, plain[gram], base[-1]), "<f8"),
+            "n_tokens": (np.bincount(row, minlength=base[-1]), "<u4"), "n_known": (np.bincount(row, (own > 0)[gram], base[-1]), "<u4"),
         }
-        # Unseen pairs of spread contexts wait for the backoff weight; the partition's share of it goes along.
-        wait = spread[context[pair]] & (count[pair] == 0)
-        key, n = np.unique(np.stack([row[wait], context[pair][wait]]), axis=1, return_counts=True)
+        key, n = np.unique(np.concatenate(waits, axis=1), axis=1, return_counts=True)
         cut = np.searchsorted(key[0], base)
-        sums |= {"wait_n": (n, "<u4"), "wait_context": (names[key[1]], "<u8"), "wait_row": (key[0] - np.repeat(base[:-1], np.diff(cut)), "<u4")}
+        sums |= {"wait_n": (n, "<u4"), "wait_context": (key[1].view(np.uint64), "<u8"), "wait_row": (key[0] - np.repeat(base[:-1], np.diff(cut)), "<u4")}
         out = pa.table({
-            "block": pairs.column("block"), "used": pairs.column("used"), "docs": ids,
+            "block": grams.column("block"), "used": grams.column("used"), "docs": ids,
             **{c: pa.array([_packed(x[lo:hi], kind) for at in [cut if c.startswith("wait") else base] for lo, hi in zip(at[:-1], at[1:], strict=True)], pa.binary()) for c, (x, kind) in sums.items()},
             "context": pa.nulls(len(ids), pa.int64()), "taken": pa.nulls(len(ids), pa.float64()), "theirs": pa.nulls(len(ids), pa.float64()),
         })
-        shares = pa.table({"context": names[spread].view(np.int64), "taken": taken[spread], "theirs": theirs[spread]})
-        return pa.concat_tables([out, shares], promote_options="default").select(SENT)
+        return pa.concat_tables([out, *shares], promote_options="default").select(SENT)
 
     return score
 
 
-def katz_scores(docs: DataFrame, learnt: str) -> DataFrame:
+def katz_scores(docs: DataFrame, learnt: str, order: int = 3) -> DataFrame:
     """``docs(doc_id, text, ...)`` -> log10 probability of each document, learning from rows where the SQL condition ``learnt`` holds.
 
+    A word's probability depends on the ``order`` - 1 words before it (``order``
+    is 2 or more), or on fewer and the start of the text.
     Returns doc_id, n_tokens (words and one end for each text), n_known (tokens
     seen in training), train_tokens, base_score (of single words) and score.
     Null and empty texts are just their end. Rows that share a doc_id, null
     included, are one document of several texts and returned once. doc_id is
     an integer. With nothing to learn from, all scores are those of unknown words.
     """
+    if order < 2:
+        raise ValueError("order must be 2 or more")
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(F.expr(learnt), F.lit(False)).alias("learnt"))
     size = docs.select(F.sum(F.octet_length("text")).alias("n")).head().n or 0
-    parts = 1 + size // (6 * PARTITION)
-    counts = write_and_read(word_counts(texts, parts), new_output_dir(spark, "word-counts"))
+    parts = 1 + size * order // (12 * PARTITION)
+    counts = write_and_read(gram_counts(texts, [1], np.zeros(0, np.uint64), parts), new_output_dir(spark, "word-counts"))
     sums = counts.agg(F.sum("tokens").alias("n"), F.sum("distinct").alias("v")).head()
     tokens, distinct = sums.n or 0, sums.v or 0
 
@@ -303,13 +388,23 @@ def katz_scores(docs: DataFrame, learnt: str) -> DataFrame:
                 keep = n >= FREQUENT * tokens
                 yield pa.RecordBatch.from_arrays([pa.array(words[keep].view(np.int64)), pa.array(n[keep])], ["word", "n"])
 
-    found = counts.select("often", "often_n").mapInArrow(often, "word long, n long").collect() if parts > 1 else []
-    found = sorted((np.int64(r.word).view(np.uint64), r.n) for r in found)
-    frequent, frequent_n = np.array([w for w, _ in found], np.uint64), np.array([n for _, n in found], float)
-
-    pairs = _sent_pairs(texts, frequent, parts)
-    known = _asked(texts, counts, frequent, parts)
-    sent = pairs.groupBy("target").cogroup(known.groupBy("target")).applyInArrow(_scored(frequent, frequent_n, tokens, distinct), SENT_SCHEMA)
+    def often_in(table: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        found = table.select("often", "often_n").mapInArrow(often, "word long, n long").collect() if parts > 1 else []
+        return np.array([r.word for r in found], np.int64).view(np.uint64), np.array([r.n for r in found], float)
+
+    frequent, frequent_n = often_in(counts)
+    longer = write_and_read(gram_counts(texts, list(range(2, order + 1)), np.sort(frequent), parts), new_output_dir(spark, "gram-counts"))
+    repeats = {r[0]: np.array(r[1:], float) for r in longer.groupBy("length").agg(*(F.sum(F.col("repeats")[k]) for k in range(RELIABLE + 3))).collect()}
+    factors = [discounts(repeats.get(k, np.zeros(RELIABLE + 3))) for k in range(2, order + 1)]
+    contexts, contexts_n = often_in(longer.where(F.col("length") < order))
+    frequent, frequent_n = np.concatenate([frequent, contexts]), np.concatenate([frequent_n, contexts_n])
+    by = np.argsort(frequent)
+    frequent, frequent_n = frequent[by], frequent_n[by]
+
+    grams = _sent_grams(texts, order, frequent, parts)
+    asked = _asked(texts, order, counts.unionByName(longer), frequent, parts)
+    scored = _scored(order, factors, frequent, frequent_n, tokens, distinct)
+    sent = grams.groupBy("target").cogroup(asked.groupBy("target")).applyInArrow(scored, SENT_SCHEMA)
     sums = stored(sent.groupBy("block", "context").applyInArrow(_added, SUM_SCHEMA))
     weights = {r.context: float(np.log10((1 - r.taken) / (1 - r.theirs))) for r in sums.where("taken IS NOT NULL").groupBy("context").agg(F.sum("taken").alias("taken"), F.sum("theirs").alias("theirs")).collect()}
     own = F.col("context").isNull()

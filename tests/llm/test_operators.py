@@ -7,6 +7,7 @@ import io
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -268,3 +269,46 @@ def test_backoff_probabilities_sum_to_one(spark, monkeypatch, partition):
     plain_end = np.log10(20.1 / (n + 0.1 * (v + 1)))
     assert 10 ** (got[1000 + len(known)].score - plain_end) + 10 ** got[1000 + len(known) + 1].score < 1
     assert all(r.score < 0 for r in got.values())
+
+
+def katz_by_hand(train, texts, order):
+    """Scores by the recursive definition, with counts in dictionaries."""
+    grams = [Counter() for _ in range(order + 1)]
+
+    def steps(text):
+        w = ["", *words_of(text), ""]
+        return [(w[i], [tuple(w[max(0, i - k) : i]) for k in range(1, min(order - 1, i) + 1)]) for i in range(1, len(w))]
+
+    for text in train:
+        for w, contexts in steps(text):
+            grams[1][w] += 1
+            for c in contexts:
+                grams[len(c) + 1][c, w] += 1
+    n, v = sum(grams[1].values()), len(grams[1])
+    factors = {k: katz.discounts(np.bincount([min(c, 7) for c in grams[k].values()], minlength=8).astype(float)) for k in range(2, order + 1)}
+    after = {}
+    for k in range(2, order + 1):
+        for (c, w), m in grams[k].items():
+            after.setdefault(c, {})[w] = m
+
+    def p(w, context):
+        if not context:
+            return (grams[1][w] + 0.1) / (n + 0.1 * (v + 1))
+        seen, factor = after.get(context, {}), factors[len(context) + 1]
+        share = {x: factor[min(m, 6)] * m / (sum(seen.values()) + 1) for x, m in (seen.items() if w not in seen else [(w, seen[w])])}
+        return share[w] if w in seen else (1 - sum(share.values())) / (1 - sum(p(x, context[1:]) for x in seen)) * p(w, context[1:])
+
+    return [sum(np.log10(p(w, contexts[-1])) for w, contexts in steps(t)) for t in texts]
+
+
+@pytest.mark.parametrize("order", [2, 3, 4])
+@pytest.mark.parametrize("partition, frequent", [(3_000_000, 1 / 500), (60, 1 / 500), (60, 1 / 40)])
+def test_backoff_matches_the_recursive_definition(spark, monkeypatch, order, partition, frequent):
+    monkeypatch.setattr(katz, "PARTITION", partition)
+    monkeypatch.setattr(katz, "FREQUENT", frequent)
+    r = random.Random(5)
+    some = lambda n: " ".join(WORDS[min(int(r.expovariate(0.4)), 39)] for _ in range(n))
+    train, test = [some(r.randrange(30)) for _ in range(60)], [*(some(12) for _ in range(20)), "", "unheard", "unheard " + WORDS[0]]
+    rows = [*enumerate(train), *enumerate(test, 1000)]
+    got = {x.doc_id: x.score for x in katz.katz_scores(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id < 1000", order).collect()}
+    assert [got[i] for i, _ in rows] == pytest.approx(katz_by_hand(train, train + test, order))

@@ -84,9 +84,14 @@ def _codebook(x: np.ndarray, k: int, seed: int, rounds: int = 12) -> np.ndarray:
     return centres
 
 
+def codewords(vectors: int) -> int:
+    """Codewords in each half of a grid for so many vectors."""
+    return int(np.clip(round((vectors / CELL) ** 0.5), 1, CODEWORDS))
+
+
 def fit_grid(sample: np.ndarray, vectors: int, cosine: float, recall: float) -> ProductGrid:
     """A grid for ``vectors`` unit vectors, fitted on some of them."""
-    k = int(np.clip(round((vectors / CELL) ** 0.5), 1, CODEWORDS))
+    k = codewords(vectors)
     half = sample.shape[1] // 2
     # A partner is at most sqrt(2 - 2 cosine) away; across a cell's border it has the share of one direction.
     spread = (2 - 2 * cosine) ** 0.5 / sample.shape[1] ** 0.5
@@ -145,43 +150,47 @@ def _compare(cosine: float):
 def linked_vectors(vectors: DataFrame, cosine: float = 0.98, recall: float = 0.9999) -> DataFrame:
     """``vectors(vec_id, embedding, label, ...)`` -> ``(vec_id, n_links, component_id)``, a row for each row.
 
-    Vectors with equal labels are linked at a cosine of at least ``cosine``.
+    Vectors with equal labels and of equal length are linked at a cosine of at
+    least ``cosine``; each length has a grid of its own.
     ``n_links`` counts other rows linked directly, ``component_id`` is the
     smallest vec_id reachable. Rows whose vec_id, label or embedding is null,
-    whose embedding is empty, zero, holds null or non-finite components, or is
-    of another length than most, link with nothing. Other columns are ignored.
+    or whose embedding is empty, zero or holds null or non-finite components,
+    link with nothing. Other columns are ignored.
     """
     spark = vectors.sparkSession
     rows = vectors.select("vec_id", "embedding", "label")
     sound = F.col("vec_id").isNotNull() & F.col("label").isNotNull() & F.col("embedding").isNotNull()
     sound &= F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0)
     good = rows.where(sound)
-    lengths = good.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").head()
-    nothing = rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    if lengths is None:
-        return nothing
-    good = good.where(F.size("embedding") == lengths.n)
-    classes = stored(good.groupBy("label", "embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
-    n = classes.count()
-    sample = np.array([r.embedding for r in classes.orderBy(F.xxhash64("id")).select("embedding").limit(SAMPLE).collect()], np.float64)
-    sample /= np.abs(sample).max(1, keepdims=True)
-    sample /= np.sqrt((sample**2).sum(1, keepdims=True))
-    grid = spark.sparkContext.broadcast(fit_grid(sample, n, cosine, recall))
+    classes = stored(good.groupBy("label", "embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")).withColumn("length", F.size("embedding")))
+    fitted = {}
+    for length, n in classes.groupBy("length").count().collect():
+        if codewords(n) > 1:  # fewer vectors share one cell
+            own = classes.where(F.col("length") == length)
+            sample = np.array([r.embedding for r in own.orderBy(F.xxhash64("id")).select("embedding").limit(SAMPLE).collect()], np.float64)
+            sample /= np.abs(sample).max(1, keepdims=True)
+            sample /= np.sqrt((sample**2).sum(1, keepdims=True))
+            fitted[length] = fit_grid(sample, n, cosine, recall)
+    grids = spark.sparkContext.broadcast(fitted)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                home, visits = grid.value.cells(_matrix(batch.column("embedding")))
+            lengths = np.asarray(batch.column("length"))
+            for length in np.unique(lengths):
+                rows = batch.take(pa.array(np.flatnonzero(lengths == length)))
+                home, visits = np.zeros(rows.num_rows, np.int64), [[0]] * rows.num_rows
+                if length in grids.value:
+                    home, visits = grids.value[length].cells(_matrix(rows.column("embedding")))
                 more = [pa.array(home, pa.int64()), pa.array(visits, pa.list_(pa.int64()))]
-                yield pa.RecordBatch.from_arrays([*batch.columns, *more], [*batch.schema.names, "home", "visits"])
+                yield pa.RecordBatch.from_arrays([*rows.columns, *more], [*rows.schema.names, "home", "visits"])
 
     kinds = ", ".join(f"{c} {t}" for c, t in classes.dtypes)
     placed = stored(classes.mapInArrow(place, f"{kinds}, home long, visits array<long>"))
     queries = placed.withColumn("cell", F.explode("visits")).withColumn("query", F.lit(True))
     held = placed.withColumn("cell", F.col("home")).withColumn("query", F.lit(False))
-    key = ["label", "cell"]
+    key = ["label", "length", "cell"]
     sizes = (
-        placed.select("label", F.explode("visits").alias("cell"), "home").groupBy(*key)
+        placed.select("label", "length", F.explode("visits").alias("cell"), "home").groupBy(*key)
         .agg(F.ceil(F.count("*") / BLOCK).alias("across"), F.ceil(F.greatest(F.lit(1), F.count_if(F.col("cell") == F.col("home"))) / BLOCK).alias("down"))
     )
 
@@ -199,5 +208,5 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.98, recall: float = 0.9
     result = classes.join(links, "id", "left").join(components, "id", "left")
     result = result.select("label", "embedding", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("found"), F.coalesce("component", "id").alias("component"))
     known = good.join(result, ["label", "embedding"]).select("vec_id", F.col("found").alias("n_links"), F.col("component").alias("component_id"))
-    rest = rows.where(~F.coalesce(sound & (F.size("embedding") == lengths.n), F.lit(False)))
+    rest = rows.where(~F.coalesce(sound, F.lit(False)))
     return known.unionByName(rest.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id")))

@@ -82,6 +82,21 @@ def test_linked_vectors_match_all_pairs(spark):
     assert got == {i: (sum(i in p for p in links), root[i]) for i, _, _ in rows}
 
 
+@pytest.mark.parametrize("cell", [256, 8])
+def test_vectors_of_every_length_are_linked(spark, monkeypatch, cell):
+    monkeypatch.setattr(vector_links, "CELL", cell)
+    r = np.random.default_rng(2)
+    rows = []
+    for size, n in ((16, 90), (24, 60), (3, 2)):
+        centres = r.standard_normal((n // 2, size))
+        rows += [(len(rows) + k, (centres[k % (n // 2)] + 0.01 * r.standard_normal(size)).tolist(), 0) for k in range(n)]
+    got = {x.vec_id: (x.n_links, x.component_id) for x in vector_links.linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    unit = [np.array(v) / np.linalg.norm(v) for _, v, _ in rows]
+    links = [(a, b) for a in range(len(rows)) for b in range(a + 1, len(rows)) if len(unit[a]) == len(unit[b]) and unit[a] @ unit[b] >= 0.98]
+    root = roots(range(len(rows)), links)
+    assert got == {i: (sum(i in p for p in links), root[i]) for i in range(len(rows))}
+
+
 def test_cutting_patterns_cover_demand():
     r = np.random.default_rng(1)
     demand = r.integers(0, 200, 64)

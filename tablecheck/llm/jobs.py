@@ -9,17 +9,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecheck.llm.decontamination import benchmark_leaks
+from tablecheck.llm.centroids import centroid_clusters
 from tablecheck.llm.katz import katz_scores
+from tablecheck.llm.merkle import folded, inclusion_proofs, merkle_manifest, proof_digest, row_digest
 from tablecheck.llm.ngram_join import near_duplicates
 from tablecheck.llm.packing import pack_documents
 from tablecheck.llm.pseudonyms import pseudonymise_documents
 from tablecheck.llm.quality import ROWS as QUALITY_ROWS
 from tablecheck.llm.quality import quality_scores, train_quality
+from tablecheck.llm.quality_rules import COUNTS, judged_texts, train_rules
+from tablecheck.llm.quality_rules import ROWS as RULE_ROWS
 from tablecheck.llm.toxicity import ROWS as TOXICITY_ROWS
 from tablecheck.llm.toxicity import ToxicityModel, toxicity_scores, train_toxicity
 from tablecheck.llm.url_rules import UrlRule, judge_urls
 from tablecheck.llm.vector_links import linked_vectors
 from tablecheck.llm.warc import archive_pages, read_archives
+from tablecheck.sources.storage import stored
 from tablecheck.sources.tables import load_table
 
 URL_RULES = [
@@ -119,3 +124,34 @@ def document_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     learnt = "pmod(crc32(cast(doc_id as string)), 10) != 0"
     scores = katz_scores(load_table(spark, folder, "documents"), learnt)
     return scores.select("doc_id", F.coalesce(~F.expr(learnt), F.lit(True)).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Proof that each document is part of the corpus, and whether it still holds for a changed copy.
+
+    Every fifth document (by the checksum of its doc_id) is changed: its A-Z
+    are lower-cased. ``folded_root`` follows from the changed or original leaf
+    and the original siblings; ``verified`` says if it is the corpus's root.
+    """
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    changed = F.when(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0, row_digest([*fields, lower]))
+    docs = load_table(spark, folder, "documents")
+    leaves = stored(docs.select("doc_id", "source", row_digest([*fields, F.col("text")]).alias("leaf"), changed.alias("changed")))
+    proofs = inclusion_proofs(merkle_manifest(leaves, "source", ["doc_id"], "leaf"))
+    return proofs.select(
+        "row.doc_id", "row.leaf", "subroot", "root", proof_digest(F.col("siblings")).alias("proof_sha256"),
+        folded(F.coalesce("row.changed", "row.leaf"), F.col("siblings")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every vector of 64 components after five rounds: vec_id, cluster, distance, inertias and centroid digest."""
+    return centroid_clusters(load_table(spark, folder, "embeddings"), "vec_id", "embedding").withColumnRenamed("id", "vec_id")
+
+
+def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Statistics of every document, and whether it is kept: doc_id, counts, base_failed, kept, quality."""
+    docs = load_table(spark, folder, "documents")
+    trees = train_rules(labelled_sample(spark, folder, docs, "quality", F.lit(False), RULE_ROWS))
+    return judged_texts(docs.select("doc_id", "text"), trees).select("doc_id", *COUNTS, "base_failed", "kept", "quality")

@@ -54,49 +54,25 @@ def parse_integers(df: DataFrame, column: str, parsed: str = "parsed", status: s
     return df.withColumn(parsed, value).withColumn(status, st)
 
 
-def _binary_parts(x: Column) -> tuple[Column, Column]:
-    """(e, m) with |x| = m * 2**e and 1 <= m < 2, for finite non-zero x."""
-    ax = F.abs(x)
-    e0 = F.floor(F.log2(ax))
-    m0 = ax / F.pow(F.lit(2.0), e0)
-    e = F.when(m0 >= 2.0, e0 + 1).when(m0 < 1.0, e0 - 1).otherwise(e0)
-    return e.cast("bigint"), ax / F.pow(F.lit(2.0), e.cast("double"))
-
-
 def product_by(df: DataFrame, column: str, keys: Sequence[str] = (), name: str = "product", count_name: str = "n_values") -> DataFrame:
-    """Product of the present values per group (1 for none), as one partial aggregate.
+    """Exact product of the present values per group (1 for none), rounded once to a double.
 
-    Each value is split into sign, binary exponent and mantissa. Exponents add
-    as integers and mantissa logarithms as decimal(38,18), both exact and so
-    independent of row order, and no intermediate product can overflow or
-    underflow. The result is 2 ** (sum) with the sign of the negative count:
-    +/-inf beyond the double range, a signed 0 below it, 0 for any zero value.
+    Beyond the double range it is +/-inf, below it 0 with the product's sign;
+    any zero value makes it 0. Each input partition multiplies its own values
+    of a group first, so a group's last step has one short text per partition,
+    however many rows it has. The result does not depend on row order.
     """
-    c = qcol(column)
-    present = ~missing(df, column)
-    finite = present & (F.abs(c) != float("inf")) & (c != 0)
-    e, m = _binary_parts(c)
-    agg = df.groupBy(*[qcol(k) for k in keys]).agg(
-        F.count_if(present).alias(count_name),
-        F.count_if(present & (c == 0)).alias("__zeros"),
-        F.count_if(present & (F.abs(c) == float("inf"))).alias("__infs"),
-        F.count_if(present & (c < 0)).alias("__negs"),
-        F.coalesce(F.sum(F.when(finite, e)), F.lit(0)).alias("__exp"),
-        F.coalesce(F.sum(F.when(finite, F.log2(m).cast("decimal(38,18)"))), F.lit(0).cast("decimal(38,18)")).alias("__lm"),
-    )
-    sign = F.when(F.pmod(F.col("__negs"), F.lit(2)) == 1, F.lit(-1.0)).otherwise(F.lit(1.0))
-    total = F.col("__exp").cast("decimal(38,18)") + F.col("__lm")
-    whole = F.floor(total)
-    frac = (total - whole).cast("double")
-    # 2**total = 2**whole * 2**frac, scaled in two steps so neither factor overflows early.
-    w = whole.cast("double")
-    half = F.floor(w / 2.0)
-    magnitude = F.pow(F.lit(2.0), frac) * F.pow(F.lit(2.0), half) * F.pow(F.lit(2.0), w - half)
-    value = (
-        F.when(F.col("__zeros") > 0, F.lit(0.0) * sign)
-        .when(F.col("__infs") > 0, sign * float("inf"))
-        .when(whole > 1100, sign * float("inf"))
-        .when(whole < -1200, sign * 0.0)
-        .otherwise(sign * magnitude)
+    from tablecheck.functions.products import partial_product, whole_product
+
+    value = F.when(~missing(df, column), qcol(column).cast("double")).alias("__value")
+    v, keys = F.col("__value"), [qcol(k) for k in keys]
+    inner = (v != 0) & (F.abs(v) != float("inf"))
+    flags = {count_name: v.isNotNull(), "__negative": v < 0, "__zero": v == 0, "__endless": F.abs(v) == float("inf")}
+    parts = df.select(*keys, value, F.spark_partition_id().alias("__part")).groupBy(*keys, "__part").agg(
+        *[F.count_if(f).alias(n) for n, f in flags.items()], F.collect_list(F.when(inner, F.abs(v))).alias("__values")
     )
-    return agg.select(*[qcol(k) for k in keys], F.col(count_name), value.alias(name))
+    parts = parts.withColumn("__values", partial_product("__values"))
+    out = parts.groupBy(*keys).agg(*[F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias(n) for n in flags], F.collect_list("__values").alias("__values"))
+    size = F.when(F.col("__endless") > 0, F.lit(float("inf"))).otherwise(whole_product("__values"))
+    signed = F.when(F.col("__negative") % 2 == 1, -size).otherwise(size)
+    return out.select(*keys, F.col(count_name), F.when(F.col("__zero") > 0, F.lit(0.0)).otherwise(signed).alias(name))

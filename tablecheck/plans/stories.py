@@ -11,7 +11,6 @@ and returns a lazy DataFrame.
 
 from __future__ import annotations
 
-import hashlib
 import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -446,15 +445,16 @@ def merge_story_edits(spark: SparkSession, folder: str, table_root: str | None =
     """Add a batch of story edits to a table of batches; return the current version of each story over all of them.
 
     The latest edit wins in whatever order batches arrive. ``n_versions`` adds
-    up over batches. A batch with the same ``batch_id`` (by default one for
-    each folder) replaces the earlier one.
+    up over batches. A batch with the same ``batch_id`` replaces the earlier
+    one; by default the id follows from the files read, so a rerun on the same
+    files changes nothing and new files in the same folder are a new batch.
     """
-    from tablecheck.sources.batches import write_batch
+    from tablecheck.sources.batches import files_id, write_batch
     from tablecheck.sources.storage import new_output_dir
 
     root = table_root or new_output_dir(spark, "story_edits")
-    batch = current_story_versions(stories(spark, folder))
-    merged = write_batch(batch, root, batch_id or hashlib.sha256(folder.encode()).hexdigest())
+    rows = stories(spark, folder)
+    merged = write_batch(current_story_versions(rows), root, batch_id or files_id(rows))
     newest = F.max(F.struct("edited_at", "line_no", "Phase", "Type", "Est_Hours")).alias("v")
     return merged.groupBy(*STORY_KEY).agg(newest, F.sum("n_versions").alias("n_versions")).select(
         *STORY_KEY, "v.line_no", "v.edited_at", "v.Phase", "v.Type", "v.Est_Hours", "n_versions"
@@ -688,13 +688,14 @@ def publish_audit_report(spark: SparkSession, folder: str, run_id: str = "manual
 
     The audit table is partitioned by ``run_id``; a run replaces only its own
     partition, atomically at commit, so reruns and restarts leave exactly one
-    copy of the run and earlier runs untouched.
+    copy of the run and earlier runs untouched. Without ``audit_root`` the table
+    lies in the folder that all sessions share.
     """
     from tablecheck.sources.audit import publish
-    from tablecheck.sources.storage import checkpoint_root
+    from tablecheck.sources.storage import lasting_root
 
     started = datetime.datetime.now(datetime.timezone.utc)
-    root = audit_root or f"{checkpoint_root(spark)}/tablecheck/audit"
+    root = audit_root or f"{lasting_root(spark)}/audit"
     return publish(spark, validate_plans(spark, folder), root, run_id, started)
 
 

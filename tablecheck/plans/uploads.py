@@ -13,6 +13,8 @@ or ``ok`` (header-only files included).
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -149,6 +151,23 @@ def _infer(p: _Parsed) -> DataFrame:
     return j.select("file_id", "position", "column_name", t.alias("inferred_type"), F.col("n_missing").cast("bigint"))
 
 
+def typed_records(p: _Parsed, types: DataFrame) -> DataFrame:
+    """Records with their ``header`` and ``typed``: each field in one spelling for its column's type in ``types``.
+
+    So 3 equals 3.0 in a column of decimals, and 007 equals 7 in one of integers.
+    """
+    ordered = F.array_sort(F.collect_list(F.struct("position", "inferred_type")))
+    per_file = types.groupBy("file_id").agg(F.transform(ordered, lambda t: t["inferred_type"]).alias("types"))
+
+    def spelled(v, position):
+        t = F.get("types", position)
+        decimal = (v.try_cast("double") + F.lit(0.0)).cast("string")  # -0.0 becomes 0.0
+        return F.when(t == "double", decimal).when(t == "bigint", v.try_cast("bigint").cast("string")).when(t == "boolean", F.lower(v)).otherwise(v)
+
+    records = p.records.join(p.headers.select("file_id", "header"), "file_id").join(per_file, "file_id")
+    return records.withColumn("typed", F.transform("values", spelled)).drop("types")
+
+
 def infer_file_types(spark: SparkSession, folder: str) -> DataFrame:
     """Per ok file and header position: integer (bigint), float (double), boolean or text (string)."""
     return _infer(_Parsed(spark, folder))
@@ -217,41 +236,48 @@ def story_shaped(p: _Parsed) -> DataFrame:
     return j.select("file_id", "plan_id", F.col("record_no").alias("line_no"), "n_fields", "n_header", *cols)
 
 
+_LOAD_TABLES = {
+    "stories": "file_id long, plan_id long, line_no long, " + ", ".join(f"{c} {'double' if c == 'Est_Hours' else 'string'}" for c in PLAN_COLUMNS),
+    "quarantine": "file_id long, record_no long, reason string",
+    "files": "file_id long, status string",
+}
+
+
+def read_loads(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """``stories``, ``quarantine`` or ``files`` of the loads under ``root``: for each file, the rows of its newest load."""
+    table = lambda n: spark.read.schema(f"{_LOAD_TABLES[n]}, load long").parquet(f"{root}/{n}")
+    newest = table("files").groupBy("file_id").agg(F.max("load").alias("load"))
+    return table(name).join(newest, ["file_id", "load"], "left_semi").drop("load")
+
+
 def load_plan_files(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
-    """Load ok files into story-shaped rows; write loaded, quarantined and unreadable tables.
+    """Load ok files into story-shaped rows; returns the loaded rows of all files under ``out_root``.
 
-    Loaded rows and quarantined records are partitioned by file_id and written
-    with dynamic partition overwrite, so reloading a file replaces its rows.
+    Each load adds a partition to three tables: ``stories``, ``quarantine``
+    (records left out, with the reason) and ``files`` (every file's status,
+    written last, so that a stopped load doesn't count). :func:`read_loads`
+    takes each file's newest load, so a reloaded file replaces its earlier rows
+    even if nothing in it can be read any more.
     """
     from tablecheck.sources.storage import new_output_dir
 
     p = _Parsed(spark, folder)
-    rows = story_shaped(p)
     hours = F.col("Est_Hours")
-    hours_ok = hours.isNull() | hours.rlike(DECIMAL_PATTERN)
-    width_ok = F.col("n_fields") == F.col("n_header")
-    reason = F.when(~width_ok, F.when(F.col("n_fields") < F.col("n_header"), F.lit("short")).otherwise(F.lit("long"))).when(
-        ~hours_ok, F.lit("bad_hours")
-    )
-    tagged = rows.withColumn("__reason", reason)
-    loaded = tagged.where(F.col("__reason").isNull()).select(
-        "file_id", "plan_id", "line_no", *[hours.cast("double").alias(c) if c == "Est_Hours" else F.col(c) for c in PLAN_COLUMNS]
+    reason = (
+        F.when(F.col("n_fields") < F.col("n_header"), F.lit("short"))
+        .when(F.col("n_fields") > F.col("n_header"), F.lit("long"))
+        .when(hours.isNotNull() & ~hours.rlike(DECIMAL_PATTERN), F.lit("bad_hours"))
     )
-    root = out_root or new_output_dir(spark, "plan_file_loads")
-    _write_by_file(loaded, f"{root}/stories")
-    _write_by_file(
-        tagged.where(F.col("__reason").isNotNull()).select("file_id", F.col("line_no").alias("record_no"), F.col("__reason").alias("reason")),
-        f"{root}/quarantine",
-    )
-    _write_by_file(p.status.where(F.col("status") != "ok").select("file_id", "status"), f"{root}/unreadable")
-    out = spark.read.parquet(f"{root}/stories")
-    return out.select("file_id", "plan_id", "line_no", "Story_ID", "Phase", "Type", "Est_Hours", "Resources")
-
-
-def _write_by_file(df: DataFrame, path: str) -> None:
-    df.withColumn("load_file", F.col("file_id")).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("load_file").parquet(path)
+    tagged = story_shaped(p).withColumn("reason", reason)
+    tables = {
+        "stories": tagged.where("reason IS NULL").withColumn("Est_Hours", hours.cast("double")).select("file_id", "plan_id", "line_no", *PLAN_COLUMNS),
+        "quarantine": tagged.where("reason IS NOT NULL").select("file_id", F.col("line_no").alias("record_no"), "reason"),
+        "files": p.status.select("file_id", "status"),
+    }
+    root, load = out_root or new_output_dir(spark, "plan_file_loads"), time.time_ns()
+    for name, rows in tables.items():
+        rows.withColumn("load", F.lit(load)).write.mode("append").partitionBy("load").parquet(f"{root}/{name}")
+    return read_loads(spark, root, "stories").select("file_id", "plan_id", "line_no", "Story_ID", "Phase", "Type", "Est_Hours", "Resources")
 
 
 def latest_upload_per_path(spark: SparkSession, folder: str) -> DataFrame:
@@ -281,7 +307,8 @@ def validate_plan_files(spark: SparkSession, folder: str, file_id: int | None =
 
     Per file: plan columns are the header's spec columns; the schema step uses
     the inferred types; the nulls step counts every header column; rows are
-    compared on every header column; keys compare within the file. With
+    compared on every header column, each field as its column's type; keys compare
+    within the file. With
     ``file_id``, only that upload is read and validated.
     """
     spec = plain_spec(spark, folder)
@@ -302,7 +329,8 @@ def validate_plan_files(spark: SparkSession, folder: str, file_id: int | None =
 
 def _file_verdicts(spark: SparkSession, folder: str, p: _Parsed, spec: TableSpec) -> DataFrame:
     spec_names = [c.name for c in spec.columns]
-    recs = p.records.join(p.headers.select("file_id", "header"), "file_id")
+    inferred = _infer(p)
+    recs = typed_records(p, inferred)
     v = F.col("values")
 
     def col(name):
@@ -327,7 +355,7 @@ def _file_verdicts(spark: SparkSession, folder: str, p: _Parsed, spec: TableSpec
     )
 
     # Duplicate rows over every header column.
-    groups = recs.groupBy("file_id", "values").agg(F.count(F.lit(1)).alias("n"))
+    groups = recs.groupBy("file_id", "typed").agg(F.count(F.lit(1)).alias("n"))
     dups = groups.groupBy("file_id").agg(
         F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("n_involved"),
         F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("n_surplus"),
@@ -336,12 +364,12 @@ def _file_verdicts(spark: SparkSession, folder: str, p: _Parsed, spec: TableSpec
     # Repeated keys within the file.
     key = list(spec.key)
     if key:
-        kexpr = F.array(*[col(k) for k in key])
+        kexpr = F.array(*[_by_name(F.col("header"), F.col("typed"), k) for k in key])
         per_key = recs.groupBy("file_id", kexpr.alias("k")).agg(F.count(F.lit(1)).alias("n"))
         keys = per_key.groupBy("file_id").agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("key_rows"))
     # Schema issues: absent spec columns plus present ones of another inferred type.
     first = _first_positions(p)
-    types = _infer(p).select("file_id", "position", "inferred_type")
+    types = inferred.select("file_id", "position", "inferred_type")
     spec_df = _spec_columns(spark, folder)
     present = first.join(spec_df, F.col("column_name") == F.col("spec_name")).join(types, ["file_id", "position"])
     e, a = F.col("expected_type"), F.col("inferred_type")

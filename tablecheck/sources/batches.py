@@ -15,6 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def files_id(table: DataFrame) -> str:
+    """An id of the files that ``table`` is read from: the same for the same files, new when one is added or written again."""
+    fields = [F.col(f"_metadata.{c}") for c in ("file_path", "file_size", "file_modification_time")]
+    files = table.select(*fields).groupBy("file_path").agg(F.max(F.struct("file_size", "file_modification_time")).alias("state"))
+    total = lambda seed: F.sum(F.xxhash64(F.lit(seed), "file_path", "state").cast("decimal(38,0)"))
+    n, one, two = files.agg(F.count("*"), total(1), total(2)).first()
+    return f"{n}-{one or 0}-{two or 0}"
+
+
 def write_batch(rows: DataFrame, root: str, batch_id: str) -> DataFrame:
     """Add ``rows`` to the table at ``root`` and return the rows of all batches, with their ``batch_id``."""
     named = rows.withColumn("batch_id", F.lit(batch_id)).withColumn("attempt", F.lit(time.time_ns()))

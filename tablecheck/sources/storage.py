@@ -22,6 +22,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def lasting_root(spark: SparkSession) -> str:
+    """Folder of the tables that later sessions read and add to.
+
+    The setting ``spark.tablecheck.tables``, else the folder that the session
+    was given for checkpoints, which stays the same from session to session.
+    """
+    named = spark.conf.get("spark.tablecheck.tables", None) or spark.conf.get("spark.checkpoint.dir", None)
+    if not named:
+        # Spark puts each session's checkpoints into a new folder below the given one.
+        named = checkpoint_root(spark).rsplit("/", 1)[0]
+    return f"{named.rstrip('/')}/tablecheck"
+
+
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of one job, under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/tablecheck/{name}-{uuid.uuid4().hex}"

@@ -239,7 +239,7 @@ def test_product_by_plan_matches_fractions(spark, sf001):
             want = float(exact)
         except OverflowError:
             want = float("inf") if exact > 0 else float("-inf")
-        assert r.product == pytest.approx(want, rel=1e-9)
+        assert r.product == want
 
 
 def test_streams_over_many_batches(spark, sf0001, scratch):

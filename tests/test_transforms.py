@@ -1,6 +1,9 @@
 """The column transforms on ties, missing values, NaN, signs, empty texts and characters outside the basic plane."""
 
-import pytest
+import math
+import random
+from fractions import Fraction
+
 from pyspark.sql import functions as F
 
 from tablecheck.operators.transforms import (
@@ -64,20 +67,38 @@ def test_parse_integers(spark):
     assert got == [(12, "ok"), (7, "ok"), (1000, "ok"), (None, "invalid"), (None, "invalid"), (None, "overflow"), (None, "missing")]
 
 
+def exact_product(values):
+    exact = math.prod(map(Fraction, values))
+    try:
+        return float(exact)
+    except OverflowError:
+        return math.inf if exact > 0 else -math.inf
+
+
 def test_product(spark):
     df = spark.createDataFrame([(1, v) for v in [-2.5, 8.0, 0.125, 3.0]] + [(2, None)], "g int, v double")
-    got = {r.g: (r.n_values, r.product) for r in product_by(df, "v", ["g"]).collect()}
-    assert got[1][0] == 4 and got[1][1] == pytest.approx(-7.5, rel=1e-12)
-    assert got[2] == (0, 1.0)
+    assert {r.g: (r.n_values, r.product) for r in product_by(df, "v", ["g"]).collect()} == {1: (4, -7.5), 2: (0, 1.0)}
+    assert [tuple(r) for r in product_by(df, "v").collect()] == [(4, -7.5)]
+    assert [tuple(r) for r in product_by(df.limit(0), "v").collect()] == [(0, 1.0)]
+
+
+def test_product_is_rounded_once(spark):
+    """Groups of many factors, results half way between two doubles, and results at both ends of the range."""
+    rng = random.Random(5)
+    groups = [[rng.uniform(0.5, 100) for _ in range(n)] for n in (2, 3, 40, 900)]
+    groups += [[rng.choice([0.1, 3.0, 7.5, -0.3]) for _ in range(n)] for n in (5, 300)]
+    # 54-bit products of odd numbers lie half way between two doubles.
+    groups += [[3.0, 3.0], [5.0], [3.0, 5.0, 600479950316065.0], [2.0**52 + 1, 3.0], [2.0**53 - 1, 2.0**53 - 1], [3.0, 4503599627370497.0, 2.0**-60]]
+    groups += [[1e200, 1e200, 1e-300], [1e300, 1e300], [-1e300, 1e300], [1e-160, 3.3e-160], [7e-170, 3e-155], [5e-324, 0.5], [5e-324, 0.75], [5e-324] * 3, [1.7976931348623157e308, 1.0000000000000002]]
+    rows = [(g, v) for g, values in enumerate(groups) for v in values]
+    rng.shuffle(rows)
+    df = spark.createDataFrame(rows, "g int, v double").repartition(7)
+    got = {r.g: r.product for r in product_by(df, "v", ["g"]).collect()}
+    assert got == {g: exact_product(values) for g, values in enumerate(groups)}
 
 
-def test_product_extremes(spark):
-    df = spark.createDataFrame(
-        [(1, 1e200), (1, 1e200), (1, 1e-300), (2, 1e300), (2, 1e300), (3, -2.0), (3, 0.0), (4, -1e-300), (4, 1e-300)],
-        "g int, v double",
-    )
-    got = {r.g: r.product for r in product_by(df, "v", ["g"]).collect()}
-    assert got[1] == pytest.approx(1e100, rel=1e-9)
-    assert got[2] == float("inf")
-    assert got[3] == 0.0
-    assert got[4] == 0.0
+def test_product_of_zero_and_endless_values(spark):
+    inf = float("inf")
+    df = spark.createDataFrame([(1, -2.0), (1, 0.0), (2, -1e-300), (2, 1e-300), (3, inf), (3, -1.0), (4, inf), (4, 0.0), (5, float("nan"))], "g int, v double")
+    got = {r.g: (r.n_values, str(r.product)) for r in product_by(df, "v", ["g"]).collect()}
+    assert got == {1: (2, "0.0"), 2: (2, "-0.0"), 3: (2, "-inf"), 4: (2, "0.0"), 5: (0, "1.0")}

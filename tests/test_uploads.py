@@ -112,13 +112,44 @@ def test_reload_replaces_a_files_rows(spark, folder, tmp_path):
     root = str(tmp_path / "loads")
     first = uploads.load_plan_files(spark, folder, root).count()
     again = uploads.load_plan_files(spark, folder, root).count()
-    assert first == again == spark.read.parquet(root + "/stories").count()
-    q = spark.read.parquet(root + "/quarantine").collect()
+    assert first == again == uploads.read_loads(spark, root, "stories").count() > 0
+    q = uploads.read_loads(spark, root, "quarantine").collect()
     assert {(r.file_id, r.record_no, r.reason) for r in q} == {(7, 1, "short")}
-    bad = {r.file_id: r.status for r in spark.read.parquet(root + "/unreadable").collect()}
+    bad = {r.file_id: r.status for r in uploads.read_loads(spark, root, "files").where("status != 'ok'").collect()}
     assert bad == {2: "missing", 3: "empty", 4: "empty", 6: "malformed"}
 
 
+def uploaded(spark, folder, contents):
+    """A folder with these made-up uploads, file ids from 1, and the specs of ``folder``."""
+    ts = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    df = spark.createDataFrame([(i, 10, f"{i}.csv", "u", ts, c) for i, c in enumerate(contents, 1)], "file_id bigint, plan_id bigint, path string, owner string, uploaded_at timestamp, content string")
+    out = f"{folder}-{abs(hash(tuple(contents)))}"
+    write_parquet_tables(spark, out, {"plan_files": df} | {t: spark.read.parquet(f"{folder}/{t}.parquet") for t in ("spec_columns", "spec_rules")})
+    return out
+
+
+def test_file_that_turns_unreadable_loses_its_rows(spark, folder, tmp_path):
+    root = str(tmp_path / "loads")
+    good, other = HEADER + "\n" + GOOD + "\n" + GOOD, HEADER + "\n" + GOOD
+    rows = lambda contents: sorted((r.file_id, r.line_no) for r in uploads.load_plan_files(spark, uploaded(spark, folder, contents), root).collect())
+    assert rows([good, other]) == [(1, 0), (1, 1), (2, 0)]
+    assert rows([other + ",extra"]) == [(2, 0)]
+    assert rows([other]) == [(1, 0), (2, 0)]
+    assert uploads.load_plan_files(spark, uploaded(spark, folder, [None])).count() == 0
+
+
+def test_rows_compare_by_type(spark, folder):
+    line = "Sprint 1,A,Foundation,{},n,Study,d,t,{},r,c"
+    hours = uploaded(spark, folder, [HEADER + "\n" + "\n".join(line.format(*x) for x in rows) for rows in (
+        [("S1", "3"), ("S1", "3.0"), ("S2", "2.5")],  # equal as numbers
+        [("S1", "3"), ("S1", "3.0"), ("S2", "four")],  # the column is text, where they differ
+        [("1", "2.5"), ("01", "2.5"), ("2", "1.5")],  # equal keys in a column of integers
+    )])
+    issues = {(r.file_id, r.check_name): r.issue_count for r in uploads.validate_plan_files(spark, hours).collect()}
+    assert [issues[i, "duplicate_rows"] for i in (1, 2, 3)] == [2, 0, 2]
+    assert [issues[i, "duplicate_keys"] for i in (1, 2, 3)] == [2, 2, 2]
+
+
 def test_splitter_matches_python_csv(spark):
     import csv
     import io

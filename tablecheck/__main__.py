@@ -1,14 +1,16 @@
 """Command line: validate uploaded plan files, a CSV file, or publish a run's per-plan verdicts.
 
     python -m tablecheck validate-files FOLDER [--file-id N] [--out PATH]
+    python -m tablecheck report-files FOLDER [--file-id N] [--out PATH]
     python -m tablecheck validate-csv FILE.csv FOLDER [--out PATH]
     python -m tablecheck publish-audit FOLDER RUN_ID [--audit PATH]
 
 FOLDER holds the tables as ``<name>.parquet``. Verdicts are printed; with
 ``--out`` they are also written as Parquet. ``validate-csv`` also prints the
-points taken off and every failing row with its reasons. ``validate-files`` goes on past
-files that cannot be read and exits with status 1 only when no file could be
-read; ``validate-csv`` exits 1 when the file is missing or empty.
+points taken off and every failing row with its reasons. ``report-files`` prints
+every issue found in the uploaded files instead of their verdicts. Both commands
+on uploaded files go on past those that cannot be read and exit with status 1 only
+when no file could be read; ``validate-csv`` exits 1 when the file is missing or empty.
 """
 
 from __future__ import annotations
@@ -37,6 +39,17 @@ def validate_files(spark: SparkSession, folder: str, file_id: int | None, out: s
     return 0 if readable > 0 else 1
 
 
+def report_files(spark: SparkSession, folder: str, file_id: int | None, out: str | None) -> int:
+    from tablecheck.plans.uploads import ParsedFiles, plan_file_report
+
+    report = plan_file_report(spark, folder, file_id)
+    if out:
+        report.write.mode("errorifexists").parquet(out)
+        report = spark.read.parquet(out)
+    _show(report.orderBy("file_id", "step", "record_no", "item"))
+    return 1 if ParsedFiles(spark, folder, file_id).headers.isEmpty() else 0
+
+
 def validate_csv(spark: SparkSession, path: str, folder: str, out: str | None = None) -> int:
     from tablecheck.plans.quality import QualityReport, row_reasons
     from tablecheck.plans.stories import plain_spec
@@ -70,10 +83,11 @@ def publish_audit(spark: SparkSession, folder: str, run_id: str, audit: str | No
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="tablecheck")
     sub = parser.add_subparsers(dest="cmd", required=True)
-    a = sub.add_parser("validate-files")
-    a.add_argument("folder")
-    a.add_argument("--file-id", type=int)
-    a.add_argument("--out")
+    for name in ("validate-files", "report-files"):
+        a = sub.add_parser(name)
+        a.add_argument("folder")
+        a.add_argument("--file-id", type=int)
+        a.add_argument("--out")
     b = sub.add_parser("validate-csv")
     b.add_argument("path")
     b.add_argument("folder")
@@ -86,6 +100,8 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"tablecheck-{args.cmd}").getOrCreate()
     if args.cmd == "validate-files":
         return validate_files(spark, args.folder, args.file_id, args.out)
+    if args.cmd == "report-files":
+        return report_files(spark, args.folder, args.file_id, args.out)
     if args.cmd == "validate-csv":
         return validate_csv(spark, args.path, args.folder, args.out)
     return publish_audit(spark, args.folder, args.run_id, args.audit)

@@ -383,3 +383,12 @@ ORACLE.update(
         "rating_distribution": RATING_DISTRIBUTION,
     }
 )
+
+BROKEN_REFERENCES = " UNION ALL ".join(
+    f"SELECT '{t}' source, 'plans' target, plan_id, NULL Story_ID, count(*) n_rows FROM {t} WHERE plan_id NOT IN (SELECT plan_id FROM plans) GROUP BY plan_id"
+    for t in ("stories", "plan_files", "returned_files", "progress_notes")
+) + """
+UNION ALL SELECT 'progress_notes', 'stories', plan_id, Story_ID, count(*) FROM progress_notes n
+WHERE Story_ID IS NOT NULL AND NOT EXISTS (SELECT 1 FROM stories s WHERE s.plan_id = n.plan_id AND s.Story_ID = n.Story_ID) GROUP BY plan_id, Story_ID
+"""
+ORACLE["broken_references"] = BROKEN_REFERENCES

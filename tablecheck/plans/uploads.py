@@ -14,6 +14,7 @@ or ``ok`` (header-only files included).
 from __future__ import annotations
 
 import time
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from pyspark.sql import types as T
 
 from tablecheck.plans import scoring
 from tablecheck.plans.stories import PLAIN_SPEC, PLAN_COLUMNS, plain_spec
-from tablecheck.sources.csv_text import padded_values, parse_documents
+from tablecheck.sources.csv_text import MISSING_TOKENS, padded_values, parse_documents
 from tablecheck.sources.tables import load_table
 from tablecheck.spec import DECIMAL_PATTERN, TableSpec, broken
 
@@ -99,13 +100,13 @@ def malformed_records(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-class _Parsed:
+class ParsedFiles:
     """Parse once, share the pieces: status, headers, records of ok files."""
 
-    def __init__(self, spark: SparkSession, folder: str, file_id: int | None = None):
+    def __init__(self, spark: SparkSession, folder: str, file_id: int | None = None, table: str = "plan_files"):
         from tablecheck.sources.storage import reusable
 
-        files = plan_files(spark, folder)
+        files = load_table(spark, folder, table)
         if file_id is not None:
             files = files.where(F.col("file_id") == file_id)
         # Parse once and let every branch read the materialised records.
@@ -123,7 +124,7 @@ def _header_positions(headers: DataFrame) -> DataFrame:
     )
 
 
-def _infer(p: _Parsed) -> DataFrame:
+def _infer(p: ParsedFiles) -> DataFrame:
     cells = p.records.select("file_id", F.posexplode("values").alias("position", "v"), "n_header").where(
         F.col("position") < F.col("n_header")
     )
@@ -151,7 +152,7 @@ def _infer(p: _Parsed) -> DataFrame:
     return j.select("file_id", "position", "column_name", t.alias("inferred_type"), F.col("n_missing").cast("bigint"))
 
 
-def typed_records(p: _Parsed, types: DataFrame) -> DataFrame:
+def typed_records(p: ParsedFiles, types: DataFrame) -> DataFrame:
     """Records with their ``header`` and ``typed``: each field in one spelling for its column's type in ``types``.
 
     So 3 equals 3.0 in a column of decimals, and 007 equals 7 in one of integers.
@@ -170,7 +171,7 @@ def typed_records(p: _Parsed, types: DataFrame) -> DataFrame:
 
 def infer_file_types(spark: SparkSession, folder: str) -> DataFrame:
     """Per ok file and header position: integer (bigint), float (double), boolean or text (string)."""
-    return _infer(_Parsed(spark, folder))
+    return _infer(ParsedFiles(spark, folder))
 
 
 def _spec_columns(spark: SparkSession, folder: str, spec_id: int = PLAIN_SPEC) -> DataFrame:
@@ -183,22 +184,27 @@ def _spec_columns(spark: SparkSession, folder: str, spec_id: int = PLAIN_SPEC) -
     )
 
 
-def _first_positions(p: _Parsed) -> DataFrame:
+def _first_positions(p: ParsedFiles) -> DataFrame:
     """Header names with the position of their first occurrence."""
     return _header_positions(p.headers).groupBy("file_id", "column_name").agg(F.min("position").alias("position"))
 
 
 def missing_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Per ok file, spec-1 columns its header lacks (exact, case-sensitive)."""
-    p = _Parsed(spark, folder)
+    p = ParsedFiles(spark, folder)
     wanted = p.headers.select("file_id").crossJoin(_spec_columns(spark, folder).select("spec_name"))
     have = _first_positions(p).select("file_id", F.col("column_name").alias("spec_name"))
     return wanted.join(have, ["file_id", "spec_name"], "left_anti").select("file_id", F.col("spec_name").alias("column_name"))
 
 
+def _fits(expected, actual):
+    """Whether an inferred type is the expected one or of its family."""
+    return (expected == actual) | ((expected == "numeric") & actual.isin("bigint", "double")) | ((expected == "fractional") & (actual == "double"))
+
+
 def check_types(spark: SparkSession, folder: str) -> DataFrame:
     """Per ok file and present spec-1 column: expected type, inferred type, ok."""
-    p = _Parsed(spark, folder)
+    p = ParsedFiles(spark, folder)
     spec = _spec_columns(spark, folder)
     types = _infer(p)
     first = _first_positions(p)
@@ -206,13 +212,13 @@ def check_types(spark: SparkSession, folder: str) -> DataFrame:
         types.select("file_id", "position", "inferred_type"), ["file_id", "position"]
     )
     e, a = F.col("expected_type"), F.col("inferred_type")
-    ok = (e == a) | ((e == "numeric") & a.isin("bigint", "double")) | ((e == "fractional") & (a == "double"))
+    ok = _fits(e, a)
     return j.select("file_id", "column_name", e.alias("expected"), a.alias("actual"), ok.alias("ok"))
 
 
 def zip_header_with_spec(spark: SparkSession, folder: str) -> DataFrame:
     """Header names paired position by position with spec 1's column order, up to the shorter side."""
-    p = _Parsed(spark, folder)
+    p = ParsedFiles(spark, folder)
     spec = _spec_columns(spark, folder)
     pos = _header_positions(p.headers)
     return pos.join(spec, F.col("position") == F.col("spec_position")).select(
@@ -229,7 +235,7 @@ def _by_name(header, values, name: str):
     return F.when(idx > 0, F.element_at(values, idx.cast("int")))
 
 
-def story_shaped(p: _Parsed) -> DataFrame:
+def story_shaped(p: ParsedFiles) -> DataFrame:
     """Records of ok files with the plan columns taken by header name (first occurrence; NULL when absent)."""
     j = p.records.join(p.headers.select("file_id", "header", "plan_id"), "file_id")
     cols = [_by_name(F.col("header"), F.col("values"), c).alias(c) for c in PLAN_COLUMNS]
@@ -261,7 +267,7 @@ def load_plan_files(spark: SparkSession, folder: str, out_root: str | None = Non
     """
     from tablecheck.sources.storage import new_output_dir
 
-    p = _Parsed(spark, folder)
+    p = ParsedFiles(spark, folder)
     hours = F.col("Est_Hours")
     reason = (
         F.when(F.col("n_fields") < F.col("n_header"), F.lit("short"))
@@ -312,7 +318,7 @@ def validate_plan_files(spark: SparkSession, folder: str, file_id: int | None =
     ``file_id``, only that upload is read and validated.
     """
     spec = plain_spec(spark, folder)
-    p = _Parsed(spark, folder, file_id)
+    p = ParsedFiles(spark, folder, file_id)
     verdicts = _file_verdicts(spark, folder, p, spec)
     bad = p.status.where(F.col("status") != "ok").select(
         "file_id",
@@ -327,7 +333,7 @@ def validate_plan_files(spark: SparkSession, folder: str, file_id: int | None =
     return verdicts.unionByName(bad)
 
 
-def _file_verdicts(spark: SparkSession, folder: str, p: _Parsed, spec: TableSpec) -> DataFrame:
+def _file_verdicts(spark: SparkSession, folder: str, p: ParsedFiles, spec: TableSpec) -> DataFrame:
     spec_names = [c.name for c in spec.columns]
     inferred = _infer(p)
     recs = typed_records(p, inferred)
@@ -373,7 +379,7 @@ def _file_verdicts(spark: SparkSession, folder: str, p: _Parsed, spec: TableSpec
     spec_df = _spec_columns(spark, folder)
     present = first.join(spec_df, F.col("column_name") == F.col("spec_name")).join(types, ["file_id", "position"])
     e, a = F.col("expected_type"), F.col("inferred_type")
-    ok = (e == a) | ((e == "numeric") & a.isin("bigint", "double")) | ((e == "fractional") & (a == "double"))
+    ok = _fits(e, a)
     schema = present.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("n_present"), F.count_if(~ok).alias("n_mistyped")
     )
@@ -450,3 +456,109 @@ def _file_verdicts(spark: SparkSession, folder: str, p: _Parsed, spec: TableSpec
 def _has(name: str):
     return F.array_contains(F.col("header"), F.lit(name))
 
+
+# ---------------------------------------------------------------------------
+# Everything found in uploaded files
+
+
+def plan_file_report(spark: SparkSession, folder: str, file_id: int | None = None) -> DataFrame:
+    """Every issue behind the verdicts of :func:`validate_plan_files`, a row each: file_id, step, record_no, item, value, n, points.
+
+    Step 0: a file that can't be read (item: its status). 1: an absent or
+    mistyped column (value: the inferred type). 2: a column with missing values
+    (n). 3: a record equal to another. 4: a record whose key occurs again (item:
+    the key, n: its occurrences). 5: a record that breaks a rule (item: the
+    rule, value: the field). 6: points taken off (item: the category); missing
+    cells and copies count over every column of the file.
+    """
+    from tablecheck.sources.storage import reusable
+
+    spec = plain_spec(spark, folder)
+    p = ParsedFiles(spark, folder, file_id)
+    inferred = reusable(_infer(p))
+    records = reusable(typed_records(p, inferred))
+
+    def issues(rows: DataFrame, step: int, **fields) -> DataFrame:
+        types = {"record_no": "bigint", "item": "string", "value": "string", "n": "bigint", "points": "double"}
+        return rows.select("file_id", F.lit(step).alias("step"), *[fields.get(k, F.lit(None)).cast(t).alias(k) for k, t in types.items()])
+
+    # 1, 2: columns
+    spec_columns = _spec_columns(spark, folder)
+    first = _first_positions(p).join(inferred.select("file_id", "position", "inferred_type"), ["file_id", "position"])
+    wanted = p.headers.select("file_id").crossJoin(spec_columns)
+    actual = wanted.join(first, (wanted.file_id == first.file_id) & (F.col("spec_name") == F.col("column_name")), "left").select(wanted.file_id, "spec_name", "expected_type", "inferred_type")
+    columns = actual.where(~F.coalesce(_fits(F.col("expected_type"), F.col("inferred_type")), F.lit(False)))
+
+    # 3, 4: copies. A file is a bounded group, and so are the copies within it.
+    key = [_by_name(F.col("header"), F.col("typed"), k) for k in spec.key]
+    named = F.concat(*[c for k in spec.key for c in (F.lit(", "), _by_name(F.col("header"), F.col("values"), k))][1:]) if key else F.lit(None)
+    numbers = F.collect_list("record_no").alias("numbers")
+    copies = records.groupBy("file_id", "typed").agg(numbers).where(F.size("numbers") > 1)
+    again = records.where(F.forall(F.lit(list(spec.key)).cast("array<string>"), lambda k: F.array_contains("header", k)) & F.lit(bool(key)))
+    again = again.groupBy("file_id", F.array(*key).alias("key")).agg(F.collect_list(F.struct("record_no", named.cast("string").alias("item"))).alias("rows")).where(F.size("rows") > 1)
+    again = again.select("file_id", F.size("rows").alias("occurrences"), F.inline("rows"))
+
+    # 5: rules
+    found = []
+    breaks = {}
+    for r in spec.value_rules():
+        field = _by_name(F.col("header"), F.col("values"), r.column)
+        breaks[r.rule_id] = broken(r, field, T.StringType()) & _has(r.column)
+        found.append(F.when(breaks[r.rule_id], F.struct(F.lit(r.name).alias("item"), field.alias("field"))))
+    rules = records.select("file_id", "record_no", F.inline(F.array_compact(F.array(*found)))) if found else None
+
+    # 6: points
+    per_file = records.groupBy("file_id", "header").agg(F.count("*").alias("n_rows"), *[F.count_if(b).alias(f"b{i}") for i, b in breaks.items()])
+    missing = inferred.groupBy("file_id").agg(F.sum("n_missing").alias("n_missing"))
+    surplus = copies.groupBy("file_id").agg(F.sum(F.size("numbers") - 1).alias("n_surplus"))
+    per_file = per_file.join(missing, "file_id").join(surplus, "file_id", "left").fillna(0, ["n_surplus"])
+    n, taken = F.col("n_rows"), []
+    for r in (r for r in spec.ordered_rules if r.penalized):
+        bad, total = {"nulls": (F.col("n_missing"), n * F.size("header")), "duplicates": (F.col("n_surplus"), n)}.get(r.kind) or (F.col(f"b{r.rule_id}"), n)
+        taken.append(F.struct(F.lit(r.name).alias("item"), scoring.points(r, scoring.percent(bad, total)).alias("taken")))
+    points = per_file.select("file_id", F.inline(F.array(*taken))).where("taken > 0") if taken else None
+
+    parts = [
+        issues(p.status.where("status != 'ok'"), 0, item=F.col("status")),
+        issues(columns, 1, item=F.col("spec_name"), value=F.col("inferred_type")),
+        issues(inferred.where("n_missing > 0"), 2, item=F.col("column_name"), n=F.col("n_missing")),
+        issues(copies.select("file_id", F.explode("numbers").alias("no")), 3, record_no=F.col("no")),
+        issues(again, 4, record_no=F.col("record_no"), item=F.col("item"), n=F.col("occurrences")),
+        rules is not None and issues(rules, 5, record_no=F.col("record_no"), item=F.col("item"), value=F.col("field")),
+        points is not None and issues(points, 6, item=F.col("item"), points=F.col("taken")),
+    ]
+    return reduce(DataFrame.unionByName, [x for x in parts if x])
+
+
+# ---------------------------------------------------------------------------
+# Files that came back
+
+
+def upload_vs_loaded_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of returned plan files that differ from the loaded line of the same plan and position.
+
+    The loaded line is the latest edit. Only columns that the file's header
+    names are compared; missing-value texts count as missing on both sides, and
+    hours compare as numbers. ``change`` is ``new`` where no line is loaded.
+    """
+    p = ParsedFiles(spark, folder, table="returned_files")
+    records = p.records.join(p.headers.select("file_id", "plan_id", "header"), "file_id").withColumnRenamed("record_no", "line_no")
+    lines = ["plan_id", "line_no"]
+    st = load_table(spark, folder, "stories").join(records.select(*lines).distinct(), lines, "left_semi")
+    order = [x for c in PLAN_COLUMNS for x in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))]
+    newest = st.groupBy(*lines).agg(F.min(F.struct(F.col("edited_at").isNull().alias("never"), (-F.unix_micros("edited_at")).alias("age"), *order)).alias("loaded"))
+    tokens = list(MISSING_TOKENS)
+
+    def differs(c: str):
+        ours, theirs = F.col("loaded")[c], _by_name(F.col("header"), F.col("values"), c)
+        if c == "Est_Hours":
+            ours, number = F.nanvl(ours, F.lit(None).cast("double")), F.when(theirs.rlike(DECIMAL_PATTERN), theirs.try_cast("double"))
+            same = F.when(theirs.isNull(), ours.isNull()).otherwise(F.coalesce(number == ours, F.lit(False)))
+        else:
+            same = theirs.eqNullSafe(F.when(~ours.isin(tokens), ours))
+        return F.when(_has(c) & ~same, F.lit(c))
+
+    new = F.col("loaded").isNull()
+    changed = F.when(new, F.array().cast("array<string>")).otherwise(F.array_compact(F.array(*[differs(c) for c in PLAN_COLUMNS])))
+    compared = records.join(newest, lines, "left").select("file_id", *lines, F.when(new, "new").otherwise("changed").alias("change"), changed.alias("changed_columns"))
+    return compared.where("change = 'new' OR size(changed_columns) > 0")

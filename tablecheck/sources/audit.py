@@ -21,19 +21,23 @@ def publish(spark: SparkSession, report: DataFrame, root: str, run_id: str, run_
     stamped = report.select(
         F.lit(run_id).alias("run_id"), F.lit(ts).cast("timestamp").alias("run_ts"), *report.columns
     )
-    (
-        stamped.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_id")
-        .parquet(root)
-    )
+    write_runs(stamped, root)
     return read_run(spark, root, run_id)
 
 
-def read_run(spark: SparkSession, root: str, run_id: str) -> DataFrame:
+def write_runs(report: DataFrame, root: str) -> None:
+    """Write ``report(run_id, ...)``; each run replaces its own earlier rows and no others."""
+    report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(root)
+
+
+def read_runs(spark: SparkSession, root: str) -> DataFrame:
+    """All runs, ``run_id`` first."""
     found = spark.read.option("basePath", root).parquet(root).schema
     # Run ids are text: left to Spark, "007" would be read as 7 and "2026-01-05" as a date.
     schema = T.StructType([T.StructField("run_id", T.StringType()) if f.name == "run_id" else f for f in found])
     df = spark.read.schema(schema).option("basePath", root).parquet(root)
-    cols = ["run_id", "run_ts"] + [c for c in df.columns if c not in ("run_id", "run_ts")]
-    return df.where(F.col("run_id") == run_id).select(*cols)
+    return df.select("run_id", *[c for c in df.columns if c != "run_id"])
+
+
+def read_run(spark: SparkSession, root: str, run_id: str) -> DataFrame:
+    return read_runs(spark, root).where(F.col("run_id") == run_id)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tablecheck.plans import notes, shared, stories, story_sql, uploads
+from tablecheck.plans import notes, references, shared, stories, story_sql, uploads
 from tests.helpers import bag, duck_rows
 
 JOBS = {
@@ -49,6 +49,7 @@ JOBS = {
     "worst_plans": stories.worst_plans,
     "owner_quality_summary": stories.owner_quality_summary,
     "rating_distribution": stories.rating_distribution,
+    "broken_references": references.broken_references,
 }
 
 

@@ -91,12 +91,21 @@ def _needed(n: int, percent: int) -> int:
     return -(-percent * n // 100)
 
 
-def text_sets(texts: DataFrame, rarity, size: int, percent: int, whole: bool) -> DataFrame:
-    """``texts(doc_id, text)`` -> size, digest and prefix (or all) of each text's shingle set."""
+def _slot(column: str):
+    return F.pmod(F.xxhash64(column), F.lit(SLOTS)).cast("int")
+
+
+def text_sets(texts: DataFrame, rarity, size: int, percent: int, whole: bool, wanted=None) -> DataFrame:
+    """``texts(doc_id, text)`` -> size, digest and prefix (or all) of each text's shingle set.
+
+    With ``wanted``, only texts whose doc_id falls into one of its places are read.
+    """
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = rarity.value
         for batch in batches:
+            if wanted is not None:
+                batch = batch.filter(pa.array(wanted.value[np.asarray(batch.column(2))]))
             ids, text = batch.column(0), batch.column(1)
             data = text_bytes(text)[1]
             for lo, hi in row_blocks(data):
@@ -113,23 +122,16 @@ def text_sets(texts: DataFrame, rarity, size: int, percent: int, whole: bool) ->
                 )
 
     kind = dict(texts.dtypes)["doc_id"]
-    return texts.select("doc_id", "text").mapInArrow(build, f"doc_id {kind}, n long, d1 long, d2 long, items array<long>")
+    columns = ["doc_id", "text"] if wanted is None else ["doc_id", "text", _slot("doc_id")]
+    return texts.select(*columns).mapInArrow(build, f"doc_id {kind}, n long, d1 long, d2 long, items array<long>")
 
 
 def _whole_sets(texts: DataFrame, ids: DataFrame, sizes: DataFrame, rarity, size: int, percent: int) -> DataFrame:
     """``(doc_id, items)`` for ``ids(doc_id)``. A table of fixed size lets most other texts pass unread and unshuffled."""
-    slot = lambda c: F.pmod(F.xxhash64(c), F.lit(SLOTS)).cast("int")
     table = np.zeros(SLOTS, bool)
-    table[ids.select(slot("doc_id").alias("slot")).distinct().toArrow().column(0).to_numpy()] = True
+    table[ids.select(_slot("doc_id").alias("slot")).distinct().toArrow().column(0).to_numpy()] = True
     wanted = texts.sparkSession.sparkContext.broadcast(table)
-
-    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(wanted.value[np.asarray(batch.column(2).fill_null(0))])).select([0, 1])
-
-    kind = dict(texts.dtypes)["doc_id"]
-    found = texts.select("doc_id", "text", slot("doc_id").alias("slot")).mapInArrow(likely, f"doc_id {kind}, text string")
-    sets = text_sets(found, rarity, size, percent, whole=True)
+    sets = text_sets(texts, rarity, size, percent, whole=True, wanted=wanted)
     return stored(sets.join(ids.join(sizes.select(F.col("id").alias("doc_id"), "n"), "doc_id"), ["doc_id", "n"], "left_semi").select("doc_id", "items"))
 
 

@@ -31,8 +31,8 @@ from tablecheck.sources.storage import stored
 #: Counters in the table of shingle counts; they are sent in BLOCKS pieces.
 COUNTERS = 1 << 20
 BLOCKS = 16
-#: Places in the table that tells which texts are compared.
-SLOTS = 1 << 18
+#: Bits in the table that tells which texts are compared (8 MB), and in each row of it.
+SLOTS, ROW = 1 << 26, 1 << 15
 #: Rounds of comparing with a leader before the remaining pairs are compared.
 LEADER_ROUNDS = 2
 
@@ -105,7 +105,8 @@ def text_sets(texts: DataFrame, rarity, size: int, percent: int, whole: bool, wa
         table = rarity.value
         for batch in batches:
             if wanted is not None:
-                batch = batch.filter(pa.array(wanted.value[np.asarray(batch.column(2))]))
+                slot = np.asarray(batch.column(2))
+                batch = batch.filter(pa.array((wanted.value[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)))
             ids, text = batch.column(0), batch.column(1)
             data = text_bytes(text)[1]
             for lo, hi in row_blocks(data):
@@ -128,8 +129,12 @@ def text_sets(texts: DataFrame, rarity, size: int, percent: int, whole: bool, wa
 
 def _whole_sets(texts: DataFrame, ids: DataFrame, sizes: DataFrame, rarity, size: int, percent: int) -> DataFrame:
     """``(doc_id, items)`` for ``ids(doc_id)``. A table of fixed size lets most other texts pass unread and unshuffled."""
-    table = np.zeros(SLOTS, bool)
-    table[ids.select(_slot("doc_id").alias("slot")).distinct().toArrow().column(0).to_numpy()] = True
+    slots = ids.select(_slot("doc_id").alias("slot"))
+    rows = slots.groupBy(F.expr(f"slot div {ROW}").cast("int").alias("row")).agg(F.bitmap_construct_agg((F.col("slot") % ROW).cast("long")).alias("bits"))
+    table = np.zeros((SLOTS // ROW, ROW // 8), np.uint8)
+    for r in rows.collect():
+        table[r.row] = np.frombuffer(r.bits, np.uint8)
+    table = table.ravel()
     wanted = texts.sparkSession.sparkContext.broadcast(table)
     sets = text_sets(texts, rarity, size, percent, whole=True, wanted=wanted)
     return stored(sets.join(ids.join(sizes.select(F.col("id").alias("doc_id"), "n"), "doc_id"), ["doc_id", "n"], "left_semi").select("doc_id", "items"))

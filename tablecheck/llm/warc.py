@@ -23,6 +23,8 @@ from tablecheck.sources.storage import new_output_dir
 
 #: Bytes of an archive that one task reads at least, and bytes read at once.
 RANGE, CHUNK = 32 << 20, 1 << 20
+#: Tasks that read archives, at most; with more ranges each reads several.
+TASKS = 20_000
 MAGIC = b"\x1f\x8b\x08"
 RECORD_SCHEMA = "record_id string, record_type string, uri string, refers_to string, digest string, payload_bytes long, payload binary"
 
@@ -163,7 +165,8 @@ def read_archives(spark: SparkSession, folder: str, span: int = RANGE) -> DataFr
                 if rows:
                     yield _batch(rows)
 
-    return ranges.repartition("path", "start").mapInArrow(read, RECORD_SCHEMA)
+    # The list of ranges is short, so without a number Spark would put all of them into one task.
+    return ranges.repartition(max(1, min(ranges.count(), TASKS))).mapInArrow(read, RECORD_SCHEMA)
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:

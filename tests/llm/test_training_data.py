@@ -12,6 +12,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tablecheck.llm import katz, ngram_join, packing, pseudonyms, quality, toxicity, url_rules, vector_links, warc
 from tablecheck.llm.decontamination import benchmark_leaks, without_leaks
@@ -189,6 +190,13 @@ def test_range_reader_skips_false_magic():
     assert not list(warc.records_in_range(io.BytesIO(data), len(data) - len(member) + 1, len(data)))
 
 
+def test_ranges_are_read_in_many_tasks(spark):
+    pages = [(i, "u", prose(i, 300)) for i in range(60)]
+    folder = warc.archive_pages(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    read = warc.read_archives(spark, folder, 4096)
+    assert read.count() == 60 and read.select(F.spark_partition_id()).distinct().count() > 5
+
+
 def test_pseudonyms_keep_format_and_link():
     key = b"k" * 64
     for size in (2, 10, 1000):

@@ -157,19 +157,15 @@ def rule_is_skipped(layout: MetricLayout, rule: Rule) -> bool:
     return rule.is_value_rule and rule.rule_id not in layout.bad
 
 
-def additive_counts(
+def defect_flags(
     df: DataFrame, specs: Sequence[TableSpec], data_cols: Sequence[str], group_cols: Sequence[str]
-) -> tuple[list[Column], MetricLayout]:
-    """The aggregates of :func:`defect_metrics` that add up across batches (rows, missing cells, rule breaks).
-
-    Returns the aggregate expressions and a layout naming them; duplicate
-    counts are left to the caller.
-    """
+) -> tuple[dict[str, Column], MetricLayout]:
+    """The row conditions whose counts :func:`defect_metrics` gives (missing cells, rule breaks), by name, and their layout."""
     layout = MetricLayout(list(group_cols), list(data_cols))
-    aggs: list[Column] = [F.count(F.lit(1)).alias("__n_rows")]
+    flags: dict[str, Column] = {}
     for i, c in enumerate(data_cols):
         layout.miss[c] = f"__m{i}"
-        aggs.append(F.count_if(missing(df, c)).alias(f"__m{i}"))
+        flags[f"__m{i}"] = missing(df, c)
     for rule in union_rules(specs):
         if not rule.is_value_rule:
             continue
@@ -178,5 +174,17 @@ def additive_counts(
             layout.skipped.add(rule.rule_id)
             continue
         layout.bad[rule.rule_id] = f"__b{rule.rule_id}"
-        aggs.append(F.count_if(pred).alias(f"__b{rule.rule_id}"))
-    return aggs, layout
+        flags[f"__b{rule.rule_id}"] = pred
+    return flags, layout
+
+
+def additive_counts(
+    df: DataFrame, specs: Sequence[TableSpec], data_cols: Sequence[str], group_cols: Sequence[str]
+) -> tuple[list[Column], MetricLayout]:
+    """The aggregates of :func:`defect_metrics` that add up across batches (rows, missing cells, rule breaks).
+
+    Returns the aggregate expressions and a layout naming them; duplicate
+    counts are left to the caller.
+    """
+    flags, layout = defect_flags(df, specs, data_cols, group_cols)
+    return [F.count(F.lit(1)).alias("__n_rows"), *(F.count_if(flag).alias(name) for name, flag in flags.items())], layout

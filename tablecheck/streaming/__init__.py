@@ -1,7 +1,7 @@
-"""Incremental jobs: Structured Streaming aggregates kept in Spark's state store,
-with results upserted into versioned tables by ``foreachBatch``.
+"""Incremental jobs: Structured Streaming aggregates kept in Spark's state store.
 
-Each micro-batch writes version ``batch_id + 1`` of its result tables from
-version ``batch_id``, so a batch that is replayed after a failure rewrites the
-same version with the same rows: a restart neither loses nor double-counts.
+Each micro-batch appends the new totals of the keys it touched to the job's
+result table. Readers take the newest row of each key, so a batch that is
+written again after a failure changes nothing: a restart neither loses nor
+double-counts.
 """

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from tablecheck.functions.numbers import parse_integer
 from tablecheck.sources.storage import new_output_dir
 from tablecheck.sources.tables import table_path
-from tablecheck.sources.versioned import read_latest
-from tablecheck.streaming.sink import read_table_stream, run_to_completion, upsert_batch
+from tablecheck.streaming.sink import keep_totals, read_table_stream
 
 
 def run_logged_hours(spark: SparkSession, folder: str, state_root: str | None = None) -> DataFrame:
@@ -32,15 +31,8 @@ def run_logged_hours(spark: SparkSession, folder: str, state_root: str | None =
         )
     )
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(
-            "plan_id", "Story_ID", "n_notes", "n_ok",
-            F.when(F.col("n_ok") == 0, F.lit(0).cast("bigint")).otherwise(F.col("__sum")).alias("logged_hours"),
-        )
-        upsert_batch(batch.sparkSession, f"{root}/stories", batch_id, rows, ["plan_id", "Story_ID"])
+    def hours(batch: DataFrame) -> DataFrame:
+        logged = F.when(F.col("n_ok") == 0, F.lit(0).cast("bigint")).otherwise(F.col("__sum"))
+        return batch.select("plan_id", "Story_ID", "n_notes", "n_ok", logged.alias("logged_hours"))
 
-    run_to_completion(per_story, handle, f"{root}/checkpoint")
-    out = read_latest(spark, f"{root}/stories")
-    if out is None:
-        return spark.createDataFrame([], "plan_id bigint, Story_ID string, n_notes bigint, n_ok bigint, logged_hours bigint")
-    return out
+    return keep_totals(per_story, root, ["plan_id", "Story_ID"], hours)

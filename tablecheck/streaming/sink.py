@@ -1,47 +1,49 @@
-"""Idempotent upsert sink for update-mode streaming aggregates."""
+"""Streams of running totals, kept as a table with the newest totals of each key."""
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tablecheck.sources.versioned import read_version, write_version
 
+def _append(rows: DataFrame, table: str, batch_id: int) -> None:
+    rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").partitionBy("batch_id").parquet(table)
 
-def upsert_batch(spark: SparkSession, root: str, batch_id: int, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Version ``batch_id + 1`` = version ``batch_id`` with the keys of ``rows`` replaced.
 
-    A replayed batch writes the same version again, from the same base, into
-    a fresh folder; readers take either copy, as both hold the same rows.
+def newest_rows(table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The row of the latest batch for each key (NULL equal to NULL), without ``batch_id``."""
+    rest = [c for c in table.columns if c not in (*keys, "batch_id")]
+    newest = table.groupBy(*keys).agg(F.max_by(F.struct(*rest), "batch_id").alias("newest"))
+    return newest.select(*(F.col(c) if c in keys else F.col("newest")[c].alias(c) for c in table.columns if c != "batch_id"))
+
+
+def keep_totals(totals: DataFrame, root: str, keys: Sequence[str], finish: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    """Run the stream ``totals`` over all that has arrived; returns the newest ``finish(totals)`` of each key.
+
+    ``root`` holds the stream's progress and its result table, partitioned by
+    batch; a later run with the same ``root`` goes on where this one ends.
     """
-    base = read_version(spark, root, batch_id)
-    return write_version(spark, root, batch_id + 1, base, rows, keys)
-
-
-def run_to_completion(
-    stream: DataFrame,
-    handler: Callable[[DataFrame, int], None],
-    checkpoint: str,
-    output_mode: str = "update",
-) -> None:
-    """Process everything available now (``availableNow``), then stop."""
-    q = (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(handler)
+    spark, table = totals.sparkSession, f"{root}/table"
+    none = finish(spark.createDataFrame([], totals.schema))
+    _append(none, table, 0)  # the table exists even if nothing has arrived
+    query = (
+        totals.writeStream.outputMode("update")
+        .option("checkpointLocation", f"{root}/checkpoint")
+        .foreachBatch(lambda batch, batch_id: _append(finish(batch), table, batch_id))
         .trigger(availableNow=True)
         .start()
     )
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
+    query.awaitTermination()
+    schema = T.StructType([*none.schema.fields, T.StructField("batch_id", T.LongType())])
+    return newest_rows(spark.read.schema(schema).parquet(table), keys)
 
 
 def read_table_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
     """Stream a Parquet table's files in path order; a single-file table streams from its folder by name."""
-    import posixpath
-
     schema = spark.read.parquet(path).schema
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

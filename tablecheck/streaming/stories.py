@@ -3,21 +3,15 @@
 stream_validate_plans
     A plan's score needs its row count, missing cells and rule breaks, which
     add up across batches, and its number of distinct rows, which does not.
-    Two streaming aggregates keep them in Spark's state store:
-
-    * counts: per plan, the additive counts (update mode);
-    * distinct rows: ``dropDuplicates`` over (plan, every plan column, missing
-      equal to missing) passes each distinct row once, and a per-plan count of
-      those rows gives the plan's distinct rows.
-
-    After each batch of either, the changed plans' rows are upserted into a
-    per-plan table and only those plans are rescored, with the same
-    expressions as the batch job. State lookups cost the size of the batch;
-    the rewritten tables hold one row per plan. Late rows are simply counted;
-    nothing is dropped by a watermark.
+    The stream therefore has two branches, added up per plan in one query:
+    every row with its defects, and every distinct row once, told apart by a
+    SHA-256 digest of its cells in Spark's state store. So the scores are
+    right after every batch, and state holds digests instead of long texts.
 
 stream_daily_defects
     Additive daily counts by edit day; a late row updates its own day.
+
+Late rows are simply counted; nothing is dropped by a watermark.
 """
 
 from __future__ import annotations
@@ -25,17 +19,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecheck.functions.columns import fold_nan
-from tablecheck.plans.metrics import additive_counts
+from tablecheck.functions.columns import comparable_expr
+from tablecheck.plans.metrics import defect_flags
 from tablecheck.plans.quality import QualityReport
 from tablecheck.plans.stories import PLAIN_SPEC, PLAN_COLUMNS, _defect_counts, plans, specs
 from tablecheck.sources.storage import new_output_dir
 from tablecheck.sources.tables import table_path
-from tablecheck.sources.versioned import read_latest, upsert
-from tablecheck.streaming.sink import read_table_stream, run_to_completion, upsert_batch
+from tablecheck.streaming.sink import keep_totals, read_table_stream
 
 DAY_MICROS = 86_400_000_000
-SCORE_SCHEMA = "plan_id bigint, spec_id bigint, n_rows bigint, deductions double, score double, rating string"
 
 
 def story_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,58 +40,27 @@ def run_validate_plans(spark: SparkSession, folder: str, state_root: str | None
     plan_spec = plans(spark, folder).select("plan_id", "spec_id")
 
     rows = story_stream(spark, folder)
-    aggs, layout = additive_counts(rows, all_specs, PLAN_COLUMNS, ["plan_id"])
-    counts = rows.groupBy("plan_id").agg(*aggs)
-    distinct = (
-        rows.select("plan_id", *[fold_nan(rows, c) for c in PLAN_COLUMNS])
-        .dropDuplicates()
-        .groupBy("plan_id")
-        .agg(F.count(F.lit(1)).alias("__n_distinct"))
-    )
-
-    def rescore(s: SparkSession, touched: DataFrame, batch_id: int) -> None:
-        c = read_latest(s, f"{root}/counts")
-        d = read_latest(s, f"{root}/distinct")
-        if c is None:
-            return
-        d = d if d is not None else s.createDataFrame([], "plan_id bigint, __n_distinct bigint")
-        m = (
-            c.join(touched, "plan_id", "left_semi")
-            .join(d, "plan_id", "left")
-            .withColumn("__n_surplus", F.col("__n_rows") - F.coalesce(F.col("__n_distinct"), F.col("__n_rows")))
-        )
+    flags, layout = defect_flags(rows, all_specs, PLAN_COLUMNS, ["plan_id"])
+    number = lambda condition: F.when(condition, F.lit(1)).otherwise(F.lit(0))
+    each = rows.select("plan_id", F.lit(1).alias("__n_rows"), *(number(flag).alias(c) for c, flag in flags.items()), F.lit(0).alias("__n_distinct"))
+    cells = F.struct(*(comparable_expr(F.col(c), rows.schema[c].dataType).alias(c) for c in PLAN_COLUMNS))
+    once = rows.select("plan_id", F.sha2(F.to_json(cells), 256).alias("row")).dropDuplicates()
+    once = once.select("plan_id", *(F.lit(int(c == "__n_distinct")).alias(c) for c in each.columns[1:]))
+    totals = each.unionByName(once).groupBy("plan_id").agg(*(F.sum(c).alias(c) for c in each.columns[1:]))
+
+    def scores(batch: DataFrame) -> DataFrame:
+        counts = batch.withColumn("__n_surplus", F.col("__n_rows") - F.col("__n_distinct"))
         report = QualityReport(
-            m, all_specs, PLAN_COLUMNS, group_cols=["plan_id"], group_specs=plan_spec,
-            default_spec=PLAIN_SPEC, metrics=(m, layout),
+            counts, all_specs, PLAN_COLUMNS, group_cols=["plan_id"], group_specs=plan_spec,
+            default_spec=PLAIN_SPEC, metrics=(counts, layout),
         )
-        scores = report.scores().select("plan_id", "spec_id", "n_rows", "deductions", "score", "rating")
-        upsert(s, f"{root}/scores", scores, ["plan_id"])
+        return report.scores().select("plan_id", "spec_id", "n_rows", "deductions", "score", "rating")
 
-    def on_counts(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(batch.sparkSession, f"{root}/counts", batch_id, batch, ["plan_id"])
-        rescore(batch.sparkSession, batch.select("plan_id"), batch_id)
-
-    def on_distinct(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(batch.sparkSession, f"{root}/distinct", batch_id, batch, ["plan_id"])
-        rescore(batch.sparkSession, batch.select("plan_id"), batch_id)
-
-    run_to_completion(counts, on_counts, f"{root}/checkpoint-counts")
-    run_to_completion(distinct, on_distinct, f"{root}/checkpoint-distinct")
-    out = read_latest(spark, f"{root}/scores")
-    return out if out is not None else spark.createDataFrame([], SCORE_SCHEMA)
+    return keep_totals(totals, root, ["plan_id"], scores)
 
 
 def run_daily_defects(spark: SparkSession, folder: str, state_root: str | None = None) -> DataFrame:
     root = state_root or new_output_dir(spark, "stream_daily_defects")
     rows = story_stream(spark, folder)
     day = F.date_from_unix_date(F.floor(F.unix_micros(F.col("edited_at")) / F.lit(DAY_MICROS)).cast("int"))
-    counts = _defect_counts(spark, folder, rows.withColumn("day", day), ["day"])
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(batch.sparkSession, f"{root}/days", batch_id, batch, ["day"])
-
-    run_to_completion(counts, handle, f"{root}/checkpoint")
-    out = read_latest(spark, f"{root}/days")
-    if out is None:
-        return spark.createDataFrame([], "day date, n_rows bigint, n_missing_cells bigint, n_bad_hours bigint, n_bad_phase bigint, n_bad_type bigint")
-    return out.select("day", "n_rows", "n_missing_cells", "n_bad_hours", "n_bad_phase", "n_bad_type")
+    return keep_totals(_defect_counts(spark, folder, rows.withColumn("day", day), ["day"]), root, ["day"])

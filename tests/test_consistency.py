@@ -262,8 +262,24 @@ def test_streams_over_many_batches(spark, sf0001, scratch):
     logged = {(r.plan_id, r.Story_ID): tuple(r)[2:] for r in notes.stream_logged_hours(spark, folder, scratch + "/n").collect()}
     want = {(r.plan_id, r.Story_ID): (r.n_notes, r.n_ok, r.logged_hours) for r in notes.hours_logged_per_story(spark, folder).collect()}
     assert logged == want
-    versions = os.listdir(scratch + "/s/scores")
-    assert len([v for v in versions if v.startswith("v")]) > 2
+    assert len([v for v in os.listdir(scratch + "/s/table") if v.startswith("batch_id=")]) > 2
+
+
+def test_streamed_scores_are_right_after_every_batch(spark, sf0001, scratch):
+    """Each arriving file is one batch, and the scores then equal those of a batch job over all rows so far."""
+    import os
+
+    for name in ("plans", "spec_columns", "spec_rules"):
+        spark.read.parquet(os.path.join(sf0001, f"{name}.parquet")).write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    arrived = os.path.join(scratch, "stories.parquet")
+    rows = spark.read.parquet(os.path.join(sf0001, "stories.parquet"))
+    # The last file delivers all rows again, so every row of it is a copy.
+    for n, part in enumerate([rows.where("line_no % 2 = 0"), rows.where("line_no % 2 = 1"), rows], 1):
+        part.coalesce(1).write.mode("append").parquet(arrived)
+        got = stories.stream_validate_plans(spark, scratch, scratch + "/state")
+        exact = lambda df: sorted((r.plan_id, r.spec_id, r.n_rows, round(r.deductions, 9), round(r.score, 9), r.rating) for r in df.collect())
+        assert exact(got) == exact(stories.plan_scores(spark, scratch))
+        assert len([x for x in os.listdir(scratch + "/state/table") if x.startswith("batch_id=")]) == n
 
 
 def test_later_batch_replaces_only_its_keys(spark):

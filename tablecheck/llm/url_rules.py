@@ -7,6 +7,7 @@ batch and moves all globs of all URLs with a shift, an and and an or.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,7 +21,11 @@ from tablecheck.llm.words import row_blocks, text_bytes
 
 @dataclass(frozen=True)
 class UrlRule:
-    """``allow`` or block hosts equal to or below ``host`` whose path starts with ``path``."""
+    """``allow`` or block hosts equal to or below ``host`` whose path starts with ``path``.
+
+    ``*`` stands for any run of characters, in ``host`` for one without a slash;
+    a backslash makes the next character an ordinary one.
+    """
 
     allow: bool
     host: str
@@ -30,11 +35,21 @@ class UrlRule:
     def text(self) -> str:
         return self.host + self.path
 
+    @property
+    def globs(self) -> list[str]:
+        """Globs of the automaton for the host itself and for all hosts below it."""
+
+        def part(text: str, star: str) -> str:
+            return re.sub(r"(?s)\\.|[*+\\]", lambda m: star if m[0] == "*" else m[0] if len(m[0]) == 2 else "\\" + m[0], text)
+
+        own = part(self.host, "+") + part(self.path, "*") + "*"
+        return [own, "+." + own]
+
 
 class GlobAutomaton:
     """Globs over ``host + path``: ``*`` is any run of characters, ``+`` one that stays in the host.
 
-    Only ``*`` and ``+`` are special. ``matches`` tells which globs fit each text.
+    A backslash makes the next character an ordinary one. ``matches`` tells which globs fit each text.
     """
 
     def __init__(self, globs: list[str]):
@@ -43,11 +58,15 @@ class GlobAutomaton:
             # Each glob starts with a bit that stands for "nothing read yet".
             self.first.append(len(masks))
             masks.append(set())
+            ordinary = False
             for c in glob.encode():
-                if c in b"*+":
-                    (loops if c == ord("*") else host_loops).append(len(masks) - 1)
-                else:
+                if ordinary or c not in b"*+\\":
                     masks.append({c})
+                    ordinary = False
+                elif c == ord("\\"):
+                    ordinary = True
+                else:
+                    (loops if c == ord("*") else host_loops).append(len(masks) - 1)
             self.last.append(len(masks) - 1)
         self.words = max(1, -(-len(masks) // 64))
         self.reads = np.zeros((256, self.words), np.uint64)
@@ -98,10 +117,7 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule], default_allow: bool = Tru
     URLs and URLs without a host.
     """
     rules = sorted(rules, key=lambda r: (-len(r.text), r.allow, r.text))
-    special = [r for r in rules if set("*+") & set(r.text)]
-    if special:
-        raise ValueError(f"'*' and '+' are not allowed in a rule: {special[0].text}")
-    globs = [g for r in rules for g in (f"{r.text}*", f"+.{r.text}*")]
+    globs = [g for r in rules for g in r.globs]
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = GlobAutomaton(globs)

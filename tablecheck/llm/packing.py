@@ -23,6 +23,8 @@ from tablecheck.sources.storage import stored
 
 #: Entries of the length histogram at most; lengths are rounded up to it.
 CLASSES = 128
+#: Pieces shorter than this many classes are bundled up to half a sequence, or rounding would fill much of it.
+SHORT = 8
 
 
 def _best_pattern(value: np.ndarray, room: int) -> tuple[float, np.ndarray]:
@@ -110,7 +112,10 @@ def _slots(plan: list[tuple[int, np.ndarray]], room: int) -> list[np.ndarray]:
 
 
 def pieces(docs: DataFrame, tokenizer: str, length: int, end_id: int) -> DataFrame:
-    """Each document cut into pieces of ``length`` ids and a remainder, with its size class and its rank in the task."""
+    """Each document cut into pieces of ``length`` ids and a remainder, with its size class and its rank in the task.
+
+    Short pieces form bundles, which count as one piece: their members share a class and a rank.
+    """
     unit = -(-length // CLASSES)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,14 +126,28 @@ def pieces(docs: DataFrame, tokenizer: str, length: int, end_id: int) -> DataFra
             data, offsets = text_bytes(batch.column(1))
             for lo, hi in row_blocks(offsets, 2 << 20):
                 ids, rows = encoder.encode(data[offsets[lo] : offsets[hi]], offsets[lo : hi + 1] - offsets[lo])
-                out = []
+                out, bundle = [], []
+
+                def place(members: list[tuple]) -> None:
+                    kind = -(-sum(m[2] for m in members) // unit)
+                    out.extend((*m, kind, seen[kind - 1]) for m in members)
+                    seen[kind - 1] += 1
+
                 for k in range(hi - lo):
                     own = np.append(ids[rows[k] : rows[k + 1]], end_id).astype("<u4")
                     for start in range(0, len(own), length):
                         piece = own[start : start + length]
-                        kind = -(-len(piece) // unit)
-                        out.append((lo + k, start, len(piece), zlib.crc32(piece.tobytes()), len(own), kind, seen[kind - 1]))
-                        seen[kind - 1] += 1
+                        row = (lo + k, start, len(piece), zlib.crc32(piece.tobytes()), len(own))
+                        if len(piece) >= SHORT * unit:
+                            place([row])
+                            continue
+                        if bundle and held + len(piece) > length // 2:
+                            place(bundle)
+                            bundle = []
+                        held = len(piece) + (held if bundle else 0)
+                        bundle.append(row)
+                if bundle:
+                    place(bundle)
                 row, *rest = (np.array(x, np.int64) for x in zip(*out, strict=True))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(row)), *map(pa.array, rest), pa.array(np.full(len(row), part, np.int64))],
@@ -152,7 +171,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 2048, end_id:
     spark = docs.sparkSession
     cut = stored(pieces(docs, tokenizer, length, end_id))
     room = -(-length // -(-length // CLASSES))
-    tally = cut.groupBy("kind", "part").agg(F.count("*").alias("n"))
+    tally = cut.groupBy("kind", "part").agg((F.max("nth") + 1).alias("n"))
     demand = np.zeros(room, np.int64)
     for r in tally.groupBy("kind").agg(F.sum("n").alias("n")).collect():
         demand[r.kind - 1] = r.n

@@ -95,8 +95,15 @@ def _card(m: str, key: bytes) -> str | None:
     return _refill(m, new + luhn_digit(new))
 
 
+#: Country calling codes of one or two digits; all others have three.
+SHORT_CODES = frozenset(
+    "1 7 20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 53 54 55 56 57 58 60 61 62 63 64 65 66 81 82 84 86 90 91 92 93 94 95 98".split()
+)
+
+
 def _phone(m: str, key: bytes) -> str | None:
-    d, code = _digits(m), len(_digits(re.split(r"[ (.-]", m, maxsplit=1)[0])) if m.startswith("+") else 0
+    d = _digits(m)
+    code = next((n for n in (1, 2) if d[:n] in SHORT_CODES), 3) if m.startswith("+") else 0
     if not 7 <= len(d) <= 15 or len(d) - code < 4:
         return None
     return _refill(m, d[:code] + permute_text(d[code:], key, "phone"))

@@ -7,7 +7,8 @@ fixed size, so a passage in many texts seldom makes them candidates.
 
 * Texts with equal shingle sets are collapsed into one set.
 * Sets with equal size and prefix form a group; groups are joined by prefix
-  element and filtered by size, then expanded to their sets and verified.
+  element and filtered by size and by how many elements their prefixes share,
+  then expanded to their sets and verified.
 * Large families of near copies never meet pair by pair: first every set is
   verified against one leader per shared element, and a shared element whose
   sets are already connected needs no further comparison.
@@ -35,6 +36,8 @@ BLOCKS = 16
 SLOTS, ROW = 1 << 26, 1 << 15
 #: Rounds of comparing with a leader before the remaining pairs are compared.
 LEADER_ROUNDS = 2
+#: What the join knows of a set: its size, the last element of its prefix and the prefix's length.
+ABOUT = ("n", "last", "p")
 
 
 def shingle_sets(column: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -176,12 +179,13 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     copied = full.select("doc_id", *key).join(classes.where("copies > 1"), key).select(F.col("rep").alias("src"), F.col("doc_id").alias("dst"))
     distinct = full.join(classes.select(F.col("rep").alias("doc_id"), *key), ["doc_id", *key], "left_semi").dropDuplicates(["doc_id", *key])
 
-    # Sets with equal size and prefix are one group.
-    distinct = distinct.select(F.col("doc_id").alias("id"), "n", F.xxhash64("n", "items").alias("g"), "items")
-    entries = distinct.select("id", F.posexplode("items").alias("at", "item"))
-    several = entries.select("item").groupBy("item").agg(F.count("*").alias("sets")).where("sets > 1").select("item")
+    # Only elements of two sets or more can link any. Sets with equal size and prefix are one group.
+    entries = distinct.select(F.col("doc_id").alias("id"), F.explode("items").alias("item"))
+    several = entries.groupBy("item").agg(F.count("*").alias("sets")).where("sets > 1").select("item")
     shared = stored(entries.join(several, "item"))
-    sizes = stored(distinct.drop("items").join(shared.groupBy("id").agg(F.count("*").alias("weight")), "id"))
+    about = full.select("doc_id", *key, F.xxhash64("n", "items").alias("g"), F.element_at("items", -1).alias("last"), F.size("items").alias("p"))
+    about = about.join(classes.select(F.col("rep").alias("doc_id"), *key), ["doc_id", *key], "left_semi").select(F.col("doc_id").alias("id"), "g", *ABOUT).distinct()
+    sizes = stored(about.join(shared.groupBy("id").agg(F.count("*").alias("weight")), "id"))
 
     links = copied
     if not shared.isEmpty():
@@ -195,17 +199,26 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     )
 
 
-def _reach(common, n1: str, at1: str, n2: str, at2: str, percent: int):
-    """Whether two sets can be similar that have ``common`` elements up to the places ``at1`` and ``at2`` of one they share."""
-    behind = F.least(F.col(n1) - F.col(at1), F.col(n2) - F.col(at2)) - 1
-    return (common + behind) * (100 + percent) >= percent * (F.col(n1) + F.col(n2))
+def _enough(percent: int):
+    """Whether sets 1 and 2 can be similar that have ``k`` elements in common in their prefixes.
+
+    The prefix that ends first in the common order has met all that the other set
+    could share with it, so only the elements behind it can add to ``k``.
+    """
+    behind = F.when(F.col("last1") <= F.col("last2"), F.col("n1") - F.col("p1")).otherwise(F.col("n2") - F.col("p2"))
+    return (F.col("k") + behind) * (100 + percent) >= percent * (F.col("n1") + F.col("n2"))
+
+
+def _side(rows: DataFrame, k: int) -> DataFrame:
+    """``rows`` with ``k`` behind the names of all columns but ``item``."""
+    return rows.select("item", *(F.col(c).alias(f"{c}{k}") for c in rows.columns if c != "item"))
 
 
 def _linked_sets(texts: DataFrame, shared: DataFrame, sizes: DataFrame, rarity, size: int, percent: int) -> DataFrame:
     """Links that connect all similar sets.
 
-    ``shared(item, id, at)`` has the prefix entries found in two sets or more, with their place, and
-    ``sizes(id, n, g, weight)`` each set's size, group and number of them.
+    ``shared(item, id)`` has the prefix elements found in two sets or more, and ``sizes(id, g, n, last, p, weight)``
+    each set's group, size, last prefix element, length of the prefix and number of shared elements.
     """
 
     def similar(pairs: DataFrame) -> DataFrame:
@@ -213,39 +226,31 @@ def _linked_sets(texts: DataFrame, shared: DataFrame, sizes: DataFrame, rarity,
         ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
         return stored(_verified(pairs, _whole_sets(texts, ids, sizes, rarity, size, percent), percent))
 
+    def met(one: DataFrame, two: DataFrame, apart, name: str) -> DataFrame:
+        """Pairs of ``name`` whose prefixes have enough elements in common, with the components they are in."""
+        about = [f"{c}{k}" for k in (1, 2) for c in (name, *ABOUT, "c")]
+        both = one.join(two, "item").where(apart & _close("n1", "n2", percent))
+        return both.groupBy(*about).agg(F.count("*").alias("k")).where(_enough(percent)).select(f"{name}1", f"{name}2", "c1", "c2")
+
     links = None
     rest = shared.join(sizes, "id").withColumn("c", F.col("id"))
     for turn in range(LEADER_ROUNDS):
         # The set with most shared elements leads first: the source of a family of copies shares all of its own.
         order = F.col("weight") if turn == 0 else F.xxhash64(F.lit(turn), "id")
-        leaders = (
-            rest.groupBy("item")
-            .agg(F.max(F.struct(order.alias("o"), F.col("id").alias("a"), F.col("n").alias("na"), F.col("c").alias("ca"), F.col("at").alias("ata"))).alias("l")).select("item", "l.*")
-        )
-        pairs = (
-            rest.join(leaders, "item").where((F.col("c") != F.col("ca")) & _close("n", "na", percent) & _reach(F.lit(1), "n", "at", "na", "ata", percent))
-            .groupBy("a", F.col("id").alias("b"))
-            .agg(F.count("*").alias("k"), F.max("at").alias("at"), F.max("ata").alias("ata"), *(F.first(c).alias(c) for c in ("na", "n", "ca", "c")))
-            .where(_reach(F.col("k"), "n", "at", "na", "ata", percent)).select("a", "b", "ca", "c")
-        )
-        found = similar(pairs)
+        leaders = rest.groupBy("item").agg(F.max(F.struct(order.alias("o"), "id", *ABOUT, "c")).alias("l")).select("item", "l.*").drop("o")
+        pairs = met(_side(leaders, 1), _side(rest.select("item", "id", *ABOUT, "c"), 2), F.col("c1") != F.col("c2"), "id")
+        found = similar(pairs.toDF("a", "b", "c1", "c2"))
         new = found.select(F.col("a").alias("src"), F.col("b").alias("dst"))
         links = new if links is None else links.unionByName(new)
-        rest = _unconnected(rest, found.select(F.col("ca").alias("src"), F.col("c").alias("dst")))
+        rest = _unconnected(rest, found.select(F.col("c1").alias("src"), F.col("c2").alias("dst")))
         if rest.isEmpty():
             return links
     # What is left: elements shared by sets that aren't connected. Groups meet first, then their members.
-    # The first element that similar sets have in common stands early in both; later ones only add to the count.
-    groups = rest.select("item", "at", "n", "g", "c").distinct()
-    one, two = (groups.select("item", *(F.col(c).alias(f"{c}{k}") for c in ("at", "n", "g", "c"))) for k in (1, 2))
-    met = (
-        one.join(two, "item").where((F.col("c1") < F.col("c2")) & _close("n1", "n2", percent) & _reach(F.lit(1), "n1", "at1", "n2", "at2", percent))
-        .groupBy("g1", "c1", "g2", "c2").agg(F.count("*").alias("k"), *(F.max(c).alias(c) for c in ("at1", "at2", "n1", "n2")))
-        .where(_reach(F.col("k"), "n1", "at1", "n2", "at2", percent)).select("g1", "c1", "g2", "c2")
-    )
+    groups = rest.select("item", "g", *ABOUT, "c").distinct()
+    near = met(_side(groups, 1), _side(groups, 2), F.col("c1") < F.col("c2"), "g")
     members = rest.select("id", "g", "c").distinct()
     pairs = (
-        met.join(members.toDF("a", "g1", "c1"), ["g1", "c1"]).join(members.toDF("b", "g2", "c2"), ["g2", "c2"])
+        near.join(members.toDF("a", "g1", "c1"), ["g1", "c1"]).join(members.toDF("b", "g2", "c2"), ["g2", "c2"])
         .select("a", "b").distinct()
     )
     return links.unionByName(similar(pairs).toDF("src", "dst"))

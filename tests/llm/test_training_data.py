@@ -168,6 +168,27 @@ def test_url_rules_match_plain_comparison(spark):
         assert got[u].verdict == ("allow" if best is None or best.allow else "block")
 
 
+def test_url_rules_with_wildcards(spark):
+    rule = url_rules.UrlRule
+    rules = [rule(False, "*.a.org", "/*/ads"), rule(False, "b.org", "/c++"), rule(False, "b.org", r"/x\*y"), rule(True, "b.org", "/c"), rule(False, "sh*p.com")]
+    want = {
+        "http://x.a.org/1/ads/2": r"*.a.org/*/ads", "http://a.org/1/ads": None, "http://x.a.org/ads": None, "http://b.org/c++/1": "b.org/c++",
+        "http://b.org/ccc": "b.org/c", "http://b.org/x*yz": r"b.org/x\*y", "http://b.org/x1yz": None, "http://www.shop.com/": "sh*p.com/",
+        "http://sh.org/p.com/": None, "http://ship.com.org/": None,
+    }
+    got = url_rules.judge_urls(spark.createDataFrame([(u,) for u in want], "url string"), rules).collect()
+    assert {r.url: r.rule for r in got} == want
+
+
+def test_short_texts_fill_sequences(spark):
+    import os
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    rows = packing.pack_documents(spark.range(20_000).selectExpr("id AS doc_id", "'a' AS text"), path).collect()
+    assert len(rows) == 20_000 and sum(r.length for r in rows) >= 0.95 * 2048 * len({r.sequence_id for r in rows})
+    assert len({(r.sequence_id, r.offset) for r in rows}) == len(rows)
+
+
 def test_archives_round_trip_in_small_ranges(spark):
     noise = "".join(random.Random(3).choice("abcdefghij0123456789é") for _ in range(30_000))
     pages = [(1, "http://a", "x" * 2000), (2, None, "x" * 2000), (3, "http://c\nd", None), (4, "u", "short"), (5, "u", "short"), (6, "u", noise), (7, "u", "\r\n\r\nWARC/1.1\r\n")]
@@ -212,6 +233,16 @@ def test_pseudonyms_keep_format_and_link():
         assert pseudonyms.pseudonymise(clean, key)[0] == clean
 
 
+def test_phone_numbers_without_separators():
+    """The numbers are made up for the test."""
+    key = b"k" * 32
+    for plain, spaced in (("+15555550100", "+1 555 555 0100"), ("+493012345678", "+49 30 1234 5678"), ("+35312345678", "+353 1 234 5678")):
+        (one, kinds), (two, _) = (pseudonyms.pseudonymise(f"call {x} now", key) for x in (plain, spaced))
+        assert kinds == ["phone"] and plain not in one
+        assert re.sub("[^0-9+]", "", one) == re.sub("[^0-9+]", "", two)
+        assert one[5:].startswith(spaced.split()[0])
+
+
 def test_pseudonyms_beside_other_numbers():
     key = b"k" * 64
     # Numbers made up for the test.

@@ -59,10 +59,10 @@ def table_report(spark: SparkSession, folder: str) -> QualityReport:
     return QualityReport(stories(spark, folder), [plain_spec(spark, folder)], PLAN_COLUMNS, scope_cols=["plan_id"])
 
 
-def plan_report(spark: SparkSession, folder: str) -> QualityReport:
-    """Every plan under the spec its plan names (the plain spec for unknown plans)."""
+def plan_report(spark: SparkSession, folder: str, rows: DataFrame | None = None) -> QualityReport:
+    """Every plan under the spec its plan names (the plain spec for unknown plans), judged by ``rows`` or the stories table."""
     return QualityReport(
-        stories(spark, folder),
+        stories(spark, folder) if rows is None else rows,
         specs(spark, folder).values(),
         PLAN_COLUMNS,
         group_cols=["plan_id"],

@@ -392,3 +392,24 @@ UNION ALL SELECT 'progress_notes', 'stories', plan_id, Story_ID, count(*) FROM p
 WHERE Story_ID IS NOT NULL AND NOT EXISTS (SELECT 1 FROM stories s WHERE s.plan_id = n.plan_id AND s.Story_ID = n.Story_ID) GROUP BY plan_id, Story_ID
 """
 ORACLE["broken_references"] = BROKEN_REFERENCES
+
+ESTIMATES_VS_TASK_HOURS = r"""
+WITH t AS (SELECT plan_id, line_no, Story_ID, Est_Hours, string_split(Tasks, ' | ') tasks FROM stories WHERE Tasks <> '' AND Est_Hours IS NOT NULL AND NOT isnan(Est_Hours)),
+h AS (SELECT *, list_transform(tasks, lambda x: regexp_extract(x, '\(([0-9]{1,4}) hrs?\)$', 1)) AS hours FROM t),
+s AS (SELECT *, CAST(list_sum(list_transform(hours, lambda x: TRY_CAST(x AS BIGINT))) AS BIGINT) task_hours FROM h WHERE NOT list_contains(hours, ''))
+SELECT plan_id, line_no, Story_ID, CAST(len(tasks) AS INT) n_tasks, task_hours, Est_Hours FROM s WHERE Est_Hours <> task_hours
+"""
+
+_COLUMNS = ("Sprint", "Sprint_Name", "Phase", "Story_ID", "Story_Name", "Type", "Description", "Tasks", "Est_Hours", "Resources", "Acceptance_Criteria")
+COLUMN_DEPENDENCIES = f"""
+WITH lines AS (SELECT * FROM stories QUALIFY row_number() OVER (PARTITION BY plan_id, line_no ORDER BY edited_at DESC NULLS LAST, {", ".join(f"{c} NULLS LAST" for c in _COLUMNS)}) = 1),
+cells AS ({" UNION ALL ".join(f"SELECT plan_id, line_no, '{c}' c, CAST({c} AS VARCHAR) v FROM lines" for c in _COLUMNS)}),
+full_cells AS (SELECT * FROM cells WHERE v IS NOT NULL AND NOT (c = 'Est_Hours' AND v = 'nan')),
+seen AS (SELECT plan_id, a.c determinant, b.c dependent, a.v, b.v w, count(*) n FROM full_cells a JOIN full_cells b USING (plan_id, line_no) WHERE a.c <> b.c GROUP BY ALL),
+groups AS (SELECT plan_id, determinant, dependent, v, sum(n) n, max(n) most FROM seen GROUP BY ALL HAVING sum(n) > 1),
+counts AS (SELECT determinant, dependent, sum(n) n, sum(n - most) broken FROM groups GROUP BY ALL),
+names AS (SELECT DISTINCT c FROM cells)
+SELECT a.c determinant, b.c dependent, CAST(coalesce(n, 0) AS BIGINT) n_rows, CAST(coalesce(broken, 0) AS BIGINT) n_broken, 1 - broken / n share_kept
+FROM names a JOIN names b ON a.c <> b.c LEFT JOIN counts ON determinant = a.c AND dependent = b.c
+"""
+ORACLE.update({"estimates_vs_task_hours": ESTIMATES_VS_TASK_HOURS, "column_dependencies": COLUMN_DEPENDENCIES})

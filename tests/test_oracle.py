@@ -2,7 +2,7 @@
 
 import pytest
 
-from tablecheck.plans import notes, references, shared, stories, story_sql, uploads
+from tablecheck.plans import dependencies, notes, references, repairs, shared, stories, story_sql, uploads
 from tests.helpers import bag, duck_rows
 
 JOBS = {
@@ -50,6 +50,8 @@ JOBS = {
     "owner_quality_summary": stories.owner_quality_summary,
     "rating_distribution": stories.rating_distribution,
     "broken_references": references.broken_references,
+    "estimates_vs_task_hours": repairs.estimates_vs_task_hours,
+    "column_dependencies": dependencies.column_dependencies,
 }
 
 

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from itertools import combinations, permutations
+from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecheck.functions.columns import comparable_expr
+from tablecheck.operators.joins import join_null_safe
 from tablecheck.plans.stories import PLAN_COLUMNS, stories
+from tablecheck.sources.storage import reusable
+
+PAIRS = list(combinations(PLAN_COLUMNS, 2))
+#: Rows of plans that one task counts together.
+TOGETHER = 20_000
 
 
 def loaded_lines(st: DataFrame) -> DataFrame:
@@ -19,21 +25,32 @@ def loaded_lines(st: DataFrame) -> DataFrame:
     return rows.select("plan_id", "line_no", *(comparable_expr(F.col("s")[c], st.schema[c].dataType).alias(c) for c in PLAN_COLUMNS))
 
 
+def _value_groups(cells: DataFrame) -> DataFrame:
+    """``cells(plan_id, digests of the plan columns)`` -> determinant, dependent, and for each group of lines its size and most frequent value's."""
+    pairs = F.array(*(F.struct(F.lit(i).cast("byte").alias("pair"), F.col(a).alias("va"), F.col(b).alias("vb")) for i, (a, b) in enumerate(PAIRS)))
+    seen = cells.select("plan_id", F.inline(pairs)).where("va IS NOT NULL AND vb IS NOT NULL").groupBy("plan_id", "pair", "va", "vb").agg(F.count("*").alias("n"))
+    both = F.array(*(F.struct(F.lit(back).alias("back"), F.col(v).alias("value")) for back, v in ((False, "va"), (True, "vb"))))
+    groups = seen.select("plan_id", "pair", "n", F.inline(both)).groupBy("plan_id", "pair", "back", "value").agg(F.sum("n").alias("n"), F.max("n").alias("most"))
+    return groups.where("n > 1").select("pair", "back", "n", "most")
+
+
 def column_dependencies(spark: SparkSession, folder: str) -> DataFrame:
     """How well each plan column decides each other one: lines that share a value, and those that break the pattern.
 
-    Values travel as SHA-256 digests, and each pair of columns is counted once
-    for both directions, so long texts are never shuffled.
+    The lines of a plan are brought together once, and all pairs of columns are
+    counted there. Only plans of more than ``TOGETHER`` rows are counted across
+    tasks. Values are compared by SHA-256 digests, cut to 128 bits.
     """
-    lines = loaded_lines(stories(spark, folder))
-    cells = lines.select("plan_id", *(F.unhex(F.sha2(F.col(c).cast("string"), 256)).alias(c) for c in PLAN_COLUMNS))
-    pairs = F.array(*(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).alias("va"), F.col(b).alias("vb")) for a, b in combinations(PLAN_COLUMNS, 2)))
-    seen = cells.select("plan_id", F.inline(pairs)).where("va IS NOT NULL AND vb IS NOT NULL").groupBy("plan_id", "a", "b", "va", "vb").agg(F.count("*").alias("n"))
-    both = F.array(*(F.struct(F.col(x).alias("determinant"), F.col(y).alias("dependent"), F.col(f"v{x}").alias("value")) for x, y in ("ab", "ba")))
-    groups = seen.select("plan_id", "n", F.inline(both)).groupBy("plan_id", "determinant", "dependent", "value").agg(F.sum("n").alias("n"), F.max("n").alias("most"))
-    counts = groups.where("n > 1").groupBy("determinant", "dependent").agg(F.sum("n").alias("n"), F.sum(F.col("n") - F.col("most")).alias("broken"))
-    every = spark.createDataFrame(list(permutations(PLAN_COLUMNS, 2)), "determinant string, dependent string")
-    out = every.join(counts, ["determinant", "dependent"], "left").select(
+    rows = stories(spark, folder)
+    sizes = reusable(rows.groupBy("plan_id").agg(F.count("*").alias("n")))
+    large = sizes.where(F.col("n") > TOGETHER).select("plan_id")
+    n_small = sizes.where(F.col("n") <= TOGETHER).agg(F.sum("n")).first()[0] or 0
+    small = join_null_safe(rows, large, ["plan_id"], "left_anti").repartition(1 + n_small // TOGETHER, "plan_id")
+    digest = lambda c: F.substring(F.unhex(F.sha2(F.col(c).cast("string"), 256)), 1, 16).alias(c)
+    cells = [loaded_lines(part).select("plan_id", *(digest(c) for c in PLAN_COLUMNS)) for part in (small, join_null_safe(rows, large, ["plan_id"], "left_semi"))]
+    counts = _value_groups(cells[0]).unionByName(_value_groups(cells[1])).groupBy("pair", "back").agg(F.sum("n").alias("n"), F.sum(F.col("n") - F.col("most")).alias("broken"))
+    every = spark.createDataFrame([(i, back, *(pair[::-1] if back else pair)) for i, pair in enumerate(PAIRS) for back in (False, True)], "pair byte, back boolean, determinant string, dependent string")
+    out = every.join(counts, ["pair", "back"], "left").select(
         "determinant", "dependent", F.coalesce("n", F.lit(0)).alias("n_rows"), F.coalesce("broken", F.lit(0)).alias("n_broken")
     )
     return out.withColumn("share_kept", F.when(F.col("n_rows") > 0, 1 - F.col("n_broken") / F.col("n_rows")))

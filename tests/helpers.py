@@ -47,3 +47,19 @@ def shuffled_joins(spark, **more):
     finally:
         for k, v in before.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def shuffled_bytes(df):
+    """Bytes that all shuffles of a collected DataFrame wrote."""
+    total, nodes = 0, [df._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            nodes.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            nodes.append(node.plan())
+        elif kind == "ShuffleExchangeExec":
+            total += node.metrics().apply("shuffleBytesWritten").value()
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+    return total

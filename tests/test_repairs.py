@@ -5,7 +5,7 @@ import re
 from collections import Counter
 
 from tablecheck.plans import dependencies, repairs, stories
-from tests.helpers import bag
+from tests.helpers import bag, shuffled_bytes
 
 
 def loose(text):
@@ -47,3 +47,17 @@ def test_pattern_breaks(spark):
     lines = spark.createDataFrame(rows, "plan_id long, line_no long, Sprint string, Sprint_Name string")
     got = dependencies.pattern_breaks(lines, "Sprint", "Sprint_Name").select("plan_id", "line_no", "expected")
     assert bag(got.collect()) == bag([(1, 2, "x")])
+
+
+def test_dependencies_of_plans_counted_together_or_across_tasks(spark, scratch, monkeypatch):
+    """Few bytes are shuffled for each line, and a plan too large for one task gives the same counts."""
+    spark.range(6000).selectExpr(
+        "IF(id < 3000, 0, id % 60) AS plan_id", "id AS line_no", "timestamp'2025-09-01' AS edited_at",
+        *(f"CAST({'id % 7' if c == 'Sprint' else 'id % 14' if c == 'Phase' else 'hash(id, ' + str(i) + ')'} AS {'double' if c == 'Est_Hours' else 'string'}) AS {c}" for i, c in enumerate(stories.PLAN_COLUMNS)),
+    ).write.parquet(scratch + "/stories.parquet")
+    together = dependencies.column_dependencies(spark, scratch)
+    got = {(r.determinant, r.dependent): (r.n_rows, r.n_broken) for r in together.collect()}
+    assert got["Phase", "Sprint"][1] == 0 < got["Sprint", "Phase"][1]
+    assert shuffled_bytes(together) < 1000 * 6000
+    monkeypatch.setattr(dependencies, "TOGETHER", 1000)
+    assert {(r.determinant, r.dependent): (r.n_rows, r.n_broken) for r in dependencies.column_dependencies(spark, scratch).collect()} == got

@@ -31,4 +31,5 @@ def write_batch(rows: DataFrame, root: str, batch_id: str) -> DataFrame:
     fields = [T.StructField(f.name, f.dataType) for f in named.schema]
     table = rows.sparkSession.read.schema(T.StructType(fields)).parquet(root)
     newest = table.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
-    return table.join(newest, ["batch_id", "attempt"], "left_semi").drop("attempt")
+    # One row per batch. Sent to all tasks, since a join by key would put a batch's rows into one.
+    return table.join(F.broadcast(newest), ["batch_id", "attempt"], "left_semi").drop("attempt")

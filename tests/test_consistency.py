@@ -282,6 +282,16 @@ def test_streamed_scores_are_right_after_every_batch(spark, sf0001, scratch):
         assert len([x for x in os.listdir(scratch + "/state/table") if x.startswith("batch_id=")]) == n
 
 
+def test_rows_of_a_batch_are_not_brought_into_one_task(spark, scratch):
+    from tablecheck.sources.batches import write_batch
+    from tests.helpers import shuffled_bytes, shuffled_joins
+
+    with shuffled_joins(spark):
+        table = write_batch(spark.range(20000), scratch + "/batches", "first")
+        assert len(table.collect()) == 20000
+        assert shuffled_bytes(table) < 5000
+
+
 def test_later_batch_replaces_only_its_keys(spark):
     from tablecheck.operators.merge import merge_into
 

@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: Batches in which a stream reads the files that its table has.
+BATCHES = 4
+
 
 def _append(rows: DataFrame, table: str, batch_id: int) -> None:
     rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").partitionBy("batch_id").parquet(table)
@@ -42,9 +45,14 @@ def keep_totals(totals: DataFrame, root: str, keys: Sequence[str], finish: Calla
     return newest_rows(spark.read.schema(schema).parquet(table), keys)
 
 
-def read_table_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream a Parquet table's files in path order; a single-file table streams from its folder by name."""
-    schema = spark.read.parquet(path).schema
+def read_table_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Stream a Parquet table's files in path order; a single-file table streams from its folder by name.
+
+    Each batch visits every partition of the stream's state, so a table of many
+    files is read in ``BATCHES`` batches and not file by file.
+    """
+    table = spark.read.parquet(path)
+    schema, files_per_batch = table.schema, -(-len(table.inputFiles()) // BATCHES) or 1
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

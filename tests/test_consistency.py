@@ -265,6 +265,19 @@ def test_streams_over_many_batches(spark, sf0001, scratch):
     assert len([v for v in os.listdir(scratch + "/s/table") if v.startswith("batch_id=")]) > 2
 
 
+def test_many_small_files_arrive_in_few_batches(spark, scratch):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from tablecheck.streaming.sink import keep_totals, read_table_stream
+
+    spark.range(120).repartition(12).write.parquet(scratch + "/rows")
+    totals = read_table_stream(spark, scratch + "/rows").groupBy((F.col("id") % 3).alias("k")).agg(F.count("*").alias("n"))
+    assert {r.k: r.n for r in keep_totals(totals, scratch + "/state", ["k"]).collect()} == {0: 40, 1: 40, 2: 40}
+    assert len([x for x in os.listdir(scratch + "/state/table") if x.startswith("batch_id=")]) == 4
+
+
 def test_streamed_scores_are_right_after_every_batch(spark, sf0001, scratch):
     """Each arriving file is one batch, and the scores then equal those of a batch job over all rows so far."""
     import os

@@ -278,6 +278,17 @@ def test_many_small_files_arrive_in_few_batches(spark, scratch):
     assert len([x for x in os.listdir(scratch + "/state/table") if x.startswith("batch_id=")]) == 4
 
 
+@pytest.mark.parametrize("job", ["stream_validate_plans"])
+def test_many_story_files_arrive_in_few_batches(spark, sf0001, scratch, job):
+    import os
+
+    for name in ("plans", "spec_columns", "spec_rules"):
+        spark.read.parquet(os.path.join(sf0001, f"{name}.parquet")).write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    stories.stories(spark, sf0001).repartition(8).write.parquet(os.path.join(scratch, "stories.parquet"))
+    assert sum(r.n_rows for r in getattr(stories, job)(spark, scratch, scratch + "/state").collect()) == stories.stories(spark, sf0001).count()
+    assert len([x for x in os.listdir(scratch + "/state/table") if x.startswith("batch_id=")]) == 4
+
+
 def test_streamed_scores_are_right_after_every_batch(spark, sf0001, scratch):
     """Each arriving file is one batch, and the scores then equal those of a batch job over all rows so far."""
     import os

@@ -278,7 +278,7 @@ def test_many_small_files_arrive_in_few_batches(spark, scratch):
     assert len([x for x in os.listdir(scratch + "/state/table") if x.startswith("batch_id=")]) == 4
 
 
-@pytest.mark.parametrize("job", ["stream_validate_plans"])
+@pytest.mark.parametrize("job", ["stream_validate_plans", "stream_daily_defects"])
 def test_many_story_files_arrive_in_few_batches(spark, sf0001, scratch, job):
     import os
 

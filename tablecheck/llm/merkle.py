@@ -113,7 +113,8 @@ def _descend(starts: DataFrame, folder: str, wanted: DataFrame | None) -> DataFr
             here = here.join(wanted.select("tree", F.shiftright("at", BITS * height).alias("at")).distinct(), ["tree", "at"], "left_semi")
         # Equal nodes have one digest, so each digest is looked up once.
         nodes = spark.read.parquet(f"{folder}/{height}").groupBy("digest").agg(F.any_value("children").alias("children"))
-        here = here.join(nodes, "digest")
+        # A row has all siblings passed so far: far more than Spark expects of it when it looks for a side to broadcast.
+        here = here.join(nodes.hint("merge"), "digest")
         if height == 1:
             return found.unionByName(here)
         forks = here.select("*", F.posexplode("children").alias("digit", "child"))
@@ -138,7 +139,7 @@ def inclusion_proofs(manifest: Manifest, wanted: Column | None = None) -> DataFr
         (F.col("at") * WIDTH + F.col("digit")).alias("tree"), "root",
         F.when(F.col("height") == 0, F.col("path")).otherwise(F.concat("path", F.array(_level(F.col("children"), F.col("digit"))))).alias("path"),
     )
-    starts = stored(starts.join(manifest.subroots, "tree").withColumn("subroot", F.col("digest")))
+    starts = stored(starts.join(manifest.subroots.hint("merge"), "tree").withColumn("subroot", F.col("digest")))
     low = _descend(starts, f"{manifest.nodes}/groups", None if wanted is None else leaves)
     asked = leaves.groupBy("tree", F.shiftright("at", BITS).alias("at")).agg(F.collect_list(F.struct((F.col("at") % WIDTH).cast("int").alias("digit"), "row")).alias("asked"))
     found = low.join(asked, ["tree", "at"]).select("*", F.inline("asked"))

@@ -76,6 +76,13 @@ def test_proofs_of_some_rows_and_of_none(spark):
     assert inclusion_proofs(merkle_manifest(df.limit(0), "g", ["id"], "leaf")).count() == 0
 
 
+def test_siblings_are_never_broadcast(spark):
+    """On the way down each row gathers siblings, which for many leaves are too much for the driver."""
+    df = spark.range(5000).select("id", F.lit("a").alias("g"), F.sha2(F.col("id").cast("string"), 256).alias("leaf"))
+    plan = inclusion_proofs(merkle_manifest(df, "g", ["id"], "leaf"))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [digest" in plan and "BroadcastHashJoin [digest" not in plan
+
+
 def test_changed_documents_fail_their_proof(spark, sf001):
     rows = jobs.document_proofs(spark, sf001).select("doc_id", "verified", "leaf").collect()
     texts = {r.doc_id: r for r in spark.read.parquet(os.path.join(sf001, "documents.parquet")).collect()}

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tablecheck.functions.numbers import parse_integer
 from tablecheck.sources.storage import new_output_dir
 from tablecheck.sources.tables import table_path
-from tablecheck.streaming.sink import keep_totals, read_table_stream
+from tablecheck.streaming.sink import keep_totals, read_table_stream, state_partitions
 
 
 def run_logged_hours(spark: SparkSession, folder: str, state_root: str | None = None) -> DataFrame:
@@ -35,4 +35,4 @@ def run_logged_hours(spark: SparkSession, folder: str, state_root: str | None =
         logged = F.when(F.col("n_ok") == 0, F.lit(0).cast("bigint")).otherwise(F.col("__sum"))
         return batch.select("plan_id", "Story_ID", "n_notes", "n_ok", logged.alias("logged_hours"))
 
-    return keep_totals(per_story, root, ["plan_id", "Story_ID"], hours)
+    return keep_totals(per_story, root, ["plan_id", "Story_ID"], hours, state_partitions(spark, table_path(folder, "progress_notes")))

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from pyspark.sql import types as T
 
 #: Batches in which a stream reads the files that its table has.
 BATCHES = 4
+#: Bytes of a table's files for each partition of its stream's state.
+STATE_BYTES = 32 << 20
 
 
 def _append(rows: DataFrame, table: str, batch_id: int) -> None:
@@ -24,22 +27,49 @@ def newest_rows(table: DataFrame, keys: Sequence[str]) -> DataFrame:
     return newest.select(*(F.col(c) if c in keys else F.col("newest")[c].alias(c) for c in table.columns if c != "batch_id"))
 
 
-def keep_totals(totals: DataFrame, root: str, keys: Sequence[str], finish: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+def state_partitions(spark: SparkSession, path: str) -> int:
+    """Partitions for the state of a stream over the table at ``path``: one for each core, more for a large table, at most the session's number.
+
+    Every batch opens and saves each partition, which takes longer than the
+    work on a small one.
+    """
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    size = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(p).getLength()
+    return min(int(spark.conf.get("spark.sql.shuffle.partitions")), max(spark.sparkContext.defaultParallelism, -(-size // STATE_BYTES)))
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, number: int) -> Iterator[None]:
+    """A stream started in this block has ``number`` partitions of state, for good: Spark keeps the number with its progress."""
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, number)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def keep_totals(
+    totals: DataFrame, root: str, keys: Sequence[str], finish: Callable[[DataFrame], DataFrame] = lambda rows: rows, partitions: int | None = None
+) -> DataFrame:
     """Run the stream ``totals`` over all that has arrived; returns the newest ``finish(totals)`` of each key.
 
     ``root`` holds the stream's progress and its result table, partitioned by
     batch; a later run with the same ``root`` goes on where this one ends.
+    A new stream's state has ``partitions`` partitions, by default the session's number.
     """
     spark, table = totals.sparkSession, f"{root}/table"
     none = finish(spark.createDataFrame([], totals.schema))
     _append(none, table, 0)  # the table exists even if nothing has arrived
-    query = (
+    stream = (
         totals.writeStream.outputMode("update")
         .option("checkpointLocation", f"{root}/checkpoint")
         .foreachBatch(lambda batch, batch_id: _append(finish(batch), table, batch_id))
         .trigger(availableNow=True)
-        .start()
     )
+    with _shuffle_partitions(spark, partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))):
+        query = stream.start()
     query.awaitTermination()
     schema = T.StructType([*none.schema.fields, T.StructField("batch_id", T.LongType())])
     return newest_rows(spark.read.schema(schema).parquet(table), keys)

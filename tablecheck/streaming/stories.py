@@ -25,7 +25,7 @@ from tablecheck.plans.quality import QualityReport
 from tablecheck.plans.stories import PLAIN_SPEC, PLAN_COLUMNS, _defect_counts, plans, specs
 from tablecheck.sources.storage import new_output_dir
 from tablecheck.sources.tables import table_path
-from tablecheck.streaming.sink import keep_totals, read_table_stream
+from tablecheck.streaming.sink import keep_totals, read_table_stream, state_partitions
 
 DAY_MICROS = 86_400_000_000
 
@@ -63,4 +63,5 @@ def run_daily_defects(spark: SparkSession, folder: str, state_root: str | None =
     root = state_root or new_output_dir(spark, "stream_daily_defects")
     rows = story_stream(spark, folder)
     day = F.date_from_unix_date(F.floor(F.unix_micros(F.col("edited_at")) / F.lit(DAY_MICROS)).cast("int"))
-    return keep_totals(_defect_counts(spark, folder, rows.withColumn("day", day), ["day"]), root, ["day"])
+    counts = _defect_counts(spark, folder, rows.withColumn("day", day), ["day"])
+    return keep_totals(counts, root, ["day"], partitions=state_partitions(spark, table_path(folder, "stories")))

@@ -289,6 +289,19 @@ def test_many_story_files_arrive_in_few_batches(spark, sf0001, scratch, job):
     assert len([x for x in os.listdir(scratch + "/state/table") if x.startswith("batch_id=")]) == 4
 
 
+@pytest.mark.parametrize("job", [stories.stream_daily_defects, notes.stream_logged_hours])
+def test_small_streams_keep_little_state_apart(spark, sf0001, scratch, job):
+    """A small table's state has a partition for each core, not as many as the session shuffles into."""
+    import os
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    assert int(before) > spark.sparkContext.defaultParallelism
+    job(spark, sf0001, scratch + "/state")
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    parts = [x for x in os.listdir(scratch + "/state/checkpoint/state/0") if x.isdigit()]
+    assert len(parts) == spark.sparkContext.defaultParallelism
+
+
 def test_streamed_scores_are_right_after_every_batch(spark, sf0001, scratch):
     """Each arriving file is one batch, and the scores then equal those of a batch job over all rows so far."""
     import os

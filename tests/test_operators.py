@@ -102,3 +102,22 @@ def test_join_without_keys_is_an_error(spark):
 
     with pytest.raises(ValueError):
         join_null_safe(spark.range(2), spark.range(2), [])
+
+
+def test_rows_without_a_copy_are_not_shuffled_whole(spark):
+    """Also where the repeated fingerprints are too many to broadcast."""
+    from pyspark.sql import functions as F
+
+    from tablecheck.operators.duplicates import dedupe
+    from tests.helpers import shuffled_bytes
+
+    text = F.concat(*(F.sha2(F.concat(F.lit(k), F.lit("-"), F.col("v")).cast("string"), 256) for k in range(8)))
+    rows = spark.range(20_000).select("id", (F.col("id") % 19_900).alias("v")).withColumn("text", text)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = dedupe(rows, ["v", "text"], [F.col("id")], keep=["id"])
+        assert {(r.id, r.n_copies) for r in kept.collect()} == {(i, 1 + (i < 100)) for i in range(19_900)}
+        assert 0 < shuffled_bytes(kept) < 150 * 20_000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

@@ -56,7 +56,7 @@ def run_validate_plans(spark: SparkSession, folder: str, state_root: str | None
         )
         return report.scores().select("plan_id", "spec_id", "n_rows", "deductions", "score", "rating")
 
-    return keep_totals(totals, root, ["plan_id"], scores)
+    return keep_totals(totals, root, ["plan_id"], scores, state_partitions(spark, table_path(folder, "stories")))
 
 
 def run_daily_defects(spark: SparkSession, folder: str, state_root: str | None = None) -> DataFrame:

@@ -289,7 +289,7 @@ def test_many_story_files_arrive_in_few_batches(spark, sf0001, scratch, job):
     assert len([x for x in os.listdir(scratch + "/state/table") if x.startswith("batch_id=")]) == 4
 
 
-@pytest.mark.parametrize("job", [stories.stream_daily_defects, notes.stream_logged_hours])
+@pytest.mark.parametrize("job", [stories.stream_validate_plans, stories.stream_daily_defects, notes.stream_logged_hours])
 def test_small_streams_keep_little_state_apart(spark, sf0001, scratch, job):
     """A small table's state has a partition for each core, not as many as the session shuffles into."""
     import os

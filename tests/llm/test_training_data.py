@@ -325,6 +325,27 @@ def test_backoff_probabilities_sum_to_one(spark, monkeypatch, partition):
     assert all(r.score < 0 for r in got.values())
 
 
+def test_backoff_exchanges_n_grams_once(spark, monkeypatch):
+    """Discounts and scores come from the same exchange of n-grams, the largest step of the job."""
+    plans = []
+
+    def read(df):
+        rows = df.collect()
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return spark.createDataFrame(rows, df.schema)
+
+    monkeypatch.setattr(katz, "stored", read)
+    monkeypatch.setattr(katz, "PARTITION", 60)
+    docs = spark.createDataFrame([(k, prose(k, 30)) for k in range(40)], "doc_id long, text string")
+    assert katz.katz_scores(docs, "doc_id < 30").count() == 40
+    assert "ReusedExchange" in plans[0].split("Initial Plan")[0]
+
+
+@pytest.mark.parametrize("x", [[], [0], [3, 2**32 - 1, 0, 70_000]])
+def test_backoff_packs_numbers(x):
+    assert katz._read(katz._packed(np.array(x, np.int64))).tolist() == x
+
+
 def katz_by_hand(train, texts, order):
     """Scores by the recursive definition, with counts in dictionaries."""
     grams = [Counter() for _ in range(order + 1)]

@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tablecheck.llm.words import row_blocks, shingle_hashes, text_bytes, word_hashes
+from tablecheck.llm.words import row_blocks, row_parts, shingle_hashes, text_bytes, word_hashes
 
 PARTS, PART_BITS = 8, 8
 #: Two fingerprints within this many bits differ by at most one bit in one of the parts.
@@ -167,11 +167,11 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 5, similari
 
     def clean(sent):
         def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                kept = np.ones(batch.num_rows, bool)
-                for row, words in _texts(batch.column(at)):
+            for part in (part for batch in batches for part in row_parts(batch, at)):
+                kept = np.ones(part.num_rows, bool)
+                for row, words in _texts(part.column(at)):
                     kept[row] = next(sent.value[1].search(words, size, similarity), None) is None
-                yield batch.filter(pa.array(kept))
+                yield part.filter(pa.array(kept))
 
         return keep
 

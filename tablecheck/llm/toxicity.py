@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablecheck.llm.features import blocks, counted, word_features
+from tablecheck.llm.words import row_parts
 
 #: Labelled rows that the classifier is fitted on, at most.
 ROWS = 12_000
@@ -188,7 +189,8 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(sent.value.scores(batch.column(at)))], [*batch.schema.names, "toxicity"])
+            for part in row_parts(batch, at):
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(sent.value.scores(part.column(at)))], [*part.schema.names, "toxicity"])
 
     schema = ", ".join(f"`{c}` {t}" for c, t in docs.dtypes)
     return docs.mapInArrow(score, f"{schema}, toxicity double")

@@ -12,8 +12,8 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text hashed at once, and of the rows that a caller gets at once.
-SEGMENT = 1 << 20
-BLOCK = 4 << 20
+SEGMENT = 1 << 17
+BLOCK = 1 << 20
 
 _MULTIPLIER = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
@@ -77,6 +77,12 @@ def row_blocks(offsets: np.ndarray, limit: int = BLOCK) -> Iterator[tuple[int, i
         lo = min(hi, n)
 
 
+def row_parts(batch: pa.RecordBatch, at: int) -> Iterator[pa.RecordBatch]:
+    """The batch in parts, each a block of the texts in column ``at``: what tasks return in parts needs less memory."""
+    for lo, hi in row_blocks(text_bytes(batch.column(at))[1]):
+        yield batch.slice(lo, hi - lo)
+
+
 def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and end of every word; a row's end also ends its last word."""
     word = ~SPACE[data]

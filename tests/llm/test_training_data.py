@@ -14,7 +14,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tablecheck.llm import katz, ngram_join, packing, pseudonyms, quality, toxicity, url_rules, vector_links, warc
+from tablecheck.llm import katz, ngram_join, packing, pseudonyms, quality, toxicity, url_rules, vector_links, warc, words
 from tablecheck.llm.decontamination import benchmark_leaks, without_leaks
 
 WORDS = [a + b for a in "ba ke li mo nu ra si to".split() for b in "da fe gi po ru".split()]
@@ -325,6 +325,12 @@ def test_backoff_probabilities_sum_to_one(spark, monkeypatch, partition):
     assert all(r.score < 0 for r in got.values())
 
 
+def test_texts_are_returned_in_parts_of_bounded_size():
+    batch = pa.RecordBatch.from_arrays([pa.array(range(50)), pa.array([None, "", *("ab " * 50_000 for _ in range(48))])], ["doc_id", "text"])
+    parts = list(words.row_parts(batch, 1))
+    assert pa.Table.from_batches(parts).equals(pa.Table.from_batches([batch])) and max(p.nbytes for p in parts) < 2 << 20
+
+
 def test_backoff_exchanges_n_grams_once(spark, monkeypatch):
     """Discounts and scores come from the same exchange of n-grams, the largest step of the job."""
     plans = []

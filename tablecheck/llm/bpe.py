@@ -12,10 +12,12 @@ import os
 
 import numpy as np
 
-from tablecheck.llm.words import SPACE, span_hashes
+from tablecheck.llm.words import SPACE, row_blocks, span_hashes
 
 #: Stretches remembered before a worker starts anew.
-REMEMBERED = 2 << 20
+REMEMBERED = 1 << 20
+#: Bytes of text encoded at once; cutting it and looking it up takes many times its size in memory.
+PART = 1 << 19
 
 _JOINS = SPACE.copy()  # bytes after a space that may belong to its run of white space (NBSP and the like)
 _JOINS[[0xC2, 0xE1, 0xE2, 0xE3, 0x1C, 0x1D, 0x1E, 0x1F]] = True
@@ -70,6 +72,15 @@ class StretchEncoder:
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all rows in order, and each row's offsets in them (one more than rows)."""
+        found, rows, n = [np.zeros(0, np.uint32)], [np.zeros(1, np.int64)], 0
+        for lo, hi in row_blocks(offsets, PART):
+            ids, ends = self._part(data[offsets[lo] : offsets[hi]], offsets[lo : hi + 1] - offsets[lo])
+            found.append(ids)
+            rows.append(ends[1:] + n)
+            n += len(ids)
+        return np.concatenate(found), np.concatenate(rows)
+
+    def _part(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
         cut = np.zeros(len(data), bool)
@@ -80,7 +91,9 @@ class StretchEncoder:
         starts = np.flatnonzero(cut)
         ends = np.append(starts[1:], len(data))
         hashes, first, which = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
-        known = np.isin(hashes, self.keys, assume_unique=True)
+        known = np.zeros(len(hashes), bool)
+        if len(self.keys):
+            known = self.keys[np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)] == hashes
         if not known.all():
             if len(self.keys) + (~known).sum() > REMEMBERED:
                 self._clear()

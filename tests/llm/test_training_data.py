@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablecheck.llm import katz, ngram_join, packing, pseudonyms, quality, toxicity, url_rules, vector_links, warc, words
+from tablecheck.llm.bpe import StretchEncoder
 from tablecheck.llm.decontamination import benchmark_leaks, without_leaks
 
 WORDS = [a + b for a in "ba ke li mo nu ra si to".split() for b in "da fe gi po ru".split()]
@@ -189,6 +190,20 @@ def test_short_texts_fill_sequences(spark):
     assert len({(r.sequence_id, r.offset) for r in rows}) == len(rows)
 
 
+def test_encoding_a_block_needs_little_memory():
+    import os
+    import tracemalloc
+
+    encoder = StretchEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    data, offsets = words.text_bytes(pa.array([prose(k, 2000) for k in range(200)]))
+    encoder.encode(data, offsets)
+    tracemalloc.start()
+    ids, rows = encoder.encode(data, offsets)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(rows) == 201 and rows[-1] == len(ids) and peak < 10 * len(data)
+
+
 def test_archives_round_trip_in_small_ranges(spark):
     noise = "".join(random.Random(3).choice("abcdefghij0123456789é") for _ in range(30_000))
     pages = [(1, "http://a", "x" * 2000), (2, None, "x" * 2000), (3, "http://c\nd", None), (4, "u", "short"), (5, "u", "short"), (6, "u", noise), (7, "u", "\r\n\r\nWARC/1.1\r\n")]

@@ -6,9 +6,9 @@ puts rare shingles first, by counts over the whole corpus held in a table of
 fixed size, so a passage in many texts seldom makes them candidates.
 
 * Texts with equal shingle sets are collapsed into one set.
-* Sets with equal size and prefix form a group; groups are joined by prefix
-  element and filtered by size and by how many elements their prefixes share,
-  then expanded to their sets and verified.
+* Sets with equal size and prefix form a group; groups are joined by the first
+  prefix element that they share and filtered by size and by how many elements
+  their prefixes share, then expanded to their sets and verified.
 * Large families of near copies never meet pair by pair: first every set is
   verified against one leader per shared element, and a shared element whose
   sets are already connected needs no further comparison.
@@ -36,6 +36,8 @@ BLOCKS = 16
 SLOTS, ROW = 1 << 26, 1 << 15
 #: Rounds of comparing with a leader before the remaining pairs are compared.
 LEADER_ROUNDS = 2
+#: Elements before a shared one that tell whether two groups have met already.
+BEFORE = 4
 #: What the join knows of a set: its size, the last element of its prefix and the prefix's length.
 ABOUT = ("n", "last", "p")
 
@@ -199,14 +201,14 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     )
 
 
-def _enough(percent: int):
+def _enough(percent: int, k):
     """Whether sets 1 and 2 can be similar that have ``k`` elements in common in their prefixes.
 
     The prefix that ends first in the common order has met all that the other set
     could share with it, so only the elements behind it can add to ``k``.
     """
     behind = F.when(F.col("last1") <= F.col("last2"), F.col("n1") - F.col("p1")).otherwise(F.col("n2") - F.col("p2"))
-    return (F.col("k") + behind) * (100 + percent) >= percent * (F.col("n1") + F.col("n2"))
+    return (k + behind) * (100 + percent) >= percent * (F.col("n1") + F.col("n2"))
 
 
 def _side(rows: DataFrame, k: int) -> DataFrame:
@@ -226,11 +228,11 @@ def _linked_sets(texts: DataFrame, shared: DataFrame, sizes: DataFrame, rarity,
         ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
         return stored(_verified(pairs, _whole_sets(texts, ids, sizes, rarity, size, percent), percent))
 
-    def met(one: DataFrame, two: DataFrame, apart, name: str) -> DataFrame:
-        """Pairs of ``name`` whose prefixes have enough elements in common, with the components they are in."""
-        about = [f"{c}{k}" for k in (1, 2) for c in (name, *ABOUT, "c")]
-        both = one.join(two, "item").where(apart & _close("n1", "n2", percent))
-        return both.groupBy(*about).agg(F.count("*").alias("k")).where(_enough(percent)).select(f"{name}1", f"{name}2", "c1", "c2")
+    def met(one: DataFrame, two: DataFrame) -> DataFrame:
+        """Pairs of unconnected sets whose prefixes have enough elements in common, with the components they are in."""
+        about = [f"{c}{k}" for k in (1, 2) for c in ("id", *ABOUT, "c")]
+        both = one.join(two, "item").where((F.col("c1") != F.col("c2")) & _close("n1", "n2", percent))
+        return both.groupBy(*about).agg(F.count("*").alias("k")).where(_enough(percent, F.col("k"))).select("id1", "id2", "c1", "c2")
 
     links = None
     rest = shared.join(sizes, "id").withColumn("c", F.col("id"))
@@ -238,7 +240,7 @@ def _linked_sets(texts: DataFrame, shared: DataFrame, sizes: DataFrame, rarity,
         # The set with most shared elements leads first: the source of a family of copies shares all of its own.
         order = F.col("weight") if turn == 0 else F.xxhash64(F.lit(turn), "id")
         leaders = rest.groupBy("item").agg(F.max(F.struct(order.alias("o"), "id", *ABOUT, "c")).alias("l")).select("item", "l.*").drop("o")
-        pairs = met(_side(leaders, 1), _side(rest.select("item", "id", *ABOUT, "c"), 2), F.col("c1") != F.col("c2"), "id")
+        pairs = met(_side(leaders, 1), _side(rest.select("item", "id", *ABOUT, "c"), 2))
         found = similar(pairs.toDF("a", "b", "c1", "c2"))
         new = found.select(F.col("a").alias("src"), F.col("b").alias("dst"))
         links = new if links is None else links.unionByName(new)
@@ -246,8 +248,8 @@ def _linked_sets(texts: DataFrame, shared: DataFrame, sizes: DataFrame, rarity,
         if rest.isEmpty():
             return links
     # What is left: elements shared by sets that aren't connected. Groups meet first, then their members.
-    groups = rest.select("item", "g", *ABOUT, "c").distinct()
-    near = met(_side(groups, 1), _side(groups, 2), F.col("c1") < F.col("c2"), "g")
+    groups = stored(rest.groupBy("g", *ABOUT, "c").agg(F.sort_array(F.collect_set("item")).alias("items")))
+    near = _near_groups(groups, percent)
     members = rest.select("id", "g", "c").distinct()
     pairs = (
         near.join(members.toDF("a", "g1", "c1"), ["g1", "c1"]).join(members.toDF("b", "g2", "c2"), ["g2", "c2"])
@@ -256,6 +258,28 @@ def _linked_sets(texts: DataFrame, shared: DataFrame, sizes: DataFrame, rarity,
     return links.unionByName(similar(pairs).toDF("src", "dst"))
 
 
+def _first_meetings(groups: DataFrame, percent: int) -> DataFrame:
+    """``(g1, c1, g2, c2)``: groups of different components at the first of ``items`` that they share, seldom at another.
+
+    Variants of one text share many elements. Only before the first do all differ,
+    so two groups pass each other where the last few before it have one in common.
+    """
+    entries = groups.select("g", *ABOUT, "c", "items", F.posexplode("items").alias("at", "item")).select(
+        "item", "g", *ABOUT, "c", (F.size("items") - F.col("at")).alias("left"),
+        F.slice("items", F.greatest(F.lit(1), F.col("at") + 1 - BEFORE), F.least(F.lit(BEFORE), "at")).alias("before"),
+    )
+    first = ~F.arrays_overlap("before1", "before2") & _enough(percent, F.least("left1", "left2"))
+    apart = (F.col("c1") < F.col("c2")) & _close("n1", "n2", percent)
+    return _side(entries, 1).join(_side(entries, 2), "item").where(apart & first).select("g1", "c1", "g2", "c2")
+
+
+def _near_groups(groups: DataFrame, percent: int) -> DataFrame:
+    """``(g1, c1, g2, c2)``: groups of different components whose ``items`` have enough elements in common."""
+    one, two = (groups.select(*(F.col(c).alias(f"{c}{k}") for c in groups.columns)) for k in (1, 2))
+    both = _first_meetings(groups, percent).distinct().join(one, ["g1", "c1"]).join(two, ["g2", "c2"])
+    return both.where(_enough(percent, F.size(F.array_intersect("items1", "items2")))).select("g1", "c1", "g2", "c2")
+
+
 def _unconnected(shared: DataFrame, links: DataFrame) -> DataFrame:
     """The entries of elements whose sets lie in two components or more, once ``links`` join the components ``c``."""
     joined = linked_components(links).withColumnRenamed("id", "c")

@@ -8,6 +8,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -68,6 +69,25 @@ def test_near_duplicates_match_all_pairs(spark, texts):
     assert {i: r.n_shingles for i, r in got.items()} == {i: len(s) for i, s in sets.items()}
 
 
+def test_variants_of_a_text_meet_about_once(spark):
+    rng = random.Random(5)
+    sets = []
+    for k in range(60):
+        lost = set(rng.sample(range(200), rng.choice([10, 10, 40])))
+        sets.append(sorted(x + 0.5 * (x in lost) + k * 1e-3 * (x in lost) for x in range(200)))
+    names = {x: i for i, x in enumerate(sorted({x for s in sets for x in s}))}
+    sets = [[names[x] for x in s] for s in sets]
+    prefixes = [s[:41] for s in sets]
+    several = {x for x, n in Counter(x for s in prefixes for x in s).items() if n > 1}
+    rows = [(k, 200, p[-1], 41, k, [x for x in p if x in several]) for k, p in enumerate(prefixes)]
+    groups = spark.createDataFrame(rows, "g long, n long, last long, p int, c long, items array<long>")
+    pairs = list(combinations(range(60), 2))
+    similar = {(a, b) for a, b in pairs if 100 * len({*sets[a]} & {*sets[b]}) >= 80 * len({*sets[a]} | {*sets[b]})}
+    assert 100 < len(similar) < len(pairs)
+    assert ngram_join._first_meetings(groups, 80).count() < 1.5 * len(pairs)
+    assert similar <= {(r.g1, r.g2) for r in ngram_join._near_groups(groups, 80).collect()}
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert ngram_join.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 

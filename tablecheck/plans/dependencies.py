column_dependencies: whole rows move once, single values of large plans not at all

Symptom: column_dependencies shuffled about ten times the size of the stories table.
Evidence: all rows were shuffled just to tell large plans from the others (114 MB written, read twice), and 158 MB more were pairs of values in one large plan, most of which hold a value that no other line has.
Fix: the list of large plans is broadcast while it has at most 100,000 ids, and in large plans values that stand in one line only are marked before pairs are counted, as they group no lines.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 833 -> 854 s, shuffle 2.33 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.75 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 907 -> 907 MB; at 6 GB of input CPU 3876 -> 3597 s, shuffle 13.23 -> 6.48 GB, spill 0.00 -> 0.00 GB, read 2.27 -> 4.50 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 907 -> 907 MB; with hot keys, at 1 GB of input CPU 735 -> 760 s, shuffle 2.36 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.75 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 1208 -> 907 MB.

@@ -15,6 +15,8 @@ from tablecheck.sources.storage import reusable
 PAIRS = list(combinations(PLAN_COLUMNS, 2))
 #: Rows of plans that one task counts together.
 TOGETHER = 20_000
+#: Larger plans that are broadcast; where there are more, rows are shuffled to tell them apart.
+LISTED = 100_000
 
 
 def loaded_lines(st: DataFrame) -> DataFrame:
@@ -25,12 +27,29 @@ def loaded_lines(st: DataFrame) -> DataFrame:
     return rows.select("plan_id", "line_no", *(comparable_expr(F.col("s")[c], st.schema[c].dataType).alias(c) for c in PLAN_COLUMNS))
 
 
+def _without_singles(cells: DataFrame) -> DataFrame:
+    """``cells(plan_id, line_no, digests of the plan columns)`` with an empty digest for each value that one line of the plan has alone.
+
+    Such a value groups no lines, so it needn't be told from others like it.
+    """
+    bits = {c: 1 << i for i, c in enumerate(PLAN_COLUMNS)}
+    values = cells.select("plan_id", "line_no", F.inline(F.array(*(F.struct(F.lit(bit).alias("bit"), F.col(c).alias("value")) for c, bit in bits.items()))))
+    single = values.where("value IS NOT NULL").groupBy("plan_id", "bit", "value").agg(F.count("*").alias("n"), F.min("line_no").alias("line_no")).where("n = 1")
+    marked = cells.join(single.groupBy("plan_id", "line_no").agg(F.sum("bit").alias("single")), ["plan_id", "line_no"], "left")
+    return marked.select("plan_id", *(F.when(F.col("single").bitwiseAND(bit) != 0, F.lit(b"")).otherwise(F.col(c)).alias(c) for c, bit in bits.items()))
+
+
 def _value_groups(cells: DataFrame) -> DataFrame:
-    """``cells(plan_id, digests of the plan columns)`` -> determinant, dependent, and for each group of lines its size and most frequent value's."""
+    """``cells(plan_id, digests of the plan columns)`` -> determinant, dependent, and for each group of lines its size and most frequent value's.
+
+    An empty digest stands for any value that no other line of the plan has.
+    """
     pairs = F.array(*(F.struct(F.lit(i).cast("byte").alias("pair"), F.col(a).alias("va"), F.col(b).alias("vb")) for i, (a, b) in enumerate(PAIRS)))
-    seen = cells.select("plan_id", F.inline(pairs)).where("va IS NOT NULL AND vb IS NOT NULL").groupBy("plan_id", "pair", "va", "vb").agg(F.count("*").alias("n"))
-    both = F.array(*(F.struct(F.lit(back).alias("back"), F.col(v).alias("value")) for back, v in ((False, "va"), (True, "vb"))))
-    groups = seen.select("plan_id", "pair", "n", F.inline(both)).groupBy("plan_id", "pair", "back", "value").agg(F.sum("n").alias("n"), F.max("n").alias("most"))
+    shared = cells.select("plan_id", F.inline(pairs)).where("va IS NOT NULL AND vb IS NOT NULL AND (va != X'' OR vb != X'')")
+    seen = shared.groupBy("plan_id", "pair", "va", "vb").agg(F.count("*").alias("n"))
+    most = lambda other: F.when(F.col(other) == F.lit(b""), 1).otherwise(F.col("n")).alias("most")
+    both = F.array(*(F.struct(F.lit(back).alias("back"), F.col(v).alias("value"), most(other)) for back, v, other in ((False, "va", "vb"), (True, "vb", "va"))))
+    groups = seen.select("plan_id", "pair", "n", F.inline(both)).where("value != X''").groupBy("plan_id", "pair", "back", "value").agg(F.sum("n").alias("n"), F.max("most").alias("most"))
     return groups.where("n > 1").select("pair", "back", "n", "most")
 
 
@@ -43,12 +62,15 @@ def column_dependencies(spark: SparkSession, folder: str) -> DataFrame:
     """
     rows = stories(spark, folder)
     sizes = reusable(rows.groupBy("plan_id").agg(F.count("*").alias("n")))
-    large = sizes.where(F.col("n") > TOGETHER).select("plan_id")
-    n_small = sizes.where(F.col("n") <= TOGETHER).agg(F.sum("n")).first()[0] or 0
+    is_large = F.col("plan_id").isNotNull() & (F.col("n") > TOGETHER)
+    n_large, n_small = sizes.agg(F.count_if(is_large), F.coalesce(F.sum(F.when(~is_large, F.col("n"))), F.lit(0))).first()
+    large = sizes.where(is_large).select("plan_id")
+    if n_large <= LISTED:
+        large = F.broadcast(large)
     small = join_null_safe(rows, large, ["plan_id"], "left_anti").repartition(1 + n_small // TOGETHER, "plan_id")
     digest = lambda c: F.substring(F.unhex(F.sha2(F.col(c).cast("string"), 256)), 1, 16).alias(c)
-    cells = [loaded_lines(part).select("plan_id", *(digest(c) for c in PLAN_COLUMNS)) for part in (small, join_null_safe(rows, large, ["plan_id"], "left_semi"))]
-    counts = _value_groups(cells[0]).unionByName(_value_groups(cells[1])).groupBy("pair", "back").agg(F.sum("n").alias("n"), F.sum(F.col("n") - F.col("most")).alias("broken"))
+    cells = [loaded_lines(part).select("plan_id", "line_no", *(digest(c) for c in PLAN_COLUMNS)) for part in (small, rows.join(large, "plan_id", "left_semi"))]
+    counts = _value_groups(cells[0]).unionByName(_value_groups(_without_singles(cells[1]))).groupBy("pair", "back").agg(F.sum("n").alias("n"), F.sum(F.col("n") - F.col("most")).alias("broken"))
     every = spark.createDataFrame([(i, back, *(pair[::-1] if back else pair)) for i, pair in enumerate(PAIRS) for back in (False, True)], "pair byte, back boolean, determinant string, dependent string")
     out = every.join(counts, ["pair", "back"], "left").select(
         "determinant", "dependent", F.coalesce("n", F.lit(0)).alias("n_rows"), F.coalesce("broken", F.lit(0)).alias("n_broken")

@@ -2,10 +2,11 @@
 
 import os
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import permutations
 
 from tablecheck.plans import dependencies, repairs, stories
-from tests.helpers import bag, shuffled_bytes
+from tests.helpers import bag, shuffled_bytes, shuffled_joins
 
 
 def loose(text):
@@ -61,3 +62,27 @@ def test_dependencies_of_plans_counted_together_or_across_tasks(spark, scratch,
     assert shuffled_bytes(together) < 1000 * 6000
     monkeypatch.setattr(dependencies, "TOGETHER", 1000)
     assert {(r.determinant, r.dependent): (r.n_rows, r.n_broken) for r in dependencies.column_dependencies(spark, scratch).collect()} == got
+
+
+def test_values_of_a_large_plan_are_shuffled_only_where_lines_share_them(spark, scratch, monkeypatch):
+    """A plan counted across tasks: rows move once, and missing values, repeated rows and rows without a plan count as elsewhere."""
+    value = lambda i, c: f"CAST(IF(id % {i + 5} = 0, NULL, {'id % 9' if i < 3 else f'id DIV {i - 2}' if i < 6 else f'id * {i}'}) AS {'double' if c == 'Est_Hours' else 'string'}) AS {c}"
+    rows = spark.range(4000).selectExpr(
+        "IF(id < 3000, 0, IF(id < 3100, NULL, id % 20)) AS plan_id", "id AS line_no", "IF(id % 3 = 0, NULL, timestamp'2025-09-01') AS edited_at", *(value(i, c) for i, c in enumerate(stories.PLAN_COLUMNS))
+    )
+    rows.unionByName(rows.where("line_no % 4 = 0")).write.parquet(scratch + "/stories.parquet")
+    want, lines = {}, rows.collect()
+    for a, b in permutations(stories.PLAN_COLUMNS, 2):
+        groups = defaultdict(Counter)
+        for r in lines:
+            if r[a] is not None and r[b] is not None:
+                groups[r.plan_id, r[a]][r[b]] += 1
+        counts = [(sum(g.values()), max(g.values())) for g in groups.values() if sum(g.values()) > 1]
+        want[a, b] = sum(n for n, _ in counts), sum(n - most for n, most in counts)
+    monkeypatch.setattr(dependencies, "TOGETHER", 1000)
+    with shuffled_joins(spark):
+        for listed in (0, dependencies.LISTED):
+            monkeypatch.setattr(dependencies, "LISTED", listed)
+            out = dependencies.column_dependencies(spark, scratch)
+            assert {(r.determinant, r.dependent): (r.n_rows, r.n_broken) for r in out.collect()} == want
+        assert shuffled_bytes(out) < 1000 * 4000

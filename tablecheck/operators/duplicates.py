@@ -99,19 +99,22 @@ def dedupe(df: DataFrame, cols: Sequence[str], prefer: Sequence[Column], keep: S
     h1, h2 = row_fingerprint(df, cols)
     tagged = df.withColumn("__h1", h1).withColumn("__h2", h2)
     out_cols = [c for c in cols if c not in keep] + list(keep)
-    single = with_repeated_fingerprint(tagged, "left_anti").select(*[qcol(c) for c in out_cols], F.lit(1).cast("bigint").alias(count_name))
-    copies = with_repeated_fingerprint(tagged).drop("__h1", "__h2")
+    single = with_repeated_fingerprint(tagged, "left_anti", exact=False).select(*[qcol(c) for c in out_cols], F.lit(1).cast("bigint").alias(count_name))
+    copies = with_repeated_fingerprint(tagged, exact=False).drop("__h1", "__h2")
     several = _dedupe_exact(copies, cols, prefer, keep, count_name).select(*out_cols, count_name)
     return single.unionByName(several)
 
 
 def _dedupe_exact(df: DataFrame, cols: Sequence[str], prefer: Sequence[Column], keep: Sequence[str], count_name: str) -> DataFrame:
     folded, keys = _folded_keys(df, cols)
-    pick = F.struct(*[p.alias(f"__s{i}") for i, p in enumerate(prefer)], *[qcol(c).alias(c) for c in keep])
+    folded_cols = [c for k, c in zip(keys, cols) if k != c and c not in keep]
+    pick = F.struct(*[p.alias(f"__s{i}") for i, p in enumerate(prefer)], *[qcol(c).alias(c) for c in [*keep, *folded_cols]])
     agg = folded.groupBy(*[qcol(k) for k in keys]).agg(
         F.min(pick).alias("__pick"), F.count(F.lit(1)).cast("bigint").alias(count_name)
     )
-    out_cols = [qcol(k).alias(c) if k != c else qcol(c) for k, c in zip(keys, cols) if c not in keep]
+    # A row without a copy stays as it is.
+    own = lambda k, c: F.when(F.col(count_name) == 1, F.col("__pick")[c]).otherwise(qcol(k)).alias(c)
+    out_cols = [own(k, c) if c in folded_cols else qcol(c) for k, c in zip(keys, cols) if c not in keep]
     return agg.select(*out_cols, *[F.col("__pick")[c].alias(c) for c in keep], F.col(count_name))
 
 

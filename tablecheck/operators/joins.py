@@ -69,21 +69,25 @@ def attach_group_counts(rows: DataFrame, keys: Sequence[str], count_name: str, m
     return out.withColumn(count_name, F.coalesce(qcol(count_name), F.lit(1).cast("bigint")))
 
 
-def with_repeated_fingerprint(tagged: DataFrame, how: str = "left_semi", keys: Sequence[str] = ()) -> DataFrame:
+def with_repeated_fingerprint(tagged: DataFrame, how: str = "left_semi", keys: Sequence[str] = (), exact: bool = True) -> DataFrame:
     """Rows whose fingerprint (``__h1``, ``__h2``) occurs again within ``keys``; with ``how="left_anti"`` the others.
 
     Most rows have no copy. A bitmap of the repeated fingerprints, at most 8 MB,
     tells them apart where they are, so that only the others are joined and
-    perhaps shuffled with all their columns.
+    perhaps shuffled with all their columns. Unless ``exact``, that join is left
+    out, and rows that share a bit with a repeated fingerprint count as repeated:
+    enough for callers that compare full values next.
     """
     columns = [*keys, "__h1", "__h2"]
     repeated = tagged.groupBy(*[qcol(c) for c in columns]).agg(F.count(F.lit(1)).alias("__fn")).where(F.col("__fn") > 1).drop("__fn")
-    slot = F.pmod(F.col("__h1"), F.lit(SLOTS))
+    slot = F.pmod(F.xxhash64(*[qcol(c) for c in columns]), F.lit(SLOTS))
     bits = repeated.groupBy(F.shiftright(slot, 15).alias("__row")).agg(F.bitmap_construct_agg(slot % (1 << 15)).alias("__bits"))
-    marked = tagged.join(F.broadcast(bits), F.shiftright(slot, 15) == F.col("__row"), "left")
+    # A null-safe join adds no filter to one side only, so the fingerprints are counted once for both uses.
+    marked = join_null_safe(tagged.withColumn("__row", F.shiftright(slot, 15)), F.broadcast(bits), ["__row"], "left")
     byte = F.conv(F.hex(F.substring("__bits", F.shiftright(slot % (1 << 15), 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
     listed = F.coalesce(byte.bitwiseAND(F.pow(F.lit(2), slot % 8).cast("int")) != 0, F.lit(False))
-    maybe = join_null_safe(marked.where(listed).select(*[qcol(c) for c in tagged.columns]), repeated, columns, how)
+    part = lambda condition: marked.where(condition).select(*[qcol(c) for c in tagged.columns])
+    maybe = join_null_safe(part(listed), repeated, columns, how) if exact else part(listed)
     if how == "left_semi":
         return maybe
-    return marked.where(~listed).select(*[qcol(c) for c in tagged.columns]).unionByName(maybe)
+    return part(~listed).unionByName(maybe) if exact else part(~listed)

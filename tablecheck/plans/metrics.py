@@ -63,6 +63,7 @@ def defect_metrics(
     scope_cols: Sequence[str] = (),
     extra_aggs: Sequence[Column] = (),
     weight: str | None = None,
+    with_keys: bool = True,
 ) -> tuple[DataFrame, MetricLayout]:
     """One row per group (or one row overall) holding every count the specs need.
 
@@ -71,6 +72,7 @@ def defect_metrics(
     and key equality without being data columns. Value rules on columns absent
     from ``df`` are recorded in ``layout.skipped``. With ``weight``, each row of
     ``df`` stands for that many equal rows (a table of row-group counts).
+    Without ``with_keys``, rows with a repeated key aren't counted.
     """
     group_cols = list(group_cols)
     data_cols = list(data_cols)
@@ -104,7 +106,7 @@ def defect_metrics(
         parts = [_duplicate_counts(df, group_cols, scope_cols, data_cols)]
     else:
         parts = [_weighted_duplicate_counts(df, group_cols, scope_cols, data_cols, w)]
-    for j, key in enumerate(_key_sets(specs, df.columns)):
+    for j, key in enumerate(_key_sets(specs, df.columns) if with_keys else []):
         name = f"__k{j}"
         layout.key_rows[key] = name
         per_key = df.groupBy(*[qcol(c) for c in group_cols + scope_cols + list(key)]).agg(F.sum(w).alias("__kn"))

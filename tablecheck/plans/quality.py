@@ -52,7 +52,9 @@ class QualityReport:
         schema_types: dict[str, str] | None = None,
         weight: str | None = None,
         metrics: tuple[DataFrame, MetricLayout] | None = None,
+        extra: dict[str, Column] | None = None,
     ):
+        """``extra``: further aggregates of the rows by name, counted in the same pass, which ``scores()`` returns too."""
         self.df = df
         self.specs = list(specs)
         if not self.specs:
@@ -64,18 +66,21 @@ class QualityReport:
         self.default_spec = default_spec if default_spec is not None else self.specs[0].spec_id
         self.schema_types = schema_types or {f.name: type_name(f.dataType) for f in df.schema.fields}
         self.weight = weight
+        self.extra = extra or {}
         self._counts = metrics
-        self._metrics: tuple[DataFrame, MetricLayout] | None = None
+        self._metrics: dict[bool, tuple[DataFrame, MetricLayout]] = {}
 
     # -- counts ------------------------------------------------------------
 
-    def metrics(self) -> tuple[DataFrame, MetricLayout]:
-        if self._metrics is None:
+    def metrics(self, with_keys: bool = False) -> tuple[DataFrame, MetricLayout]:
+        """The counts of every group. Only verdicts need those of repeated keys."""
+        if with_keys not in self._metrics:
             if self._counts is not None:
                 m, layout = self._counts
             else:
                 m, layout = defect_metrics(
-                    self.df, self.specs, self.data_cols, self.group_cols, self.scope_cols, weight=self.weight
+                    self.df, self.specs, self.data_cols, self.group_cols, self.scope_cols,
+                    extra_aggs=[agg.alias(name) for name, agg in self.extra.items()], weight=self.weight, with_keys=with_keys,
                 )
             if len(self.specs) > 1:
                 if self.group_specs is None:
@@ -85,8 +90,8 @@ class QualityReport:
                 m = m.withColumn(SPEC_COL, F.coalesce(F.col(SPEC_COL), F.lit(self.default_spec)).cast("bigint"))
             else:
                 m = m.withColumn(SPEC_COL, F.lit(self.specs[0].spec_id).cast("bigint"))
-            self._metrics = (m, layout)
-        return self._metrics
+            self._metrics[with_keys] = (m, layout)
+        return self._metrics[with_keys]
 
     def _pick(self, build) -> Column:
         return scoring.by_spec(F.col(SPEC_COL), self.specs, build)
@@ -107,18 +112,18 @@ class QualityReport:
         return self.rates().where(F.col("penalized") & (F.col("points") > 0))
 
     def scores(self) -> DataFrame:
-        """One row per group: spec_id, n_rows, deductions, score, rating."""
+        """One row per group: spec_id, n_rows, extra aggregates, deductions, score, rating."""
         m, layout = self.metrics()
         d = self._pick(lambda s: scoring.deductions(layout, s))
         return (
-            m.select(*self._keys(), F.col(SPEC_COL).alias("spec_id"), F.col("__n_rows").alias("n_rows"), d.alias("deductions"))
+            m.select(*self._keys(), F.col(SPEC_COL).alias("spec_id"), F.col("__n_rows").alias("n_rows"), *[qcol(c) for c in self.extra], d.alias("deductions"))
             .withColumn("score", scoring.score_from_deductions(F.col("deductions")))
             .withColumn("rating", scoring.rating(F.col("score")))
         )
 
     def verdicts(self) -> DataFrame:
         """Six rows per group: step, check_name, status, severity, issue_count, score, rating."""
-        m, layout = self.metrics()
+        m, layout = self.metrics(with_keys=True)
         arr = self._pick(
             lambda s: scoring.verdict_structs(
                 layout, s, F.lit(scoring.schema_issue_count(self.schema_types, s))

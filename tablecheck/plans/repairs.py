@@ -38,18 +38,15 @@ def repair_stories(spark: SparkSession, folder: str, out_path: str | None = None
     st, spec = stories(spark, folder), plain_spec(spark, folder)
     fixed = {c: _allowed_value(c, spec.rule("one_of", c).allowed) for c in ("Phase", "Type")}
     n_fixed = sum((F.coalesce(value != F.col(c), F.lit(False)).cast("long") for c, value in fixed.items()), F.lit(0))
-    before = st.groupBy("plan_id").agg(F.count("*").alias("n_rows"), F.sum(n_fixed).alias("n_fixed"))
 
     prefer = [F.col("line_no"), F.col("edited_at").isNull(), F.col("edited_at")]
     keep = [c for c in st.columns if c not in ROW_EQUALITY] + ["Est_Hours"]
     mended = dedupe(st.withColumns(fixed), ROW_EQUALITY, prefer, keep=keep).select(*st.columns)
     mended = write_and_read(mended, out_path or new_output_dir(spark, "stories_repaired"))
 
-    scores = [plan_report(spark, folder, rows).scores().select("plan_id", F.col("score").alias(name)) for rows, name in ((st, "score_before"), (mended, "score_after"))]
-    left = mended.groupBy("plan_id").agg(F.count("*").alias("n_left"))
-    return before.join(left, "plan_id").join(scores[0], "plan_id").join(scores[1], "plan_id").select(
-        "plan_id", "n_rows", "n_fixed", (F.col("n_rows") - F.col("n_left")).alias("n_dropped"), "score_before", "score_after"
-    )
+    before = plan_report(spark, folder, st, {"n_fixed": F.sum(n_fixed)}).scores().select("plan_id", "n_rows", "n_fixed", F.col("score").alias("score_before"))
+    after = plan_report(spark, folder, mended).scores().select("plan_id", F.col("n_rows").alias("n_left"), F.col("score").alias("score_after"))
+    return before.join(after, "plan_id").select("plan_id", "n_rows", "n_fixed", (F.col("n_rows") - F.col("n_left")).alias("n_dropped"), "score_before", "score_after")
 
 
 def estimates_vs_task_hours(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecheck.plans.quality import QualityReport
@@ -59,7 +59,7 @@ def table_report(spark: SparkSession, folder: str) -> QualityReport:
     return QualityReport(stories(spark, folder), [plain_spec(spark, folder)], PLAN_COLUMNS, scope_cols=["plan_id"])
 
 
-def plan_report(spark: SparkSession, folder: str, rows: DataFrame | None = None) -> QualityReport:
+def plan_report(spark: SparkSession, folder: str, rows: DataFrame | None = None, extra: dict[str, Column] | None = None) -> QualityReport:
     """Every plan under the spec its plan names (the plain spec for unknown plans), judged by ``rows`` or the stories table."""
     return QualityReport(
         stories(spark, folder) if rows is None else rows,
@@ -68,6 +68,7 @@ def plan_report(spark: SparkSession, folder: str, rows: DataFrame | None = None)
         group_cols=["plan_id"],
         group_specs=plans(spark, folder).select("plan_id", "spec_id"),
         default_spec=PLAIN_SPEC,
+        extra=extra,
     )
 
 

@@ -49,17 +49,27 @@ def shuffled_joins(spark, **more):
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
-def shuffled_bytes(df):
-    """Bytes that all shuffles of a collected DataFrame wrote."""
+def _total(df, kind, metric):
+    """Sum of a metric over all nodes of one kind in the plan that a collected DataFrame ran; what is reused counts once."""
     total, nodes = 0, [df._jdf.queryExecution().executedPlan()]
     while nodes:
         node = nodes.pop()
-        kind = node.getClass().getSimpleName()
-        if kind == "AdaptiveSparkPlanExec":
+        name = node.getClass().getSimpleName()
+        if name == "AdaptiveSparkPlanExec":
             nodes.append(node.executedPlan())
-        elif kind.endswith("QueryStageExec"):
+        elif name.endswith("QueryStageExec"):
             nodes.append(node.plan())
-        elif kind == "ShuffleExchangeExec":
-            total += node.metrics().apply("shuffleBytesWritten").value()
+        elif name == kind:
+            total += node.metrics().apply(metric).value()
         nodes += [node.children().apply(i) for i in range(node.children().size())]
     return total
+
+
+def shuffled_bytes(df):
+    """Bytes that all shuffles of a collected DataFrame wrote."""
+    return _total(df, "ShuffleExchangeExec", "shuffleBytesWritten")
+
+
+def rows_read(df):
+    """Rows that all scans of files gave a collected DataFrame."""
+    return _total(df, "FileSourceScanExec", "numOutputRows")

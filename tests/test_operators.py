@@ -121,3 +121,20 @@ def test_rows_without_a_copy_are_not_shuffled_whole(spark):
         assert 0 < shuffled_bytes(kept) < 150 * 20_000
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_rows_are_deduplicated_in_three_scans(spark, scratch, monkeypatch):
+    """Fingerprints, rows without a copy and the others; rows that only share a fingerprint stay as they are."""
+    from tablecheck.functions import columns
+    from tablecheck.operators.duplicates import dedupe
+    from tests.helpers import rows_read
+
+    nan = float("nan")
+    spark.createDataFrame([(0, "a", nan), (1, "a", None), (2, "b", nan), (3, None, None), (4, "c", 1.0), (5, "c", 1.0), (6, None, 2.0)], "id long, k string, h double").write.parquet(scratch + "/rows")
+    rows = spark.read.parquet(scratch + "/rows")
+    want = {(0, "a", "None", 2), (2, "b", "nan", 1), (3, "None", "None", 1), (4, "c", "1.0", 2), (6, "None", "2.0", 1)}
+    for _ in range(2):
+        kept = dedupe(rows, ["k", "h"], [F.col("id")], keep=["id"])
+        assert {(r.id, str(r.k), str(r.h), r.n_copies) for r in kept.collect()} == want
+        assert rows_read(kept) <= 3 * 7
+        monkeypatch.setattr(columns, "row_fingerprint", lambda d, c: (F.lit(1).cast("bigint"), F.lit(2)))

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 from itertools import permutations
 
 from tablecheck.plans import dependencies, repairs, stories
-from tests.helpers import bag, shuffled_bytes, shuffled_joins
+from tests.helpers import bag, rows_read, shuffled_bytes, shuffled_joins
 
 
 def loose(text):
@@ -43,6 +43,13 @@ def test_repaired_stories(spark, sf001, scratch):
     assert all(r.n_fixed == r.n_dropped == 0 and r.score_before == r.score_after for r in again)
 
 
+def test_repaired_stories_are_scored_in_few_scans(spark, sf001):
+    """Each table, before and after, is read for its counts, for its fingerprints and for rows with a copy."""
+    out = repairs.repair_stories(spark, sf001)
+    out.collect()
+    assert 0 < rows_read(out) < 6.5 * stories.stories(spark, sf001).count()
+
+
 def test_pattern_breaks(spark):
     rows = [(1, 0, "a", "x"), (1, 1, "a", "x"), (1, 2, "a", "y"), (2, 0, "a", "y"), (1, 3, None, "z"), (1, 4, "a", None), (1, 5, "b", "z")]
     lines = spark.createDataFrame(rows, "plan_id long, line_no long, Sprint string, Sprint_Name string")

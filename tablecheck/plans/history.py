plan_burndown: story texts are shuffled only where they decide between rows

Symptom: plan_burndown shuffled three times the size of the tables it reads, though it needs little more than estimates and logged hours.
Evidence: 118 of 170 MB were story rows with all their texts, which only matter where a story has several rows with the same edit time.
Fix: the existing fingerprint filter finds those rows, and only they are compared with all columns; all others are shuffled with their estimate alone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 494 -> 463 s, shuffle 1.76 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.60 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 285 -> 185 MB; at 6 GB of input CPU 1209 -> 1296 s, shuffle 10.59 -> 4.06 GB, spill 0.00 -> 0.00 GB, read 2.83 -> 3.61 GB, longest task 16 -> 22 s, peak JVM execution memory of a task 604 -> 587 MB; with hot keys, at 1 GB of input CPU 439 -> 405 s, shuffle 1.69 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.60 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 285 -> 159 MB.

@@ -83,6 +83,20 @@ def story_history(spark: SparkSession, folder: str, out_path: str | None = None)
 # Hours left
 
 
+def _hours_of_states(st: DataFrame) -> DataFrame:
+    """``story_states`` with the estimated hours alone.
+
+    Most states have one row, whose texts aren't needed to choose it. Only rows
+    that share story and edit time are compared, and shuffled, with all columns.
+    """
+    columns = [*STORY_KEY, "edited_at", "Est_Hours"]
+    h1, h2 = row_fingerprint(st, [*STORY_KEY, "edited_at"])
+    tagged = st.where("Story_ID IS NOT NULL").withColumns({"__h1": h1, "__h2": h2})
+    alone = with_repeated_fingerprint(tagged, "left_anti", exact=False)
+    several = story_states(with_repeated_fingerprint(tagged, exact=False))
+    return alone.withColumn("Est_Hours", fold_nan(alone, "Est_Hours")).select(columns).unionByName(several.select(columns))
+
+
 def plan_burndown(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated hours left in each plan at the end of every week in which hours were logged.
 
@@ -90,7 +104,7 @@ def plan_burndown(spark: SparkSession, folder: str) -> DataFrame:
     the changes of all stories in a week add up to the plan's change.
     """
     rule = plain_spec(spark, folder).rule("range", "Est_Hours")
-    latest = story_states(stories(spark, folder)).groupBy(*STORY_KEY).agg(F.max(F.struct("edited_at", "Est_Hours")).alias("s"))
+    latest = _hours_of_states(stories(spark, folder)).groupBy(*STORY_KEY).agg(F.max(F.struct("edited_at", "Est_Hours")).alias("s"))
     estimates = latest.where(F.col("s.Est_Hours").between(rule.lo, rule.hi)).select(*STORY_KEY, F.col("s.Est_Hours").cast("decimal(28,15)").alias("estimate"))
 
     # Decimals with 15 digits after the point hold the hours as typed; each step leaves room for the next sum.

@@ -13,7 +13,7 @@ import pytest
 
 from tablecheck.plans import history, stories, uploads
 from tablecheck.sources.csv_text import MISSING_TOKENS
-from tests.helpers import bag
+from tests.helpers import bag, shuffled_bytes
 
 COLUMNS = stories.PLAN_COLUMNS
 NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
@@ -118,6 +118,12 @@ def test_burndown_matches_a_replay(spark, folder, odd_stories):
     assert bag(history.plan_burndown(spark, folder).collect()) == bag(want)
 
 
+def test_burndown_shuffles_estimates_without_the_texts_of_stories(spark, folder, odd_stories):
+    out = history.plan_burndown(spark, folder)
+    out.collect()
+    assert 0 < shuffled_bytes(out) < 200 * odd_stories.count()
+
+
 def test_quality_trend_matches_scoring_each_month(spark, folder, odd_stories, tmp_path):
     root = str(tmp_path / "audit")
     got = history.table_quality_trend(spark, folder, root)
